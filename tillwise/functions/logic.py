@@ -15,9 +15,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if all of the conditions are, or there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+def all_of(conditions: Iterable[Column | None]) -> Column:
+    """True if all of the conditions are. None stands for an optional condition that was not given."""
+    return reduce(operator.and_, (condition for condition in conditions if condition is not None), F.lit(True))
 
 
 def any_null(columns: Iterable[str]) -> Column:

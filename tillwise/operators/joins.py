@@ -25,7 +25,7 @@ LANES_PER_SHARE = 4
 class HotKeys:
     """The key values that would overload one task, each with the number of lanes to spread it over."""
 
-    lanes: Mapping[int | None, int] = field(default_factory=dict)
+    lanes: Mapping[int | str | None, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.lanes)
@@ -43,13 +43,13 @@ class HotKeys:
         count = F.when(F.col(key).isNull(), self.lanes.get(None, 1))
         named = {value: lanes for value, lanes in self.lanes.items() if value is not None}
         if named:
-            table = F.map_from_arrays(F.lit(list(named)).cast("array<bigint>"), F.lit(list(named.values())))
-            count = count.when(self.contains(key), table[F.col(key)])
+            position = F.array_position(F.lit(list(named)), F.col(key)).cast("int")
+            count = count.when(self.contains(key), F.element_at(F.lit(list(named.values())), position))
         return count.otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Find the values of an integer key that hold more than one partition's fair share of the rows.
+    """Find the values of an id or text key that hold more than one partition's fair share of the rows.
 
     Give it stored rows, since it scans their key column. The answer only steers how work is
     spread, so a sample is enough, and it has no more entries than a shuffle has partitions.
@@ -60,7 +60,8 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     partitions = max(shuffle_partitions(rows.sparkSession), MIN_PARTITIONS)
     fair_share = max(rows.count() / partitions, 1)
     fraction = min(SAMPLE_ROWS_PER_SHARE / fair_share, 1.0)
-    shares = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / (fraction * fair_share)).alias("_shares"))
+    sample = rows.select(key).sample(fraction, seed=0)
+    shares = sample.groupBy(key).agg((F.count("*") / (fraction * fair_share)).alias("_shares"))
     hottest = shares.where(F.col("_shares") > 1).orderBy(F.desc("_shares")).limit(partitions)
     return HotKeys({value: math.ceil(share * LANES_PER_SHARE) for value, share in hottest.collect()})
 
@@ -71,9 +72,9 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, hot: HotKeys, how: str
     Rows of a hot key are dealt into lanes by a hash of their values, and only the parents of
     those keys are copied to every lane. A retried task therefore deals the same way, but equal
     rows share a lane, so copies should be removed or counted first. No broadcast is forced:
-    Spark chooses one where the measured size of `parents` allows it.
+    Spark chooses one where the size of `parents` allows it, and then no lanes are needed.
     """
-    if not hot:
+    if not hot or is_small(parents):
         return rows.join(parents, key, how)
     lanes = hot.lane_count(key)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), lanes))
@@ -102,3 +103,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the DataFrames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all the DataFrames, each led by the label of its own in `column`."""
+    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())

@@ -32,19 +32,21 @@ from tillwise.schemas import (
     Relationship,
     Table,
 )
+from tillwise.session import concurrently
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table
 
 
-def surviving_products(rows: DataFrame, *, dearest: bool = True) -> DataFrame:
+def surviving_products(rows: DataFrame, *, dearest: bool = True, then_by: Sequence[str] = ()) -> DataFrame:
     """One whole row per product id: the dearest, or else the cheapest.
 
-    Price ties go by the other columns, ascending from left to right, with nulls last throughout.
-    The choice therefore never depends on the order of the rows.
+    Price ties go by the other product columns, ascending from left to right with nulls last, and
+    finally by `then_by`. The choice therefore never depends on the order of the rows.
     """
     by_price = F.desc_nulls_last("list_price") if dearest else F.asc_nulls_last("list_price")
     tie_breaks = [F.asc_nulls_last(name) for name in PRODUCTS.attributes if name != "list_price"]
-    return deduplicate(rows, PRODUCTS.key, [by_price, *tie_breaks])
+    return deduplicate(rows, PRODUCTS.key, [by_price, *tie_breaks, *then_by])
 
 
 class Shop:
@@ -74,6 +76,20 @@ class Shop:
         """Use DataFrames from any source."""
         return cls(next(iter(tables.values())).sparkSession, tables.__getitem__, cleaned=cleaned)
 
+    def cleaned_once(self) -> Shop:
+        """Clean all four tables into scratch space, for a job that reads them many times."""
+        if self.cleaned:
+            return self
+        parents = [self.unique(table, *table.attributes) for table in (CUSTOMER, PRODUCTS)]
+        customers, products = concurrently(self.spark, materialize, parents)
+        orders = self.orders(*ORDERS.attributes, customers=customers.select("customer_id"))
+        orders = materialize(orders.select(*ORDERS.schema.names))
+        items = self.items(
+            *ORDER_ITEMS.attributes, orders=orders.select("order_id"), products=products.select("product_id")
+        )
+        items = materialize(items.select(*ORDER_ITEMS.schema.names))
+        return Shop.of({CUSTOMER: customers, PRODUCTS: products, ORDERS: orders, ORDER_ITEMS: items}, cleaned=True)
+
     def stored(self, table: Table) -> DataFrame:
         """A table exactly as it is stored."""
         return self._read(table)
@@ -109,6 +125,10 @@ class Shop:
         """
         return self.attach(self.unique(ORDERS, "customer_id", *columns, where=where), ORDER_CUSTOMER, customers)
 
+    def order_ids(self, where: Column | None) -> DataFrame | None:
+        """An `orders` argument for an optional filter. Without one it is None, which a clean layer need not join."""
+        return None if where is None else self.orders(where=where).select("order_id")
+
     def items(
         self,
         *columns: str,
@@ -125,8 +145,12 @@ class Shop:
 
     def ordered_products(self, orders: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
         """Like `items`, with one row per order and product however many lines repeat the product."""
-        pairs = self.stored(ORDER_ITEMS).select("order_id", "product_id").distinct()
-        return self.attach(self.attach(pairs, ITEM_PRODUCT, products), ITEM_ORDER, orders)
+        return self.attach(self.attach(self._item_links(), ITEM_PRODUCT, products), ITEM_ORDER, orders).distinct()
+
+    def purchases(self, by: Sequence[str], orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
+        """Who bought what: one row per product and value of the order columns `by`, whatever the quantity."""
+        bought = self.attach(self._item_links(), ITEM_ORDER, orders).select(*by, "product_id").distinct()
+        return self.attach(bought, ITEM_PRODUCT, products)
 
     def units_sold(
         self, products: DataFrame, orders: DataFrame | None = None, by: Sequence[Column | str] = ()
@@ -152,3 +176,8 @@ class Shop:
         """The ids of the clean customers, products or orders."""
         accessor = {CUSTOMER: self.customers, PRODUCTS: self.products, ORDERS: self.orders}[table]
         return accessor().select(*table.key)
+
+    def _item_links(self) -> DataFrame:
+        # Repeats do not change a set, so removing them is worth a shuffle only if they could crowd a lane.
+        links = self.stored(ORDER_ITEMS).select("order_id", "product_id")
+        return links.distinct() if self.hot_keys(ITEM_ORDER) else links

@@ -51,14 +51,6 @@ class Staged:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
 
-    def partition(self, value: str) -> Staged:
-        """One partition folder of these rows, to be committed apart from the others."""
-        return replace(
-            self,
-            folder=f"{self.folder}/{self.partition_by}={value}",
-            rows=self.rows.where(F.col(self.partition_by) == value),
-        )
-
 
 class TableStore:
     """The tables published in a folder, as of the commit that was newest when it was opened."""
@@ -121,7 +113,8 @@ class TableStore:
         self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]], *, append: bool = False
     ) -> list[Staged]:
         """Write each row to the table that `target` names, in one pass. `tables` gives their columns."""
-        folder = self._write(next(iter(tables)), rows.withColumn("target", target), "target")
+        wanted = dict.fromkeys(name for columns in tables.values() for name in columns)
+        folder = self._write(next(iter(tables)), rows.select(*wanted, target.alias("target")), "target")
         staged = []
         for table, columns in tables.items():
             part = f"{folder}/target={table}"
@@ -140,6 +133,12 @@ class TableStore:
         changes = changes.withColumn("_version", F.lit(self.version + 1).cast(ID))
         return self._stage_changes(table, changes, key, keeps=None)
 
+    def partition(self, staged: Staged, value: str) -> Staged:
+        """One partition folder of staged rows, to be committed apart from the others."""
+        folder = f"{staged.folder}/{staged.partition_by}={value}"
+        Location(self.spark, f"{self.folder}/{folder}").create_folder()
+        return replace(staged, folder=folder, rows=staged.rows.where(F.col(staged.partition_by) == value))
+
     def commit(self, *changes: Staged, **notes: Any) -> None:
         """Make staged rows visible, together with `notes` on how far the job has come."""
         tables = dict(self._tables)
