@@ -66,8 +66,10 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return HotKeys({value: math.ceil(share * LANES_PER_SHARE) for value, share in hottest.collect()})
 
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Join rows to their parents, which have one row per key or only a few.
+def lookup(
+    rows: DataFrame, parents: DataFrame, key: str, hot: HotKeys, how: str = "inner", also: Sequence[str] = ()
+) -> DataFrame:
+    """Join rows to their one parent, or their few, on `key` and any further columns `also`.
 
     Rows of a hot key are dealt into lanes by a hash of their values, and only the parents of
     those keys are copied to every lane. A retried task therefore deals the same way, but equal
@@ -75,11 +77,11 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, hot: HotKeys, how: str
     Spark chooses one where the size of `parents` allows it, and then no lanes are needed.
     """
     if not hot or is_small(parents):
-        return rows.join(parents, key, how)
+        return rows.join(parents, [key, *also], how)
     lanes = hot.lane_count(key)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), lanes))
     copied = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return dealt.join(copied, [key, *also, "_lane"], how).drop("_lane")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys, flag: str) -> DataFrame:

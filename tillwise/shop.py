@@ -143,6 +143,10 @@ class Shop:
         items = self.unique(ORDER_ITEMS, "product_id", *columns, where=where)
         return self.attach(self.attach(items, ITEM_PRODUCT, products), ITEM_ORDER, orders)
 
+    def items_of(self, orders: DataFrame | None, *columns: str, where: Column | None = None) -> DataFrame:
+        """Like `items`, for a caller that aggregates by product and only then checks that it is known."""
+        return self.attach(self.unique(ORDER_ITEMS, "product_id", *columns, where=where), ITEM_ORDER, orders)
+
     def ordered_products(self, orders: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
         """Like `items`, with one row per order and product however many lines repeat the product."""
         return self.attach(self.attach(self._item_links(), ITEM_PRODUCT, products), ITEM_ORDER, orders).distinct()
@@ -160,7 +164,7 @@ class Shop:
         Quantities are summed before the products are joined, which moves one row per product
         instead of one per item and leaves no best seller to skew the join.
         """
-        items = self.attach(self.unique(ORDER_ITEMS, "product_id", "quantity"), ITEM_ORDER, orders)
+        items = self.items_of(orders, "quantity")
         return items.groupBy("product_id", *by).agg(total("quantity").alias("units")).join(products, "product_id")
 
     def attach(self, rows: DataFrame, link: Relationship, parents: DataFrame | None = None) -> DataFrame:
