@@ -71,12 +71,21 @@ def lookup(
 ) -> DataFrame:
     """Join rows to their one parent, or their few, on `key` and any further columns `also`.
 
-    Rows of a hot key are dealt into lanes by a hash of their values, and only the parents of
-    those keys are copied to every lane. A retried task therefore deals the same way, but equal
-    rows share a lane, so copies should be removed or counted first. No broadcast is forced:
-    Spark chooses one where the size of `parents` allows it, and then no lanes are needed.
+    No broadcast is forced. Spark chooses one where the size of `parents` allows it, and beyond
+    that size the hot keys are joined in lanes.
     """
-    if not hot or is_small(parents):
+    return join_in_lanes(rows, parents, key, HotKeys() if hot and is_small(parents) else hot, how, also)
+
+
+def join_in_lanes(
+    rows: DataFrame, parents: DataFrame, key: str, hot: HotKeys, how: str = "inner", also: Sequence[str] = ()
+) -> DataFrame:
+    """A salted join: rows of a hot key are dealt into lanes, and only that key's parents are copied to each.
+
+    A row's lane is a hash of its values. A retried task therefore deals the same way, but equal
+    rows share a lane, so copies should be removed or counted first.
+    """
+    if not hot:
         return rows.join(parents, [key, *also], how)
     lanes = hot.lane_count(key)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), lanes))

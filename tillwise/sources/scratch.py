@@ -41,18 +41,21 @@ class ScratchTable:
     """
 
     def __init__(self, rows: DataFrame, **metrics: Column):
-        spark, schema = rows.sparkSession, rows.schema
-        self._folder = temporary_folder(spark, "table")
-        path = f"{self._folder}/rows"
+        self._folder = temporary_folder(rows.sparkSession, "table")
+        self._path, self._schema = f"{self._folder}/rows", rows.schema
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-        self.rows = spark.read.schema(schema).parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._path)
+        self.rows = self.read_in(rows.sparkSession)
         self.metrics = observation.get if metrics else {}
 
+    def read_in(self, spark: SparkSession) -> DataFrame:
+        """The rows in any session of this application."""
+        return spark.read.schema(self._schema).parquet(self._path)
+
     def drop(self) -> None:
-        """Free the space early. `rows` cannot be read afterwards."""
+        """Free the space early. The rows cannot be read afterwards."""
         self._folder.remove()
 
 

@@ -15,7 +15,7 @@ A folder takes one writer at a time and any number of readers. Nothing in it is
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -81,13 +81,9 @@ class TableStore:
         return [f"{self.folder}/{folder}" for folder in self._entry(table)["folders"]]
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, optionally only those whose key columns occur in `matching`."""
+        """A table's current rows, optionally only those whose id occurs in the one key column of `matching`."""
         entry, folders = self._entry(table), self.folders(table)
-        schema = StructType.fromJson(entry["schema"])
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
+        schema, narrow = StructType.fromJson(entry["schema"]), _narrowing(matching)
         if not entry["key"]:
             base_path = f"{self.folder}/{table}" if entry["partition_by"] else None
             return narrow(self._scan(folders, schema, base_path)).select(*schema.names)
@@ -209,6 +205,15 @@ class TableStore:
         return self._scan(folders, StructType([*StructType.fromJson(self._entry(table)["schema"]), *CHANGE_COLUMNS]))
 
 
+def _narrowing(ids: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    if ids is None:
+        return lambda rows: rows
+    (column,) = ids.columns
+    # The range reaches the Parquet scan, which skips the row groups outside it.
+    in_range = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
+    return lambda rows: rows.where(in_range).join(ids.distinct(), column, "left_semi")
+
+
 def _newest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     others = [name for name in changes.columns if name not in key]
     return changes.groupBy(*key).agg(F.max_by(F.struct(*others), "_version").alias("row")).select(*key, "row.*")
