@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "reports", "quality", "changes", "analytics", "matching", "streaming")
+AREAS = ("plans", "reports", "quality", "changes", "analytics", "matching", "models", "streaming")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
