@@ -44,7 +44,8 @@ def order_line_facts(shop: Shop) -> DataFrame:
 def publish_order_line_facts(store: TableStore, shop: Shop) -> DataFrame:
     """Publish the facts in folders by order month, provided that no join lost or multiplied an item."""
     staged = store.stage(FACTS, order_line_facts(shop).withColumn(MONTH, month_folder()), partition_by=MONTH)
-    n_written, n_items = staged.rows.count(), shop.items().count()
+    per_product = shop.items_of(None).groupBy("product_id").count().join(shop.products(), "product_id", "left_semi")
+    n_written, n_items = staged.rows.count(), per_product.agg(total("count")).first()[0]
     if n_written != n_items:
         raise ConstraintViolation(f"table {FACTS} has {n_written} rows for {n_items} clean items")
     store.commit(staged)

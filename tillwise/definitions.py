@@ -13,8 +13,9 @@ PACKAGE = Path(__file__).parent
 
 def sql_definitions() -> dict[str, str]:
     """Query name -> a statement over views named like the raw tables."""
-    clean_data = (PACKAGE / "clean_data.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{clean_data}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(PACKAGE.glob("*/*.sql"))
-    }
+    return {path.stem: with_clean_data(path.read_text(encoding="utf-8")) for path in sorted(PACKAGE.glob("*/*.sql"))}
+
+
+def with_clean_data(statement: str) -> str:
+    """Let a statement use the tables that `clean_data.sql` defines."""
+    return f"{(PACKAGE / 'clean_data.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

@@ -20,6 +20,8 @@ SAMPLE_ROWS_PER_SHARE = 100
 # Lanes per fair share. Several small lanes even out those that hash to the same partition.
 LANES_PER_SHARE = 4
 
+LANE = "_lane"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -55,15 +57,22 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     spread, so a sample is enough, and it has no more entries than a shuffle has partitions.
     Rows small enough to broadcast cannot overload a task and are not scanned at all.
     """
-    if is_small(rows):
-        return HotKeys()
-    partitions = max(shuffle_partitions(rows.sparkSession), MIN_PARTITIONS)
-    fair_share = max(rows.count() / partitions, 1)
-    fraction = min(SAMPLE_ROWS_PER_SHARE / fair_share, 1.0)
-    sample = rows.select(key).sample(fraction, seed=0)
-    shares = sample.groupBy(key).agg((F.count("*") / (fraction * fair_share)).alias("_shares"))
-    hottest = shares.where(F.col("_shares") > 1).orderBy(F.desc("_shares")).limit(partitions)
-    return HotKeys({value: math.ceil(share * LANES_PER_SHARE) for value, share in hottest.collect()})
+    return find_all_hot_keys(rows, {key: F.col(key)})[key]
+
+
+def find_all_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str, HotKeys]:
+    """`find_hot_keys` for several named keys of one type, from a single sample."""
+    lanes = {name: {} for name in keys}
+    if not is_small(rows):
+        partitions = max(shuffle_partitions(rows.sparkSession), MIN_PARTITIONS)
+        fair_share = max(rows.count() / partitions, 1)
+        fraction = min(SAMPLE_ROWS_PER_SHARE / fair_share, 1.0)
+        sample = rows.select(*(key.alias(name) for name, key in keys.items())).sample(fraction, seed=0)
+        counts = sample.unpivot([], list(keys), "_name", "_value").groupBy("_name", "_value").count()
+        hottest = counts.where(F.col("count") > fraction * fair_share).orderBy(F.desc("count"))
+        for name, value, n_sampled in hottest.limit(partitions * len(keys)).collect():
+            lanes[name][value] = math.ceil(n_sampled / (fraction * fair_share) * LANES_PER_SHARE)
+    return {name: HotKeys(found) for name, found in lanes.items()}
 
 
 def lookup(
@@ -86,17 +95,24 @@ def join_in_lanes(
     rows share a lane, so copies should be removed or counted first.
     """
     if not hot:
-        return rows.join(parents, [key, *also], how)
-    lanes = hot.lane_count(key)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), lanes))
-    copied = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, *also, "_lane"], how).drop("_lane")
+        return rows.drop(LANE).join(parents, [key, *also], how)
+    copied = parents.withColumn(LANE, F.explode(F.sequence(F.lit(0), hot.lane_count(key) - 1)))
+    return _deal(rows, key, hot).join(copied, [key, *also, LANE], how).drop(LANE)
+
+
+def distinct_for_lookup(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Remove copies in the very shuffle that a `lookup` on `key` needs, instead of in one of their own.
+
+    The result must go straight into that lookup, which uses up its lane column. Nothing is
+    combined before the shuffle, so no single row may have a large share of copies.
+    """
+    return (_deal(rows, key, hot).repartition(key, LANE) if hot else rows.repartition(key)).distinct()
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys, flag: str) -> DataFrame:
     """Add a boolean column `flag` that says whether a row's key is among the distinct `keys`."""
     marked = lookup(rows, keys.select(key, F.lit(True).alias(flag)), key, hot, "left")
-    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return marked.select(*rows.drop(LANE).columns, F.col(flag).isNotNull().alias(flag))
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -119,3 +135,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all the DataFrames, each led by the label of its own in `column`."""
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+
+
+def _deal(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    if LANE in rows.columns:
+        return rows
+    return rows.withColumn(LANE, F.pmod(F.hash(*rows.columns), hot.lane_count(key)))

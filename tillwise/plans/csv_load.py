@@ -29,17 +29,27 @@ def load_and_clean(store: TableStore, lines: DataFrame) -> DataFrame:
     """
     imports = dict(zip(TABLES, concurrently(store.spark, lambda table: stage_import(store, lines, table), TABLES)))
     raw = Shop.of({table: typed.rows for table, (typed, _) in imports.items()})
-    clean = stage_clean_layer(store, {table: _survivors(raw.stored(table), table) for table in TABLES}, raw.hot_keys)
+    clean = _stage_clean(store, raw)
 
     malformed = [rejects.rows.withColumn("fate", F.lit("malformed")) for _, rejects in imports.values()]
     dropped = union_all(_dropped_lines(raw.stored(table), table, clean) for table in TABLES)
     explained = lines.join(dropped, "line_id").withColumns({"reason": F.col("fate"), "column_name": F.lit(None).cast(TEXT)})
     quarantine = store.stage(QUARANTINE, union_all([*malformed, explained.select(*REJECT_COLUMNS, "fate")]))
 
-    store.commit(*(typed for typed, _ in imports.values()), *clean.values(), quarantine)
+    store.commit(*(typed for typed, _ in imports.values()), *clean.values(), quarantine, is_clean_layer=True)
     return union_labelled("kind", {table.csv_kind: _count_fates(store, lines, table) for table in TABLES})
 
 
+def clean_imports(store: TableStore) -> None:
+    """Publish, beside the raw tables that `import_folder` has gathered so far, the clean layer made from them."""
+    raw = Shop.of({table: store.read(table.raw_name) for table in TABLES})
+    store.commit(*_stage_clean(store, raw).values(), is_clean_layer=True)
+
+
+def _stage_clean(store: TableStore, raw: Shop) -> dict[str, Staged]:
+    return stage_clean_layer(store, {table: _survivors(raw.stored(table), table) for table in TABLES}, raw.hot_keys)
+
+
 def _survivors(typed: DataFrame, table: Table) -> DataFrame:
     """One row per complete key: the dearest for a product, otherwise the first delivered."""
     keyed = typed.where(~any_null(table.key))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.sales import total
 from tillwise.operators.ordered import scan_in_order, sum_before, sum_overall
-from tillwise.schemas import CUSTOMER, ITEM_ORDER, ORDER_ITEMS, ORDERS
+from tillwise.schemas import CUSTOMER, ORDER_ITEMS, ORDERS
 from tillwise.shop import Shop
 from tillwise.sources.store import TableStore
 
@@ -29,12 +29,11 @@ def draw_customers(shop: Shop, one_in: int = 10, seed: int = 0) -> DataFrame:
 
 def publish_extract(store: TableStore, shop: Shop, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Publish a stratified sample of customers with all their orders and items, and count those per customer."""
-    drawn = shop.customers(*CUSTOMER.attributes).join(draw_customers(shop, one_in, seed), "customer_id", "left_semi")
+    drawn = shop.customers(*shop.columns(CUSTOMER)).join(draw_customers(shop, one_in, seed), "customer_id", "left_semi")
     customers = store.stage(CUSTOMER.name, drawn)
-    their_orders = shop.orders(*ORDERS.attributes, customers=customers.rows.select("customer_id"))
-    orders = store.stage(ORDERS.name, their_orders.select(*ORDERS.schema.names))
-    all_items = shop.unique(ORDER_ITEMS, *ORDER_ITEMS.attributes)
-    items = store.stage(ORDER_ITEMS.name, shop.attach(all_items, ITEM_ORDER, orders.rows.select("order_id")))
+    their_orders = shop.orders(*shop.columns(ORDERS), customers=customers.rows.select("customer_id"))
+    orders = store.stage(ORDERS.name, their_orders.select(*shop.columns(ORDERS)))
+    items = store.stage(ORDER_ITEMS.name, shop.items_of(orders.rows.select("order_id"), *shop.columns(ORDER_ITEMS)))
     store.commit(customers, orders, items)
 
     per_customer = (

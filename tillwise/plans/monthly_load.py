@@ -69,12 +69,12 @@ def published_months(store: TableStore) -> DataFrame:
 
 
 def _stage_months(store: TableStore, shop: Shop, months: Sequence[str]) -> list[Staged]:
-    orders = shop.orders(*ORDERS.attributes, where=month_folder().isin(list(months)))
-    orders = orders.select(*ORDERS.schema.names, month_folder().alias(MONTH))
+    orders = shop.orders(*shop.columns(ORDERS), where=month_folder().isin(list(months)))
+    orders = orders.select(*shop.columns(ORDERS), month_folder().alias(MONTH))
     staged_orders = store.stage(ORDERS.name, orders, append=True, partition_by=MONTH)
 
     # Items carry no date. Where order ids grow with time, their range skips the other months' items.
     written = staged_orders.rows.select("order_id", MONTH)
     in_range = F.col("order_id").between(*written.agg(F.min("order_id"), F.max("order_id")).first())
-    items = shop.items(*ORDER_ITEMS.attributes, where=in_range, orders=written).select(*ORDER_ITEMS.schema.names, MONTH)
+    items = shop.items(*shop.columns(ORDER_ITEMS), where=in_range, orders=written).select(*shop.columns(ORDER_ITEMS), MONTH)
     return [staged_orders, store.stage(ORDER_ITEMS.name, items, append=True, partition_by=MONTH)]

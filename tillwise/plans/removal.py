@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.changes.feed import is_delete, latest_changes
 from tillwise.functions.sales import total
 from tillwise.operators.constraints import orphans, require_none
-from tillwise.operators.joins import HotKeys, flag_matches, lookup
+from tillwise.operators.joins import HotKeys, flag_matches
 from tillwise.schemas import CUSTOMER, CUSTOMER_UPDATES, ITEM_ORDER, ORDER_CUSTOMER, ORDER_ITEMS, ORDERS
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
@@ -24,7 +24,7 @@ REMOVED_ITEMS = "removed_order_items"
 
 def remove_orphan_orders(store: TableStore, shop: Shop) -> DataFrame:
     """Publish the orders and items without the orders whose customer is null or unknown, and list those."""
-    orders = shop.unique(ORDERS, *ORDERS.attributes)
+    orders = shop.unique(ORDERS, *shop.columns(ORDERS), joined_by=ORDER_CUSTOMER)
     flagged = flag_matches(orders, shop.customers(), "customer_id", shop.hot_keys(ORDER_CUSTOMER), "has_customer")
     staged, removed = _stage_without_orders(store, shop, flagged.withColumn("is_removed", ~F.col("has_customer")))
 
@@ -42,8 +42,8 @@ def erase_closed_customers(store: TableStore, shop: Shop, updates: DataFrame) ->
     account is written; `removed_orders` and `removed_order_items` keep ids, dates and quantities.
     """
     closed = materialize(latest_changes(updates, CUSTOMER_UPDATES, []).where(is_delete()).select("customer_id"))
-    customers = store.stage(CUSTOMER.name, shop.customers(*CUSTOMER.attributes).join(closed, "customer_id", "left_anti"))
-    orders = shop.unique(ORDERS, *ORDERS.attributes)
+    customers = store.stage(CUSTOMER.name, shop.customers(*shop.columns(CUSTOMER)).join(closed, "customer_id", "left_anti"))
+    orders = shop.unique(ORDERS, *shop.columns(ORDERS))
     flagged = flag_matches(orders, closed, "customer_id", shop.hot_keys(ORDER_CUSTOMER), "is_removed")
     staged, removed = _stage_without_orders(store, shop, flagged)
 
@@ -65,12 +65,12 @@ def _stage_without_orders(store: TableStore, shop: Shop, orders: DataFrame) -> t
         return store.stage_split(rows.withColumns(unlogged), target, {name: columns, log_name: logged})
 
     kept_orders, removed_orders = split(
-        orders, ORDERS.name, ORDERS.schema.names, REMOVED_ORDERS, ["order_id", "customer_id", "order_date"]
+        orders, ORDERS.name, shop.columns(ORDERS), REMOVED_ORDERS, ["order_id", "customer_id", "order_date"]
     )
-    items = shop.unique(ORDER_ITEMS, *ORDER_ITEMS.attributes)
+    items = shop.unique(ORDER_ITEMS, *shop.columns(ORDER_ITEMS))
     items = flag_matches(items, removed_orders.rows, "order_id", shop.hot_keys(ITEM_ORDER), "is_removed")
     kept_items, removed_items = split(
-        items, ORDER_ITEMS.name, ORDER_ITEMS.schema.names, REMOVED_ITEMS, ["order_id", "item_no", "quantity"]
+        items, ORDER_ITEMS.name, shop.columns(ORDER_ITEMS), REMOVED_ITEMS, ["order_id", "item_no", "quantity"]
     )
 
     contents = removed_items.rows.groupBy("order_id").agg(F.count("*").alias("n_items"), total("quantity").alias("units"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.sales import total
-from tillwise.operators.joins import HotKeys, find_hot_keys, lookup
+from tillwise.operators.joins import HotKeys, distinct_for_lookup, find_all_hot_keys, lookup
 from tillwise.operators.ranking import deduplicate
 from tillwise.schemas import (
     CUSTOMER,
@@ -29,10 +29,11 @@ from tillwise.schemas import (
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
+    RELATIONSHIPS,
     Relationship,
     Table,
 )
-from tillwise.session import concurrently
+from tillwise.session import concurrently, is_small
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table
@@ -56,21 +57,16 @@ class Shop:
         self.spark = spark
         self.cleaned = cleaned
         self._read = cache(read)
-        self._hot_keys: dict[Relationship, HotKeys] = {}
+        self._hot_values = cache(self._measure_hot_values)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Shop:
         """Read the clean layer published in `folder`, or else the raw Parquet tables that lie there."""
         store = TableStore(spark, folder)
-        if store.version:
-            return cls.published(store)
+        if store.notes.get("is_clean_layer"):
+            return cls(spark, lambda table: store.read(table.name), cleaned=True)
         return cls(spark, lambda table: read_table(spark, folder, table.raw_name, table.schema))
 
-    @classmethod
-    def published(cls, store: TableStore) -> Shop:
-        """Read a clean layer, whose keys are known to hold."""
-        return cls(store.spark, lambda table: store.read(table.name), cleaned=True)
-
     @classmethod
     def of(cls, tables: Mapping[Table, DataFrame], *, cleaned: bool = False) -> Shop:
         """Use DataFrames from any source."""
@@ -80,33 +76,44 @@ class Shop:
         """Clean all four tables into scratch space, for a job that reads them many times."""
         if self.cleaned:
             return self
-        parents = [self.unique(table, *table.attributes) for table in (CUSTOMER, PRODUCTS)]
+        parents = [self.unique(table, *self.columns(table)) for table in (CUSTOMER, PRODUCTS)]
         customers, products = concurrently(self.spark, materialize, parents)
-        orders = self.orders(*ORDERS.attributes, customers=customers.select("customer_id"))
-        orders = materialize(orders.select(*ORDERS.schema.names))
+        orders = self.orders(*self.columns(ORDERS), customers=customers.select("customer_id"))
+        orders = materialize(orders.select(*self.columns(ORDERS)))
         items = self.items(
-            *ORDER_ITEMS.attributes, orders=orders.select("order_id"), products=products.select("product_id")
+            *self.columns(ORDER_ITEMS), orders=orders.select("order_id"), products=products.select("product_id")
         )
-        items = materialize(items.select(*ORDER_ITEMS.schema.names))
+        items = materialize(items.select(*self.columns(ORDER_ITEMS)))
         return Shop.of({CUSTOMER: customers, PRODUCTS: products, ORDERS: orders, ORDER_ITEMS: items}, cleaned=True)
 
     def stored(self, table: Table) -> DataFrame:
         """A table exactly as it is stored."""
         return self._read(table)
 
+    def columns(self, table: Table) -> list[str]:
+        """A table's stored columns. Rows that came as CSV have a `line_id` and no `recorded_at`."""
+        return self.stored(table).columns
+
     def hot_keys(self, link: Relationship) -> HotKeys:
         """The parents that a large share of a child table refers to. They are measured once."""
-        if link not in self._hot_keys:
-            self._hot_keys[link] = find_hot_keys(self.stored(link.child), link.column)
-        return self._hot_keys[link]
+        return self._hot_values(link.child)[link.name]
+
+    def unique(
+        self, table: Table, *columns: str, where: Column | None = None, joined_by: Relationship | None = None
+    ) -> DataFrame:
+        """A table's key and `columns`, one row per key, whether or not its references hold.
 
-    def unique(self, table: Table, *columns: str, where: Column | None = None) -> DataFrame:
-        """A table's key and `columns`, one row per key, whether or not its references hold."""
+        If the rows are about to be `joined_by` a link, saying so lets both steps share one shuffle.
+        """
         rows = self.stored(table)
         if table is PRODUCTS and not self.cleaned:
             rows = surviving_products(rows)
         rows = (rows if where is None else rows.where(where)).select(*dict.fromkeys([*table.key, *columns]))
-        return rows if self.cleaned or table is PRODUCTS else rows.distinct()
+        if self.cleaned or table is PRODUCTS:
+            return rows
+        if joined_by is not None and self._can_share_shuffle(joined_by):
+            return distinct_for_lookup(rows, joined_by.column, self.hot_keys(joined_by))
+        return rows.distinct()
 
     def customers(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Clean customers: `customer_id` and `columns`."""
@@ -123,7 +130,8 @@ class Shop:
 
         Given `customers`, only their orders are kept, and these gain the customers' columns.
         """
-        return self.attach(self.unique(ORDERS, "customer_id", *columns, where=where), ORDER_CUSTOMER, customers)
+        orders = self.unique(ORDERS, "customer_id", *columns, where=where, joined_by=ORDER_CUSTOMER)
+        return self.attach(orders, ORDER_CUSTOMER, customers)
 
     def order_ids(self, where: Column | None) -> DataFrame | None:
         """An `orders` argument for an optional filter. Without one it is None, which a clean layer need not join."""
@@ -140,12 +148,16 @@ class Shop:
 
         Given `orders` or `products`, only items of those are kept, and they gain their columns.
         """
-        items = self.unique(ORDER_ITEMS, "product_id", *columns, where=where)
+        if is_small(self.stored(PRODUCTS)):
+            return self.attach(self.items_of(orders, *columns, where=where), ITEM_PRODUCT, products)
+        # Orders last, which leaves each order's items together for whatever is totalled next.
+        items = self.unique(ORDER_ITEMS, "product_id", *columns, where=where, joined_by=ITEM_PRODUCT)
         return self.attach(self.attach(items, ITEM_PRODUCT, products), ITEM_ORDER, orders)
 
     def items_of(self, orders: DataFrame | None, *columns: str, where: Column | None = None) -> DataFrame:
         """Like `items`, for a caller that aggregates by product and only then checks that it is known."""
-        return self.attach(self.unique(ORDER_ITEMS, "product_id", *columns, where=where), ITEM_ORDER, orders)
+        items = self.unique(ORDER_ITEMS, "product_id", *columns, where=where, joined_by=ITEM_ORDER)
+        return self.attach(items, ITEM_ORDER, orders)
 
     def ordered_products(self, orders: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
         """Like `items`, with one row per order and product however many lines repeat the product."""
@@ -185,3 +197,11 @@ class Shop:
         # Repeats do not change a set, so removing them is worth a shuffle only if they could crowd a lane.
         links = self.stored(ORDER_ITEMS).select("order_id", "product_id")
         return links.distinct() if self.hot_keys(ITEM_ORDER) else links
+
+    def _can_share_shuffle(self, link: Relationship) -> bool:
+        """Whether the join will shuffle at all, and no row has so many copies that they must be combined first."""
+        return not is_small(self.stored(link.parent)) and not self._hot_values(link.child)["own_key"]
+
+    def _measure_hot_values(self, table: Table) -> dict[str, HotKeys]:
+        references = {link.name: F.col(link.column) for link in RELATIONSHIPS if link.child is table}
+        return find_all_hot_keys(self.stored(table), {"own_key": F.xxhash64(*table.key), **references})

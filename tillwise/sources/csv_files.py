@@ -49,7 +49,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     else:
         opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID == 0
         record = F.concat_ws(",", *(F.coalesce(_as_field(field), F.lit("")) for field in rows.schema))
-        lines = rows.select(F.concat_ws(LINE_END, F.when(opens_file, header), record))
+        # The explode makes sure that rows are numbered in the writing tasks, even those of an in-memory table.
+        records = rows.select(F.explode(F.array(record)).alias("record"))
+        lines = records.select(F.concat_ws(LINE_END, F.when(opens_file, header), "record"))
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
