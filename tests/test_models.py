@@ -96,10 +96,12 @@ def test_clusters_are_tight_and_their_model_is_stored(spark, medium_dir, store):
     assert (len(scaler.std), len(k_means.clusterCenters())) == (3, 5)
 
 
-def test_fewer_distinct_buyers_than_clusters_share_one(spark, tmp_path):
-    orders = [(key, key, date(2017, 1, 1), "Approved") for key in (1, 2)]
-    folder = write_tables(tmp_path, raw_customer=[(1,), (2,)], raw_orders=orders)
-    assert_same_rows(queries.customer_clusters(spark, folder), [(1, 0, 1, 0, 0), (2, 0, 1, 0, 0)])
+@pytest.mark.parametrize("days", [[1], [1, 1], [1, 1, 2], [1, 2, 3, 3]])
+def test_fewer_distinct_buyers_than_clusters_get_one_cluster_each(spark, tmp_path, days):
+    orders = [(key, key, date(2017, 1, day), "Approved") for key, day in enumerate(days)]
+    folder = write_tables(tmp_path, raw_customer=zip(range(len(days))), raw_orders=orders)
+    clusters = Counter(row.cluster_id for row in queries.customer_clusters(spark, folder).collect())
+    assert sorted(clusters.values()) == sorted(Counter(days).values())
 
 
 def test_estimated_costs_are_close_to_the_known_ones(spark, medium_dir):
@@ -187,7 +189,7 @@ def test_families_cover_the_catalogue_and_hold_more_purchases_than_chance(reques
 
 
 def test_lifetime_value_foresees_the_margin_of_the_next_half_year(spark, medium_dir):
-    result = lifetime.customer_lifetime_value(Shop.open(spark, medium_dir), date(2017, 8, 4), yearly_discount=0, horizon=6)
+    result = lifetime.customer_lifetime_value(Shop.open(spark, medium_dir), date(2017, 8, 4), yearly_discount=0, horizon_days=180)
     customers = table_of(result)
     statement = """SELECT customer_id, sum(line_margin)::DOUBLE FROM clean_lines
         WHERE status = 'Approved' AND order_date > '2017-08-04' GROUP BY customer_id"""

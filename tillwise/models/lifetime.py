@@ -1,16 +1,21 @@
 """Customer lifetime value.
 
-Time runs in periods of 30 days. Before each period a customer may leave for good, and one who
+Time runs in periods of about 30 days. Before each period a customer may leave for good, and one who
 stays buys in it with some chance. Both chances differ between customers, and leaving is never
 observed, only silence. This is the discrete-time model of Fader, Hardie and Shang (2010), with
 the mix of the two chances estimated on a grid instead of assumed to be a beta distribution.
 
+Past periods hold equal numbers of the shop's orders rather than of days. A quiet season then
+makes a long period instead of looking like customers leaving. That suits a shop whose volume
+swings with the seasons more than it grows.
+
 A customer's history enters only through three small counts, so Spark reduces any number of
 customers to a histogram whose size the observation window bounds, and the fit sees only that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -21,13 +26,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.logic import all_of
 from tillwise.functions.sales import is_approved, is_dated, margin, money_total, total
 from tillwise.models.costs import impute_standard_cost
+from tillwise.models.forecast import YEAR
 from tillwise.schemas import ORDERS
 from tillwise.shop import Shop
 from tillwise.sources.scratch import ScratchTable
 
 PERIOD_DAYS = 30
-# The observation window. It allows about 36,000 different histories.
-MAX_PERIODS = 60
+# The observation window. Its 60 periods allow about 36,000 different histories.
+WINDOW_DAYS = 60 * PERIOD_DAYS
 HISTORY = ("n_periods", "n_repeats", "last_repeat")
 
 BUY_CHANCES = np.linspace(0.02, 0.98, 17)
@@ -38,24 +44,55 @@ FIT_STEPS = 300
 PRIOR_ORDERS = 5
 
 
+class ShopClock:
+    """Time measured in the shop's orders, given its orders per day from the latest day backwards."""
+
+    def __init__(self, daily_orders: Sequence[int]):
+        self._daily_orders = np.array(daily_orders)
+        self._orders_per_day = self._daily_orders.mean() or 1.0
+
+    def periods_ago(self, age: Column) -> Column:
+        """The period of a day that lies `age` days back, counting from 0, or null before the observation window."""
+        period_ends = np.arange(PERIOD_DAYS, len(self._daily_orders), PERIOD_DAYS) * self._orders_per_day
+        oldest_ages = F.lit(np.searchsorted(self._daily_orders.cumsum(), period_ends).tolist()).cast("array<int>")
+        return F.when(age < WINDOW_DAYS, F.size(F.filter(oldest_ages, lambda oldest: oldest < age)))
+
+    def periods_ahead(self, n_days: int) -> float:
+        """The periods in the next `n_days`, at the pace of the same days a year earlier where those are known."""
+        ages = -np.arange(1, n_days + 1) % YEAR
+        known = ages[ages < len(self._daily_orders)]
+        return (self._daily_orders[known].sum() / self._orders_per_day + n_days - len(known)) / PERIOD_DAYS
+
+
 def customer_lifetime_value(
-    shop: Shop, as_of: date | None = None, yearly_discount: float = 0.1, horizon: float = np.inf
+    shop: Shop, as_of: date | None = None, yearly_discount: float = 0.1, horizon_days: int | None = None
 ) -> DataFrame:
     """Every customer's expected future margin at its present value, from their approved orders.
 
     `p_active` is the chance that they have not left by `as_of`, by default the day of the latest
-    order. `expected_orders` are discounted like money and cover the next `horizon` periods, by
-    default all. Customers who never bought give no evidence and are valued at 0. Missing
+    order. `expected_orders` are discounted like money and cover the next `horizon_days`, by
+    default all time. Customers who never bought give no evidence and are valued at 0. Missing
     product costs are estimated.
     """
     counted = all_of([is_approved(), is_dated(), None if as_of is None else F.col("order_date") <= as_of])
-    buyers = _buyers(shop, counted, as_of)
+    order_days = shop.orders("order_date", where=counted).groupBy("customer_id", "order_date").count()
+    stored = ScratchTable(order_days, latest=F.max("order_date"))
+    days = stored.rows.withColumn("age", F.datediff(F.lit(as_of or stored.metrics["latest"]), "order_date"))
+    daily_orders = dict(days.where(F.col("age") < WINDOW_DAYS).groupBy("age").sum("count").collect())
+    clock = ShopClock([daily_orders.get(age, 0) for age in range(max(daily_orders, default=0) + 1)])
+
+    buyers = ScratchTable(
+        _histories(days, clock).join(_margins(shop, counted), "customer_id", "left"),
+        margin=money_total("past_margin"),
+        n_orders=total("n_orders"),
+    )
+    horizon = np.inf if horizon_days is None else clock.periods_ahead(horizon_days)
     outlook = _outlook(buyers.rows.groupBy(*HISTORY).count().dropna().toArrow(), yearly_discount, horizon)
+    valued = buyers.rows.join(F.broadcast(shop.spark.createDataFrame(outlook)), list(HISTORY), "left")
+    valued = valued.withColumn("expected_orders", F.col("expected_periods") * F.col("orders_per_period"))
 
     typical = float(buyers.metrics["margin"]) / max(buyers.metrics["n_orders"], 1)
     per_order = (F.col("past_margin") + PRIOR_ORDERS * typical) / (F.col("n_orders") + PRIOR_ORDERS)
-    valued = buyers.rows.join(F.broadcast(shop.spark.createDataFrame(outlook)), list(HISTORY), "left")
-    valued = valued.withColumn("expected_orders", F.col("expected_periods") * F.col("orders_per_period"))
     everyone = shop.customers().join(valued, "customer_id", "left").fillna(0)
     return everyone.select(
         "customer_id",
@@ -68,32 +105,28 @@ def customer_lifetime_value(
     )
 
 
-def _buyers(shop: Shop, counted: Column, as_of: date | None) -> ScratchTable:
-    """Per buyer: orders, margin, orders per active period, and the counts that make up their history."""
-    days = ScratchTable(
-        shop.orders("order_date", where=counted).groupBy("customer_id", "order_date").count(), latest=F.max("order_date")
-    )
-    periods_ago = F.floor(F.datediff(F.lit(as_of or days.metrics["latest"]), "order_date") / PERIOD_DAYS)
-    observed = F.when(F.col("periods_ago") < MAX_PERIODS, F.col("periods_ago"))
-    histories = (
-        days.rows.groupBy("customer_id", periods_ago.alias("periods_ago"))
+def _histories(days: DataFrame, clock: ShopClock) -> DataFrame:
+    """Per buyer: the periods since their first purchase, in how many they bought again, and the last of those."""
+    return (
+        days.groupBy("customer_id", clock.periods_ago(F.col("age")).alias("periods_ago"))
         .agg(F.sum("count").alias("n_orders"))
         .groupBy("customer_id")
         .agg(
             F.sum("n_orders").alias("n_orders"),
-            F.avg("n_orders").alias("orders_per_period"),
-            F.max(observed).alias("n_periods"),
-            (F.count(observed) - 1).alias("n_repeats"),
-            (F.max(observed) - F.min(observed)).alias("last_repeat"),
+            F.avg(F.when(F.isnotnull("periods_ago"), F.col("n_orders"))).alias("orders_per_period"),
+            F.max("periods_ago").alias("n_periods"),
+            (F.count("periods_ago") - 1).alias("n_repeats"),
+            (F.max("periods_ago") - F.min("periods_ago")).alias("last_repeat"),
         )
     )
+
+
+def _margins(shop: Shop, counted: Column) -> DataFrame:
     estimates = impute_standard_cost(shop).select("product_id", "filled_cost")
     products = shop.products("list_price", "standard_cost").join(estimates, "product_id", "left")
     products = products.withColumn("standard_cost", F.coalesce("standard_cost", "filled_cost")).drop("filled_cost")
     items = shop.items("quantity", orders=shop.unique(ORDERS, "customer_id", where=counted), products=products)
-    margins = items.groupBy("customer_id").agg(money_total(margin()).alias("past_margin"))
-    buyers = histories.join(margins, "customer_id", "left")
-    return ScratchTable(buyers, margin=money_total("past_margin"), n_orders=total("n_orders"))
+    return items.groupBy("customer_id").agg(money_total(margin()).alias("past_margin"))
 
 
 def _outlook(histogram: pa.Table, yearly_discount: float, horizon: float) -> pa.Table:

@@ -33,7 +33,7 @@ N_HASHED_FEATURES = 2048
 # A customer's own rate counts as much as the shop's once they have this many other orders.
 PRIOR_ORDERS = 5
 ADULT_AGES = (16, 100)
-RECENT_DAYS = (30, 90, 180)
+RECENT_DAYS = (30, 90)
 
 
 def predict_repeat_purchase(store: TableStore, shop: Shop, cut_off: date = CUT_OFF, months: int = 3) -> DataFrame:
@@ -44,7 +44,8 @@ def predict_repeat_purchase(store: TableStore, shop: Shop, cut_off: date = CUT_O
     """
     purchases = shop.orders("order_date", where=is_approved() & is_dated())
     days = materialize(purchases.groupBy("customer_id", "order_date").agg(F.count("*").alias("n_orders")))
-    features = {name: F.log1p(name) for name in ("n_earlier", "recency", "tenure", *(f"n_last_{n}" for n in RECENT_DAYS))}
+    # All-time counts would grow between training and scoring and inflate the scores; fixed windows do not.
+    features = {"recency": F.col("recency"), **{f"last_{n}": F.log1p(f"n_last_{n}") for n in RECENT_DAYS}}
     training = _buyer_snapshot(days, F.add_months(F.lit(cut_off), -months), F.lit(cut_off))
     train_classifier(store, "repeat_purchase", training, F.col("bought_again"), features)
     buyers = _buyer_snapshot(days, F.lit(cut_off), F.add_months(F.lit(cut_off), months))
@@ -98,7 +99,6 @@ def _buyer_snapshot(days: DataFrame, start: Column, end: Column) -> DataFrame:
     snapshot = days.groupBy("customer_id").agg(
         total(F.when(age > 0, F.col("n_orders"))).alias("n_earlier"),
         F.min(earlier_age).alias("recency"),
-        F.max(earlier_age).alias("tenure"),
         *(total(F.when(earlier_age <= n, F.col("n_orders"))).alias(f"n_last_{n}") for n in RECENT_DAYS),
         F.bool_or((age <= 0) & (F.col("order_date") < end)).alias("bought_again"),
     )

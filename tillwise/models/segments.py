@@ -25,9 +25,10 @@ def customer_clusters(store: TableStore, shop: Shop, k: int = 5, seed: int = 1)
     their own, and scaled to unit variance, so that each has the same say.
     """
     buyers = buyer_measures(shop)
-    if buyers.isEmpty():
-        return buyers.withColumn("cluster_id", F.lit(0))
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
+    if buyers.select(*logarithms).distinct().limit(2).count() < 2:
+        # Nothing to tell apart, and MLlib cannot fit a single centre.
+        return buyers.withColumn("cluster_id", F.lit(0))
     points = buyers.withColumn("point", array_to_vector(F.array(*logarithms)))
     pipeline = Pipeline(
         stages=[

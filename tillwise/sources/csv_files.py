@@ -29,6 +29,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line:
         enforceSchema=False,
         mode="FAILFAST",
         escape='"',
+        # Left unset, this would be NUL, and a NUL inside quotes would be taken for an escape.
+        charToEscapeQuoteEscaping='"',
         multiLine=multi_line,
         lineSep=LINE_END if multi_line else None,
         timestampFormat=TIMESTAMP_FORMAT,
