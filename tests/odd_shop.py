@@ -23,7 +23,8 @@ BIRTHDAYS = [date(1900, 1, 1)] * 4 + [date(1980, 1, 1), date(1980, 1, 2), date(2
 NAMES = ["Ana Torv", " ana torv ", "Anna Torv", "Ana Tórv", "Юра Вал", "ЮРА ВАЛЬ", "Bo 🚲", "Bo 🚴", "B", "Anna Thorva"]
 STATUSES = ["Approved"] * 8 + ["Cancelled", "Cancelled", "Pending", "approved", "Approved "]
 OPERATIONS = ["upsert"] * 5 + ["delete", "delete", "DELETE", ""]
-BROKEN_FIELDS = ['"open', 'a"b', '"a"b', '""', "1.234", "+1", " 1", "1e3", "2017-02-30", "2017-2-3", "TRUE", "9" * 20, "a,b"]
+BAD_VALUES = ['""', "1.234", "+1", " 1", "1e3", "2017-02-30", "2017-2-3", "TRUE", "9" * 20]
+BROKEN_FIELDS = ['"open', 'a"b', '"a"b', *BAD_VALUES, "a,b"]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -33,7 +34,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def dirty(*values: object) -> tuple:
         def spoil(value: object) -> object:
             roll = random.random()
-            return None if roll < 0.04 else random.choice(ODD_TEXTS) if roll < 0.08 and isinstance(value, str) else value
+            if roll < 0.04:
+                return None
+            return random.choice(ODD_TEXTS) if roll < 0.08 and isinstance(value, str) else value
 
         return tuple(map(spoil, values))
 

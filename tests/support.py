@@ -29,6 +29,7 @@ def large_table_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
     return session
 
@@ -52,7 +53,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def read_tables(folder: str) -> dict[str, list[tuple]]:
     """The rows of an input folder, in the form that `write_tables` takes."""
-    return {name: [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()] for name in SCHEMAS}
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet") for name in SCHEMAS}
+    return {name: [tuple(row.values()) for row in table.to_pylist()] for name, table in tables.items()}
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
@@ -83,9 +85,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Compare as multisets, with floats to nine significant digits."""
 
+    def comparable(row: tuple) -> tuple:
+        return tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
+
     def tally(rows: DataFrame | Iterable[tuple]) -> Counter:
-        rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
-        return Counter(tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row) for row in rows)
+        return Counter(map(comparable, rows_of(rows) if isinstance(rows, DataFrame) else rows))
 
     found, wanted = tally(actual), tally(expected)
     assert found == wanted, f"unexpected {list(found - wanted)[:5]}, missing {list(wanted - found)[:5]}"

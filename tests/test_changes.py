@@ -49,4 +49,5 @@ def test_a_refresh_writes_only_touched_days_and_removes_emptied_ones(spark, stor
     report = refresh.refresh_report(store, shop, read_feed(spark, folder, ORDER_UPDATES))
 
     assert_same_rows(report, [(tuesday, 1, 1), (wednesday, 1, 1)])
-    assert_same_rows(spark.read.parquet(store.folders(refresh.REPORT)[-1]).select("order_date"), [(monday,), (wednesday,)])
+    written = spark.read.parquet(store.folders(refresh.REPORT)[-1])
+    assert_same_rows(written.select("order_date"), [(monday,), (wednesday,)])

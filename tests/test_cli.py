@@ -44,7 +44,9 @@ def test_refused_data_gives_a_message_and_status_one(spark, tmp_path, capsys):
     assert not TableStore(spark, tmp_path / "clean").tables
 
 
-@pytest.mark.parametrize("arguments", [["run", "nothing", "."], ["run", "null_audit", ".", "--parameters", '{"a": 1}'], []])
+@pytest.mark.parametrize(
+    "arguments", [["run", "nothing", "."], ["run", "null_audit", ".", "--parameters", '{"a": 1}'], []]
+)
 def test_a_wrong_command_gives_status_two(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)

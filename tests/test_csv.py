@@ -94,7 +94,8 @@ def fates_by_hand(lines: list[tuple]) -> dict[str, dict[int, str]]:
         rows, seen = [dict(zip(["line_id", *table.csv_schema.names], row)) for row in accepted], set()
         for row in sorted(rows, key=preference if table is PRODUCTS else lambda row: row["line_id"]):
             key = tuple(row[name] for name in table.key)
-            orphan = any((row[link.column],) not in published[link.parent] for link in RELATIONSHIPS if link.child is table)
+            links = [link for link in RELATIONSHIPS if link.child is table]
+            orphan = any((row[link.column],) not in published[link.parent] for link in links)
             fate = "null_key" if None in key else "duplicate" if key in seen else "orphan" if orphan else "published"
             own[row["line_id"]] = fate
             seen.add(key)
@@ -125,7 +126,8 @@ def test_splitting_agrees_on_every_short_line_and_on_very_long_ones(spark):
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_values_are_held_to_their_types(spark, table):
     texts = [
-        *("0", "-0", "007", "0" * 50 + "1", "+1", "1 ", "-", "1.", ".5", "12.5", "-0.05", "1.005", "1e2", "١", '"7"', '""'),
+        *("0", "-0", "007", "0" * 50 + "1", "+1", "1 ", "-"),
+        *("1.", ".5", "12.5", "-0.05", "1.005", "1e2", "١", '"7"', '""'),
         *(str(sign * 2**bits + shift) for sign in (1, -1) for bits in (31, 63) for shift in (-1, 0)),
         *("9999999999.99", "10000000000", "true", "True", "t", "1\r\r"),
         *("2016-02-29", "2017-02-29", "2017-1-01", "2017-01-01 ", "2017-01-01T00", "0000-01-01", "1582-10-10"),
@@ -137,7 +139,8 @@ def test_values_are_held_to_their_types(spark, table):
 
     parsed = parse_lines(frame(spark, lines, CSV_LINES), table)
     assert_same_rows(parsed.where("reason IS NULL").select("line_id", *table.csv_schema.names), accepted)
-    assert_same_rows(parsed.where("reason IS NOT NULL")["line_id", "file_name", "line_no", "reason", "column_name"], rejected)
+    refused = parsed.where("reason IS NOT NULL")
+    assert_same_rows(refused.select("line_id", "file_name", "line_no", "reason", "column_name"), rejected)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
@@ -163,7 +166,10 @@ def test_a_file_is_loaded_once_however_it_is_delivered(spark_at_scale, odd_dir,
 
 
 def test_receipts_expose_swapped_columns(spark):
-    files = {"a.csv": ["order_id,item_no,product_id,quantity\r", "1,1,1,1", "", "x"], "b.csv": ["item_no,order_id,,", "1,2,3,4"]}
+    files = {
+        "a.csv": ["order_id,item_no,product_id,quantity\r", "1,1,1,1", "", "x"],
+        "b.csv": ["item_no,order_id,product_id,quantity", "1,2,3,4"],
+    }
     lines = [(0, name, "order_items", number, text) for name in files for number, text in enumerate(files[name], 1)]
     receipts = csv_import.delivery_receipts(frame(spark, lines, CSV_LINES))
     assert_same_rows(receipts, [("a.csv", "order_items", True, 1, 1), ("b.csv", "order_items", False, 1, 0)])
@@ -215,7 +221,7 @@ def test_all_tables_survive_export_and_reload(spark_at_scale, odd_dir, tmp_path)
 
 def test_every_short_text_survives_export_and_reload(spark, tmp_path):
     texts = [None, *("".join(text) for length in range(4) for text in product('a ,"\r\n\\#\t\0\ufeff', repeat=length))]
-    rows = frame(spark, [(text, number, text) for number, text in enumerate(texts)], "first string, id int, last string")
+    rows = frame(spark, [(text, number, text) for number, text in enumerate(texts)], "a string, id int, b string")
     write_csv(rows, str(tmp_path / "csv"))
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
 
@@ -236,7 +242,9 @@ def test_typed_reading_keeps_empty_text_apart_from_null(spark, tmp_path, ending,
     assert rows_of(products) == [(0, "", None, "a,b", "M", Decimal("12.50"), None)]
 
 
-@pytest.mark.parametrize("text", ["order_id,item_no,product_id,quantity\r\n1,2,3\r\n", "item_no,order_id,product_id,quantity\r\n1,2,3,4\r\n"])
+@pytest.mark.parametrize(
+    "text", ["order_id,item_no,product_id,quantity\r\n1,2,3\r\n", "item_no,order_id,product_id,quantity\r\n1,2,3,4\r\n"]
+)
 def test_typed_reading_fails_on_a_malformed_file(spark, tmp_path, text):
     (tmp_path / "order_items.csv").write_bytes(text.encode())
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -43,7 +43,8 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     pool, futures = ThreadPoolExecutor(4), {}
     for case in cases:
         session = large_table_session(spark) if case["tables"] == "odd_dir" else spark.newSession()
-        futures[case["name"], case["tables"]] = pool.submit(run, case["name"], session, request.getfixturevalue(case["tables"]))
+        folder = request.getfixturevalue(case["tables"])
+        futures[case["name"], case["tables"]] = pool.submit(run, case["name"], session, folder)
     yield futures
     pool.shutdown(cancel_futures=True)
 

@@ -26,7 +26,8 @@ def baskets_in(folder: str) -> list[set[int]]:
 
 
 def test_distinct_values_are_estimated_within_five_percent(spark, folder):
-    tables, estimates = read_tables(folder), {row[:2]: row[2:] for row in rows_of(quality.approx_column_cardinality(spark, folder))}
+    tables = read_tables(folder)
+    estimates = {row[:2]: row[2:] for row in rows_of(quality.approx_column_cardinality(spark, folder))}
     for table in TABLES:
         for name, column in zip(table.schema.names, zip(*tables[table.raw_name])):
             values = [value for value in column if value is not None]
@@ -58,7 +59,8 @@ def test_order_value_quantiles_are_real_values_within_half_a_percent_of_their_ra
     statement = """SELECT industry, list(value) FROM (
         SELECT industry, coalesce(sum(line_revenue), 0) AS value FROM clean_lines
         WHERE status = 'Approved' GROUP BY industry, order_id) GROUP BY industry"""
-    values, quantiles = dict(sql_rows(folder, statement)), rows_of(analytics.approx_order_value_quantiles(spark, folder))
+    values = dict(sql_rows(folder, statement))
+    quantiles = rows_of(analytics.approx_order_value_quantiles(spark, folder))
     assert len(quantiles) == 5 * len(values)
     for industry, pct, n_orders, value in quantiles:
         assert n_orders == len(values[industry])

@@ -48,7 +48,8 @@ def table_of(result: DataFrame) -> pd.DataFrame:
 
 
 def purchases_in(folder: str, condition: str = "true") -> dict[int, set[int]]:
-    statement = f"SELECT customer_id, list(product_id) FROM clean_lines WHERE status = 'Approved' AND {condition} GROUP BY 1"
+    statement = f"""SELECT customer_id, list(product_id) FROM clean_lines
+        WHERE status = 'Approved' AND {condition} GROUP BY customer_id"""
     return {customer: set(products) for customer, products in sql_rows(folder, statement)}
 
 
@@ -56,10 +57,10 @@ def with_altered_future(folder: str, target, since: date, **replacements: dict)
     """A copy of the tables in which some values of the orders from `since` on are replaced by others."""
     tables = read_tables(folder)
     status, is_online = (replacements.get(name, {}) for name in ("status", "is_online"))
-    tables["raw_orders"] = [
-        row if row[2] and row[2] < since else (*row[:3], status.get(row[3], row[3]), is_online.get(row[4], row[4]), row[5])
-        for row in tables["raw_orders"]
-    ]
+    for index, (*ids, day, old_status, old_flag, recorded_at) in enumerate(tables["raw_orders"]):
+        if day is None or day >= since:
+            altered = (status.get(old_status, old_status), is_online.get(old_flag, old_flag))
+            tables["raw_orders"][index] = (*ids, day, *altered, recorded_at)
     return write_tables(target, **tables)
 
 
@@ -74,7 +75,8 @@ def test_scores_separate_held_out_outcomes_and_are_calibrated(spark, medium_dir,
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_every_odd_row_gets_a_score_that_ignores_held_out_outcomes(spark, odd_dir, tmp_path, name):
-    swaps = {"is_online": {True: False, False: True}} if name == "impute_online_flag" else {"status": {"Approved": "Cancelled"}}
+    flipped, cancelled = {"is_online": {True: False, False: True}}, {"status": {"Approved": "Cancelled"}}
+    swaps = flipped if name == "impute_online_flag" else cancelled
     folders = (odd_dir, with_altered_future(odd_dir, tmp_path, CUT_OFF, **swaps))
     result, altered = (getattr(queries, name)(spark, folder) for folder in folders)
     assert_same_rows(result.drop("score", "filled_online"), sql_rows(odd_dir, CLASSIFIERS[name][2]))
@@ -151,10 +153,16 @@ def test_recommendations_beat_the_best_seller_list(spark, medium_dir):
     earlier, later = (purchases_in(medium_dir, f"order_date {side} '{CUT_OFF}'") for side in ("<", ">="))
     buyers = Counter(product for products in earlier.values() for product in products)
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
-    popular = [(buyer, new) for buyer, owned in earlier.items() for new in islice((p for p in ranking if p not in owned), 10)]
-    recommended = rows_of(queries.recommend_products(spark, medium_dir).drop("place"))
-    hits, popular_hits = (sum(product in later.get(buyer, ()) for buyer, product in rows) for rows in (recommended, popular))
-    assert hits > 1.2 * popular_hits
+    popular = [
+        (buyer, new)
+        for buyer, owned in earlier.items()
+        for new in islice((product for product in ranking if product not in owned), 10)
+    ]
+
+    def hits(offers: list[tuple]) -> int:
+        return sum(product in later.get(buyer, ()) for buyer, product in offers)
+
+    assert hits(rows_of(queries.recommend_products(spark, medium_dir).drop("place"))) > 1.2 * hits(popular)
 
 
 def test_recommendations_are_new_complete_and_blind_to_later_orders(spark, spark_at_scale, odd_dir, tmp_path):
@@ -189,7 +197,8 @@ def test_families_cover_the_catalogue_and_hold_more_purchases_than_chance(reques
 
 
 def test_lifetime_value_foresees_the_margin_of_the_next_half_year(spark, medium_dir):
-    result = lifetime.customer_lifetime_value(Shop.open(spark, medium_dir), date(2017, 8, 4), yearly_discount=0, horizon_days=180)
+    shop = Shop.open(spark, medium_dir)
+    result = lifetime.customer_lifetime_value(shop, date(2017, 8, 4), yearly_discount=0, horizon_days=180)
     customers = table_of(result)
     statement = """SELECT customer_id, sum(line_margin)::DOUBLE FROM clean_lines
         WHERE status = 'Approved' AND order_date > '2017-08-04' GROUP BY customer_id"""

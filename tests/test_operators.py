@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -48,7 +48,8 @@ def skewed(spark_at_scale):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lanes_do_not_change_a_join(spark_at_scale, skewed, how):
     parents = spark_at_scale.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    assert_same_rows(lookup(skewed, parents, "key", find_hot_keys(skewed, "key"), how), skewed.join(parents, "key", how))
+    hot = find_hot_keys(skewed, "key")
+    assert_same_rows(lookup(skewed, parents, "key", hot, how), skewed.join(parents, "key", how))
 
 
 def test_lanes_even_out_the_tasks(spark_at_scale, skewed):
@@ -60,8 +61,8 @@ def test_lanes_even_out_the_tasks(spark_at_scale, skewed):
     assert largest < 2 * 30_000 / 16
 
 
-@pytest.mark.parametrize("hot", [None, HotKeys(), HotKeys({0: 4})], ids=["all sliced", "none sliced", "one sliced"])
-def test_sliced_scans_equal_a_walk_through_each_group(spark, hot):
+@pytest.mark.parametrize("hot", [None, HotKeys(), HotKeys({0: 4}), HotKeys({1: 4, None: 4})], ids=str)
+def test_sliced_scans_equal_a_walk_through_each_group(spark_at_scale, hot):
     random = Random(2)
     rows = [(random.choice([0, 0, 0, 1, None, step]), step, step if step % 170 == 5 else None) for step in range(600)]
     groups, expected = defaultdict(list), []
@@ -73,12 +74,15 @@ def test_sliced_scans_equal_a_walk_through_each_group(spark, hot):
             marks = [None, *(earlier[2] for earlier in group[:index] if earlier[2] is not None)]
             expected.append((*row, sum(steps[:index]), sum(steps), marks[-1], [*steps, None][index + 1]))
 
-    table = frame(spark, random.sample(rows, len(rows)), "key long, step long, mark long")
+    table = frame(spark_at_scale, random.sample(rows, len(rows)), "key long, step long, mark long")
     measures = {"a": sum_before("step"), "b": sum_overall("step"), "c": last_before("mark"), "d": first_after("step")}
-    if hot is None:
-        assert_same_rows(scan_in_order(table, ["key"], ["step"], **measures), expected)
-    else:
-        assert_same_rows(scan_by_key(table, "key", ["step"], hot, **measures), expected)
+    with session_settings(spark_at_scale, {"spark.sql.shuffle.partitions": 12}):
+        if hot is None:
+            scanned = scan_in_order(table, ["key"], ["step"], **measures)
+            assert max(Counter(rows_of(scanned.select(F.spark_partition_id(), F.col("a") * 0))).values()) < 100
+        else:
+            scanned = scan_by_key(table, "key", ["step"], hot, **measures)
+        assert_same_rows(scanned, expected)
 
 
 def test_tiles_give_each_pair_of_a_group_once(spark_at_scale, baskets):
@@ -119,10 +123,10 @@ def test_page_rank_solves_its_equations(spark, baskets, max_small):
 
 def test_components_follow_long_chains_and_crowded_keys(spark):
     ordered, shuffled, crowd = list(range(-20, 60)), Random(3).sample(range(100, 300), 200), range(1000, 1500)
-    keyed = [(node, f"{chain[index]}") for chain in (ordered, shuffled) for index in range(len(chain)) for node in chain[index : index + 2]]
+    keyed = [(node, str(link)) for chain in (ordered, shuffled) for link in pairwise(chain) for node in link]
     keyed += [*((node, "crowd") for node in crowd), (5000, None), (5001, None), (5002, "alone")]
     roots = connected_components(link_by_shared_key(frame(spark, keyed, "node long, key string")))
-    assert_same_rows(roots, [(node, min(part)) for part in (ordered, shuffled, crowd) for node in part if node != min(part)])
+    assert_same_rows(roots, [(node, min(part)) for part in (ordered, shuffled, crowd) for node in sorted(part)[1:]])
 
 
 @pytest.mark.parametrize("max_direct_block", [2, 1000])
@@ -144,7 +148,9 @@ def test_signatures_find_all_texts_within_two_edits(spark, max_direct_block):
         return text or "a"
 
     originals = ["".join(random.choices("abé🚲 ", k=length)) for length in (1, 3, 8, 31, 32, 33, 34, 35, 36, 50)]
-    records = [(block * 100 + n, str(block), mistype(text)) for block, text in enumerate(originals * 2) for n in range(22)]
+    records = [
+        (block * 100 + n, str(block), mistype(text)) for block, text in enumerate(originals * 2) for n in range(22)
+    ]
     pairs = [(a[0], b[0], edits(a[2], b[2])) for a, b in combinations(records, 2) if a[1] == b[1]]
     found = near_text_pairs(frame(spark, records, "id long, block string, text string"), max_direct_block)
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
@@ -159,7 +165,8 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark, threshold, max_b
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if min(len(one), len(other)) >= 6 and len(one & other) / len(one | other) >= threshold
     ]
-    assert_same_rows(similar_sets(frame(spark, memberships(sets), "set long, token long"), threshold, 6, max_bucket), expected)
+    tokens = frame(spark, memberships(sets), "set long, token long")
+    assert_same_rows(similar_sets(tokens, threshold, 6, max_bucket), expected)
 
 
 def test_communities_recover_planted_families_despite_a_best_seller(spark):

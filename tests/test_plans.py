@@ -38,9 +38,8 @@ def test_clean_tables_keep_every_value_and_can_be_queried_by_name(spark, odd_dir
     for table, defined_as in zip(TABLES, ("clean_customer", "clean_products", "clean_orders", "clean_items")):
         columns = ", ".join(table.csv_schema.names)
         assert spark.table(f"clean_{table.name}").schema == table.schema
-        assert_same_rows(
-            spark.sql(f"SELECT {columns} FROM clean_{table.name}"), sql_rows(odd_dir, f"SELECT {columns} FROM {defined_as}")
-        )
+        expected = sql_rows(odd_dir, f"SELECT {columns} FROM {defined_as}")
+        assert_same_rows(spark.sql(f"SELECT {columns} FROM clean_{table.name}"), expected)
 
 
 def test_cleaning_clean_tables_drops_nothing(spark, clean_dir, store):
@@ -64,7 +63,8 @@ def test_conflicting_customers_stop_the_whole_layer(spark, store, tmp_path):
 def test_an_input_of_the_wrong_shape_is_refused(spark, tmp_path):
     folder = write_tables(tmp_path)
     pq.write_table(pa.table({"product_id": ["1"]}), tmp_path / "raw_product.parquet")
-    with pytest.raises(SchemaMismatch, match="raw_product: product_id should be bigint but is string; brand .* missing"):
+    complaint = "raw_product: product_id should be bigint but is string; brand .* missing"
+    with pytest.raises(SchemaMismatch, match=complaint):
         queries.clean_and_publish(spark, folder)
 
 
@@ -130,7 +130,8 @@ def test_only_orphan_orders_and_their_items_are_removed(spark, odd_dir, store, t
         remaining = f"SELECT DISTINCT * EXCLUDE (recorded_at) FROM {table.raw_name} WHERE order_id NOT IN ({orphans})"
         assert_same_rows(store.read(table.name).drop("recorded_at"), sql_rows(odd_dir, remaining))
 
-    after = Shop.of({CUSTOMER: shop.stored(CUSTOMER), ORDERS: store.read("orders"), ORDER_ITEMS: store.read("order_items")})
+    published = {table: store.read(table.name) for table in (ORDERS, ORDER_ITEMS)}
+    after = Shop.of({CUSTOMER: shop.stored(CUSTOMER), **published})
     assert removal.remove_orphan_orders(TableStore(spark, tmp_path / "again"), after).isEmpty()
 
 

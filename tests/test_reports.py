@@ -96,7 +96,8 @@ def test_completed_years_agree_with_counting_birthdays(spark):
             return -birthdays(end, start)
         return end.year - start.year - ((end.month, end.day) < (start.month, start.day))
 
-    days = [date(year, month, 1) + timedelta(shift) for year in (1900, 2000, 2001) for month in (1, 3) for shift in (-2, -1, 0)]
+    firsts = [date(year, month, 1) for year in (1900, 2000, 2001) for month in (1, 3)]
+    days = [first - timedelta(back) for first in firsts for back in range(3)]
     pairs = frame(spark, [(start, end) for start in days for end in days], "start date, end date")
     for start, end, years in rows_of(pairs.withColumn("years", completed_years(F.col("start"), F.col("end")))):
         assert years == birthdays(start, end)

@@ -17,7 +17,7 @@ from tillwise.catalog import all_queries
 from tillwise.definitions import sql_definitions
 from tillwise.schemas import CUSTOMER, CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS
 from tillwise.streaming import items, orders, sessions, updates
-from tillwise.streaming.job import StreamJob, read_inbox
+from tillwise.streaming.job import StreamJob, read_inbox, thin_out_copies
 
 STREAM_QUERIES = [name for name in all_queries() if name.startswith("stream_")]
 INBOX_SCHEMAS = {"orders": ORDERS.schema, "items": ORDER_ITEMS.schema, "updates": CUSTOMER_UPDATES.schema}
@@ -39,7 +39,9 @@ class Deliveries:
         self.store, self.inboxes = store, {name: Path(store.folder, "inbox", name) for name in streams}
         for inbox in self.inboxes.values():
             inbox.mkdir(parents=True)
-        self.job = build(**{name: read_inbox(store.spark, str(self.inboxes[name]), INBOX_SCHEMAS[name]) for name in streams})
+        self.job = build(
+            **{name: read_inbox(store.spark, str(self.inboxes[name]), INBOX_SCHEMAS[name]) for name in streams}
+        )
 
     def put(self, **rows: list[tuple]) -> None:
         for name, delivered in rows.items():
@@ -108,10 +110,17 @@ def test_a_running_job_does_not_revive_a_deleted_customer(spark, store):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(TableStore(spark, store.folder).read("customer").select("customer_id", "industry")) == [(8, "Health")]
+    customers = TableStore(spark, store.folder).read("customer")
+    assert rows_of(customers.select("customer_id", "industry")) == [(8, "Health")]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_mass_of_copies_is_thinned_out_without_losing_a_row(spark):
+    distinct = [order(1, 0), (2, None, None, "", None, at(0.001))]
+    thinned = thin_out_copies(frame(spark, distinct[:1] * 5000 + distinct, ORDERS.schema).coalesce(1))
+    assert_same_rows(thinned, frame(spark, distinct, ORDERS.schema))
+
+
 def test_a_lost_checkpoint_is_noticed(spark, store):
     store.commit(last_batch=5)
     with pytest.raises(RuntimeError, match="older than its tables"):

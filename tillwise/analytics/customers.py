@@ -57,7 +57,8 @@ def buyer_measures(shop: Shop) -> DataFrame:
         .join(shop.customers(), "customer_id", "left_semi")
     )
     spending = _priced_items(shop, counted).groupBy("customer_id").agg(money_total(revenue()).alias("revenue"))
-    buyers = ScratchTable(orders.join(spending, "customer_id", "left").fillna(0, ["revenue"]), latest=F.max("last_order"))
+    measures = orders.join(spending, "customer_id", "left").fillna(0, ["revenue"])
+    buyers = ScratchTable(measures, latest=F.max("last_order"))
     recency = F.datediff(F.lit(buyers.metrics["latest"]), "last_order")
     return buyers.rows.select("customer_id", recency.alias("recency_days"), "n_orders", "revenue")
 
@@ -73,12 +74,15 @@ def rfm_scores(shop: Shop) -> DataFrame:
     histogram = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
     ranked = scan_in_order(histogram, ["score"], ["merit"], n_worse=sum_before("count"), n_all=sum_overall("count"))
     lowest_earning = [
-        F.min(F.when(F.col("n_worse") * N_SCORES >= F.col("n_all") * step, F.col("merit"))) for step in range(1, N_SCORES)
+        F.min(F.when(F.col("n_worse") * N_SCORES >= F.col("n_all") * step, F.col("merit")))
+        for step in range(1, N_SCORES)
     ]
     limits = dict(ranked.groupBy("score").agg(F.array_compact(F.array(*lowest_earning))).collect())
-    return buyers.withColumns(
-        {name: sum(((merit >= limit).cast(INT) for limit in limits.get(name, [])), F.lit(1)) for name, merit in merits.items()}
-    )
+    scores = {
+        name: F.lit(1) + sum((merit >= limit).cast(INT) for limit in limits.get(name, []))
+        for name, merit in merits.items()
+    }
+    return buyers.withColumns(scores)
 
 
 def cohort_retention(shop: Shop) -> DataFrame:
@@ -96,7 +100,7 @@ def cohort_retention(shop: Shop) -> DataFrame:
         F.explode(F.sequence(F.lit(0), lifetime)).alias("months_since"),
         F.col("n_active").alias("cohort_size"),
     )
-    returns = active.rows.select("cohort_month", months_apart("cohort_month", "month").alias("months_since"), "n_active")
+    returns = active.rows.withColumn("months_since", months_apart("cohort_month", "month")).drop("month")
     filled = grid.join(returns, ["cohort_month", "months_since"], "left").fillna(0, ["n_active"])
     return filled.withColumn("retention", F.col("n_active") / F.col("cohort_size"))
 

@@ -55,8 +55,8 @@ def industry_brand_gaps(shop: Shop) -> DataFrame:
     industries = bought.groupBy("industry").agg(F.count("*").alias("n_brands"))
     # Every industry also joins one group without a brand, where pairs that share nothing meet.
     memberships = bought.unionByName(industries.select("industry"), allowMissingColumns=True)
-    pairs = Groups(memberships.select(F.to_json(F.struct("brand")).alias("group"), F.col("industry").alias("member"))).pairs()
-    shared = pairs.groupBy("a", "b").agg((F.count("*") - 1).alias("n_shared"))
+    brands = Groups(memberships.select(F.to_json(F.struct("brand")).alias("group"), F.col("industry").alias("member")))
+    shared = brands.pairs().groupBy("a", "b").agg((F.count("*") - 1).alias("n_shared"))
     return (
         both_ways(shared, "industry", "other_industry")
         .join(industries, "industry")

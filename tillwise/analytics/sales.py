@@ -111,7 +111,7 @@ def daily_order_trend(shop: Shop) -> DataFrame:
     spans = materialize(
         order_days.withColumn("span", F.least(F.datediff(next_day, "order_date"), F.lit(ACTIVE_DAYS)))
         .groupBy("order_date", "span")
-        .agg(F.sum("n_orders").alias("n_orders"), F.sum("n_online").alias("n_online"), F.count("*").alias("n_customers"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_orders", "n_online")), F.count("*").alias("n_customers"))
     )
     age = F.col("age")
     days = (

@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Retail data loading, cleaning and analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tillwise", description="Load, clean and analyse retail data on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")

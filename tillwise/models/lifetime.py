@@ -1,6 +1,6 @@
 """Customer lifetime value.
 
-Time runs in periods of about 30 days. Before each period a customer may leave for good, and one who
+Time runs in periods of about two weeks. Before each period a customer may leave for good, and one who
 stays buys in it with some chance. Both chances differ between customers, and leaving is never
 observed, only silence. This is the discrete-time model of Fader, Hardie and Shang (2010), with
 the mix of the two chances estimated on a grid instead of assumed to be a beta distribution.
@@ -31,13 +31,13 @@ from tillwise.schemas import ORDERS
 from tillwise.shop import Shop
 from tillwise.sources.scratch import ScratchTable
 
-PERIOD_DAYS = 30
+PERIOD_DAYS = 14
 # The observation window. Its 60 periods allow about 36,000 different histories.
 WINDOW_DAYS = 60 * PERIOD_DAYS
 HISTORY = ("n_periods", "n_repeats", "last_repeat")
 
-BUY_CHANCES = np.linspace(0.02, 0.98, 17)
-LEAVE_CHANCES = np.geomspace(0.005, 0.8, 12)
+BUY_CHANCES = 1 / (1 + np.exp(-np.linspace(-4.5, 4, 18)))
+LEAVE_CHANCES = np.geomspace(0.0025, 0.8, 12)
 FIT_STEPS = 300
 
 # A customer's own margin per order counts as much as the shop's once they have this many orders.

@@ -62,12 +62,15 @@ def predict_cancellation(store: TableStore, shop: Shop, cut_off: date = CUT_OFF)
 
 def impute_online_flag(store: TableStore, shop: Shop, cut_off: date = CUT_OFF) -> DataFrame:
     """The chance that an order was online, for orders without a flag and, as a test, for undated and later ones."""
-    scored = _score_orders(store, shop, "channel", _orders_with_customer(shop), F.col("is_online"), cut_off, clue="status")
+    orders = _orders_with_customer(shop)
+    scored = _score_orders(store, shop, "channel", orders, F.col("is_online"), cut_off, clue="status")
     filled = F.coalesce("is_online", F.col("score") >= 0.5)
     return scored.select("order_id", "is_online", "score", filled.alias("filled_online"))
 
 
-def train_classifier(store: TableStore, name: str, rows: DataFrame, label: Column, features: Mapping[str, Column]) -> None:
+def train_classifier(
+    store: TableStore, name: str, rows: DataFrame, label: Column, features: Mapping[str, Column]
+) -> None:
     """Fit a logistic regression on numeric and text `features` and publish it."""
     inputs = _feature_columns(features)
     examples = rows.withColumns(inputs).select(label.cast("long").alias("label"), *inputs)
@@ -118,7 +121,9 @@ def _score_orders(
     stored = ScratchTable(orders.withColumn("label", label), n=F.count("label"), n_positive=total("label"))
     base_rate = (stored.metrics["n_positive"] + 1) / (stored.metrics["n"] + 2)
 
-    history = stored.rows.groupBy("customer_id").agg(F.count("label").alias("n_known"), total("label").alias("n_positive"))
+    history = stored.rows.groupBy("customer_id").agg(
+        F.count("label").alias("n_known"), total("label").alias("n_positive")
+    )
     rows = lookup(stored.rows, history, "customer_id", shop.hot_keys(ORDER_CUSTOMER))
     # An order's own outcome is left out of its customer's rate, or the rate would give the answer away.
     others = F.col("n_known") - F.isnotnull("label").cast("int")

@@ -94,8 +94,11 @@ def _ranking_pages(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
         .count()
     )
     ranked = scan_in_order(popularity, ["audience"], [-F.col("count"), "right"], rank=sum_before(F.lit(1)))
-    paged = ranked.withColumn("page", F.floor(F.col("rank") / PAGE_SIZE)).groupBy("audience", _page_key().alias("page_key"))
-    return materialize(paged.agg(F.collect_list(F.struct("rank", "right")).alias("entries")))
+    return materialize(
+        ranked.withColumn("page", F.floor(F.col("rank") / PAGE_SIZE))
+        .groupBy("audience", _page_key().alias("page_key"))
+        .agg(F.collect_list(F.struct("rank", "right")).alias("entries"))
+    )
 
 
 def _page_key() -> Column:

@@ -67,11 +67,12 @@ def seed_communities(edges: DataFrame, n_seeds: int = N_SEEDS) -> DataFrame:
 
 
 def right_communities(edges: DataFrame, n_seeds: int = N_SEEDS, refinements: int = 2) -> DataFrame:
-    """Label every right node, starting from `seed_communities`. Parts of the network far from any seed form their own."""
+    """Label every right node, starting from `seed_communities`. Nodes far from any seed form their own."""
     graph = Bipartite(edges)
     seeded = seed_communities(edges, n_seeds).select("left", F.col("community").alias("seeded"))
     left = _by_commonest_neighbour(graph.edges).join(seeded, "left", "left")
-    right = graph.adopt("right", materialize(left.withColumn("community", F.coalesce("seeded", "community")).drop("seeded")))
+    left = left.withColumn("community", F.coalesce("seeded", "community")).drop("seeded")
+    right = graph.adopt("right", materialize(left))
     for _ in range(refinements):
         right = graph.adopt("right", graph.adopt("left", right))
     return right

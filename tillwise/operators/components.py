@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves are not listed, so a node that is absent is its own root.
     """
-    downhill = edges.select(F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour"))
+    ends = ("node", "neighbour")
+    downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     graph = ScratchTable(downhill.where(F.col("node") != F.col("neighbour")).distinct())
     while True:
         both_ways = graph.rows.union(graph.rows.select("neighbour", "node"))
@@ -62,4 +63,4 @@ def _small_star(downhill: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie every node, and all its lower neighbours, to the lowest of them."""
     lowest = downhill.groupBy("node").agg(F.min("neighbour").alias("lowest"))
     tied = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
-    return lookup(downhill, lowest, "node", hubs).select(tied.alias("node"), F.col("lowest").alias("neighbour")).distinct()
+    return lookup(downhill, lowest, "node", hubs).select(tied, "lowest").toDF("node", "neighbour").distinct()

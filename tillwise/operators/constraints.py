@@ -137,10 +137,8 @@ def require_same_rows(copy: DataFrame, source: DataFrame, name: str) -> DataFram
     """
     # A hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*source.columns, *(F.col(column).isNull() for column in source.columns))
-    signed = [rows.select(F.lit(sign).alias("sign"), row_hash.alias("hash")) for sign, rows in ((1, copy), (-1, source))]
-    surplus, residue = (
-        signed[0].union(signed[1]).agg(total("sign"), total(F.col("sign") * F.col("hash").cast("decimal(20,0)"))).first()
-    )
+    signed = copy.select(F.lit(1), row_hash).union(source.select(F.lit(-1), row_hash)).toDF("sign", "hash")
+    surplus, residue = signed.agg(total("sign"), total(F.col("sign") * F.col("hash").cast("decimal(20,0)"))).first()
     if surplus or residue:
         raise ConstraintViolation(f"table {name} differs from its source ({surplus:+d} rows)")
     return copy

@@ -85,7 +85,8 @@ def neighbour_counts(groups: Groups, edges: DataFrame) -> DataFrame:
     fingerprint = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)))
     classes = materialize(groups.large.groupBy("member").agg(fingerprint.alias("class")))
     in_groups = lookup(groups.large, classes, "member", groups.hot_members).select("group", "class").distinct()
-    meeting = Groups(in_groups.withColumnRenamed("class", "member"), groups.max_small).pairs().select("a", "b").distinct()
+    class_groups = Groups(in_groups.withColumnRenamed("class", "member"), groups.max_small)
+    meeting = class_groups.pairs().select("a", "b").distinct()
     sizes = classes.groupBy(F.col("class").alias("reached")).agg(F.count("*").alias("size"))
     reaches = materialize(both_ways(meeting, "class", "reached").union(sizes.select("reached", "reached")))
     reach = lookup(reaches, sizes, "reached", find_hot_keys(reaches, "reached")).groupBy("class").agg(

@@ -24,8 +24,7 @@ def near_text_pairs(records: DataFrame, max_direct_block: int = MAX_DIRECT_BLOCK
     large block a text is compared only with those that share one of its signatures, which any
     two texts within two edits do, so no block is too large and no pair is missed.
     """
-    spelling = F.concat_ws(":", F.length("block"), "block", "text")
-    stored = materialize(records.select("id", "block", "text")).withColumn("spelling", spelling)
+    stored = materialize(records.select("id", "block", "text")).withColumn("spelling", _spelling("block", "text"))
     texts = with_group_size(materialize(stored.select("block", "text").distinct()), "block", "block_size")
 
     direct = texts.where(F.col("block_size").between(2, max_direct_block)).withColumn("signature", F.lit(""))
@@ -40,20 +39,25 @@ def near_text_pairs(records: DataFrame, max_direct_block: int = MAX_DIRECT_BLOCK
         .pairs()
         .withColumn("edits", F.levenshtein("a.text", "b.text", MAX_EDITS))
         .where((F.col("edits") > 0) & (F.col("a.block") == F.col("b.block")))
-        .select(*(F.concat_ws(":", F.length(f"{side}.block"), f"{side}.block", f"{side}.text") for side in "ab"), "edits")
+        .select(_spelling("a.block", "a.text"), _spelling("b.block", "b.text"), "edits")
         .toDF("spelling", "other_spelling", "edits")
         .distinct()
     )
 
     ids, hot = stored.select("spelling", "id"), find_hot_keys(stored, "spelling")
-    halves = lookup(ids, near, "spelling", hot).select("other_spelling", "id", "edits").toDF("spelling", "other", "edits")
-    different = lookup(ids, halves, "spelling", hot).select(
+    halves = lookup(ids, near, "spelling", hot).select("other_spelling", "id", "edits")
+    different = lookup(ids, halves.toDF("spelling", "other", "edits"), "spelling", hot).select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "edits"
     )
     equal = Groups(ids.toDF("group", "member")).pairs().select("a", "b", F.lit(0).alias("edits"))
     return different.union(equal)
 
 
+def _spelling(block: str, text: str) -> Column:
+    """One key for a text in its block."""
+    return F.concat_ws(":", F.length(block), block, text)
+
+
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """Every way to delete up to two code points. Texts within two edits have such a remainder in common."""
     length = F.length("text")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.logic import all_of, is_true
+from tillwise.functions.logic import all_of
 from tillwise.session import is_small, shuffle_partitions
 
 # Keys are judged as if there were at least this many shuffle partitions.
@@ -37,8 +37,9 @@ class HotKeys:
         return HotKeys({key: max(self.lanes.get(key, 1), other.lanes.get(key, 1)) for key in keys})
 
     def contains(self, key: str) -> Column:
-        """Whether a row's key is hot; null never is."""
-        return is_true(F.col(key).isin([value for value in self.lanes if value is not None]))
+        """Whether a row's key is hot."""
+        is_named = F.col(key).isin([value for value in self.lanes if value is not None])
+        return F.when(F.col(key).isNull(), None in self.lanes).otherwise(is_named)
 
     def lane_count(self, key: str) -> Column:
         """How many lanes a row's key has: 1 unless it is hot."""

@@ -72,14 +72,15 @@ def first_after(value: Column | str) -> Measure:
     )
 
 
-def scan_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
+def scan_in_order(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
     """Add each measure as a column, taking every group's rows by ascending `order`, nulls first.
 
     `order` must tell the rows of a group apart. With an empty `group` all rows form one.
     """
-    slices = shuffle_partitions(rows.sparkSession)
     # Stored, so that the summaries and the rows agree on where the sampled range bounds fell.
-    sliced = materialize(rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
 
     position = F.struct(*order)
     summaries = sliced.groupBy("_slice", *group).agg(
@@ -96,16 +97,19 @@ def scan_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     # Only the first and last group of a slice reach into another: two rows per slice at most.
     carried = F.broadcast(carried.where(F.col("_n_slices") > 1).drop("_n_slices"))
 
-    scanned = _scan_whole_groups(sliced, ["_slice", *group], order, measures)
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    scanned = _scan_whole_groups(one_per_task, ["_slice", *group], order, measures)
     return join_null_safe(scanned, carried, ["_slice", *group], "left").select(
         *rows.columns,
         *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
     )
 
 
-def scan_by_key(rows: DataFrame, key: str, order: Sequence[Column | str], hot: HotKeys, **measures: Measure) -> DataFrame:
+def scan_by_key(
+    rows: DataFrame, key: str, order: Sequence[Column | str], hot: HotKeys, **measures: Measure
+) -> DataFrame:
     """`scan_in_order` for many small groups and a few huge ones: only the hot keys pay for slicing."""
-    if not set(hot.lanes) - {None}:
+    if not hot:
         return _scan_whole_groups(rows, [key], order, measures)
     ordinary = _scan_whole_groups(rows.where(~hot.contains(key)), [key], order, measures)
     return ordinary.unionByName(scan_in_order(rows.where(hot.contains(key)), [key], order, **measures))

@@ -33,7 +33,9 @@ def load_and_clean(store: TableStore, lines: DataFrame) -> DataFrame:
 
     malformed = [rejects.rows.withColumn("fate", F.lit("malformed")) for _, rejects in imports.values()]
     dropped = union_all(_dropped_lines(raw.stored(table), table, clean) for table in TABLES)
-    explained = lines.join(dropped, "line_id").withColumns({"reason": F.col("fate"), "column_name": F.lit(None).cast(TEXT)})
+    explained = lines.join(dropped, "line_id").withColumns(
+        {"reason": F.col("fate"), "column_name": F.lit(None).cast(TEXT)}
+    )
     quarantine = store.stage(QUARANTINE, union_all([*malformed, explained.select(*REJECT_COLUMNS, "fate")]))
 
     store.commit(*(typed for typed, _ in imports.values()), *clean.values(), quarantine, is_clean_layer=True)

@@ -76,5 +76,6 @@ def _stage_months(store: TableStore, shop: Shop, months: Sequence[str]) -> list[
     # Items carry no date. Where order ids grow with time, their range skips the other months' items.
     written = staged_orders.rows.select("order_id", MONTH)
     in_range = F.col("order_id").between(*written.agg(F.min("order_id"), F.max("order_id")).first())
-    items = shop.items(*shop.columns(ORDER_ITEMS), where=in_range, orders=written).select(*shop.columns(ORDER_ITEMS), MONTH)
+    items = shop.items(*shop.columns(ORDER_ITEMS), where=in_range, orders=written)
+    items = items.select(*shop.columns(ORDER_ITEMS), MONTH)
     return [staged_orders, store.stage(ORDER_ITEMS.name, items, append=True, partition_by=MONTH)]

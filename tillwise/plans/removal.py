@@ -42,7 +42,8 @@ def erase_closed_customers(store: TableStore, shop: Shop, updates: DataFrame) ->
     account is written; `removed_orders` and `removed_order_items` keep ids, dates and quantities.
     """
     closed = materialize(latest_changes(updates, CUSTOMER_UPDATES, []).where(is_delete()).select("customer_id"))
-    customers = store.stage(CUSTOMER.name, shop.customers(*shop.columns(CUSTOMER)).join(closed, "customer_id", "left_anti"))
+    still_open = shop.customers(*shop.columns(CUSTOMER)).join(closed, "customer_id", "left_anti")
+    customers = store.stage(CUSTOMER.name, still_open)
     orders = shop.unique(ORDERS, *shop.columns(ORDERS))
     flagged = flag_matches(orders, closed, "customer_id", shop.hot_keys(ORDER_CUSTOMER), "is_removed")
     staged, removed = _stage_without_orders(store, shop, flagged)
@@ -73,6 +74,8 @@ def _stage_without_orders(store: TableStore, shop: Shop, orders: DataFrame) -> t
         items, ORDER_ITEMS.name, shop.columns(ORDER_ITEMS), REMOVED_ITEMS, ["order_id", "item_no", "quantity"]
     )
 
-    contents = removed_items.rows.groupBy("order_id").agg(F.count("*").alias("n_items"), total("quantity").alias("units"))
+    contents = removed_items.rows.groupBy("order_id").agg(
+        F.count("*").alias("n_items"), total("quantity").alias("units")
+    )
     removed = removed_orders.rows.join(contents, "order_id", "left").fillna(0, ["n_items", "units"])
     return {change.table: change for change in (kept_orders, removed_orders, kept_items, removed_items)}, removed

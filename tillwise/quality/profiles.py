@@ -46,5 +46,6 @@ def _heavy_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     summary = values.stat.freqItems(["key_value"], support=min_share / 2)
     # The summary holds at most 2 / min_share values.
     candidates = F.broadcast(summary.select(F.explode("key_value_freqItems").alias("key_value")))
-    counts = values.join(candidates, "key_value", "left_semi").groupBy("key_value").agg(F.count("*").alias("approx_rows"))
+    suspects = values.join(candidates, "key_value", "left_semi")
+    counts = suspects.groupBy("key_value").agg(F.count("*").alias("approx_rows"))
     return counts.where(F.try_divide("approx_rows", values.agg(F.count("*")).scalar()) >= min_share)

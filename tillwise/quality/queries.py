@@ -63,6 +63,11 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_variants(Shop.open(spark, data_dir))
 
 
+def misspelt_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the daily online report miscounts because of a misspelt status."""
+    return spelling.misspelt_online_orders(Shop.open(spark, data_dir))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that hold one percent or more of a table."""
     return profiles.heavy_keys(Shop.open(spark, data_dir))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.sales import total
 from tillwise.functions.text import folded
-from tillwise.operators.joins import find_hot_keys, lookup, union_all
+from tillwise.operators.joins import find_hot_keys, lookup, union_all, union_labelled
+from tillwise.reports.orders import daily_online_orders
 from tillwise.schemas import CUSTOMER, ORDERS, PRODUCTS, Table
+from tillwise.session import is_small
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 
@@ -42,11 +45,22 @@ def with_standard_spellings(shop: Shop) -> Shop:
     variants = materialize(spelling_variants(shop))
 
     def read(table: Table) -> DataFrame:
-        rows = stored = shop.stored(table)
-        for column in CATEGORY_COLUMNS.get(table, ()):
+        stored = shop.stored(table)
+        if table not in CATEGORY_COLUMNS:
+            return stored
+        rows = stored if shop.cleaned or is_small(variants) else stored.distinct()
+        for column in CATEGORY_COLUMNS[table]:
             fixes = variants.where(F.col("column_name") == column).select(F.col("spelling").alias(column), "standard")
             rows = lookup(rows, fixes, column, find_hot_keys(stored, column), "left")
             rows = rows.withColumn(column, F.coalesce("standard", column)).select(*stored.columns)
         return rows
 
     return Shop(shop.spark, read, cleaned=shop.cleaned)
+
+
+def misspelt_online_orders(shop: Shop) -> DataFrame:
+    """The days whose count of approved online orders changes once every status has its standard spelling."""
+    reports = {"n_reported": shop, "n_standardized": with_standard_spellings(shop)}
+    days = union_labelled("report", {name: daily_online_orders(source) for name, source in reports.items()})
+    counts = [total(F.when(F.col("report") == name, F.col("n_orders"))).alias(name) for name in reports]
+    return days.groupBy("order_date").agg(*counts).where(F.col("n_reported") != F.col("n_standardized"))

@@ -18,6 +18,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.logic import all_of
 from tillwise.functions.sales import total
 from tillwise.operators.joins import HotKeys, distinct_for_lookup, find_all_hot_keys, lookup
 from tillwise.operators.ranking import deduplicate
@@ -135,7 +136,7 @@ class Shop:
 
     def order_ids(self, where: Column | None) -> DataFrame | None:
         """An `orders` argument for an optional filter. Without one it is None, which a clean layer need not join."""
-        return None if where is None else self.orders(where=where).select("order_id")
+        return None if where is None else self.known_ids(ORDERS, where)
 
     def items(
         self,
@@ -188,10 +189,13 @@ class Shop:
         how = "left_semi" if parents.columns == [link.column] else "inner"
         return lookup(rows, parents, link.column, self.hot_keys(link), how)
 
-    def known_ids(self, table: Table) -> DataFrame:
-        """The ids of the clean customers, products or orders."""
+    def known_ids(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The ids of clean customers, products or orders, to semi-join with. Those of a small table may repeat."""
+        if is_small(self.stored(table)) and (where is None or table is not PRODUCTS):
+            rows = self.stored(table).where(all_of([where]))
+            return (self.attach(rows, ORDER_CUSTOMER) if table is ORDERS else rows).select(*table.key)
         accessor = {CUSTOMER: self.customers, PRODUCTS: self.products, ORDERS: self.orders}[table]
-        return accessor().select(*table.key)
+        return accessor(where=where).select(*table.key)
 
     def _item_links(self) -> DataFrame:
         # Repeats do not change a set, so removing them is worth a shuffle only if they could crowd a lane.

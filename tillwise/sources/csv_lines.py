@@ -1,8 +1,8 @@
 r"""Strict, line-by-line reading of CSV deliveries.
 
-Spark's CSV reader repairs what it can: it accepts stray quotes, rounds money and forgets where
-a line stood. A sender who is to fix a file needs the opposite, so deliveries are read as
-numbered lines and judged with built-in expressions, without a shuffle.
+Spark's CSV reader repairs what it can: it accepts stray quotes and surplus decimals, and forgets
+where a line stood. A sender who is to fix a file needs the opposite, so deliveries are read
+as numbered lines and judged with built-in expressions, without a shuffle.
 
 The dialect has one record per line, ending in LF or CRLF. Commas separate fields. A field may
 be wholly enclosed in double quotes and may then hold commas and doubled quotes. A bare empty

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -28,7 +29,22 @@ BATCH_BYTES_PER_PARTITION = 32 * 2**20
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files that appear anywhere below `folder`."""
     batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, for a stream in which one row may be repeated en masse.
+
+    A streaming `dropDuplicates` combines nothing before its shuffle, so all of those copies
+    would reach one task. This step keeps no state and can be added to a job that has run before.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
 
 
 @dataclass(frozen=True)

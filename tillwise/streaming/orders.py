@@ -32,7 +32,9 @@ ALERTS = "activity_alerts"
 def order_intake(shop: Shop, orders: DataFrame) -> StreamJob:
     """Append each new order to `accepted_orders`, or to `quarantined_orders` if its customer is null or unknown."""
     verdict = (
-        F.when(F.col("is_known"), "accepted").when(F.isnull("customer_id"), "null_customer").otherwise("unknown_customer")
+        F.when(F.col("is_known"), "accepted")
+        .when(F.isnull("customer_id"), "null_customer")
+        .otherwise("unknown_customer")
     )
     judged = _flag_known_customers(shop, orders.dropDuplicates(["order_id"])).withColumn("verdict", verdict)
     target = F.when(F.col("is_known"), ACCEPTED).otherwise(QUARANTINED)
@@ -47,7 +49,8 @@ def daily_online_orders(shop: Shop, orders: DataFrame) -> StreamJob:
     order and one of its customer on that day, and only first sightings are counted. That is
     exact, and keeps one small state entry per sighting instead of a growing set per day.
     """
-    counted = shop.attach(orders.where(is_approved_online() & is_dated()), ORDER_CUSTOMER, materialize(shop.customers()))
+    customers = materialize(shop.customers())
+    counted = shop.attach(orders.where(is_approved_online() & is_dated()), ORDER_CUSTOMER, customers)
     sightings = counted.unpivot("order_date", ["order_id", "customer_id"], "seen", "id").dropDuplicates()
     days = sightings.groupBy("order_date").agg(
         F.count_if(F.col("seen") == "order_id").alias("n_orders"),
@@ -64,8 +67,9 @@ def quality_monitor(shop: Shop, orders: DataFrame, length: str = "24 hours", sli
         "n_dangling": F.count_if(F.isnotnull("customer_id") & ~F.col("is_known")),
         "n_late": F.count_if(utc_date("recorded_at") > F.col("order_date")),
     }
+    # Copies stay in, so the input split that they came from is what spreads them over the join's lanes.
     windows = (
-        _flag_known_customers(shop, orders)
+        _flag_known_customers(shop, orders.withColumn("split", F.spark_partition_id()))
         .groupBy(F.window("recorded_at", length, slide))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(F.col("window.start").alias("window_start"), *counts)

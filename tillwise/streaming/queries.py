@@ -67,7 +67,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch incoming orders for missing values, unknown customers and late entry over a sliding day."""
     shop, store = Shop.open(spark, data_dir), TableStore.open(spark, output_dir)
-    store = backfill(store, partial(orders.quality_monitor, shop), orders=shop.stored(ORDERS))
+    store = backfill(store, partial(orders.quality_monitor, shop), copies_count=True, orders=shop.stored(ORDERS))
     return store.read(orders.QUALITY_WINDOWS)
 
 
