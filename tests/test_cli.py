@@ -44,9 +44,28 @@ def test_refused_data_gives_a_message_and_status_one(spark, tmp_path, capsys):
     assert not TableStore(spark, tmp_path / "clean").tables
 
 
+def test_an_import_records_files_under_their_real_names_and_reads_them_once(tmp_path, capsys):
+    (tmp_path / "orders_1 (a+b).csv").write_text(FILES["orders.csv"])
+    tables = str(tmp_path / "tables")
+    for _ in range(2):
+        main(["import", str(tmp_path), tables])
+    main(["sql", tables, "SELECT file_name FROM raw_orders_files"])
+    printed = capsys.readouterr().out
+    assert printed.startswith("new files imported: 1\nnew files imported: 0\n")
+    assert "orders_1 (a+b).csv" in printed
+
+
 @pytest.mark.parametrize(
-    "arguments", [["run", "nothing", "."], ["run", "null_audit", ".", "--parameters", '{"a": 1}'], []]
+    ("query", "options", "complaint"),
+    [
+        ("nothing", [], "there is no query nothing"),
+        ("null_audit", [], "PATH_NOT_FOUND"),
+        ("load_and_clean_csv", [], "there are no CSV files"),
+        ("null_audit", ["--parameters", '{"a": 1}'], "takes no parameters"),
+        ("run_all_reports", ["--parameters", '{"high_cost_brands": {"min_unit": 1}}'], "but not min_unit"),
+    ],
 )
-def test_a_wrong_command_gives_status_two(arguments):
+def test_a_wrong_command_gives_a_message_and_status_two(tmp_path, capsys, query, options, complaint):
     with pytest.raises(SystemExit, match="2"):
-        main(arguments)
+        main(["run", query, str(tmp_path), *options])
+    assert complaint in capsys.readouterr().err

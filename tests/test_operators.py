@@ -169,6 +169,14 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark, threshold, max_b
     assert_same_rows(similar_sets(tokens, threshold, 6, max_bucket), expected)
 
 
+def test_sets_that_share_only_best_sellers_are_not_compared_with_each_other(spark):
+    # Each has the same six tokens and two of its own. Comparing them all would not finish.
+    own = [F.col("id") * 2 + offset for offset in (10, 11)]
+    crowd = spark.range(200_000).select(F.col("id").alias("set"), F.explode(F.array(*map(F.lit, range(6)), *own)))
+    tokens = frame(spark, [(-1, token) for token in range(6)], "set long, token long").union(crowd)
+    assert rows_of(similar_sets(tokens, 0.7, 6).groupBy("a", "similarity").count()) == [(-1, 0.75, 200_000)]
+
+
 def test_communities_recover_planted_families_despite_a_best_seller(spark):
     random = np.random.default_rng(6)
     bought = [{-1, *(buyer % 3 * 100 + random.choice(30, 8)).tolist()} for buyer in range(300)] + [{900, 901}] * 2

@@ -50,9 +50,11 @@ def test_a_mass_of_copies_is_combined_before_any_shuffle(spark_at_scale, odd_dir
     assert ["order_id", "customer_id", "order_date"] in shuffles(plan)
 
 
-def test_no_table_is_broadcast_once_spark_finds_it_too_large(shop):
-    for report in (brands.exclusive_brands, customers.above_average_buyers, customers.top_product_buyers):
-        assert "Broadcast" not in plan_of(report(shop))
+def test_only_top_lists_are_broadcast_once_spark_finds_the_tables_too_large(shop):
+    assert "Broadcast" not in plan_of(brands.exclusive_brands(shop))
+    for report in (customers.above_average_buyers, customers.top_product_buyers):
+        _, broadcast = plan_of(report(shop)).split("BroadcastExchange")
+        assert re.search("TakeOrderedAndProject|Exchange|Join|Scan", broadcast)[0] == "TakeOrderedAndProject"
 
 
 def test_small_tables_are_not_scanned_for_hot_keys(spark, odd_dir):

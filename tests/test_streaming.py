@@ -90,7 +90,7 @@ def test_lines_may_arrive_before_their_order(store):
     assert feed.deliver(items=[(1, 1, 7, 5, at(-10)), (1, 2, 7, 100, at(-11))]).read(items.ORDER_TOTALS).isEmpty()
     feed.deliver(orders=[order(1, 0), order(2, 0)])
     final = feed.deliver(orders=[order(1, 0)], items=[(1, 1, 7, 5, at(-10)), (1, 3, 7, None, at(60))])
-    assert_same_rows(final.read(items.ORDER_TOTALS), [(1, 2, 5), (2, 0, 0)])
+    assert_same_rows(final.read(items.ORDER_TOTALS).drop("placed_at"), [(1, 2, 5), (2, 0, 0)])
 
 
 def test_a_late_order_corrects_the_alert(spark, store):

@@ -36,8 +36,8 @@ def refresh_report(store: TableStore, shop: Shop, updates: DataFrame) -> DataFra
     is_seen = F.lit(False) if last_seen is None else F.col("update_id") <= last_seen
     days = materialize(_touched_days(shop, updates.where(is_seen), updates.where(~is_seen)))
     orders = apply_changes(shop.unique(ORDERS, *ORDER_UPDATES.values), updates, ORDER_UPDATES)
-    # Catalyst moves this semi-join down to the scan, so the orders of other days are not shuffled.
-    counted = orders.where(is_approved_online()).join(days, "order_date", "left_semi")
+    # The calendar bounds the days. Catalyst moves this semi-join to the scan, so other days are not shuffled.
+    counted = orders.where(is_approved_online()).join(F.broadcast(days), "order_date", "left_semi")
     recounted = count_per_day(shop.attach(counted, ORDER_CUSTOMER))
     changes = days.join(recounted, "order_date", "left").withColumn("is_empty", F.isnull("n_orders"))
     store.commit(store.stage_upsert(REPORT, changes, ["order_date"], deleted="is_empty"), last_update_id=newest)

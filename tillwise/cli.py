@@ -8,12 +8,14 @@ import json
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.catalog import all_queries
 from tillwise.operators.constraints import ConstraintViolation
 from tillwise.plans.csv_import import import_folder
 from tillwise.plans.csv_load import clean_imports
+from tillwise.plans.report_run import UnknownParameter
 from tillwise.session import build_session
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import SchemaMismatch
@@ -25,8 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except argparse.ArgumentError as mistake:
-        parser.error(str(mistake))
+    except (argparse.ArgumentError, AnalysisException, FileNotFoundError, UnknownParameter) as mistake:
+        parser.error(str(mistake).strip().splitlines()[0])
     except (ConstraintViolation, SchemaMismatch) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1

@@ -7,40 +7,49 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.cooccurrence import neighbour_counts, small_group_edges
 from tillwise.operators.groups import Groups
-from tillwise.operators.joins import find_hot_keys, lookup
+from tillwise.operators.joins import find_hot_keys, lookup, with_group_size
 from tillwise.sources.scratch import ScratchTable, materialize
 
 MAX_STEPS = 200
+# Pooling passes over the memberships about this many times per step, and edges are passed over once.
+MAX_EDGES_PER_MEMBERSHIP = 4
 
 
 class SharedGroupNetwork:
     """An undirected network whose weights count the groups that two members share.
 
-    Only small groups are turned into edges. Through a large group each member receives the
+    Only small groups are turned into edges. A large group is *pooled*: each member receives the
     group's total less its own part, which is the same sum at a cost linear in the group's size.
+    If even the small groups make many edges per membership, they are all pooled.
     """
 
     def __init__(self, groups: Groups):
         self.groups = groups
-        self.edges = materialize(small_group_edges(groups))
-        self._hubs = find_hot_keys(self.edges, "member")
-        self._large = None if groups.large is None else materialize(groups.large)
+        stored = ScratchTable(small_group_edges(groups), n=F.count("*"))
+        self._neighbour_counts = neighbour_counts(groups, stored.rows)
+        if stored.metrics["n"] > MAX_EDGES_PER_MEMBERSHIP * groups.rows.count():
+            pooled = with_group_size(groups.rows, "group", "size").where(F.col("size") > 1)
+            self._edges = stored.rows.limit(0)
+        else:
+            pooled, self._edges = groups.large, stored.rows
+        self._pooled = None if pooled is None else materialize(pooled)
+        self._hubs = find_hot_keys(self._edges, "member")
 
     def members(self) -> DataFrame:
         """Every `member` with a tie, with its `n_neighbours` and its `strength`, the sum of its weights."""
-        weights = self.edges.select("member", "weight")
-        if self._large is not None:
-            weights = weights.union(self._large.select("member", F.col("size") - 1))
+        weights = self._edges.select("member", "weight")
+        if self._pooled is not None:
+            weights = weights.union(self._pooled.select("member", F.col("size") - 1))
         strengths = weights.groupBy("member").agg(F.sum("weight").alias("strength"))
-        return strengths.join(neighbour_counts(self.groups, self.edges), "member")
+        return strengths.join(self._neighbour_counts, "member")
 
     def spread(self, amounts: DataFrame) -> DataFrame:
         """Given each member's `amount`, rows whose `inflow` adds up per member to its neighbours' weighted amounts."""
-        sent = lookup(self.edges, amounts, "member", self._hubs)
+        sent = lookup(self._edges, amounts, "member", self._hubs)
         flows = sent.select(F.col("neighbour").alias("member"), (F.col("weight") * F.col("amount")).alias("inflow"))
-        if self._large is None:
+        if self._pooled is None:
             return flows
-        paid_in = lookup(self._large, amounts, "member", self.groups.hot_members)
+        paid_in = lookup(self._pooled, amounts, "member", self.groups.hot_members)
         pools = paid_in.groupBy("group").agg(F.sum("amount").alias("pool"))
         pooled = lookup(paid_in, pools, "group", self.groups.hot_groups)
         return flows.union(pooled.select("member", F.col("pool") - F.col("amount")))

@@ -81,21 +81,12 @@ def lookup(
 ) -> DataFrame:
     """Join rows to their one parent, or their few, on `key` and any further columns `also`.
 
-    No broadcast is forced. Spark chooses one where the size of `parents` allows it, and beyond
-    that size the hot keys are joined in lanes.
+    No broadcast is forced: Spark chooses one where the size of `parents` allows it. Beyond that
+    size the join is salted. Rows of a hot key are dealt into lanes, and only that key's parents
+    are copied to each. A row's lane is a hash of its values, so a retried task deals the same
+    way, but equal rows share a lane and copies should be removed or counted first.
     """
-    return join_in_lanes(rows, parents, key, HotKeys() if hot and is_small(parents) else hot, how, also)
-
-
-def join_in_lanes(
-    rows: DataFrame, parents: DataFrame, key: str, hot: HotKeys, how: str = "inner", also: Sequence[str] = ()
-) -> DataFrame:
-    """A salted join: rows of a hot key are dealt into lanes, and only that key's parents are copied to each.
-
-    A row's lane is a hash of its values. A retried task therefore deals the same way, but equal
-    rows share a lane, so copies should be removed or counted first.
-    """
-    if not hot:
+    if not hot or is_small(parents):
         return rows.drop(LANE).join(parents, [key, *also], how)
     copied = parents.withColumn(LANE, F.explode(F.sequence(F.lit(0), hot.lane_count(key) - 1)))
     return _deal(rows, key, hot).join(copied, [key, *also, LANE], how).drop(LANE)

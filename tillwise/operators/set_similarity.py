@@ -1,9 +1,11 @@
 """An exact self-join on the Jaccard similarity of sets.
 
 Tokens are ordered from rare to common. Two similar sets must share a token among the first few
-of each (the prefix filter of Chaudhuri et al., 2006), so only sets in the same bucket of such a
-token are compared. A bucket that is still crowded, say that of a best seller, is split by the
-second shared token, then the third, and so on, which loses no pair either.
+of each, and among even fewer of the smaller set (Xiao et al., "Efficient similarity joins for
+near duplicate detection", 2008). So a set enters the bucket of each of its first tokens, *leads*
+in those of the very first, and is compared only with the smaller sets that lead where it enters.
+A bucket that is still crowded, say that of a best seller, is split by the second shared token,
+then the third, and so on, which loses no pair either.
 """
 
 from __future__ import annotations
@@ -11,16 +13,19 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.groups import MAX_SMALL_GROUP, Groups
 from tillwise.operators.joins import HotKeys, find_hot_keys, lookup, union_all
 from tillwise.operators.ordered import scan_by_key, sum_before
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import ScratchTable, materialize
 
+# A bucket is crowded once it needs more comparisons than this many sets would among themselves.
+MAX_BUCKET = 256
 
-def similar_sets(rows: DataFrame, threshold: float, min_size: int, max_bucket: int = MAX_SMALL_GROUP) -> DataFrame:
+
+def similar_sets(rows: DataFrame, threshold: float, min_size: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Given distinct rows of (`set`, `token`), all pairs `a` < `b` whose `similarity` is at least `threshold`.
 
     Sets with fewer than `min_size` tokens are ignored. `n_shared` is the size of the
@@ -31,20 +36,7 @@ def similar_sets(rows: DataFrame, threshold: float, min_size: int, max_bucket: i
     hot_sets = find_hot_keys(tokens, "set")
     min_shared = math.ceil(ratio * min_size)
     prefixes = materialize(_prefixes(tokens, hot_sets, ratio, min_size, min_shared))
-
-    size_a, size_b = F.col("a.size"), F.col("b.size")
-    # Every bit in which the parities differ stands for at least one token that only one set has.
-    unshared = F.greatest(F.abs(size_a - size_b), F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))))
-    could_match = unshared * (ratio.denominator + ratio.numerator) <= (size_a + size_b) * (
-        ratio.denominator - ratio.numerator
-    )
-    candidates = materialize(
-        Groups(_buckets(prefixes, hot_sets, min_shared, max_bucket))
-        .pairs()
-        .where(could_match)
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"), (size_a + size_b).alias("both_sizes"))
-        .distinct()
-    )
+    candidates = materialize(_candidates(_buckets(prefixes, hot_sets, min_shared, max_bucket), ratio, max_bucket))
 
     union_size = F.col("both_sizes") - F.col("n_shared")
     return (
@@ -58,68 +50,114 @@ def similar_sets(rows: DataFrame, threshold: float, min_size: int, max_bucket: i
 
 
 def _prefixes(tokens: DataFrame, hot_sets: HotKeys, ratio: Fraction, min_size: int, min_shared: int) -> DataFrame:
-    """Each set's rarest tokens with their `position`. `slack` is how many tokens a similar set may lack."""
+    """Each set's rarest tokens with their `position`.
+
+    `slack` is how many of its tokens a similar set may lack, and `lead_slack` how many if that set is no smaller.
+    """
+
+    def share_of_size(share: Fraction) -> Column:
+        return F.call_function("div", F.col("size") * share.numerator, F.lit(share.denominator))
+
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("token"), F.lit(64)))
-    slack = F.call_function("div", F.col("size") * (ratio.denominator - ratio.numerator), F.lit(ratio.denominator))
-    sets = tokens.groupBy("set").agg(F.count("*").alias("size"), F.bit_xor(bit).alias("parity"))
-    sets = sets.where(F.col("size") >= min_size).withColumn("slack", slack)
+    sets = (
+        tokens.groupBy("set")
+        .agg(F.count("*").alias("size"), F.bit_xor(bit).alias("parity"))
+        .where(F.col("size") >= min_size)
+        .withColumns({"slack": share_of_size(1 - ratio), "lead_slack": share_of_size((1 - ratio) / (1 + ratio))})
+    )
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
     weighed = lookup(lookup(tokens, frequencies, "token", find_hot_keys(tokens, "token")), sets, "set", hot_sets)
     placed = scan_by_key(weighed, "set", ["frequency", "token"], hot_sets, position=sum_before(F.lit(1)))
     return placed.where((F.col("position") < F.col("slack") + min_shared) & (F.col("frequency") > 1)).drop("frequency")
 
 
+def _entries(prefixes: DataFrame, n_shared: int) -> DataFrame:
+    """The tokens that can be the next shared one after `n_shared`, and whether the set `leads` with them."""
+    n_skipped = F.col("position") - n_shared
+    return prefixes.where(n_skipped <= F.col("slack")).withColumn("leads", n_skipped <= F.col("lead_slack"))
+
+
+def _comparisons() -> Column:
+    """The pairs that a bucket's entries make."""
+    return (F.count_if("leads") * (F.count("*") - 1.0)).alias("comparisons")
+
+
 def _buckets(prefixes: DataFrame, hot_sets: HotKeys, min_shared: int, max_bucket: int) -> DataFrame:
-    """Rows of (`group`, `member`) in which any two similar sets share a group."""
+    """Entries such that any two similar sets share a `bucket` in which the smaller leads."""
     # Sets meet in the size class of the smaller one, which keeps huge sets out of the buckets of small ones.
     lowest_class, own_class = (F.floor(F.log2(size) / 2) for size in (F.col("size") - F.col("slack"), F.col("size")))
     entries = (
-        prefixes.where(F.col("position") <= F.col("slack"))
+        _entries(prefixes, 0)
         .withColumn("size_class", F.explode(F.sequence(lowest_class, own_class)))
-        .withColumn("group", F.xxhash64("size_class", "token"))
+        .withColumn("bucket", F.xxhash64("size_class", "token"))
     )
     settled = []
-    for depth in range(1, min_shared):
-        split = _split_crowded(entries, prefixes, hot_sets, depth, max_bucket)
+    for n_shared in range(1, min_shared):
+        split = _split_crowded(entries, prefixes, hot_sets, n_shared, max_bucket)
         if split is None:
             break
         unsplit, entries = split
         settled.append(unsplit)
-    member = F.struct("set", "size", "parity").alias("member")
-    return union_all(part.select("group", member) for part in (*settled, entries))
+    return union_all(part.select("bucket", "leads", "set", "size", "parity") for part in (*settled, entries))
 
 
 def _split_crowded(
-    entries: DataFrame, prefixes: DataFrame, hot_sets: HotKeys, depth: int, max_bucket: int
+    entries: DataFrame, prefixes: DataFrame, hot_sets: HotKeys, n_shared: int, max_bucket: int
 ) -> tuple[DataFrame, DataFrame] | None:
-    """Split crowded buckets, whose sets share `depth` tokens, by one more.
+    """Split crowded buckets, whose sets have `n_shared` tokens in common, by one more.
 
     Returns the entries that stay and those of the new buckets, or None if no bucket is crowded.
-    A bucket stays whole if its parts would hold more pairs than it does, as when its sets really
-    are all alike.
+    A bucket stays whole if its parts would need more comparisons than it does, as when its sets
+    really are all alike.
     """
-    n_choices = F.col("slack") + depth - F.col("position")
-    sizes = entries.groupBy("group").agg(F.count("*").alias("n"), F.sum(n_choices).alias("n_entries"))
-    worth_trying = (F.col("n") > max_bucket) & (F.col("n_entries") < F.pow("n", 2))
-    crowded = ScratchTable(sizes.where(worth_trying).select("group", "n"), n=F.count("*"))
+    n_choices = F.col("slack") + n_shared - F.col("position")
+    sizes = entries.groupBy("bucket").agg(_comparisons(), F.sum(n_choices).alias("n_new_entries"))
+    worth_trying = F.col("comparisons") > F.greatest("n_new_entries", F.lit(max_bucket**2))
+    crowded = ScratchTable(sizes.where(worth_trying).select("bucket", "comparisons"), n=F.count("*"))
     if not crowded.metrics["n"]:
         return None
 
-    hot_groups = find_hot_keys(entries, "group")
-    reached = lookup(entries, crowded.rows, "group", hot_groups, "left_semi").select(
-        "set", F.col("group").alias("parent"), F.col("position").alias("last_position")
+    hot_buckets = find_hot_keys(entries, "bucket")
+    reached = lookup(entries, crowded.rows, "bucket", hot_buckets, "left_semi").select(
+        "set", F.col("bucket").alias("parent"), F.col("position").alias("last_position")
     )
     parts = materialize(
-        lookup(prefixes.where(F.col("position") <= F.col("slack") + depth), reached, "set", hot_sets)
+        lookup(_entries(prefixes, n_shared), reached, "set", hot_sets)
         .where(F.col("position") > F.col("last_position"))
-        .withColumn("group", F.xxhash64("parent", "token"))
+        .withColumn("bucket", F.xxhash64("parent", "token"))
         .drop("last_position")
     )
-    work = parts.groupBy("parent", "group").count().groupBy("parent").agg(F.sum(F.pow("count", 2)).alias("work"))
-    improved = materialize(
-        work.join(crowded.rows.toDF("parent", "n"), "parent").where(F.col("work") < F.pow("n", 2)).select("parent")
+    work = parts.groupBy("parent", "bucket").agg(_comparisons()).groupBy("parent").sum("comparisons")
+    compared = work.toDF("bucket", "after_split").join(crowded.rows, "bucket")
+    improved = materialize(compared.where(F.col("after_split") < F.col("comparisons")).select("bucket"))
+    return (
+        lookup(entries, improved, "bucket", hot_buckets, "left_anti"),
+        lookup(parts, improved.toDF("parent"), "parent", hot_buckets, "left_semi").drop("parent"),
     )
+
+
+def _candidates(entries: DataFrame, ratio: Fraction, max_bucket: int) -> DataFrame:
+    """Distinct pairs `a` < `b` that meet in a bucket and pass a cheap test, with the sum of `both_sizes`."""
+    entries = materialize(entries)
+    n_lanes = F.ceil(F.count("*") / max_bucket).cast("int").alias("n_lanes")
+    busy = entries.groupBy("bucket").agg(_comparisons(), n_lanes).where(F.col("comparisons") > 0)
+    entries = lookup(entries, busy, "bucket", find_hot_keys(entries, "bucket"))
+
+    def side(rows: DataFrame, lane: Column, name: str) -> DataFrame:
+        dealt = rows.select("bucket", lane.alias("lane"), F.struct("size", "set", "parity").alias(name))
+        return dealt.repartition(shuffle_partitions(rows.sparkSession), "bucket", "lane")
+
+    smaller = side(entries.where("leads"), F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)), "smaller")
+    larger = side(entries, F.pmod(F.hash("set"), "n_lanes"), "larger")
+    ids, both_sizes = ("smaller.set", "larger.set"), F.col("smaller.size") + F.col("larger.size")
+    # Every bit in which the parities differ stands for at least one token that only one set has.
+    differing_bits = F.bit_count(F.col("smaller.parity").bitwiseXOR(F.col("larger.parity")))
+    unshared = F.greatest(F.col("larger.size") - F.col("smaller.size"), differing_bits)
+    allowed = (1 - ratio) / (1 + ratio)
     return (
-        lookup(entries, improved.toDF("group"), "group", hot_groups, "left_anti"),
-        lookup(parts, improved, "parent", hot_groups, "left_semi").drop("parent"),
+        smaller.join(larger.hint("merge"), ["bucket", "lane"])
+        .where(F.col("smaller") < F.col("larger"))
+        .where(unshared * allowed.denominator <= both_sizes * allowed.numerator)
+        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), both_sizes.alias("both_sizes"))
+        .distinct()
     )

@@ -14,7 +14,16 @@ from tillwise.functions.logic import is_true
 from tillwise.operators.joins import find_hot_keys, lookup, union_all
 from tillwise.schemas import TABLES, Table
 from tillwise.session import concurrently
-from tillwise.sources.csv_lines import CSV_FILES, FILE_KIND, parse_lines, read_lines, split_fields, unquote
+from tillwise.sources.csv_lines import (
+    CSV_FILES,
+    FILE_KIND,
+    parse_lines,
+    read_lines,
+    source_file_name,
+    split_fields,
+    unquote,
+)
+from tillwise.sources.files import Location
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Staged, TableStore
 
@@ -61,8 +70,11 @@ def import_folder(store: TableStore, folder: str) -> int:
 
     Files that were loaded before are skipped by name without being opened.
     """
-    listing = store.spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(folder)
-    files = listing.select("path", "_metadata.file_name").where(F.col("file_name").rlike(FILE_KIND))
+    pattern = f"{folder}/{CSV_FILES}"
+    if Location(store.spark, pattern).last_match() is None:
+        return 0
+    listing = store.spark.read.format("binaryFile").load(pattern)
+    files = listing.select("path", source_file_name().alias("file_name")).where(F.col("file_name").rlike(FILE_KIND))
     for table in TABLES:
         if files_table(table) in store:
             files = files.join(store.read(files_table(table)), "file_name", "left_anti")

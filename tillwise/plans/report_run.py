@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Mapping
 from typing import Any
 
@@ -28,6 +29,10 @@ REPORTS = {
 ReportParameters = Mapping[str, Mapping[str, Any]]
 
 
+class UnknownParameter(ValueError):
+    """A parameter names no report, or nothing that its report takes."""
+
+
 def publish_reports(store: TableStore, shop: Shop, parameters: ReportParameters | None = None) -> DataFrame:
     """Publish every report as a table of its own name, replacing all earlier ones at once, and count their rows.
 
@@ -35,9 +40,18 @@ def publish_reports(store: TableStore, shop: Shop, parameters: ReportParameters
     Raw tables are cleaned once for all reports; a published clean layer is read as it is.
     """
     parameters = parameters or {}
-    unknown = sorted(set(parameters) - set(REPORTS))
-    if unknown:
-        raise ValueError(f"parameters for unknown reports: {', '.join(unknown)}")
+    _check_parameters(parameters)
     clean = shop.cleaned_once()
     store.publish({name: report(clean, **parameters.get(name, {})) for name, report in REPORTS.items()})
     return union_labelled("report", {name: store.read(name).agg(F.count("*").alias("n_rows")) for name in REPORTS})
+
+
+def _check_parameters(parameters: ReportParameters) -> None:
+    """Find a misspelt name before hours go into cleaning."""
+    for report, arguments in parameters.items():
+        if report not in REPORTS:
+            raise UnknownParameter(f"there is no report {report}")
+        _, *accepted = inspect.signature(REPORTS[report]).parameters
+        for name in arguments:
+            if name not in accepted:
+                raise UnknownParameter(f"{report} takes {', '.join(accepted)}, but not {name}")

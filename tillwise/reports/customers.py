@@ -55,7 +55,7 @@ def above_average_buyers(
     `top`, only that many customers with the most orders are returned.
     """
     if brands is None:
-        leading = top_brands(shop, n_brands, order_filter)
+        leading = F.broadcast(top_brands(shop, n_brands, order_filter))
         products = shop.products("brand").join(leading, "brand", "left_semi").select("product_id")
     else:
         products = shop.products(where=F.col("brand").isin(list(brands)))
@@ -117,7 +117,7 @@ def top_product_buyers(
         ranked = shop.units_sold(shop.products(where=in_line), shop.order_ids(order_filter))
     else:
         ranked = shop.products(rank_by, where=in_line)
-    leading = ranked.orderBy(F.desc_nulls_last(rank_by), "product_id").limit(k).select("product_id")
+    leading = F.broadcast(ranked.orderBy(F.desc_nulls_last(rank_by), "product_id").limit(k).select("product_id"))
 
     bought = shop.ordered_products(shop.unique(ORDERS, "customer_id", where=order_filter), leading)
     buyers = bought.groupBy("customer_id").agg(F.count_distinct("product_id").alias("n_products"))

@@ -47,7 +47,11 @@ def open_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries in a folder: its landing table `csv_lines.parquet`, or else its CSV files."""
     if Location(spark, table_path(folder, LINES_TABLE)).exists():
         return read_table(spark, folder, LINES_TABLE, CSV_LINES)
-    return read_lines(spark, [folder])
+    files = f"{folder}/{CSV_FILES}"
+    if Location(spark, files).last_match() is None:
+        # Otherwise a wrong folder name would replace the published tables with empty ones.
+        raise FileNotFoundError(f"there are no CSV files in {folder}")
+    return read_lines(spark, [files])
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], first_line_id: int = 1) -> DataFrame:
@@ -56,10 +60,10 @@ def read_lines(spark: SparkSession, paths: Sequence[str], first_line_id: int = 1
     A large file is read in many splits at once. Each line gets its position within its split,
     and the splits' line counts then say where in the file and in the delivery each split begins.
     """
-    text = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=CSV_FILES)
+    text = spark.read.text(list(paths), lineSep="\n")
     lines = materialize(
         text.select(
-            F.col("_metadata.file_name").alias("file_name"),
+            source_file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.concat_ws("@", "_metadata.file_name", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
@@ -82,6 +86,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str], first_line_id: int = 1
     )
 
 
+def source_file_name() -> Column:
+    """The name of the file that a row is read from, without the URI escapes that Spark reports it with."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def record_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The lines that should hold a row of `table`: all of its files but their headers and empty lines."""
     return lines.where((F.col("kind") == table.csv_kind) & (F.col("line_no") != 1) & ~F.col("content").isin("", "\r"))

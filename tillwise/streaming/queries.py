@@ -45,9 +45,8 @@ def stream_high_cost_brands(spark: SparkSession, data_dir: str, output_dir: str
 def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the stream of orders with that of their lines, and total the lines entered in time."""
     shop, store = Shop.open(spark, data_dir), TableStore.open(spark, output_dir)
-    build = partial(items.order_totals, hot_orders=items.remember_hot_orders(store, shop))
-    store = backfill(store, build, orders=shop.stored(ORDERS), items=shop.stored(ORDER_ITEMS))
-    return store.read(items.ORDER_TOTALS)
+    store = backfill(store, items.order_totals, orders=shop.stored(ORDERS), items=shop.stored(ORDER_ITEMS))
+    return store.read(items.ORDER_TOTALS).drop("placed_at")
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
