@@ -27,11 +27,13 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """The child rows whose non-null reference occurs in no parent row."""
+    """The stored child rows whose non-null reference occurs in no parent row."""
     referring = child.where(F.col(on).isNotNull())
-    return lookup(referring, parent.select(on).distinct(), on, find_hot_keys(child, on), "left_anti").select(
-        *child.columns
-    )
+    hot = find_hot_keys(referring, on)
+    if hot:
+        # Copies stay in, so the input split that they came from is what spreads them over the lanes.
+        referring = referring.withColumn("_split", F.spark_partition_id())
+    return lookup(referring, parent.select(on).distinct(), on, hot, "left_anti").select(*child.columns)
 
 
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:

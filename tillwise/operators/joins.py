@@ -39,7 +39,7 @@ class HotKeys:
     def contains(self, key: str) -> Column:
         """Whether a row's key is hot."""
         is_named = F.col(key).isin([value for value in self.lanes if value is not None])
-        return F.when(F.col(key).isNull(), None in self.lanes).otherwise(is_named)
+        return F.isnull(key) | is_named if None in self.lanes else F.isnotnull(key) & is_named
 
     def lane_count(self, key: str) -> Column:
         """How many lanes a row's key has: 1 unless it is hot."""

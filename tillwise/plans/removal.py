@@ -6,14 +6,24 @@ sees a row whose parent was just removed. Repeated rows count once and are publi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.changes.feed import is_delete, latest_changes
 from tillwise.functions.sales import total
-from tillwise.operators.constraints import orphans, require_none
-from tillwise.operators.joins import HotKeys, flag_matches
-from tillwise.schemas import CUSTOMER, CUSTOMER_UPDATES, ITEM_ORDER, ORDER_CUSTOMER, ORDER_ITEMS, ORDERS
+from tillwise.operators.constraints import require_none
+from tillwise.operators.joins import HotKeys, flag_matches, lookup
+from tillwise.schemas import (
+    CUSTOMER,
+    CUSTOMER_UPDATES,
+    ITEM_ORDER,
+    ORDER_CUSTOMER,
+    ORDER_ITEMS,
+    ORDERS,
+    Relationship,
+    Table,
+)
+from tillwise.session import concurrently
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Staged, TableStore
@@ -23,59 +33,59 @@ REMOVED_ITEMS = "removed_order_items"
 
 
 def remove_orphan_orders(store: TableStore, shop: Shop) -> DataFrame:
-    """Publish the orders and items without the orders whose customer is null or unknown, and list those."""
-    orders = shop.unique(ORDERS, *shop.columns(ORDERS), joined_by=ORDER_CUSTOMER)
-    flagged = flag_matches(orders, shop.customers(), "customer_id", shop.hot_keys(ORDER_CUSTOMER), "has_customer")
-    staged, removed = _stage_without_orders(store, shop, flagged.withColumn("is_removed", ~F.col("has_customer")))
-
-    remaining = staged[ORDERS.name].rows
-    unknown = orphans(remaining, shop.stored(CUSTOMER), "customer_id")
-    require_none(unknown.union(remaining.where(F.isnull("customer_id"))), "orphan orders remain after their removal")
-    store.commit(*staged.values())
-    return removed
-
-
-def erase_closed_customers(store: TableStore, shop: Shop, updates: DataFrame) -> DataFrame:
-    """Publish customers, orders and items without the accounts whose latest update is a delete.
+    """Publish the orders and items without the orders whose customer is null or unknown, and list those.
 
-    Returns one row per closed account with what went for it. No personal data of a closed
-    account is written; `removed_orders` and `removed_order_items` keep ids, dates and quantities.
+    What is removed is kept in `removed_orders` and `removed_order_items`, in case the customer turns up.
     """
-    closed = materialize(latest_changes(updates, CUSTOMER_UPDATES, []).where(is_delete()).select("customer_id"))
-    still_open = shop.customers(*shop.columns(CUSTOMER)).join(closed, "customer_id", "left_anti")
-    customers = store.stage(CUSTOMER.name, still_open)
-    orders = shop.unique(ORDERS, *shop.columns(ORDERS))
-    flagged = flag_matches(orders, closed, "customer_id", shop.hot_keys(ORDER_CUSTOMER), "is_removed")
-    staged, removed = _stage_without_orders(store, shop, flagged)
-
-    remaining = customers.rows.select("customer_id").union(staged[ORDERS.name].rows.select("customer_id")).distinct()
-    require_none(remaining.join(closed, "customer_id"), "closed accounts remain after their erasure")
-    store.commit(customers, *staged.values())
 
-    per_customer = removed.groupBy("customer_id").agg(F.count("*").alias("n_orders"), F.sum("n_items").alias("n_items"))
-    accounts = flag_matches(closed, shop.customers(), "customer_id", HotKeys(), "was_stored")
-    return accounts.join(per_customer, "customer_id", "left").fillna(0, ["n_orders", "n_items"])
+    def split(rows: DataFrame, table: Table, is_removed: Column, removed_table: str) -> list[Staged]:
+        target = F.when(is_removed, removed_table).otherwise(table.name)
+        return store.stage_split(rows, target, dict.fromkeys([table.name, removed_table], shop.columns(table)))
 
+    orders = shop.unique(ORDERS, *shop.columns(ORDERS), joined_by=ORDER_CUSTOMER)
+    orders = flag_matches(orders, shop.customers(), "customer_id", shop.hot_keys(ORDER_CUSTOMER), "has_customer")
+    kept_orders, removed_orders = split(orders, ORDERS, ~F.col("has_customer"), REMOVED_ORDERS)
 
-def _stage_without_orders(store: TableStore, shop: Shop, orders: DataFrame) -> tuple[dict[str, Staged], DataFrame]:
-    """Split orders by `is_removed` and their items likewise, one pass each; also describe the removed orders."""
+    items = shop.unique(ORDER_ITEMS, *shop.columns(ORDER_ITEMS), joined_by=ITEM_ORDER)
+    items = flag_matches(items, removed_orders.rows, "order_id", shop.hot_keys(ITEM_ORDER), "is_orphan")
+    kept_items, removed_items = split(items, ORDER_ITEMS, F.col("is_orphan"), REMOVED_ITEMS)
 
-    def split(rows: DataFrame, name: str, columns: list[str], log_name: str, logged: list[str]) -> list[Staged]:
-        unlogged = {column: F.when(~F.col("is_removed"), F.col(column)) for column in columns if column not in logged}
-        target = F.when(F.col("is_removed"), log_name).otherwise(name)
-        return store.stage_split(rows.withColumns(unlogged), target, {name: columns, log_name: logged})
-
-    kept_orders, removed_orders = split(
-        orders, ORDERS.name, shop.columns(ORDERS), REMOVED_ORDERS, ["order_id", "customer_id", "order_date"]
-    )
-    items = shop.unique(ORDER_ITEMS, *shop.columns(ORDER_ITEMS))
-    items = flag_matches(items, removed_orders.rows, "order_id", shop.hot_keys(ITEM_ORDER), "is_removed")
-    kept_items, removed_items = split(
-        items, ORDER_ITEMS.name, shop.columns(ORDER_ITEMS), REMOVED_ITEMS, ["order_id", "item_no", "quantity"]
-    )
+    buyers = kept_orders.rows.select("customer_id").distinct()
+    require_none(buyers.join(shop.customers(), "customer_id", "left_anti"), "orphan orders remain after their removal")
+    store.commit(kept_orders, removed_orders, kept_items, removed_items)
 
     contents = removed_items.rows.groupBy("order_id").agg(
         F.count("*").alias("n_items"), total("quantity").alias("units")
     )
-    removed = removed_orders.rows.join(contents, "order_id", "left").fillna(0, ["n_items", "units"])
-    return {change.table: change for change in (kept_orders, removed_orders, kept_items, removed_items)}, removed
+    removed = removed_orders.rows.select("order_id", "customer_id", "order_date")
+    return removed.join(contents, "order_id", "left").fillna(0, ["n_items", "units"])
+
+
+def erase_closed_customers(store: TableStore, shop: Shop, updates: DataFrame) -> DataFrame:
+    """Publish customers, orders and items without the accounts whose latest update is a delete.
+
+    Nothing about a closed account is written to the store. The result has one row for each,
+    with what went for it.
+    """
+    closed = materialize(latest_changes(updates, CUSTOMER_UPDATES, []).where(is_delete()).select("customer_id"))
+    their_orders = materialize(shop.orders(customers=closed))
+
+    def without(link: Relationship, erased: DataFrame) -> DataFrame:
+        columns = shop.columns(link.child)
+        children = shop.unique(link.child, *columns, joined_by=link)
+        return lookup(children, erased, link.column, shop.hot_keys(link), "left_anti").select(*columns)
+
+    remaining = {
+        CUSTOMER.name: shop.customers(*shop.columns(CUSTOMER)).join(closed, "customer_id", "left_anti"),
+        ORDERS.name: without(ORDER_CUSTOMER, closed),
+        ORDER_ITEMS.name: without(ITEM_ORDER, their_orders),
+    }
+    customers, orders, items = concurrently(store.spark, lambda name: store.stage(name, remaining[name]), remaining)
+    named = customers.rows.select("customer_id").union(orders.rows.select("customer_id")).distinct()
+    require_none(named.join(closed, "customer_id"), "closed accounts remain after their erasure")
+    store.commit(customers, orders, items)
+
+    n_orders = their_orders.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
+    n_items = shop.items_of(their_orders).groupBy("customer_id").agg(F.count("*").alias("n_items"))
+    accounts = flag_matches(closed, shop.customers(), "customer_id", HotKeys(), "was_stored")
+    return accounts.join(n_orders, "customer_id", "left").join(n_items, "customer_id", "left").fillna(0)

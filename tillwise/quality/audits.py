@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import in_year
-from tillwise.operators.constraints import check_not_null, check_relationship, check_unique, duplicate_keys
+from tillwise.operators.constraints import check_not_null, check_relationship, check_unique, duplicate_keys, orphans
 from tillwise.operators.joins import HotKeys, flag_matches, union_all, union_labelled
 from tillwise.reports.customers import REPORTING_YEAR
 from tillwise.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, RELATIONSHIPS, TABLES, Relationship
@@ -65,6 +65,12 @@ def dangling_references(shop: Shop) -> DataFrame:
     return union_labelled("relationship", {link.name: missing_ids(link) for link in RELATIONSHIPS})
 
 
+def orphan_order_items(shop: Shop) -> DataFrame:
+    """The order lines whose order does not exist, so that they can be entered again. Copies count once."""
+    lost = orphans(shop.stored(ORDER_ITEMS).select(*ORDER_ITEMS.csv_schema.names), shop.stored(ORDERS), "order_id")
+    return lost.distinct()
+
+
 def value_rules(shop: Shop, year: int = REPORTING_YEAR) -> DataFrame:
     """Test what the reports assume about dates, quantities, prices and empty orders; copies count once."""
     ordered = shop.stored(ORDER_ITEMS).select("order_id").distinct()

@@ -53,6 +53,11 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.dangling_references(Shop.open(spark, data_dir))
 
 
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines whose order does not exist."""
+    return audits.orphan_order_items(Shop.open(spark, data_dir))
+
+
 def value_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often dates, quantities and prices break what the reports assume."""
     return audits.value_rules(Shop.open(spark, data_dir))
