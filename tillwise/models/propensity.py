@@ -71,15 +71,19 @@ def impute_online_flag(store: TableStore, shop: Shop, cut_off: date = CUT_OFF) -
 def train_classifier(
     store: TableStore, name: str, rows: DataFrame, label: Column, features: Mapping[str, Column]
 ) -> None:
-    """Fit a logistic regression on numeric and text `features` and publish it."""
+    """Fit a logistic regression on numeric and text `features` and publish it.
+
+    Equal examples are merged into one with a weight, so the fit's many passes read the distinct
+    combinations of features rather than all rows.
+    """
     inputs = _feature_columns(features)
-    examples = rows.withColumns(inputs).select(label.cast("long").alias("label"), *inputs)
+    examples = rows.withColumns(inputs).groupBy(label.cast("long").alias("label"), *inputs).count()
     # One featureless example of each outcome keeps the fit defined when the history lacks one.
-    smoothing = store.spark.range(2, numPartitions=1).toDF("label")
+    smoothing = store.spark.range(2, numPartitions=1).toDF("label").withColumn("count", F.lit(1))
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=N_HASHED_FEATURES),
-            LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-4),
+            LogisticRegression(weightCol="count", regParam=1e-3, maxIter=40, tol=1e-4),
         ]
     )
     publish_model(store, name, pipeline.fit(materialize(examples.unionByName(smoothing, allowMissingColumns=True))))
@@ -131,7 +135,7 @@ def _score_orders(
     rate = (positives + PRIOR_ORDERS * base_rate) / (others + PRIOR_ORDERS)
     age = completed_years(F.col("dob"), F.lit(cut_off))
     features = {
-        "own_rate": F.log(rate / (1 - rate) * (1 - base_rate) / base_rate),
+        "own_rate": F.round(F.log(rate / (1 - rate) * (1 - base_rate) / base_rate), 1),
         "age_band": F.when(age.between(*ADULT_AGES), age - age % 5).cast(TEXT),
         "weekday": F.weekday("order_date").cast(TEXT),
         **{column: F.col(column).cast(TEXT) for column in ("segment", "industry", clue)},

@@ -14,6 +14,7 @@ from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.operators.ordered import scan_in_order, sum_before
 from tillwise.operators.ranking import top_per_group
 from tillwise.schemas import TEXT
+from tillwise.session import shuffle_partitions
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 
@@ -66,10 +67,12 @@ def recommend_products(shop: Shop, cut_off: date = CUT_OFF, n: int = 10) -> Data
         needs.withColumn("audience", F.explode(F.array_compact(F.array("taste", F.when(runs_short, EVERYONE)))))
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_needed") - 1) / PAGE_SIZE))))
         .select("left", "n_needed", _page_key().alias("page_key"))
+        .repartition(shuffle_partitions(shop.spark), "left", "page_key")
     )
+    # In an outer join the requests cannot be broadcast, which would leave one task to serve all first pages.
     candidates = (
-        lookup(requests, pages, "page_key", find_hot_keys(requests, "page_key"))
-        .select("left", "n_needed", "audience", F.inline("entries"))
+        lookup(requests, pages, "page_key", find_hot_keys(requests, "page_key"), "left")
+        .select("left", "n_needed", "audience", F.inline_outer("entries"))
         .where(F.col("rank") < F.col("n_needed"))
         .groupBy("left", "right")
         .agg(F.min(F.when(F.col("audience") != EVERYONE, F.col("rank"))).alias("own_rank"), F.min("rank").alias("rank"))
