@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import completed_years, in_year, month_start, months_apart
-from tillwise.functions.sales import is_approved, is_dated, money_total, revenue, total
+from tillwise.functions.numbers import total
+from tillwise.functions.sales import is_approved, is_dated, money_total, revenue
 from tillwise.operators.ordered import scan_in_order, sum_before, sum_overall
 from tillwise.reports.customers import REPORTING_YEAR
 from tillwise.schemas import INT, ORDERS

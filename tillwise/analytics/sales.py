@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
-from tillwise.functions.sales import is_approved, is_dated, margin, money_total, or_zero, revenue, total
+from tillwise.functions.numbers import or_zero, total
+from tillwise.functions.sales import is_approved, is_dated, margin, money_total, revenue
 from tillwise.operators.constraints import ConstraintViolation
 from tillwise.plans.monthly_load import MONTH, month_folder
 from tillwise.schemas import MONEY_TOTAL

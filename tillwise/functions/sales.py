@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import total
 from tillwise.schemas import MONEY_TOTAL
 
 APPROVED = "Approved"
@@ -33,15 +34,6 @@ def margin(units: str = "quantity") -> Column:
     return F.col(units) * (F.col("list_price") - F.col("standard_cost"))
 
 
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
-
-
-def total(value: Column | str) -> Column:
-    """A sum in which nulls count as 0, so that it is 0 rather than null for no values."""
-    return or_zero(F.sum(value))
-
-
 def money_total(amount: Column | str) -> Column:
     """An exact sum of money, wide enough not to overflow."""
     return total(amount).cast(MONEY_TOTAL)

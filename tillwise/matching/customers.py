@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.logic import any_null
-from tillwise.functions.sales import is_approved, total
+from tillwise.functions.numbers import total
+from tillwise.functions.sales import is_approved
 from tillwise.functions.text import folded
 from tillwise.operators.components import connected_components, link_by_shared_key
 from tillwise.operators.edit_distance import near_text_pairs

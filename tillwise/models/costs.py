@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.sales import or_zero, total
+from tillwise.functions.numbers import or_zero, total
 from tillwise.functions.text import folded
 from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.schemas import MONEY

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.sales import is_approved_online, is_dated, or_zero, total
+from tillwise.functions.numbers import or_zero, total
+from tillwise.functions.sales import is_approved_online, is_dated
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 

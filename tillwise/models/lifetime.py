@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.logic import all_of
-from tillwise.functions.sales import is_approved, is_dated, margin, money_total, total
+from tillwise.functions.numbers import total
+from tillwise.functions.sales import is_approved, is_dated, margin, money_total
 from tillwise.models.costs import impute_standard_cost
 from tillwise.models.forecast import YEAR
 from tillwise.schemas import ORDERS

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import completed_years
 from tillwise.functions.logic import is_true
-from tillwise.functions.sales import APPROVED, CANCELLED, is_approved, is_dated, total
+from tillwise.functions.numbers import total
+from tillwise.functions.sales import APPROVED, CANCELLED, is_approved, is_dated
 from tillwise.models.registry import load_model, publish_model
 from tillwise.operators.joins import lookup
 from tillwise.schemas import ORDER_CUSTOMER, TEXT

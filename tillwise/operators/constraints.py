@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions.logic import any_null
-from tillwise.functions.sales import total
+from tillwise.functions.numbers import total
 from tillwise.functions.text import is_blank
 from tillwise.operators.joins import find_hot_keys, lookup
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.sales import total
+from tillwise.functions.numbers import total
 from tillwise.operators.ordered import scan_in_order, sum_before, sum_overall
 from tillwise.schemas import CUSTOMER, ORDER_ITEMS, ORDERS
 from tillwise.shop import Shop

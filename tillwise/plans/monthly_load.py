@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
-from tillwise.functions.sales import total
+from tillwise.functions.numbers import total
 from tillwise.operators.joins import union_labelled
 from tillwise.schemas import DATE, ORDER_ITEMS, ORDERS, TEXT
 from tillwise.shop import Shop

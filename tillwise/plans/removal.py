@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.changes.feed import is_delete, latest_changes
-from tillwise.functions.sales import total
+from tillwise.functions.numbers import total
 from tillwise.operators.constraints import require_none
 from tillwise.operators.joins import HotKeys, flag_matches, lookup
 from tillwise.schemas import (

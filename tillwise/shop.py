@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.logic import all_of
-from tillwise.functions.sales import total
+from tillwise.functions.numbers import total
 from tillwise.operators.joins import HotKeys, distinct_for_lookup, find_all_hot_keys, lookup
 from tillwise.operators.ranking import deduplicate
 from tillwise.schemas import (
