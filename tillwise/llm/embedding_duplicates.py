@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.grid_join import SLACK, Block, IntervalJoin, epsilon_of
-from tillwise.llm.tasks import Batches, gather, map_batches, runs, sum_vectors
+from tillwise.llm.tasks import gather, runs
 from tillwise.llm.vectors import as_matrix, is_finite, pack_arrays, unpack_arrays
+from tillwise.operators.batches import Batches, map_batches, sum_vectors
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.operators.ordered import scan_in_order, sum_before

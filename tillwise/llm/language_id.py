@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import GOLDEN, MIXERS, byte_view, offsets_of, ranges
-from tillwise.llm.tasks import BATCH_BYTES, Batches, map_batches, map_texts, text_or_empty, text_slices
+from tillwise.llm.tasks import BATCH_BYTES, map_texts, text_or_empty, text_slices
+from tillwise.operators.batches import Batches, map_batches
 from tillwise.sources.scratch import ScratchTable
 
 UNDETERMINED = "und"

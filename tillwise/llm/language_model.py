@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Words, byte_view, owners, scramble, split_words
 from tillwise.llm.log_bilinear import Parameters, Predictor, Trainer, trigrams
-from tillwise.llm.tasks import Batches, map_batches, sum_vectors, text_or_empty, text_slices
+from tillwise.llm.tasks import text_or_empty, text_slices
+from tillwise.operators.batches import Batches, map_batches, sum_vectors
 from tillwise.sources.scratch import materialize
 
 # No word can be a space, so that can stand for the end of a text.

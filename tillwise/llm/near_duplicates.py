@@ -27,7 +27,8 @@ from xxhash import xxh3_128_digest
 from tillwise.llm.arrays import binary_array
 from tillwise.llm.probminhash import Shingles, probability_jaccard, shingle, sketch
 from tillwise.llm.selection import IdList
-from tillwise.llm.tasks import Batches, gather, map_batches, text_or_empty, text_slices
+from tillwise.llm.tasks import gather, text_or_empty, text_slices
+from tillwise.operators.batches import Batches, map_batches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import HotKeys, find_hot_keys, lookup
 from tillwise.sources.scratch import ScratchTable, materialize

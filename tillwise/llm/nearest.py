@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import ranges, scramble
-from tillwise.llm.tasks import Batches, gather, map_batches, runs
+from tillwise.llm.tasks import gather, runs
 from tillwise.llm.vectors import is_finite
 from tillwise.llm.voronoi import LocalSearch, Sphere, nearest_pivots, needed_radii, tour
+from tillwise.operators.batches import Batches, map_batches
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import ScratchTable, materialize
 

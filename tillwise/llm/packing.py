@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import binary_array, ranges
 from tillwise.llm.packing_plan import MAX_PATTERN_DEPTH, Layout, plan_layouts
-from tillwise.llm.tasks import BATCH_BYTES, Batches, map_batches, text_or_empty, text_slices
+from tillwise.llm.tasks import BATCH_BYTES, text_or_empty, text_slices
 from tillwise.llm.tokenizer import Vocabulary
+from tillwise.operators.batches import Batches, map_batches
 from tillwise.operators.ordered import scan_in_order, sum_before
 from tillwise.sources.scratch import ScratchTable
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import binary_array, byte_view
 from tillwise.llm.attention import GatedAttention
 from tillwise.llm.passages import N_FEATURES, describe_passages
-from tillwise.llm.tasks import Batches, map_batches, map_texts, text_or_empty, text_slices
+from tillwise.llm.tasks import map_texts, text_or_empty, text_slices
+from tillwise.operators.batches import Batches, map_batches
 from tillwise.sources.scratch import ScratchTable
 
 

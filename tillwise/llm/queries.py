@@ -17,10 +17,10 @@ from tillwise.llm.near_duplicates import near_duplicate_classes
 from tillwise.llm.nearest import quantise, top_inner_products
 from tillwise.llm.packing import cut_pieces, pack_pieces
 from tillwise.llm.quality import learn_quality
-from tillwise.llm.tasks import Batches, map_batches
 from tillwise.llm.token_store import TokenStore
 from tillwise.llm.tokenizer import Vocabulary
 from tillwise.llm.warc import WebArchive
+from tillwise.operators.batches import Batches, map_batches
 from tillwise.sources.scratch import temporary_folder
 from tillwise.sources.tables import table_path
 

@@ -1,61 +1,22 @@
-"""Running NumPy and Arrow code inside Spark tasks, on batches of bounded size."""
+"""Handing texts and groups of rows to NumPy and Arrow code in batches of bounded size."""
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tillwise.operators.batches import Batches, ship_library
 from tillwise.session import shuffle_partitions
-from tillwise.sources.files import Location
-from tillwise.sources.scratch import temporary_folder
-
-Batches = Iterator[pa.RecordBatch]
 
 # Text handled at once. The working arrays of a task are a few dozen times as large.
 BATCH_BYTES = 1 << 21
 
-PACKAGE = Path(__file__).parents[1]
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(PACKAGE.parent))
-    target = Location(spark, f"{temporary_folder(spark, 'code')}/{PACKAGE.name}-modules.zip")
-    target.create_bytes(content.getvalue())
-    context.addPyFile(target.qualified())
-    _supplied_applications.add(context.applicationId)
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
-    """`mapInArrow` for a function that yields plain columns, in the order of `schema`."""
-    ship_library(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def typed(batches: Batches) -> Batches:
-        for columns in work(batch for batch in batches if batch.num_rows):
-            arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
-
-    return rows.mapInArrow(typed, schema)
-
 
 def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from whole texts, a bounded number of bytes at a time. Null counts as empty."""
@@ -98,33 +59,6 @@ def runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]
             yield tuple(column[start] for column in columns), batch.slice(start, stop - start)
 
 
-def sum_vectors(rows: DataFrame, work: Callable[[Batches], np.ndarray | None], length: int) -> np.ndarray:
-    """The sum of the vectors of `length` numbers that `work` makes of each partition.
-
-    The vectors are added up segment by segment in a shuffle, so only one comes back.
-    """
-    segment = 4096
-
-    def cut(batches: Batches) -> Iterator[Sequence]:
-        vector = work(batches)
-        if vector is not None:
-            starts = range(0, length, segment)
-            yield starts, [vector[start : start + segment].astype(np.float64).tobytes() for start in starts]
-
-    def add(batches: Batches) -> Iterator[Sequence]:
-        sums = {}
-        for batch in batches:
-            for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"].to_pylist()):
-                sums[start] = sums.get(start, 0) + np.frombuffer(numbers)
-        yield list(sums), [numbers.tobytes() for numbers in sums.values()]
-
-    schema = "start long, numbers binary"
-    total = np.zeros(length)
-    for start, numbers in map_batches(map_batches(rows, cut, schema).repartition("start"), add, schema).collect():
-        total[start : start + segment] = np.frombuffer(numbers)
-    return total
-
-
 def _spans(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     # Every row is charged a few hundred bytes more, for what is kept per row however short it is.
     filled = np.cumsum(pc.binary_length(texts).to_numpy() + 256, dtype=np.int64) // max_bytes

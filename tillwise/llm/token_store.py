@@ -16,8 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.tasks import BATCH_BYTES, Batches, map_batches, text_or_empty, text_slices
+from tillwise.llm.tasks import BATCH_BYTES, text_or_empty, text_slices
 from tillwise.llm.tokenizer import Vocabulary
+from tillwise.operators.batches import Batches, map_batches
 
 SHARD_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 MANIFEST_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"

@@ -21,8 +21,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.tasks import Batches, gather, map_batches, runs, text_or_empty, text_slices
+from tillwise.llm.tasks import gather, runs, text_or_empty, text_slices
 from tillwise.llm.warc_records import Capture, digest_of, info_record, page_record, parse_record
+from tillwise.operators.batches import Batches, map_batches
 from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import materialize
