@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import HotKeys, find_hot_keys, lookup
-from tillwise.sources.scratch import ScratchTable, materialize
+from tillwise.operators.joins import HotKeys, find_hot_keys, hot_keys_among, lookup
+from tillwise.sources.scratch import ScratchTable, in_few_files, materialize
 
 
 def link_by_shared_key(rows: DataFrame) -> DataFrame:
@@ -32,15 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = ("node", "neighbour")
     downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    graph = ScratchTable(downhill.where(F.col("node") != F.col("neighbour")).distinct())
+    graph = ScratchTable(in_few_files(downhill.where(F.col("node") != F.col("neighbour")).distinct()))
     while True:
         both_ways = graph.rows.union(graph.rows.select("neighbour", "node"))
         lowest = _lowest_neighbours(both_ways)
         if not lowest.metrics["n_unsettled"]:
             lowest.drop()
             return graph.rows.withColumnRenamed("neighbour", "root")
-        hubs = find_hot_keys(both_ways, "node")
-        earlier, graph = graph, ScratchTable(_small_star(_large_star(graph.rows, lowest.rows, hubs), hubs))
+        hubs = hot_keys_among(lowest.rows.select("node", "degree"), lowest.metrics["n_ends"], lowest.metrics["largest"])
+        flatter = _small_star(_large_star(graph.rows, lowest.rows, hubs), hubs)
+        earlier, graph = graph, ScratchTable(in_few_files(flatter))
         earlier.drop()
         lowest.drop()
 
@@ -50,7 +51,8 @@ def _lowest_neighbours(both_ways: DataFrame) -> ScratchTable:
     summary = both_ways.groupBy("node").agg(
         F.least(F.min("neighbour"), F.col("node")).alias("lowest"), F.count("*").alias("degree")
     )
-    return ScratchTable(summary, n_unsettled=F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)))
+    n_unsettled = F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
+    return ScratchTable(in_few_files(summary), n_unsettled=n_unsettled, n_ends=F.sum("degree"), largest=F.max("degree"))
 
 
 def _large_star(downhill: DataFrame, lowest: DataFrame, hubs: HotKeys) -> DataFrame:

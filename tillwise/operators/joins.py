@@ -76,6 +76,15 @@ def find_all_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str,
     return {name: HotKeys(found) for name, found in lanes.items()}
 
 
+def hot_keys_among(counts: DataFrame, n_rows: int, largest: int | None) -> HotKeys:
+    """`find_hot_keys` from stored rows of a key and its exact count. It costs no job unless the `largest` is hot."""
+    fair_share = max(n_rows / max(shuffle_partitions(counts.sparkSession), MIN_PARTITIONS), SAMPLE_ROWS_PER_SHARE)
+    if (largest or 0) <= fair_share:
+        return HotKeys()
+    hottest = counts.where(counts[1] > fair_share).collect()
+    return HotKeys({value: math.ceil(count / fair_share * LANES_PER_SHARE) for value, count in hottest})
+
+
 def lookup(
     rows: DataFrame, parents: DataFrame, key: str, hot: HotKeys, how: str = "inner", also: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,12 +8,15 @@ it chooses between broadcasting and shuffling them.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillwise.session import shuffle_partitions
 from tillwise.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_PER_NARROW_FILE = 32
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,19 +37,20 @@ def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 
 
 class ScratchTable:
-    """Rows written to a temporary folder.
+    """Rows written to a temporary folder, with any `options` for the Parquet writer.
 
     `rows` reads them back. `metrics` holds the values of the aggregates given as keywords,
     which are measured during the write and cost no second pass.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: Column):
+    def __init__(self, rows: DataFrame, options: Mapping[str, str] | None = None, **metrics: Column):
         self._folder = temporary_folder(rows.sparkSession, "table")
         self._path, self._schema = f"{self._folder}/rows", rows.schema
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.options(**(options or {})).parquet(self._path)
         self.rows = self.read_in(rows.sparkSession)
         self.metrics = observation.get if metrics else {}
 
@@ -62,3 +66,14 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return the stored copy."""
     return ScratchTable(rows).rows
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Prepare narrow rows, such as ids and counts, for writing.
+
+    Shuffles are sized for the widest table, so such rows would make a tiny file per partition.
+    Here a task writes several partitions in turn, but there are never fewer tasks than cores.
+    """
+    spark = rows.sparkSession
+    n_files = shuffle_partitions(spark) // PARTITIONS_PER_NARROW_FILE
+    return rows.coalesce(max(n_files, spark.sparkContext.defaultParallelism))
