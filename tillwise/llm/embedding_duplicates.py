@@ -30,7 +30,7 @@ from tillwise.operators.batches import Batches, map_batches, sum_vectors
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.operators.ordered import scan_in_order, sum_before
-from tillwise.sources.scratch import ScratchTable, materialize
+from tillwise.sources.scratch import ScratchTable, in_few_files, materialize
 
 # Each step of the recursion over blocks splits an interval into this many.
 FAN_OUT = 16
@@ -103,7 +103,7 @@ def link_embeddings(
 
     named = rows.select("vec_id", "content")
     members = lookup(named, distinct.rows.drop("embedding"), "content", find_hot_keys(named, "content"))
-    members = materialize(members.drop("content"))
+    members = materialize(in_few_files(members.drop("content")))
     roots = connected_components(found.select("node", "neighbour").union(members.select("vec_id", "node")))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     counted = lookup(members, degrees, "node", find_hot_keys(members, "node"), "left").select(
@@ -128,7 +128,7 @@ def close_block_pairs(boxes: DataFrame, n_blocks: int, epsilon: float) -> DataFr
             F.min("low").alias("low"), F.max(F.get("high", "axis")).alias("high")
         )
         box = F.sort_array(F.collect_list(F.struct("axis", "low", "high")))
-        intervals = materialize(extents.groupBy("interval").agg(box.alias("box")))
+        intervals = materialize(in_few_files(extents.groupBy("interval").agg(box.alias("box"))))
         for side in ("one", "other"):
             parts = F.sequence(F.col(side) * FAN_OUT, (F.col(side) + 1) * FAN_OUT - 1)
             pairs = pairs.withColumn(side, F.explode(parts)).join(intervals.toDF(side, f"{side}_box"), side)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import GOLDEN, MIXERS, byte_view, offsets_of, ranges
 from tillwise.llm.tasks import BATCH_BYTES, map_texts, text_or_empty, text_slices
 from tillwise.operators.batches import Batches, map_batches
-from tillwise.sources.scratch import ScratchTable
+from tillwise.sources.scratch import ScratchTable, in_few_files
 
 UNDETERMINED = "und"
 GRAM_BYTES = 4
@@ -84,7 +84,7 @@ def learn_languages(examples: DataFrame, min_share: float = 1e-5, min_ratio: flo
     """
     labelled = examples.where(F.isnotnull("lang")).select("lang", text_or_empty())
     partial = map_batches(labelled, _count_grams, "lang string, gram long, n long")
-    counts = ScratchTable(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    counts = ScratchTable(in_few_files(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))))
     totals = counts.rows.groupBy("lang").agg(F.sum("n").alias("total"))
     languages = tuple(row.lang for row in totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:

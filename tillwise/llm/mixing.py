@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import LANE, HotKeys, find_hot_keys, lookup
 from tillwise.operators.ordered import scan_in_order, sum_before
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import in_few_files, materialize
 
 # One pass over the sources tries the midpoints of several bisection steps at once.
 STEPS_PER_PASS = 8
@@ -90,7 +90,7 @@ def mix_sources(
         F.struct("*").alias("row"),
     )
     sizes = materialize(keyed.drop("row"))
-    totals = materialize(sizes.groupBy("key", "source").agg(F.sum("size").alias("tokens")))
+    totals = materialize(in_few_files(sizes.groupBy("key", "source").agg(F.sum("size").alias("tokens"))))
     exponent, normaliser, n_tokens = _solve_exponent(totals, target)
 
     weight = F.pow("tokens", exponent) / normaliser
@@ -104,7 +104,7 @@ def mix_sources(
     )
 
     hot = find_hot_keys(sizes, "key")
-    schedule = materialize(schedule.join(_last_places(sizes, schedule, hot, seed), "key", "left"))
+    schedule = materialize(in_few_files(schedule.join(_last_places(sizes, schedule, hot, seed), "key", "left")))
     n_epochs = F.col("last_epoch") + F.when(_place("last_epoch", seed) <= F.col("last_place"), 1).otherwise(0)
     drawn = _with_schedule(keyed.select("key", "doc_id", "row"), schedule, hot).where(n_epochs > 0)
     repeated = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), n_epochs - 1)))
