@@ -102,7 +102,8 @@ def test_clusters_are_tight_and_their_model_is_stored(spark, medium_dir, store):
 def test_fewer_distinct_buyers_than_clusters_get_one_cluster_each(spark, tmp_path, days):
     orders = [(key, key, date(2017, 1, day), "Approved") for key, day in enumerate(days)]
     folder = write_tables(tmp_path, raw_customer=zip(range(len(days))), raw_orders=orders)
-    clusters = Counter(row.cluster_id for row in queries.customer_clusters(spark, folder).collect())
+    clusters = Counter(row.cluster_id for row in queries.customer_clusters(spark, folder, f"{folder}/out").collect())
+    assert load_model(TableStore(spark, f"{folder}/out"), "customer_clusters").stages
     assert sorted(clusters.values()) == sorted(Counter(days).values())
 
 
@@ -217,3 +218,44 @@ def test_every_odd_customer_gets_a_finite_lifetime_value(spark, odd_dir):
     assert np.isfinite(customers.to_numpy(float)).all()
     assert customers.p_active.between(0, 1).all()
     assert (customers.lifetime_value[customers.n_orders == 0] == 0).all()
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [("customer_lifetime_value", "lifetime_value"), ("forecast_daily_orders", "forecast")]
+)
+def test_one_order_ten_years_early_or_late_hardly_moves_the_total(spark, medium_dir, tmp_path, name, column):
+    tables = read_tables(medium_dir)
+    orders = [row for row in tables["raw_orders"] if row[2] and row[2].year >= 2017]
+    buyer = next(row[0] for row in tables["raw_customer"] if row[6])
+
+    def total(*years: int) -> float:
+        strays = [(-1, buyer, date(year, 6, 1), "Approved", True) for year in years]
+        folder = write_tables(tmp_path / str(sum(years)), **{**tables, "raw_orders": orders + strays})
+        return getattr(queries, name)(spark, folder).groupBy().sum(column).first()[0]
+
+    assert [total(2007), total(2027)] == pytest.approx([total()] * 2, rel=0.05)
+
+
+def test_lifetime_value_learns_from_a_history_of_many_years(spark, tmp_path):
+    # Customer 1 buys every month for thirty years, and customer 2 once in every four of them.
+    days = [(1, date(year, month, 1)) for year in range(1990, 2020) for month in range(1, 13)]
+    days += [(2, date(year, 1, 9)) for year in range(1993, 2020, 4)]
+    orders = [(key, customer, day, "Approved") for key, (customer, day) in enumerate(days)]
+    folder = write_tables(tmp_path, raw_customer=[(1,), (2,)], raw_orders=orders)
+    values = queries.customer_lifetime_value(spark, folder)
+    expected_orders = dict(rows_of(values.select("customer_id", "expected_orders")))
+    assert expected_orders[1] > expected_orders[2] > 0
+
+
+def test_a_buyer_of_niche_products_is_offered_that_niche_first(spark, tmp_path):
+    baskets = [range(family * 20, family * 20 + 20) for family in range(5) for _ in range(10)]
+    baskets += [[900, 901, 902], [901, 902, 903], [900, 902, 903], [900, 901]]
+    folder = write_tables(
+        tmp_path,
+        raw_customer=zip(range(len(baskets))),
+        raw_product=zip(range(1000)),
+        raw_orders=[(buyer, buyer, date(2017, 1, 1), "Approved") for buyer in range(len(baskets))],
+        raw_order_items=[(buyer, product, product) for buyer, basket in enumerate(baskets) for product in basket],
+    )
+    offers = queries.recommend_products(spark, folder).where(f"customer_id = {len(baskets) - 1} AND place <= 2")
+    assert_same_rows(offers.drop("customer_id"), [(1, 902), (2, 903)])

@@ -24,6 +24,7 @@ def impute_standard_cost(shop: Shop) -> DataFrame:
     The estimate is the price times the typical ratio of cost to price among the product's peers,
     a geometric mean that leans on the wider group where peers are few. A product's own cost is
     taken out of every mean, so the estimates for known costs show the true error.
+    `filled_cost` is money and so at most `MAX_COST`; `estimated_cost` has no such limit.
     """
     attributes = dict.fromkeys(name for group in PEER_GROUPS for name in group)
     priced = shop.products(*attributes, "list_price", "standard_cost", where=F.col("list_price") > 0)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import or_zero, total
+from tillwise.functions.numbers import or_zero
 from tillwise.functions.sales import is_approved_online, is_dated
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 
 FORECAST_START = date(2018, 1, 1)
 
-# The days after which a day's weight has halved: short for the shop's level, long for a state's share of it.
+# The days after which a day's weight has halved: short for the shop's level, long for what changes slowly.
 LEVEL_HALF_LIFE = 14
 SHARE_HALF_LIFE = 120
+WEEKDAY_HALF_LIFE = 364
 # Whole weeks, so that weekdays line up.
 YEAR = 364
 # Orders added to both sides of a ratio, which pulls a ratio of few orders towards 1.
@@ -28,15 +30,15 @@ def forecast_daily_orders(shop: Shop, start: date = FORECAST_START, n_days: int
     """Forecast the `n_days` from `start` for every state with earlier orders, beside the actual counts.
 
     A forecast is the shop's recent daily level, times the weekday's factor, times the change
-    that the same weeks saw a year earlier, times the state's share. Pooling all but the share
-    gives small states the precision of the whole shop. Only days before `start` are learned from.
+    that the same weeks saw in earlier years, times the state's share. Pooling all but the share
+    gives small states the precision of the whole shop. All days before `start`, and no others, are learned from.
     """
     customers = shop.customers("state", where=F.isnotnull("state"))
     orders = shop.orders("order_date", where=is_approved_online() & is_dated(), customers=customers)
     counts = materialize(orders.groupBy("state", "order_date").agg(F.count("*").alias("n_orders")))
     history = counts.where(F.col("order_date") < start).withColumn("age", F.datediff(F.lit(start), "order_date"))
 
-    weighted = F.sum(F.col("n_orders") * _decay(SHARE_HALF_LIFE))
+    weighted = F.sum(F.col("n_orders") * F.pow(0.5, F.col("age") / SHARE_HALF_LIFE))
     shares = history.groupBy("state").agg(weighted.alias("weight"))
     days = shares.select(
         "state",
@@ -51,33 +53,33 @@ def forecast_daily_orders(shop: Shop, start: date = FORECAST_START, n_days: int
 
 def _orders_per_weekday(history: DataFrame, start: date, n_days: int) -> list[float]:
     """The whole shop's expected orders on a coming Monday, Tuesday and so on."""
-
-    def orders(condition: Column) -> Column:
-        return total(F.when(condition, F.col("n_orders")))
-
-    age = F.col("age")
-    summary = history.agg(
-        or_zero(F.max(age)).alias("span"),
-        total(F.col("n_orders") * _decay(LEVEL_HALF_LIFE)).alias("recent"),
-        F.array(*(orders((age <= YEAR) & (F.weekday("order_date") == day)) for day in range(7))).alias("by_weekday"),
-        orders(age.between(YEAR - n_days + 1, YEAR)).alias("last_year_after"),
-        orders(age.between(YEAR + 1, YEAR + n_days)).alias("last_year_before"),
-    ).first()
-    if not summary.span:
+    # The calendar bounds the days.
+    days = history.groupBy("age").sum("n_orders").toArrow()
+    if not days.num_rows:
         return [0.0] * 7
+    orders = np.bincount(days[0].to_numpy(), days[1].to_numpy())[1:]
+    ages = np.arange(1, len(orders) + 1)
+    weekdays = (start.weekday() - ages) % 7
+
+    weights = 0.5 ** ((ages - 1) / WEEKDAY_HALF_LIFE)
+    expected = np.bincount(weekdays, weights, 7) * np.average(orders, weights=weights)
+    factors = (np.bincount(weekdays, weights * orders, 7) + WEEKDAY_SMOOTHING) / (expected + WEEKDAY_SMOOTHING)
+    recency = 0.5 ** (ages / LEVEL_HALF_LIFE)
+    level = (recency @ orders) / (recency @ factors[weekdays])
+    return (level * _season_factor(orders, min(n_days, YEAR)) * factors).tolist()
+
 
-    # Days without orders have no rows, so the days are counted from the calendar.
-    weekday_of = {age: (start.weekday() - age) % 7 for age in range(1, min(summary.span, YEAR) + 1)}
-    per_day = sum(summary.by_weekday) / len(weekday_of)
-    factors = [
-        (observed + WEEKDAY_SMOOTHING) / (per_day * list(weekday_of.values()).count(day) + WEEKDAY_SMOOTHING)
-        for day, observed in enumerate(summary.by_weekday)
-    ]
-    level = summary.recent / sum(0.5 ** (age / LEVEL_HALF_LIFE) * factors[day] for age, day in weekday_of.items())
-    if summary.span >= YEAR + n_days:
-        level *= (summary.last_year_after + SEASON_SMOOTHING) / (summary.last_year_before + SEASON_SMOOTHING)
-    return [level * factor for factor in factors]
-
-
-def _decay(half_life: int) -> Column:
-    return F.pow(0.5, F.col("age") / half_life)
+def _season_factor(orders: np.ndarray, n_days: int) -> float:
+    """How the `n_days` after this date compared with those before it in earlier years. `orders` run backwards.
+
+    Each year counts by the days that have orders in both of its windows, so the factor fades in
+    as history grows, and a stray date says next to nothing.
+    """
+    sums, n_observed = np.zeros(2), 0
+    for anniversary in range(YEAR, len(orders), YEAR):
+        windows = orders[anniversary - n_days : anniversary], orders[anniversary : anniversary + n_days]
+        if n_common := min(map(np.count_nonzero, windows)):
+            sums += [n_common * window.sum() / np.count_nonzero(window) for window in windows]
+            n_observed += n_common
+    after, before = sums + SEASON_SMOOTHING
+    return (after / before) ** min(n_observed / n_days, 1)

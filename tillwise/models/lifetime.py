@@ -9,13 +9,13 @@ Past periods hold equal numbers of the shop's orders rather than of days. A quie
 makes a long period instead of looking like customers leaving. That suits a shop whose volume
 swings with the seasons more than it grows.
 
-A customer's history enters only through three small counts, so Spark reduces any number of
-customers to a histogram whose size the observation window bounds, and the fit sees only that.
+A customer's whole history enters through three counts, so Spark first reduces the customers to a
+histogram of those. It stays distributed: each step of the fit is one aggregate over it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -28,41 +28,56 @@ from tillwise.functions.numbers import total
 from tillwise.functions.sales import is_approved, is_dated, margin, money_total
 from tillwise.models.costs import impute_standard_cost
 from tillwise.models.forecast import YEAR
+from tillwise.operators.batches import Batches, map_batches, sum_vectors
+from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.schemas import ORDERS
 from tillwise.shop import Shop
-from tillwise.sources.scratch import ScratchTable
+from tillwise.sources.scratch import ScratchTable, materialize
 
 PERIOD_DAYS = 14
-# The observation window. Its 60 periods allow about 36,000 different histories.
-WINDOW_DAYS = 60 * PERIOD_DAYS
+# The shop's pace is measured between these quantiles of its order dates, where no stray date can stretch it.
+TRADING_QUANTILES = (0.002, 0.998)
 HISTORY = ("n_periods", "n_repeats", "last_repeat")
 
 BUY_CHANCES = 1 / (1 + np.exp(-np.linspace(-4.5, 4, 18)))
 LEAVE_CHANCES = np.geomspace(0.0025, 0.8, 12)
-FIT_STEPS = 300
+BUY, LEAVE = (grid.ravel() for grid in np.meshgrid(BUY_CHANCES, LEAVE_CHANCES))
+# Every point of the grid starts with this many customers, which gives the fit a single optimum.
+PRIOR_CUSTOMERS = 0.1
+# The fit ends when a further step would raise the log-likelihood by less than this.
+FIT_TOLERANCE = 1e-3
 
 # A customer's own margin per order counts as much as the shop's once they have this many orders.
 PRIOR_ORDERS = 5
 
 
 class ShopClock:
-    """Time measured in the shop's orders, given its orders per day from the latest day backwards."""
-
-    def __init__(self, daily_orders: Sequence[int]):
-        self._daily_orders = np.array(daily_orders)
-        self._orders_per_day = self._daily_orders.mean() or 1.0
-
-    def periods_ago(self, age: Column) -> Column:
-        """The period of a day that lies `age` days back, counting from 0, or null before the observation window."""
-        period_ends = np.arange(PERIOD_DAYS, len(self._daily_orders), PERIOD_DAYS) * self._orders_per_day
-        oldest_ages = F.lit(np.searchsorted(self._daily_orders.cumsum(), period_ends).tolist()).cast("array<int>")
-        return F.when(age < WINDOW_DAYS, F.size(F.filter(oldest_ages, lambda oldest: oldest < age)))
+    """Time measured in the shop's orders, given its orders per date. It stands at `as_of` or the last date."""
+
+    def __init__(self, daily_orders: pa.Table, as_of: date | None):
+        self._dates, counts = daily_orders.sort_by([("order_date", "descending")]).columns
+        days, self._orders = np.array([day.toordinal() for day in self._dates.to_pylist()], int), counts.to_numpy()
+        self._ages = (as_of.toordinal() if as_of else days.max(initial=0)) - days
+        self._trading, self._orders_per_day = (1, 0), 1.0
+        if len(days):
+            self._trading = self._ages[np.searchsorted(self._orders.cumsum() / self._orders.sum(), TRADING_QUANTILES)]
+            self._orders_per_day = self._orders[self._is_trading(self._ages)].sum() / (np.ptp(self._trading) + 1)
+
+    def periods(self) -> pa.Table:
+        """Each `order_date` with its period as `periods_ago`, counting back from 0."""
+        later_orders = self._orders.cumsum() - self._orders
+        periods_ago = (later_orders / (PERIOD_DAYS * self._orders_per_day)).astype(np.int64)
+        return pa.table({"order_date": self._dates, "periods_ago": periods_ago})
 
     def periods_ahead(self, n_days: int) -> float:
         """The periods in the next `n_days`, at the pace of the same days a year earlier where those are known."""
         ages = -np.arange(1, n_days + 1) % YEAR
-        known = ages[ages < len(self._daily_orders)]
-        return (self._daily_orders[known].sum() / self._orders_per_day + n_days - len(known)) / PERIOD_DAYS
+        known = ages[self._is_trading(ages)]
+        orders_then = np.bincount(self._ages, self._orders)[known].sum()
+        return (orders_then / self._orders_per_day + n_days - len(known)) / PERIOD_DAYS
+
+    def _is_trading(self, ages: np.ndarray) -> np.ndarray:
+        return (self._trading[0] <= ages) & (ages <= self._trading[1])
 
 
 def customer_lifetime_value(
@@ -76,20 +91,20 @@ def customer_lifetime_value(
     product costs are estimated.
     """
     counted = all_of([is_approved(), is_dated(), None if as_of is None else F.col("order_date") <= as_of])
-    order_days = shop.orders("order_date", where=counted).groupBy("customer_id", "order_date").count()
-    stored = ScratchTable(order_days, latest=F.max("order_date"))
-    days = stored.rows.withColumn("age", F.datediff(F.lit(as_of or stored.metrics["latest"]), "order_date"))
-    daily_orders = dict(days.where(F.col("age") < WINDOW_DAYS).groupBy("age").sum("count").collect())
-    clock = ShopClock([daily_orders.get(age, 0) for age in range(max(daily_orders, default=0) + 1)])
+    days = materialize(shop.orders("order_date", where=counted).groupBy("customer_id", "order_date").count())
+    # The calendar bounds the dates that are collected here and sent back with their periods.
+    clock = ShopClock(days.groupBy("order_date").sum("count").toArrow(), as_of)
+    timed = days.join(F.broadcast(shop.spark.createDataFrame(clock.periods())), "order_date")
 
     buyers = ScratchTable(
-        _histories(days, clock).join(_margins(shop, counted), "customer_id", "left"),
+        _histories(timed).join(_margins(shop, counted), "customer_id", "left"),
         margin=money_total("past_margin"),
         n_orders=total("n_orders"),
     )
+    histogram = materialize(buyers.rows.groupBy("history", *HISTORY).count())
     horizon = np.inf if horizon_days is None else clock.periods_ahead(horizon_days)
-    outlook = _outlook(buyers.rows.groupBy(*HISTORY).count().dropna().toArrow(), yearly_discount, horizon)
-    valued = buyers.rows.join(F.broadcast(shop.spark.createDataFrame(outlook)), list(HISTORY), "left")
+    outlook = materialize(_outlook(histogram, _fit_mix(histogram), yearly_discount, horizon))
+    valued = lookup(buyers.rows, outlook, "history", find_hot_keys(buyers.rows, "history"))
     valued = valued.withColumn("expected_orders", F.col("expected_periods") * F.col("orders_per_period"))
 
     typical = float(buyers.metrics["margin"]) / max(buyers.metrics["n_orders"], 1)
@@ -106,19 +121,20 @@ def customer_lifetime_value(
     )
 
 
-def _histories(days: DataFrame, clock: ShopClock) -> DataFrame:
+def _histories(days: DataFrame) -> DataFrame:
     """Per buyer: the periods since their first purchase, in how many they bought again, and the last of those."""
     return (
-        days.groupBy("customer_id", clock.periods_ago(F.col("age")).alias("periods_ago"))
+        days.groupBy("customer_id", "periods_ago")
         .agg(F.sum("count").alias("n_orders"))
         .groupBy("customer_id")
         .agg(
             F.sum("n_orders").alias("n_orders"),
-            F.avg(F.when(F.isnotnull("periods_ago"), F.col("n_orders"))).alias("orders_per_period"),
+            F.avg("n_orders").alias("orders_per_period"),
             F.max("periods_ago").alias("n_periods"),
             (F.count("periods_ago") - 1).alias("n_repeats"),
             (F.max("periods_ago") - F.min("periods_ago")).alias("last_repeat"),
         )
+        .withColumn("history", F.concat_ws("/", *HISTORY))
     )
 
 
@@ -130,27 +146,68 @@ def _margins(shop: Shop, counted: Column) -> DataFrame:
     return items.groupBy("customer_id").agg(money_total(margin()).alias("past_margin"))
 
 
-def _outlook(histogram: pa.Table, yearly_discount: float, horizon: float) -> pa.Table:
-    """Fit the mix of chances to the histogram, and give each history its `p_active` and `expected_periods`."""
-    n_periods, n_repeats, last_repeat, weights = (histogram[name].to_numpy()[:, None] for name in (*HISTORY, "count"))
-    buy, leave = (grid.ravel() for grid in np.meshgrid(BUY_CHANCES, LEAVE_CHANCES))
-    stay, silence = 1 - leave, n_periods - last_repeat
+def _likelihoods(histories: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each history and point of the grid, its likelihood if the customer is still there, and in all.
+
+    Each row is scaled by a constant, which changes no ratio and keeps long histories in range.
+    """
+    n_periods, n_repeats, last_repeat = (histories[name].to_numpy()[:, None] for name in HISTORY)
+    log_until_last = n_repeats * np.log(BUY / (1 - BUY)) + last_repeat * np.log((1 - BUY) * (1 - LEAVE))
+    until_last = np.exp(log_until_last - log_until_last.max(axis=1, keepdims=True))
+    waits = (1 - LEAVE) * (1 - BUY)
+    still_there = waits ** (n_periods - last_repeat)
+    gone = LEAVE * (1 - still_there) / (1 - waits)
+    return until_last * still_there, until_last * (still_there + gone)
 
-    # Given the chances, the likelihood of a history up to its last purchase, and of the silence since.
-    until_last = buy**n_repeats * (1 - buy) ** (last_repeat - n_repeats) * stay**last_repeat
-    still_there = (stay * (1 - buy)) ** silence
-    gone = leave * (1 - still_there) / (1 - stay * (1 - buy))
-    likelihood = until_last * (still_there + gone)
 
-    mix = np.full(buy.size, 1 / buy.size)
-    for _ in range(FIT_STEPS if len(histogram) else 0):
-        mix *= (weights.ravel() / (likelihood @ mix)) @ likelihood / weights.sum()
+def _fit_mix(histogram: DataFrame) -> np.ndarray:
+    """The most likely share of customers at each point of the grid.
 
-    active = until_last * still_there * mix / (likelihood @ mix)[:, None]
-    carry_over = stay / (1 + yearly_discount) ** (PERIOD_DAYS / 365)
-    future_periods = buy * carry_over * (1 - carry_over**horizon) / (1 - carry_over)
-    return (
-        histogram.select(HISTORY)
-        .append_column("p_active", pa.array(np.minimum(active.sum(axis=1), 1.0)))
-        .append_column("expected_periods", pa.array(active @ future_periods))
-    )
+    This is a primal-dual interior-point method: Newton steps with a prior that starts strong and
+    shrinks to `PRIOR_CUSTOMERS`. It needs about a dozen passes where expectation-maximisation needs hundreds.
+    """
+    n_customers = histogram.agg(total("count")).first()[0] + PRIOR_CUSTOMERS * BUY.size
+    mix, slack = np.full(BUY.size, 1 / BUY.size), np.full(BUY.size, n_customers)
+    while True:
+        slope, curvature = _derivatives(histogram, mix)
+        prior = max(0.1 * np.mean(mix * slack), PRIOR_CUSTOMERS)
+        gradient = slope + prior / mix - n_customers
+        step = np.linalg.solve(curvature + np.diag(slack / mix), gradient)
+        if not (prior > PRIOR_CUSTOMERS or step @ gradient > FIT_TOLERANCE):
+            return mix / mix.sum()
+        mix, slack = _advance(mix, step), _advance(slack, (prior - slack * (mix + step)) / mix)
+
+
+def _advance(values: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Take as much of the step as keeps all values positive."""
+    return values + step / max(1.05 * (-step / values).max(), 1)
+
+
+def _derivatives(histogram: DataFrame, mix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and the negative Hessian of the log-likelihood of all histories."""
+    size = len(mix)
+
+    def add_up(batches: Batches) -> np.ndarray:
+        sums = np.zeros((size + 1, size))
+        for batch in batches:
+            likelihood, counts = _likelihoods(batch)[1], batch["count"].to_numpy()
+            ratios = likelihood / (likelihood @ mix)[:, None]
+            sums += np.vstack([counts @ ratios, (ratios.T * counts) @ ratios])
+        return sums.ravel()
+
+    sums = sum_vectors(histogram, add_up, (size + 1) * size).reshape(size + 1, size)
+    return sums[0], sums[1:]
+
+
+def _outlook(histogram: DataFrame, mix: np.ndarray, yearly_discount: float, horizon: float) -> DataFrame:
+    """Each history's `p_active` and `expected_periods`."""
+    carry_over = (1 - LEAVE) / (1 + yearly_discount) ** (PERIOD_DAYS / 365)
+    future_periods = BUY * carry_over * (1 - carry_over**horizon) / (1 - carry_over)
+
+    def foresee(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            still_there, likelihood = _likelihoods(batch)
+            active = still_there * mix / (likelihood @ mix)[:, None]
+            yield batch["history"], np.minimum(active.sum(axis=1), 1.0), active @ future_periods
+
+    return map_batches(histogram, foresee, "history string, p_active double, expected_periods double")

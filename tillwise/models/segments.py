@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,13 @@ def customer_clusters(store: TableStore, shop: Shop, k: int = 5, seed: int = 1)
     """
     buyers = buyer_measures(shop)
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
+    points = buyers.withColumn("point", array_to_vector(F.array(*logarithms)))
     if buyers.select(*logarithms).distinct().limit(2).count() < 2:
         # Nothing to tell apart, and MLlib cannot fit a single centre.
-        return buyers.withColumn("cluster_id", F.lit(0))
-    points = buyers.withColumn("point", array_to_vector(F.array(*logarithms)))
-    pipeline = Pipeline(
-        stages=[
-            StandardScaler(inputCol="point", outputCol="features"),
-            KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id"),
-        ]
-    )
-    publish_model(store, MODEL, pipeline.fit(points))
+        model = PipelineModel([SQLTransformer(statement="SELECT *, 0 AS cluster_id FROM __THIS__")])
+    else:
+        scaler = StandardScaler(inputCol="point", outputCol="features")
+        k_means = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
+        model = Pipeline(stages=[scaler, k_means]).fit(points)
+    publish_model(store, MODEL, model)
     return load_model(store, MODEL).transform(points).select(*buyers.columns, "cluster_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.sales import is_approved
 from tillwise.models.propensity import CUT_OFF
-from tillwise.operators.communities import right_communities, seed_communities
+from tillwise.operators.communities import find_communities
 from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.operators.ordered import scan_in_order, sum_before
 from tillwise.operators.ranking import top_per_group
@@ -29,7 +29,14 @@ def product_families(shop: Shop) -> DataFrame:
     product's buyers who favour its family; it is null for a product that never sold, which is a
     family of its own.
     """
-    members = right_communities(_purchases(shop, is_approved()))
+    purchases = _purchases(shop, is_approved())
+    found = find_communities(purchases)
+    favoured = lookup(purchases, found.left.toDF("left", "favourite"), "left", find_hot_keys(purchases, "left"))
+    members = materialize(
+        lookup(favoured, found.right, "right", find_hot_keys(purchases, "right"))
+        .groupBy("right", "community")
+        .agg(F.count("*").alias("degree"), F.count_if(F.col("favourite") == F.col("community")).alias("n_ties"))
+    )
     leader = F.min_by("right", F.struct(-F.col("degree"), "right"))
     families = members.groupBy("community").agg(leader.alias("family_id"), F.count("*").alias("family_size"))
     sold = lookup(members, families, "community", find_hot_keys(members, "community"))
@@ -55,14 +62,13 @@ def recommend_products(shop: Shop, cut_off: date = CUT_OFF, n: int = 10) -> Data
     with customers times products, yet the choice is exactly that from the whole ranking.
     """
     purchases = _purchases(shop, is_approved() & (F.col("order_date") < cut_off))
-    tastes = seed_communities(purchases).select("left", F.col("community").cast(TEXT).alias("taste"))
+    tastes = find_communities(purchases).left.select("left", F.col("community").cast(TEXT).alias("taste"))
     pages = _ranking_pages(purchases, tastes)
 
     lengths = pages.groupBy(F.col("audience").alias("taste")).agg(F.sum(F.size("entries")).alias("n_ranked"))
-    needs = purchases.groupBy("left").agg((F.count("*") + n).alias("n_needed")).join(tastes, "left", "left")
-    # There are no more tastes than seeds.
-    needs = needs.join(F.broadcast(lengths), "taste", "left")
-    runs_short = F.isnull("taste") | (F.col("n_ranked") < F.col("n_needed"))
+    needs = purchases.groupBy("left").agg((F.count("*") + n).alias("n_needed")).join(tastes, "left")
+    needs = lookup(needs, lengths, "taste", find_hot_keys(tastes, "taste"))
+    runs_short = F.col("n_ranked") < F.col("n_needed")
     requests = materialize(
         needs.withColumn("audience", F.explode(F.array_compact(F.array("taste", F.when(runs_short, EVERYONE)))))
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_needed") - 1) / PAGE_SIZE))))
@@ -91,7 +97,7 @@ def _purchases(shop: Shop, where: Column) -> DataFrame:
 def _ranking_pages(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     """All products bought by each taste group and by everyone, most buyers first, cut into pages."""
     popularity = (
-        lookup(purchases, tastes, "left", find_hot_keys(purchases, "left"), "left")
+        lookup(purchases, tastes, "left", find_hot_keys(purchases, "left"))
         .withColumn("audience", F.explode(F.array_compact(F.array("taste", F.lit(EVERYONE)))))
         .groupBy("audience", "right")
         .count()

@@ -6,6 +6,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from zipfile import ZipFile
 
 import numpy as np
@@ -36,7 +37,7 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(PACKAGE.parent))
-        target = Location(spark, f"{temporary_folder(spark, 'code')}/{PACKAGE.name}-modules.zip")
+        target = Location(spark, f"{temporary_folder(spark, 'code')}/{PACKAGE.name}-{uuid4().hex}.zip")
         target.create_bytes(content.getvalue())
         context.addPyFile(target.qualified())
         _supplied_applications.add(context.applicationId)

@@ -1,105 +1,106 @@
 """Communities in a network with two kinds of nodes, such as customers and the products they bought.
 
-The two sides take turns joining the community that raises the bipartite modularity most
-(Barber, "Modularity and community detection in bipartite networks", 2007). Each turn is one
-pass over the edges, so no two nodes of one side are ever paired, and because a node counts only
-the ties beyond what chance gives, a best seller does not pull everything into one community.
+Every right node starts as a community of its own. The two sides then take turns joining the
+community that raises the bipartite modularity most (Barber, "Modularity and community detection
+in bipartite networks", 2007), and communities merge where that raises it too. This goes on until
+the modularity has settled.
+
+Each turn is one pass over all edges, so no two nodes of one side are ever paired. A node counts
+only the ties beyond what chance gives, so a best seller does not pull everything together.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import find_hot_keys, lookup, with_group_size
+from tillwise.functions.numbers import total
+from tillwise.operators.groups import both_ways
+from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.sources.scratch import ScratchTable, materialize
 
 OTHER_SIDE = {"left": "right", "right": "left"}
-N_SEEDS = 64
+# Where a right node belongs is known the better the more edges it has. Its edges weigh this power
+# of their number, so that the chance ties of a long tail do not drown out the clear ones.
+EVIDENCE_POWER = 0.25
+# The modularity has settled when a turn of both sides raises it by less than this.
+MIN_GAIN = 0.005
+
+
+class Communities(NamedTuple):
+    """Rows of (node, `community`) for either side, and the modularity that they reach."""
+
+    left: DataFrame
+    right: DataFrame
+    modularity: float
+
+
+def find_communities(edges: DataFrame) -> Communities:
+    """Label every node of the distinct, stored edges (`left`, `right`)."""
+    graph = _Bipartite(edges)
+    right, modularity = graph.right_nodes.withColumn("community", F.col("right")), -1.0
+    while True:
+        left, reached = graph.adopt("left", right)
+        if reached - modularity < MIN_GAIN:
+            return Communities(left.select("left", "community"), right.select("right", "community"), reached)
+        right, modularity = graph.merge(left, graph.adopt("right", left)[0]), reached
 
 
-class Bipartite:
-    """Distinct, stored edges (`left`, `right`). Labels of a side are rows of (node, `degree`, `community`)."""
+class _Bipartite:
+    """Weighted edges. The labels of a side are rows of (node, `strength`, `community`)."""
 
     def __init__(self, edges: DataFrame):
-        self.hot = {side: find_hot_keys(edges, side) for side in OTHER_SIDE}
-        right_degrees = edges.groupBy("right").agg(F.count("*").alias("right_degree"))
-        weighed = lookup(with_group_size(edges, "left", "left_degree"), right_degrees, "right", self.hot["right"])
-        stored = ScratchTable(weighed, n=F.count("*"))
-        self.edges, self.n_edges = stored.rows, max(stored.metrics["n"], 1)
-
-    def adopt(self, side: str, neighbours: DataFrame) -> DataFrame:
-        """Label each node of `side` with the community in which it has the most ties beyond chance, `n_ties` in all."""
-        shares = neighbours.groupBy("community").agg((F.sum("degree") / self.n_edges).alias("share"))
+        self._hot = {side: find_hot_keys(edges, side) for side in OTHER_SIDE}
+        # Whole numbers, so that sums and therefore ties do not depend on the order of the rows.
+        weight = F.round(16 * F.pow(F.count("*"), EVIDENCE_POWER)).cast("long")
+        nodes = edges.groupBy("right").agg(weight.alias("weight"), (weight * F.count("*")).alias("strength"))
+        stored = ScratchTable(nodes, weight=total("strength"))
+        self.right_nodes, self._total = stored.rows.drop("weight"), max(stored.metrics["weight"], 1)
+        weighed = lookup(edges, stored.rows.toDF("right", "weight", "right_strength"), "right", self._hot["right"])
+        left_nodes = weighed.groupBy("left").agg(F.sum("weight").alias("left_strength"))
+        self._edges = materialize(lookup(weighed, left_nodes, "left", self._hot["left"]))
+
+    def adopt(self, side: str, neighbours: DataFrame) -> tuple[DataFrame, float]:
+        """Put each node of `side` where it has most ties beyond chance. Returns the labels and the modularity."""
+        shares = neighbours.groupBy("community").agg((F.sum("strength") / self._total).alias("share"))
         labelled = lookup(neighbours, shares, "community", find_hot_keys(neighbours, "community"))
         other = OTHER_SIDE[side]
         ties = (
-            lookup(self.edges, labelled.select(other, "community", "share"), other, self.hot[other])
-            .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
-            .agg(F.count("*").alias("n_ties"), F.max("share").alias("share"))
+            lookup(self._edges, labelled.select(other, "community", "share"), other, self._hot[other])
+            .groupBy(side, F.col(f"{side}_strength").alias("strength"), "community", "share")
+            .agg(F.sum("weight").alias("weight"))
         )
-        shortfall = F.struct(F.col("degree") * F.col("share") - F.col("n_ties"), "community")
-        best = ties.groupBy(side, "degree").agg(F.min_by(F.struct("community", "n_ties"), shortfall).alias("best"))
-        return materialize(best.select(side, "degree", "best.*"))
+        choice = F.struct((F.col("strength") * F.col("share") - F.col("weight")).alias("shortfall"), "community")
+        best = ties.groupBy(side, "strength").agg(F.min(choice).alias("best")).select(side, "strength", "best.*")
+        stored = ScratchTable(best, shortfall=total("shortfall"))
+        return stored.rows.drop("shortfall"), -stored.metrics["shortfall"] / self._total
 
     def merge(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The `right` labels after merging communities that belong together. There must be few communities."""
-        ends = lookup(self.edges, left.select("left", F.col("community").alias("from")), "left", self.hot["left"])
-        ends = lookup(ends, right.select("right", F.col("community").alias("to")), "right", self.hot["right"])
-        merged = _merge_greedily(ends.groupBy("from", "to").count().collect())
-        if not merged:
-            return right
-        position = F.array_position(F.lit(list(merged)), F.col("community")).cast("int")
-        return right.withColumn("community", F.element_at(F.lit(list(merged.values())), position).cast("long"))
-
-
-def seed_communities(edges: DataFrame, n_seeds: int = N_SEEDS) -> DataFrame:
-    """Label the left nodes by their ties to the `n_seeds` right nodes with the most edges.
-
-    Those carry the clearest signal. Each starts a community, and communities merge while that
-    raises the modularity. Left nodes without such a tie get no label.
-    """
-    seeds = edges.groupBy("right").count().orderBy(F.desc("count"), "right").limit(n_seeds)
-    core = Bipartite(materialize(edges.join(F.broadcast(seeds), "right", "left_semi")))
-    left = materialize(_by_rarest_neighbour(core.edges))
-    return core.adopt("left", core.merge(left, core.adopt("right", left)))
-
-
-def right_communities(edges: DataFrame, n_seeds: int = N_SEEDS, refinements: int = 2) -> DataFrame:
-    """Label every right node, starting from `seed_communities`. Nodes far from any seed form their own."""
-    graph = Bipartite(edges)
-    seeded = seed_communities(edges, n_seeds).select("left", F.col("community").alias("seeded"))
-    left = _by_commonest_neighbour(graph.edges).join(seeded, "left", "left")
-    left = left.withColumn("community", F.coalesce("seeded", "community")).drop("seeded")
-    right = graph.adopt("right", materialize(left))
-    for _ in range(refinements):
-        right = graph.adopt("right", graph.adopt("left", right))
-    return right
-
-
-def _by_rarest_neighbour(edges: DataFrame) -> DataFrame:
-    choice = F.min_by("right", F.struct("right_degree", "right"))
-    return edges.groupBy("left", F.col("left_degree").alias("degree")).agg(choice.alias("community"))
-
-
-def _by_commonest_neighbour(edges: DataFrame) -> DataFrame:
-    choice = F.max_by("right", F.struct("right_degree", "right"))
-    return edges.groupBy("left", F.col("left_degree").alias("degree")).agg(choice.alias("community"))
-
-
-def _merge_greedily(counts: list[tuple[int, int, int]]) -> dict[int, int]:
-    """Given the edge counts between communities, merge the best pair until no merge raises the modularity."""
-    names = sorted({name for source, target, _ in counts for name in (source, target)})
-    observed = np.zeros((len(names), len(names)))
-    for source, target, n_edges in counts:
-        observed[names.index(source), names.index(target)] = n_edges
-    surplus = observed - np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
-    gains, owners = surplus + surplus.T, np.arange(len(names))
-    while np.triu(gains, 1).max(initial=0) > 0:
-        kept, absorbed = np.unravel_index(np.triu(gains, 1).argmax(), gains.shape)
-        gains[kept] += gains[absorbed]
-        gains[:, kept] += gains[:, absorbed]
-        gains[absorbed], gains[:, absorbed] = 0, 0
-        owners[owners == absorbed] = kept
-    return {name: names[owner] for name, owner in zip(names, owners)}
+        """The `right` labels after each community has joined its best partner, if that is larger and stays put."""
+        wishes = materialize(self._best_partners(left, right).where("is_larger").select("community", "partner"))
+        movers = wishes.select(F.col("community").alias("partner"))
+        moves = lookup(wishes, movers, "partner", find_hot_keys(wishes, "partner"), "left_anti")
+        moved = lookup(right, moves, "community", find_hot_keys(right, "community"), "left")
+        return materialize(moved.select("right", "strength", F.coalesce("partner", "community").alias("community")))
+
+    def _best_partners(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """For each community that gains by merging, the `partner` with which it gains most."""
+        ends = lookup(self._edges, left.select("left", F.col("community").alias("a")), "left", self._hot["left"])
+        ends = lookup(ends, right.select("right", F.col("community").alias("b")), "right", self._hot["right"])
+        crossing = both_ways(ends.where(F.col("a") != F.col("b")).select("a", "b", "weight"), "community", "partner")
+        pairs = materialize(crossing.groupBy("community", "partner").agg(F.sum("weight").alias("weight")))
+
+        sides = left.select("community", "strength", F.lit(0)).union(right.select("community", F.lit(0), "strength"))
+        on_left, on_right = (F.sum(side).cast("double") for side in OTHER_SIDE)
+        volume = F.struct(on_left + on_right, "community", on_left.alias("left"), on_right.alias("right"))
+        volumes = sides.toDF("community", "left", "right").groupBy("community").agg(volume)
+        hot = find_hot_keys(pairs, "community")
+        for role in ("partner", "community"):
+            pairs = lookup(pairs, volumes.toDF(role, f"{role}_volume"), role, hot)
+
+        own, partner = F.col("community_volume"), F.col("partner_volume")
+        gain = F.col("weight") - (own["left"] * partner["right"] + partner["left"] * own["right"]) / self._total
+        best = F.max(F.struct(gain.alias("gain"), "partner", (own < partner).alias("is_larger")))
+        return pairs.where(gain > 0).groupBy("community").agg(best.alias("best")).select("community", "best.*")
