@@ -14,10 +14,10 @@ from tests.brute_force import frequent_subsets, page_ranks
 from tests.support import assert_same_rows, frame, rows_of
 from tillwise.operators import constraints
 from tillwise.operators.centrality import page_rank
-from tillwise.operators.communities import right_communities
+from tillwise.operators.communities import find_communities
 from tillwise.operators.components import connected_components, link_by_shared_key
 from tillwise.operators.cooccurrence import frequent_pairs, frequent_sets
-from tillwise.operators.edit_distance import near_text_pairs
+from tillwise.operators.edit_distance import candidate_buckets, near_text_pairs
 from tillwise.operators.groups import Groups
 from tillwise.operators.joins import HotKeys, find_hot_keys, lookup
 from tillwise.operators.ordered import first_after, last_before, scan_by_key, scan_in_order, sum_before, sum_overall
@@ -177,14 +177,22 @@ def test_sets_that_share_only_best_sellers_are_not_compared_with_each_other(spar
     assert rows_of(similar_sets(tokens, 0.7, 6).groupBy("a", "similarity").count()) == [(-1, 0.75, 200_000)]
 
 
-def test_communities_recover_planted_families_despite_a_best_seller(spark):
+def test_a_large_block_of_varied_names_needs_few_signatures(spark):
+    random = Random(8)
+    names = {"".join(random.choices("abcdefg", k=random.randrange(10, 17))) for _ in range(2000)}
+    texts = frame(spark, [("one", name) for name in names], "block string, text string")
+    assert 0 < candidate_buckets(texts).count() <= 12 * len(names)
+
+
+@pytest.mark.parametrize("n_families", [3, 80])
+def test_communities_recover_planted_families_despite_a_best_seller(spark, n_families):
     random = np.random.default_rng(6)
-    bought = [{-1, *(buyer % 3 * 100 + random.choice(30, 8)).tolist()} for buyer in range(300)] + [{900, 901}] * 2
-    labels = right_communities(frame(spark, memberships(bought), "left long, right long"), n_seeds=20)
+    bought = [{-1, *(buyer % n_families * 100 + random.choice(30, 8)).tolist()} for buyer in range(100 * n_families)]
+    labels = find_communities(frame(spark, memberships(bought + [{9900, 9901}] * 2), "left long, right long")).right
     families = defaultdict(set)
     for product, community in rows_of(labels.where("right >= 0").select("right", "community")):
         families[community].add(product // 100)
-    assert sorted(map(sorted, families.values())) == [[0], [1], [2], [9]]
+    assert sorted(map(sorted, families.values())) == [[family] for family in (*range(n_families), 99)]
 
 
 def test_key_checks_tell_null_keys_from_repeated_ones(spark):

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.groups import Groups
-from tillwise.operators.joins import find_hot_keys, lookup, union_all, with_group_size
+from tillwise.operators.joins import find_hot_keys, lookup, with_group_size
 from tillwise.session import shuffle_partitions
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import ScratchTable, materialize
 
 MAX_EDITS = 2
-# Up to this many texts in a block, comparing them directly is cheaper than making signatures.
-MAX_DIRECT_BLOCK = 32
-# Deletion signatures grow with the square of a text's length, so longer texts use segments.
+# Up to this many texts in a bucket, comparing them directly is cheaper than making finer signatures.
+MAX_DIRECT_BLOCK = 256
+# Deletion signatures grow with the square of a text's length, so longer texts keep to segments.
 MAX_SHORT_TEXT = 32
 
 
@@ -25,18 +25,11 @@ def near_text_pairs(records: DataFrame, max_direct_block: int = MAX_DIRECT_BLOCK
     two texts within two edits do, so no block is too large and no pair is missed.
     """
     stored = materialize(records.select("id", "block", "text")).withColumn("spelling", _spelling("block", "text"))
-    texts = with_group_size(materialize(stored.select("block", "text").distinct()), "block", "block_size")
-
-    direct = texts.where(F.col("block_size").between(2, max_direct_block)).withColumn("signature", F.lit(""))
-    crowded = texts.where(F.col("block_size") > max_direct_block)
-    crowded = crowded.repartition(shuffle_partitions(records.sparkSession), "text")
-    buckets = union_all(
-        signed.select(F.xxhash64("block", "signature").alias("group"), F.struct("block", "text").alias("member"))
-        for signed in (direct, _deletion_signatures(crowded), _segment_signatures(crowded))
-    )
+    texts = materialize(stored.select("block", "text").distinct())
     near = (
-        Groups(buckets)
+        Groups(candidate_buckets(texts, max_direct_block))
         .pairs()
+        .where(F.abs(F.length("a.text") - F.length("b.text")) <= MAX_EDITS)
         .withColumn("edits", F.levenshtein("a.text", "b.text", MAX_EDITS))
         .where((F.col("edits") > 0) & (F.col("a.block") == F.col("b.block")))
         .select(_spelling("a.block", "a.text"), _spelling("b.block", "b.text"), "edits")
@@ -53,6 +46,29 @@ def near_text_pairs(records: DataFrame, max_direct_block: int = MAX_DIRECT_BLOCK
     return different.union(equal)
 
 
+def candidate_buckets(texts: DataFrame, max_direct: int = MAX_DIRECT_BLOCK) -> DataFrame:
+    """Put stored, distinct rows of (`block`, `text`) in groups so that any two within two edits meet in one.
+
+    A small block is one group. A larger one is split by segments, at most twelve per text. Only
+    the texts of a segment that is still crowded pay for deletion signatures, which are many.
+    """
+
+    def grouped(signed: DataFrame) -> DataFrame:
+        return signed.select(F.xxhash64("block", "signature").alias("group"), F.struct("block", "text").alias("member"))
+
+    blocks = with_group_size(texts, "block", "size")
+    direct = grouped(blocks.where(F.col("size").between(2, max_direct)).withColumn("signature", F.lit("")))
+    segments = ScratchTable(grouped(_segment_signatures(blocks.where(F.col("size") > max_direct))), n=F.count("*"))
+    if not segments.metrics["n"]:
+        return direct
+
+    sized, length = with_group_size(segments.rows, "group", "size"), F.length("member.text")
+    settled = sized.where((F.col("size") > 1) & ((F.col("size") <= max_direct) | (length > MAX_SHORT_TEXT)))
+    crowded = sized.where(F.col("size") > max_direct).select("member.*")
+    crowded = crowded.repartition(shuffle_partitions(texts.sparkSession), "block", "text").distinct()
+    return direct.union(settled.drop("size")).union(grouped(_deletion_signatures(crowded)))
+
+
 def _spelling(block: str, text: str) -> Column:
     """One key for a text in its block."""
     return F.concat_ws(":", F.length(block), block, text)
@@ -75,18 +91,20 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
 
 
 def _segment_signatures(texts: DataFrame) -> DataFrame:
-    """Cut the shorter text of a pair in three: two edits leave one part whole, moved by two places at most.
+    """Cut the shorter text of a pair in three: two edits leave one part whole, and hardly moved.
 
-    A text signs with those parts for each length that the shorter text could have.
+    A text signs with those parts for each length that the shorter text could have. Some whole
+    part has no more edits on either side of it than there are parts on that side, which limits
+    the shifts to try (Li et al., "Pass-Join", 2011).
     """
     length, n_parts = F.length("text"), MAX_EDITS + 1
     start, end = (F.floor(F.col("shorter") * (F.col("part") + offset) / n_parts).cast("int") for offset in (0, 1))
     piece = F.substring("text", start + F.col("shift") + 1, end - start)
     return (
-        texts.where(length > MAX_SHORT_TEXT)
-        .withColumn("shorter", F.explode(F.sequence(length - MAX_EDITS, length)))
+        texts.withColumn("shorter", F.explode(F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length)))
         .withColumn("part", F.explode(F.lit(list(range(n_parts)))))
-        .withColumn("shift", F.explode(F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1)))))
+        .withColumn("shift", F.explode(F.sequence(-F.col("part"), "part")))
+        .where(F.abs(length - F.col("shorter") - F.col("shift")) <= MAX_EDITS - F.col("part"))
         .where((start + F.col("shift") >= 0) & (end + F.col("shift") <= length))
         .withColumn("signature", F.concat_ws(":", "shorter", "part", piece))
     )
