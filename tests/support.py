@@ -98,3 +98,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the first scan of a plan without adaptive execution hands on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

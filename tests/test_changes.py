@@ -6,11 +6,12 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 from tillwise import Shop, TableStore
-from tillwise.changes import merge, refresh
+from tillwise.changes import layer, merge, queries, refresh
 from tillwise.definitions import sql_definitions
-from tillwise.schemas import ORDER_UPDATES
+from tillwise.plans.queries import clean_and_publish
+from tillwise.schemas import CUSTOMER_UPDATES, ORDER_UPDATES, TABLES
 from tillwise.sources.tables import read_feed
 
 
@@ -34,6 +35,7 @@ def test_refreshing_as_the_feed_grows_equals_rebuilding(spark, odd_dir, store):
     expected = run_sql(odd_dir, sql_definitions()["refresh_daily_online_orders"])[1]
     assert_same_rows(refresh.compare_reports(before, after), expected)
     assert store.version == 4
+    assert_same_rows(queries.refresh_daily_online_orders(spark, odd_dir, store.folder), expected)
 
 
 def test_a_refresh_writes_only_touched_days_and_removes_emptied_ones(spark, store, tmp_path):
@@ -51,3 +53,32 @@ def test_a_refresh_writes_only_touched_days_and_removes_emptied_ones(spark, stor
     assert_same_rows(report, [(tuesday, 1, 1), (wednesday, 1, 1)])
     written = spark.read.parquet(store.folders(refresh.REPORT)[-1])
     assert_same_rows(written.select("order_date"), [(monday,), (wednesday,)])
+
+
+def test_orders_and_items_leave_and_return_with_their_parents(spark, store, tmp_path):
+    def at(hour: int) -> datetime:
+        return datetime(2017, 1, 1, hour, tzinfo=timezone.utc)
+
+    def deliver(customers: list[tuple], orders: list[tuple]) -> list[tuple]:
+        feeds = frame(spark, customers, CUSTOMER_UPDATES.schema), frame(spark, orders, ORDER_UPDATES.schema)
+        layer.apply_delivery(store, *feeds)
+        return sorted(rows_of(store.read("order_items").select("order_id", "item_no")))
+
+    folder = write_tables(
+        tmp_path / "raw",
+        raw_customer=[(1,), (2,)],
+        raw_product=[(5,)],
+        raw_orders=[(10 * customer, customer, None, None, None, at(0)) for customer in (1, 2, 3)],
+        raw_order_items=[(10, 1, 5), (20, 1, 5), (30, 1, 5), (30, 2, 99), (40, 1, 5)],
+    )
+    clean_and_publish(spark, folder, store.folder)
+    store = TableStore(spark, store.folder)
+
+    assert deliver([(1, 1, "delete", at(2)), (2, 3, "upsert", at(2))], [(1, 20, "delete", at(2))]) == [(30, 1)]
+    late_and_new = [(3, 3, "delete", at(1)), (4, 1, "upsert", at(3))]
+    items = deliver(late_and_new, [(1, 20, "delete", at(2)), (2, 20, "upsert", at(3), 1), (3, 40, "upsert", at(4), 3)])
+    assert items == [(10, 1), (20, 1), (30, 1), (40, 1)]
+    hours = {order_id: time.hour for order_id, time in rows_of(store.read("orders").select("order_id", "recorded_at"))}
+    assert hours == {10: 0, 20: 0, 30: 0, 40: 4}
+    assert [store.read(table.name).schema for table in TABLES] == [table.schema for table in TABLES]
+    assert rows_of(store.read("orphan_order_items").select("product_id")) == [(99,)]

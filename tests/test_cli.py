@@ -28,6 +28,8 @@ def test_csv_files_become_a_clean_layer_and_a_stored_report(tmp_path, capsys):
     assert main(["run", "high_cost_brands", clean, "--output", reports, "--show", "0"]) == 0
     assert main(["sql", reports, "SELECT concat(brand, ' sold ', units) FROM high_cost_brands"]) == 0
     assert "Arvo sold 120" in capsys.readouterr().out
+    assert main(["run", "high_cost_brands", clean, "--parameters", '{"min_units": 121}']) == 0
+    assert "Arvo" not in capsys.readouterr().out
 
 
 def test_every_query_is_listed_with_one_line_of_purpose(capsys):
@@ -62,6 +64,7 @@ def test_an_import_records_files_under_their_real_names_and_reads_them_once(tmp_
         ("null_audit", [], "PATH_NOT_FOUND"),
         ("load_and_clean_csv", [], "there are no CSV files"),
         ("null_audit", ["--parameters", '{"a": 1}'], "takes no parameters"),
+        ("exclusive_brands", ["--parameters", '{"colour": 1}'], "but not colour"),
         ("run_all_reports", ["--parameters", '{"high_cost_brands": {"min_unit": 1}}'], "but not min_unit"),
     ],
 )

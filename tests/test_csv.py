@@ -11,9 +11,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, read_tables, rows_of
+from tests.support import assert_same_rows, frame, read_tables, rows_of, sql_rows, write_tables
 from tillwise import Shop, TableStore
 from tillwise.plans import csv_export, csv_import, csv_load, queries
+from tillwise.quality import queries as audits
 from tillwise.reports.orders import daily_online_orders
 from tillwise.schemas import CSV_LINES, DATE, FLAG, INT, MONEY, ORDER_ITEMS, PRODUCTS, RELATIONSHIPS, TABLES, TEXT
 from tillwise.session import session_settings
@@ -196,11 +197,79 @@ def test_a_full_load_accounts_for_every_line(request, session, tables, tmp_path)
         store.read("quarantine").select("line_id", "fate", "content"),
         [(key, fate, contents[key]) for own in fates.values() for key, fate in own.items() if fate != "published"],
     )
+    assert_same_rows(store.read("ignored_files"), {line[1:3] for line in lines if line[2] not in fates})
     assert store.read("raw_product").count() > store.read("products").count()
     assert Shop.open(spark, str(tmp_path)).cleaned
     assert rows_of(daily_online_orders(Shop.open(spark, str(tmp_path))))
 
 
+def layers_by_hand(lines: list[tuple]) -> dict[str, dict]:
+    """The rows of each table as imported and as published."""
+    fates, imported = fates_by_hand(lines), {table: import_by_hand(lines, table)[0] for table in TABLES}
+    published = {
+        table: [row for row in imported[table] if fates[table.csv_kind][row[0]] == "published"] for table in TABLES
+    }
+    return {
+        layer: {table: [dict(zip(table.csv_schema.names, row[1:])) for row in rows] for table, rows in tables.items()}
+        for layer, tables in {"raw": imported, "clean": published}.items()
+    }
+
+
+def test_audits_of_a_load_describe_the_import_as_well_as_the_clean_tables(spark, odd_dir, odd_lines, store):
+    expected, layers = [], layers_by_hand(odd_lines)
+    for (layer, tables), table in product(layers.items(), TABLES):
+        rows = tables[table]
+        keys = [key for key in (tuple(row[name] for name in table.key) for row in rows) if None not in key]
+        failures = {("not_null", name): [row[name] is None for row in rows] for name in table.csv_schema.names}
+        failures["unique", ",".join(table.key)] = [keys.count(key) > 1 for key in keys]
+        for link in (link for link in RELATIONSHIPS if link.child is table):
+            parents = Counter(row[link.column] for row in tables[link.parent])
+            matches = [parents[row[link.column]] for row in rows if row[link.column] is not None]
+            failures["has_parent", link.column] = [n == 0 for n in matches]
+            failures["unambiguous_parent", link.column] = [n > 1 for n in matches]
+        expected += [(layer, table.csv_kind, *check, len(failed), sum(failed)) for check, failed in failures.items()]
+    assert_same_rows(queries.audit_csv_import(spark, odd_dir, store.folder), expected)
+
+    ids = Counter(row["product_id"] for row in layers["raw"][PRODUCTS])
+    repeated = audits.duplicate_product_ids(spark, store.folder).select("product_id")
+    assert_same_rows(repeated, [(product_id,) for product_id, n in ids.items() if n > 1])
+    n_rows = dict(rows_of(audits.key_uniqueness_audit(spark, store.folder).select("table_name", "n_rows")))
+    assert n_rows == {table.raw_name: len(rows) for table, rows in layers["raw"].items()}
+    nulls = TableStore(spark, store.folder).read("null_report").where("column_name = 'brand'").first()
+    assert nulls.n_nulls == sum(row["brand"] is None for row in layers["clean"][PRODUCTS]) > 0
+
+
+def test_reports_on_csv_files_see_only_published_lines_and_take_their_parameters(spark, odd_dir, odd_lines, tmp_path):
+    output = tmp_path / "output"
+    with pytest.raises(ValueError, match="but not min_unit"):
+        queries.csv_to_reports(spark, odd_dir, str(output), {"high_cost_brands": {"min_unit": 1}})
+    assert not output.exists()
+
+    published = layers_by_hand(odd_lines)["clean"]
+    tables = {table.raw_name: map(dict.values, rows) for table, rows in published.items()}
+    folder = write_tables(tmp_path / "clean", **tables)
+    statement = """SELECT 'high_cost_brands', brand, sum(quantity) AS units FROM clean_lines
+        WHERE standard_cost > 1000 GROUP BY brand HAVING units >= 9
+        UNION ALL SELECT 'daily_online_orders', order_date::VARCHAR, count(*) FROM clean_orders
+        WHERE status = 'Approved' AND is_online GROUP BY order_date"""
+    answers = queries.csv_to_reports(spark, odd_dir, str(output), {"high_cost_brands": {"min_units": 9}})
+    stated = answers.where("report IN ('high_cost_brands', 'daily_online_orders')")
+    assert_same_rows(stated, sql_rows(folder, statement))
+    assert {"role_ages_at_date", "top_road_buyers_exactly_two"} <= set(TableStore(spark, output).tables)
+
+
+def test_files_that_are_not_named_like_deliveries_are_reported_and_not_loaded(spark, store, tmp_path):
+    strays = ["orders.csv.bak", "orders_north.csv", "notes.txt"]
+    for order_id, name in enumerate(["orders_1[a].csv", *strays]):
+        (tmp_path / name).write_text(f"header\n{order_id},,,,\n")
+    receipts = queries.csv_delivery_receipts(spark, str(tmp_path)).select("file_name", "kind", "n_accepted")
+    assert_same_rows(receipts, [("orders_1[a].csv", "orders", 1), *((name, "unrecognised", 0) for name in strays)])
+
+    assert csv_import.import_folder(store, str(tmp_path)) == 1
+    assert rows_of(store.read("raw_orders").select("order_id")) == [(0,)]
+    assert_same_rows(store.read("ignored_files").select("file_name"), zip(strays))
+
+
 def test_a_folder_of_files_can_be_imported_as_it_fills_and_then_cleaned(store, odd_lines, tmp_path):
     inbox = tmp_path / "inbox"
     first = [line for line in odd_lines if line[1].endswith("_0.csv")]
@@ -229,7 +298,7 @@ def test_every_short_text_survives_export_and_reload(spark, tmp_path):
 def test_each_exported_file_has_a_quoted_header_and_crlf(spark, tmp_path):
     rows = spark.range(2, numPartitions=2).withColumns({"empty": F.lit(""), "missing": F.lit(None).cast(TEXT)})
     write_csv(rows, str(tmp_path / "csv"))
-    files = [path.read_bytes() for path in sorted(tmp_path.glob("csv/part-*"))]
+    files = [path.read_bytes() for path in sorted(tmp_path.glob("csv/part-*.csv"))]
     assert files == [b'"id","empty","missing"\r\n%d,"",\r\n' % number for number in range(2)]
 
 

@@ -18,6 +18,7 @@ from tillwise.definitions import sql_definitions
 from tillwise.operators.constraints import ConstraintViolation
 from tillwise.plans import clean_layer, extract, monthly_load, queries, removal, report_run
 from tillwise.quality import gates
+from tillwise.quality.spelling import with_standard_spellings
 from tillwise.schemas import CUSTOMER, CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillwise.sources.tables import SchemaMismatch, read_feed
 
@@ -42,6 +43,43 @@ def test_clean_tables_keep_every_value_and_can_be_queried_by_name(spark, odd_dir
         assert_same_rows(spark.sql(f"SELECT {columns} FROM clean_{table.name}"), expected)
 
 
+def test_a_table_folder_holds_no_orphans(spark, clean_dir):
+    published = TableStore(spark, clean_dir)
+    assert spark.read.parquet(f"{clean_dir}/orders").count() == published.read("orders").count()
+    assert published.read("orphan_orders").count() > 0
+
+
+@pytest.mark.parametrize("query", ["merge_order_updates", "stream_customer_upsert", "deduplicate_products"])
+def test_a_job_that_checks_no_keys_cannot_change_a_clean_layer(spark, odd_dir, clean_dir, query):
+    with pytest.raises(ConstraintViolation, match="is a clean layer"):
+        all_queries()[query](spark, odd_dir, clean_dir)
+    assert TableStore(spark, clean_dir).version == 1
+
+
+def test_another_session_finds_the_latest_publication_with_its_keys(spark, tmp_path):
+    for n_customers in (3, 1):
+        folder = write_tables(
+            tmp_path / f"raw{n_customers}",
+            raw_customer=[(key, "") for key in range(n_customers)],
+            raw_product=[(5, "Arvo"), (5, "Arvo")],
+            raw_orders=[(10, 0), (11, 2)],
+        )
+        described = queries.publish_to_catalog(spark, folder, str(tmp_path / "it's here"), "bicycles")
+    columns = {row[:2]: row[2:] for row in rows_of(described)}
+    assert columns["customer", "industry"] == (2, "string", False, None, 1, 1)
+    assert columns["orders", "customer_id"] == (2, "bigint", False, "customer", 1, 1)
+    assert columns["order_items", "order_id"] == (1, "bigint", True, "orders", 0, 0)
+    assert columns["products", "list_price"] == (6, "decimal(12,2)", False, None, 1, 0)
+    assert columns["product", "product_id"] == (1, "bigint", False, None, 2, 2)
+    assert rows_of(spark.newSession().sql("SELECT order_id FROM bicycles.orders")) == [(10,)]
+
+
+def test_repairing_spellings_keeps_every_copy_at_any_size(spark, spark_at_scale, odd_dir):
+    small, large = (with_standard_spellings(Shop.open(session, odd_dir)) for session in (spark, spark_at_scale))
+    assert_same_rows(large.stored(ORDERS), small.stored(ORDERS))
+    assert large.stored(ORDERS).count() == len(read_tables(odd_dir)["raw_orders"])
+
+
 def test_cleaning_clean_tables_drops_nothing(spark, clean_dir, store):
     published = TableStore(spark, clean_dir)
     summary = clean_layer.publish_clean_layer(store, Shop.of({table: published.read(table.name) for table in TABLES}))

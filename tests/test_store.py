@@ -8,9 +8,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, rows_scanned
 from tillwise import TableStore
+from tillwise.sources.id_ranges import Directory
 from tillwise.sources.scratch import ScratchTable, shared_root
+from tillwise.sources.tables import SchemaMismatch
 
 
 def reopen(store: TableStore) -> TableStore:
@@ -87,6 +89,36 @@ def test_upserts_and_deletes_survive_compaction(spark, store, n_stored, n_folder
     assert_same_rows(reopen(store).read("a"), expected.items())
 
 
+def test_added_rows_must_have_the_columns_of_their_table(spark, store):
+    store.save("a", spark.range(3).withColumn("value", F.lit(1)))
+    for change in (store.stage_upsert("a", spark.range(1), ["id"]), store.stage("a", spark.range(1), append=True)):
+        with pytest.raises(SchemaMismatch):
+            store.commit(change)
+    assert reopen(store).version == 1
+
+
+def test_an_appended_table_keeps_few_folders_over_many_batches(spark, store):
+    for batch in range(50):
+        store.commit(store.stage("a", spark.range(batch * 100, batch * 100 + 100, numPartitions=1), append=True))
+        store.compact()
+        assert len(store.folders("a")) <= 17
+        assert reopen(store).version == store.version
+    assert_same_rows(store.read("a"), zip(range(5000)))
+
+
+def test_a_small_batch_reads_no_more_of_a_table_that_is_ten_times_as_large(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    for size in (50_000, 500_000):
+        store, history = TableStore(session, tmp_path / str(size)), session.range(size, numPartitions=1)
+        store.commit(store.stage_upsert("a", history, ["id"]))
+        batch = frame(session, [(0,), (size // 2,), (size - 1,), (None,)], "id long")
+        for found in (store.read("a", matching=batch), Directory(history, "id").near(batch)):
+            assert rows_scanned(found) <= 3500
+            assert found.count() == 3
+
+
 def test_scratch_tables_live_in_the_shared_folder(spark):
     table = ScratchTable(spark.range(5), highest=F.max("id"))
     files = [Path(name.removeprefix("file://")) for name in table.rows.inputFiles()]

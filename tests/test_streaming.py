@@ -88,7 +88,8 @@ def test_a_late_order_bridges_two_sessions(store):
 def test_lines_may_arrive_before_their_order(store):
     feed = Deliveries(store, items.order_totals, "orders", "items")
     assert feed.deliver(items=[(1, 1, 7, 5, at(-10)), (1, 2, 7, 100, at(-11))]).read(items.ORDER_TOTALS).isEmpty()
-    feed.deliver(orders=[order(1, 0), order(2, 0)])
+    waiting = feed.deliver(orders=[order(1, 0), order(2, 0)], items=[(9, 1, 7, 1, at(0))]).read(items.EARLY_LINES)
+    assert rows_of(waiting.select("order_id")) == [(9,)]
     final = feed.deliver(orders=[order(1, 0)], items=[(1, 1, 7, 5, at(-10)), (1, 3, 7, None, at(60))])
     assert_same_rows(final.read(items.ORDER_TOTALS).drop("placed_at"), [(1, 2, 5), (2, 0, 0)])
 

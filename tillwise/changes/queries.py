@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.changes import history, merge, refresh
+from tillwise.changes import history, layer, merge, refresh
+from tillwise.plans import clean_layer
 from tillwise.reports.customers import REPORTING_YEAR
-from tillwise.schemas import CUSTOMER_UPDATES, ORDER_UPDATES
+from tillwise.schemas import CUSTOMER_UPDATES, ORDER_UPDATES, ORDERS
 from tillwise.shop import Shop
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_feed
@@ -21,6 +23,20 @@ def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     return merge.merge_updates(store, read_feed(spark, data_dir, ORDER_UPDATES), ORDER_UPDATES)
 
 
+def update_clean_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the clean layer if there is none, then apply both feeds in two deliveries that keep its keys."""
+    store = TableStore.open(spark, output_dir)
+    if not store.notes.get("is_clean_layer"):
+        raw = clean_layer.open_checked(spark, data_dir)
+        store.commit(*clean_layer.stage_from_raw_tables(store, raw), is_clean_layer=True)
+    if layer.FIRST_PUBLISHED not in store:
+        store.save(layer.FIRST_PUBLISHED, store.read(ORDERS.name).select("order_id"))
+    feeds = [read_feed(spark, data_dir, feed) for feed in (CUSTOMER_UPDATES, ORDER_UPDATES)]
+    for delivery in range(2):
+        layer.apply_delivery(store, *(feed.where(F.pmod("update_id", F.lit(2)) == delivery) for feed in feeds))
+    return layer.published_orders(store)
+
+
 def refresh_daily_online_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored daily report after corrections, replacing only the days that they touch."""
     shop, store = Shop.open(spark, data_dir), TableStore.open(spark, output_dir)

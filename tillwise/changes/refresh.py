@@ -14,13 +14,15 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.store import TableStore
 
 REPORT = "daily_online_orders"
+BASELINE = "daily_online_orders_as_recorded"
 
 
 def store_report(store: TableStore, shop: Shop) -> DataFrame:
-    """Publish the report for the orders as first recorded, unless the store has one, and return the stored report."""
-    if REPORT not in store:
-        store.commit(store.stage(REPORT, daily_online_orders(shop, is_dated())))
-    return store.read(REPORT)
+    """Publish the report for the orders as first recorded, unless that was done, and return it as it was then."""
+    if BASELINE not in store:
+        baseline = store.stage(BASELINE, daily_online_orders(shop, is_dated()))
+        store.commit(baseline, store.stage(REPORT, baseline.rows), last_update_id=None)
+    return store.read(BASELINE)
 
 
 def refresh_report(store: TableStore, shop: Shop, updates: DataFrame) -> DataFrame:

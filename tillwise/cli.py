@@ -15,7 +15,7 @@ from tillwise.catalog import all_queries
 from tillwise.operators.constraints import ConstraintViolation
 from tillwise.plans.csv_import import import_folder
 from tillwise.plans.csv_load import clean_imports
-from tillwise.plans.report_run import UnknownParameter
+from tillwise.reports.standard import UnknownParameter
 from tillwise.session import build_session
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import SchemaMismatch
@@ -47,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", help="a name from `tillwise list`")
     run.add_argument("input", help="a folder of raw tables, CSV files or a published clean layer")
     run.add_argument("--output", help="the folder in which to publish the query's tables")
-    run.add_argument("--parameters", type=json.loads, help="report parameters as JSON, for run_all_reports")
+    run.add_argument("--parameters", type=json.loads, help="a report's parameters as JSON; for several, by report")
+    run.add_argument("--database", help="the database in which publish_to_catalog registers the tables")
     run.set_defaults(command=_run)
 
     ingest = commands.add_parser("import", help="append the new CSV files of a folder to typed raw tables")
@@ -76,10 +77,12 @@ def _run(options: argparse.Namespace) -> None:
     if query is None:
         raise argparse.ArgumentError(None, f"there is no query {options.query}; see `tillwise list`")
     accepted = inspect.signature(query).parameters
-    if options.parameters and "parameters" not in accepted:
-        raise argparse.ArgumentError(None, f"{options.query} takes no parameters")
+    given = {"output_dir": options.output, "parameters": options.parameters, "database": options.database}
+    for name in ("parameters", "database"):
+        if given[name] and name not in accepted:
+            raise argparse.ArgumentError(None, f"{options.query} takes no {name}")
 
-    spark, given = _session(options), {"output_dir": options.output, "parameters": options.parameters}
+    spark = _session(options)
     result = query(spark, options.input, **{name: value for name, value in given.items() if name in accepted})
     if options.output and "output_dir" not in accepted:
         result = TableStore(spark, options.output).save(options.query, result)

@@ -7,6 +7,7 @@ commit, so a file is either wholly loaded and recorded or not at all.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +16,19 @@ from tillwise.operators.joins import find_hot_keys, lookup, union_all
 from tillwise.schemas import TABLES, Table
 from tillwise.session import concurrently
 from tillwise.sources.csv_lines import (
-    CSV_FILES,
-    FILE_KIND,
+    file_paths,
+    ignored_files,
     parse_lines,
+    placeholder_lines,
     read_lines,
-    source_file_name,
+    sort_files,
     split_fields,
     unquote,
 )
-from tillwise.sources.files import Location
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Staged, TableStore
 
+IGNORED_FILES = "ignored_files"
 REJECT_COLUMNS = ("line_id", "file_name", "kind", "line_no", "reason", "column_name", "content")
 
 
@@ -68,24 +70,25 @@ def import_backlog(store: TableStore, lines: DataFrame, table: Table, deliveries
 def import_folder(store: TableStore, folder: str) -> int:
     """Import the CSV files that are new in `folder`, of all kinds in one commit, and return their number.
 
-    Files that were loaded before are skipped by name without being opened.
+    Files that were loaded before are skipped by name without being opened. The table
+    `ignored_files` lists the folder's files that are not named like a delivery.
     """
-    pattern = f"{folder}/{CSV_FILES}"
-    if Location(store.spark, pattern).last_match() is None:
-        return 0
-    listing = store.spark.read.format("binaryFile").load(pattern)
-    files = listing.select("path", source_file_name().alias("file_name")).where(F.col("file_name").rlike(FILE_KIND))
+    spark = store.spark
+    deliveries, others = sort_files(spark, folder)
+    files = spark.createDataFrame(pa.table({"file_name": pa.array(deliveries, pa.string())}))
     for table in TABLES:
         if files_table(table) in store:
             files = files.join(store.read(files_table(table)), "file_name", "left_anti")
     # Planning a scan holds its list of files in one place anyway.
-    paths = [file.path for file in files.collect()]
-    if paths:
+    new = [file.file_name for file in files.collect()]
+    if others or IGNORED_FILES in store:
+        store.save(IGNORED_FILES, ignored_files(placeholder_lines(spark, others)))
+    if new:
         last_line_id = store.notes.get("last_line_id", 0)
-        lines = read_lines(store.spark, paths, first_line_id=last_line_id + 1)
-        staged = concurrently(store.spark, lambda table: _stage_new_files(store, lines, table), TABLES)
+        lines = read_lines(spark, file_paths(folder, new), first_line_id=last_line_id + 1)
+        staged = concurrently(spark, lambda table: _stage_new_files(store, lines, table), TABLES)
         store.commit(*(change for changes in staged for change in changes), last_line_id=last_line_id + lines.count())
-    return len(paths)
+    return len(new)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -99,9 +102,9 @@ def delivery_receipts(lines: DataFrame) -> DataFrame:
     """One row per file for its sender: whether the header names the expected fields, and how its lines fared.
 
     Fields are read by position, so a wrong header is the only sign that two columns of one type
-    were swapped.
+    were swapped. A file of no known kind gets a receipt too, with nothing accepted.
     """
-    findings = []
+    findings = [ignored_files(lines).withColumn("finding", F.lit("ignored"))]
     for table in TABLES:
         header = F.transform(split_fields(F.col("content")), unquote)
         is_expected_header = F.when(F.col("line_no") == 1, header == F.lit(table.csv_schema.names))

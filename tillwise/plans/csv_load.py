@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.logic import any_null
-from tillwise.operators.joins import HotKeys, flag_matches, union_all, union_labelled
-from tillwise.operators.ranking import deduplicate
-from tillwise.plans.clean_layer import orphans_table, stage_clean_layer
-from tillwise.plans.csv_import import REJECT_COLUMNS, stage_import
+from tillwise.operators.joins import find_hot_keys, union_all, union_labelled
+from tillwise.operators.ordered import scan_by_key, sum_before
+from tillwise.plans.clean_layer import FATE, orphans_table, stage_clean_layer, surplus_table
+from tillwise.plans.csv_import import IGNORED_FILES, REJECT_COLUMNS, stage_import
 from tillwise.schemas import PRODUCTS, TABLES, TEXT, Table
 from tillwise.session import concurrently
-from tillwise.shop import Shop, surviving_products
-from tillwise.sources.csv_lines import record_lines
+from tillwise.shop import Shop, product_preference
+from tillwise.sources.csv_lines import ignored_files, record_lines
 from tillwise.sources.store import Staged, TableStore
 
 QUARANTINE = "quarantine"
@@ -23,22 +23,27 @@ FATES = ("malformed", "null_key", "duplicate", "orphan", "published")
 def load_and_clean(store: TableStore, lines: DataFrame) -> DataFrame:
     """Import four kinds of CSV lines, clean them, and count what became of the lines of each kind.
 
-    One commit publishes the four clean tables, the typed raw imports beside them, and the table
-    `quarantine` with the text, `fate` and `reason` of every line that was not published. If a
-    primary or foreign key does not hold, nothing is published. Rows keep their `line_id`.
+    One commit publishes the four clean tables, the typed raw imports beside them, the table
+    `quarantine` with the text, `fate` and `reason` of every line that was not published, and
+    `ignored_files` with the files of no known kind. If a primary or foreign key does not hold,
+    nothing is published. Rows keep their `line_id`.
     """
     imports = dict(zip(TABLES, concurrently(store.spark, lambda table: stage_import(store, lines, table), TABLES)))
     raw = Shop.of({table: typed.rows for table, (typed, _) in imports.items()})
     clean = _stage_clean(store, raw)
 
     malformed = [rejects.rows.withColumn("fate", F.lit("malformed")) for _, rejects in imports.values()]
-    dropped = union_all(_dropped_lines(raw.stored(table), table, clean) for table in TABLES)
+    dropped = union_all(_dropped_lines(table, clean) for table in TABLES)
     explained = lines.join(dropped, "line_id").withColumns(
         {"reason": F.col("fate"), "column_name": F.lit(None).cast(TEXT)}
     )
-    quarantine = store.stage(QUARANTINE, union_all([*malformed, explained.select(*REJECT_COLUMNS, "fate")]))
+    left_out = {
+        QUARANTINE: union_all([*malformed, explained.select(*REJECT_COLUMNS, "fate")]),
+        IGNORED_FILES: ignored_files(lines),
+    }
+    reports = concurrently(store.spark, lambda name: store.stage(name, left_out[name]), left_out)
 
-    store.commit(*(typed for typed, _ in imports.values()), *clean.values(), quarantine, is_clean_layer=True)
+    store.commit(*(typed for typed, _ in imports.values()), *clean.values(), *reports, is_clean_layer=True)
     return union_labelled("kind", {table.csv_kind: _count_fates(store, lines, table) for table in TABLES})
 
 
@@ -49,25 +54,24 @@ def clean_imports(store: TableStore) -> None:
 
 
 def _stage_clean(store: TableStore, raw: Shop) -> dict[str, Staged]:
-    return stage_clean_layer(store, {table: _survivors(raw.stored(table), table) for table in TABLES}, raw.hot_keys)
+    return stage_clean_layer(store, {table: _with_fate(raw.stored(table), table) for table in TABLES}, raw.hot_keys)
 
 
-def _survivors(typed: DataFrame, table: Table) -> DataFrame:
-    """One row per complete key: the dearest for a product, otherwise the first delivered."""
-    keyed = typed.where(~any_null(table.key))
-    if table is PRODUCTS:
-        return surviving_products(keyed, then_by=["line_id"])
-    return deduplicate(keyed, table.key, ["line_id"])
+def _with_fate(typed: DataFrame, table: Table) -> DataFrame:
+    """Mark all but one row per complete key: the dearest for a product, otherwise the first delivered."""
+    keyed = typed.withColumn("_key", F.when(~any_null(table.key), F.concat_ws("/", *table.key)))
+    order = [*(product_preference() if table is PRODUCTS else []), "line_id"]
+    ranked = scan_by_key(keyed, "_key", order, find_hot_keys(keyed, "_key"), n_better=sum_before(F.lit(1)))
+    fate = F.when(F.isnull("_key"), "null_key").when(F.col("n_better") > 0, "duplicate")
+    return ranked.select(*typed.columns, fate.alias(FATE))
 
 
-def _dropped_lines(typed: DataFrame, table: Table, clean: dict[str, Staged]) -> DataFrame:
-    """The well-formed lines that were not published: `line_id` and `fate`."""
-    dropped = typed.join(clean[table.name].rows, "line_id", "left_anti")
-    fate = F.when(any_null(table.key), "null_key")
+def _dropped_lines(table: Table, clean: dict[str, Staged]) -> DataFrame:
+    """The well-formed lines that were not published, `line_id` and `fate`, from where they were set aside."""
+    dropped = clean[surplus_table(table)].rows.select("line_id", FATE)
     if orphans_table(table) in clean:
-        dropped = flag_matches(dropped, clean[orphans_table(table)].rows, "line_id", HotKeys(), "is_orphan")
-        fate = fate.when(F.col("is_orphan"), "orphan")
-    return dropped.select("line_id", fate.otherwise("duplicate").alias("fate"))
+        dropped = dropped.union(clean[orphans_table(table)].rows.select("line_id", F.lit("orphan")))
+    return dropped
 
 
 def _count_fates(store: TableStore, lines: DataFrame, table: Table) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
+from tillwise.functions.logic import any_of
 from tillwise.functions.numbers import total
 from tillwise.operators.joins import union_labelled
 from tillwise.schemas import DATE, ORDER_ITEMS, ORDERS, TEXT
@@ -68,14 +69,24 @@ def published_months(store: TableStore) -> DataFrame:
     return counts.withColumn(MONTH, F.col(MONTH).try_cast(DATE))
 
 
+def in_months(months: Sequence[str]) -> Column:
+    """Whether an order belongs to one of these month folders, in a form that a Parquet scan can skip on."""
+    day = F.col("order_date")
+    return any_of(
+        F.isnull(day) if month == UNDATED else day.between(F.lit(month).cast(DATE), F.last_day(F.lit(month)))
+        for month in months
+    )
+
+
 def _stage_months(store: TableStore, shop: Shop, months: Sequence[str]) -> list[Staged]:
-    orders = shop.orders(*shop.columns(ORDERS), where=month_folder().isin(list(months)))
+    orders = shop.orders(*shop.columns(ORDERS), where=in_months(months))
     orders = orders.select(*shop.columns(ORDERS), month_folder().alias(MONTH))
-    staged_orders = store.stage(ORDERS.name, orders, append=True, partition_by=MONTH)
+    # Rebalanced, so that a month gets a few files of a good size instead of one from every task.
+    staged_orders = store.stage(ORDERS.name, orders.hint("rebalance", MONTH), append=True, partition_by=MONTH)
 
     # Items carry no date. Where order ids grow with time, their range skips the other months' items.
     written = staged_orders.rows.select("order_id", MONTH)
     in_range = F.col("order_id").between(*written.agg(F.min("order_id"), F.max("order_id")).first())
     items = shop.items(*shop.columns(ORDER_ITEMS), where=in_range, orders=written)
-    items = items.select(*shop.columns(ORDER_ITEMS), MONTH)
+    items = items.select(*shop.columns(ORDER_ITEMS), MONTH).hint("rebalance", MONTH)
     return [staged_orders, store.stage(ORDER_ITEMS.name, items, append=True, partition_by=MONTH)]

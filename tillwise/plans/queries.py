@@ -6,9 +6,13 @@ cluster's shared checkpoint space, which lasts until the application ends.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import clean_layer, csv_export, csv_import, csv_load, extract, monthly_load, removal, report_run
+from tillwise.plans.database import describe_database, publish_database
+from tillwise.quality.findings import publish_findings
 from tillwise.schemas import CUSTOMER, CUSTOMER_UPDATES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwise.shop import Shop
 from tillwise.sources.csv_lines import open_lines
@@ -34,7 +38,39 @@ def run_all_reports(
     parameters: report_run.ReportParameters | None = None,
 ) -> DataFrame:
     """Answer all standard reports from one clean layer and store the answers."""
-    return report_run.publish_reports(TableStore.open(spark, output_dir), Shop.open(spark, data_dir), parameters)
+    reports = report_run.choose_reports(report_run.REPORTS, parameters)
+    return report_run.publish_reports(TableStore.open(spark, output_dir), Shop.open(spark, data_dir), reports)
+
+
+def audit_csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV files, then check nulls, keys and references before and after cleaning and store the findings."""
+    store = TableStore.open(spark, output_dir)
+    csv_load.load_and_clean(store, open_lines(spark, data_dir))
+    return publish_findings(store)
+
+
+def csv_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    parameters: report_run.ReportParameters | None = None,
+) -> DataFrame:
+    """Load a franchise chain's CSV files, store eight reports on them, and list the answers together."""
+    reports = report_run.choose_reports(list(report_run.DIGEST_COLUMNS), report_run.FRANCHISE_PARAMETERS, parameters)
+    store = TableStore.open(spark, output_dir)
+    csv_load.load_and_clean(store, open_lines(spark, data_dir))
+    report_run.publish_reports(store, Shop.open(spark, store.folder), reports)
+    return report_run.digest(store)
+
+
+def publish_to_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Register the checked tables and their keys in a database, and list what another session finds there."""
+    # Tables that last only as long as the application must not take the names of lasting ones.
+    database = database or ("shop" if output_dir else f"shop_{uuid4().hex}")
+    publish_database(TableStore.open(spark, output_dir), clean_layer.open_checked(spark, data_dir), database)
+    return describe_database(spark.newSession(), database)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,57 +1,88 @@
-"""Running all standard reports from one clean layer."""
+"""Running several standard reports from one clean layer."""
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import union_labelled
-from tillwise.reports import brands, customers, orders
+from tillwise.reports.standard import Parameters, UnknownParameter, check_parameters, run_report
+from tillwise.schemas import MONEY_TOTAL, TEXT
 from tillwise.shop import Shop
 from tillwise.sources.store import TableStore
 
-REPORTS = {
-    "high_cost_brands": brands.high_cost_brands,
-    "high_cost_products": brands.high_cost_products,
-    "daily_online_orders": orders.daily_online_orders,
-    "role_ages_today": customers.customers_by_role,
-    "exclusive_brands": brands.exclusive_brands,
-    "above_average_buyers": customers.above_average_buyers,
-    "offline_car_owners": customers.offline_car_owners,
-    "top_road_buyers_exactly_two": customers.top_product_buyers,
-    "high_value_customers": customers.high_value_customers,
+ReportParameters = Mapping[str, Parameters]
+
+REPORTS = (
+    "high_cost_brands",
+    "high_cost_products",
+    "daily_online_orders",
+    "role_ages_today",
+    "exclusive_brands",
+    "above_average_buyers",
+    "offline_car_owners",
+    "top_road_buyers_exactly_two",
+    "high_value_customers",
+)
+
+# No report reads these, unless a caller's own condition does.
+UNREPORTED_COLUMNS = ("address", "recorded_at")
+
+# The reports of a digest, each with the column that says what a row is about and its main figure.
+DIGEST_COLUMNS = {
+    "high_cost_brands": ("brand", "units"),
+    "daily_online_orders": ("order_date", "n_orders"),
+    "role_ages_at_date": ("customer_id", "age"),
+    "exclusive_brands": ("brand", None),
+    "above_average_buyers": ("customer_id", "n_orders"),
+    "offline_car_owners": ("customer_id", None),
+    "top_road_buyers_exactly_two": ("customer_id", "n_products"),
+    "high_value_customers": ("customer_id", "revenue"),
 }
 
-ReportParameters = Mapping[str, Mapping[str, Any]]
+# Thresholds for a franchise chain, which sells far less than the main shop.
+FRANCHISE_PARAMETERS = {
+    "high_cost_brands": {"min_cost": 1000, "min_units": 20},
+    "above_average_buyers": {"n_brands": 5},
+    "high_value_customers": {"min_orders": 3, "min_revenue": 10_000},
+}
 
 
-class UnknownParameter(ValueError):
-    """A parameter names no report, or nothing that its report takes."""
+def choose_reports(names: Sequence[str], *overrides: ReportParameters | None) -> dict[str, Parameters]:
+    """Each of `names` with its parameters, later overrides winning. Finds a misspelt name before any work is done."""
+    chosen = {name: {} for name in names}
+    for parameters in filter(None, overrides):
+        for name, arguments in parameters.items():
+            if name not in chosen:
+                raise UnknownParameter(f"this run has no report {name}")
+            chosen[name].update(arguments)
+    for name, arguments in chosen.items():
+        check_parameters(name, arguments)
+    return chosen
 
 
-def publish_reports(store: TableStore, shop: Shop, parameters: ReportParameters | None = None) -> DataFrame:
-    """Publish every report as a table of its own name, replacing all earlier ones at once, and count their rows.
+def publish_reports(store: TableStore, shop: Shop, reports: ReportParameters) -> DataFrame:
+    """Publish each report as a table of its own name, replacing just those tables at once, and count their rows.
 
-    `parameters` holds keyword arguments by report, such as `{"high_cost_brands": {"min_units": 50}}`.
+    `reports` holds keyword arguments by report, such as `{"high_cost_brands": {"min_units": 50}}`.
     Raw tables are cleaned once for all reports; a published clean layer is read as it is.
     """
-    parameters = parameters or {}
-    _check_parameters(parameters)
-    clean = shop.cleaned_once()
-    store.publish({name: report(clean, **parameters.get(name, {})) for name, report in REPORTS.items()})
-    return union_labelled("report", {name: store.read(name).agg(F.count("*").alias("n_rows")) for name in REPORTS})
-
-
-def _check_parameters(parameters: ReportParameters) -> None:
-    """Find a misspelt name before hours go into cleaning."""
-    for report, arguments in parameters.items():
-        if report not in REPORTS:
-            raise UnknownParameter(f"there is no report {report}")
-        _, *accepted = inspect.signature(REPORTS[report]).parameters
-        for name in arguments:
-            if name not in accepted:
-                raise UnknownParameter(f"{report} takes {', '.join(accepted)}, but not {name}")
+    reports = choose_reports(list(reports), reports)
+    has_conditions = any(isinstance(value, Column) for given in reports.values() for value in given.values())
+    clean = (shop if has_conditions else shop.without(*UNREPORTED_COLUMNS)).cleaned_once()
+    store.publish({name: run_report(name, clean, parameters) for name, parameters in reports.items()})
+    return union_labelled("report", {name: store.read(name).agg(F.count("*").alias("n_rows")) for name in reports})
+
+
+def digest(store: TableStore) -> DataFrame:
+    """The rows of all stored reports of `DIGEST_COLUMNS` in one list of `report`, `subject` and `measure`."""
+    rows = {
+        name: store.read(name).select(
+            F.col(subject).cast(TEXT).alias("subject"),
+            (F.col(measure) if measure else F.lit(None)).cast(MONEY_TOTAL).alias("measure"),
+        )
+        for name, (subject, measure) in DIGEST_COLUMNS.items()
+    }
+    return union_labelled("report", rows)

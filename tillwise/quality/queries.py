@@ -1,4 +1,4 @@
-"""The audits, profiles and gates over the tables in a folder."""
+"""The audits, profiles and gates over the raw tables in a folder, be they Parquet files or imported from CSV."""
 
 from __future__ import annotations
 
@@ -20,52 +20,52 @@ logger = logging.getLogger(__name__)
 
 def duplicate_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids that the raw catalogue lists more than once, and how their rows disagree."""
-    return catalogue.duplicate_product_ids(Shop.open(spark, data_dir))
+    return catalogue.duplicate_product_ids(Shop.open_raw(spark, data_dir))
 
 
 def duplicate_product_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much brand revenue depends on which duplicate product row survives."""
-    return catalogue.duplicate_product_impact(Shop.open(spark, data_dir))
+    return catalogue.duplicate_product_impact(Shop.open_raw(spark, data_dir))
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw table's key is unique, telling exact copies from conflicts."""
-    return audits.key_uniqueness(Shop.open(spark, data_dir))
+    return audits.key_uniqueness(Shop.open_raw(spark, data_dir))
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that stands in more than one row of a raw table."""
-    return audits.repeated_keys(Shop.open(spark, data_dir))
+    return audits.repeated_keys(Shop.open_raw(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and blank values in every column of the raw tables."""
-    return audits.missing_values(Shop.open(spark, data_dir))
+    return audits.missing_values(Shop.open_raw(spark, data_dir))
 
 
 def relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many child rows have no, one or several parent rows."""
-    return audits.relationships(Shop.open(spark, data_dir))
+    return audits.relationships(Shop.open_raw(spark, data_dir))
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders and products that are referred to but do not exist."""
-    return audits.dangling_references(Shop.open(spark, data_dir))
+    return audits.dangling_references(Shop.open_raw(spark, data_dir))
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines whose order does not exist."""
-    return audits.orphan_order_items(Shop.open(spark, data_dir))
+    return audits.orphan_order_items(Shop.open_raw(spark, data_dir))
 
 
 def value_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often dates, quantities and prices break what the reports assume."""
-    return audits.value_rules(Shop.open(spark, data_dir))
+    return audits.value_rules(Shop.open_raw(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values that differ from their usual spelling only in case or outer spaces."""
-    return spelling.spelling_variants(Shop.open(spark, data_dir))
+    return spelling.spelling_variants(Shop.open_raw(spark, data_dir))
 
 
 def misspelt_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +75,12 @@ def misspelt_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that hold one percent or more of a table."""
-    return profiles.heavy_keys(Shop.open(spark, data_dir))
+    return profiles.heavy_keys(Shop.open_raw(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values of every column."""
-    return profiles.column_cardinality(Shop.open(spark, data_dir))
+    return profiles.column_cardinality(Shop.open_raw(spark, data_dir))
 
 
 def primary_key_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,10 +100,10 @@ def _offer_both_layers(
     publish: Callable[[TableStore, Mapping[Table, DataFrame]], None],
     verdicts: str,
 ) -> DataFrame:
-    shop, output = Shop.open(spark, data_dir), TableStore.open(spark, output_dir)
+    output = TableStore.open(spark, output_dir)
 
     def offer(layer: str) -> tuple[str, DataFrame]:
-        source = shop.cleaned_once() if layer == "clean" else shop
+        source = Shop.open(spark, data_dir).cleaned_once() if layer == "clean" else Shop.open_raw(spark, data_dir)
         store = TableStore(spark, f"{output.folder}/{layer}")
         try:
             publish(store, {table: source.stored(table) for table in TABLES})

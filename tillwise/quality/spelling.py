@@ -10,7 +10,6 @@ from tillwise.functions.text import folded
 from tillwise.operators.joins import find_hot_keys, lookup, union_all, union_labelled
 from tillwise.reports.orders import daily_online_orders
 from tillwise.schemas import CUSTOMER, ORDERS, PRODUCTS, Table
-from tillwise.session import is_small
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 
@@ -48,12 +47,13 @@ def with_standard_spellings(shop: Shop) -> Shop:
         stored = shop.stored(table)
         if table not in CATEGORY_COLUMNS:
             return stored
-        rows = stored if shop.cleaned or is_small(variants) else stored.distinct()
+        # Copies stay in, so the input split that they came from is what spreads them over the join's lanes.
+        rows = stored.withColumn("_split", F.spark_partition_id())
         for column in CATEGORY_COLUMNS[table]:
             fixes = variants.where(F.col("column_name") == column).select(F.col("spelling").alias(column), "standard")
             rows = lookup(rows, fixes, column, find_hot_keys(stored, column), "left")
-            rows = rows.withColumn(column, F.coalesce("standard", column)).select(*stored.columns)
-        return rows
+            rows = rows.withColumn(column, F.coalesce("standard", column)).drop("standard")
+        return rows.select(*stored.columns)
 
     return Shop(shop.spark, read, cleaned=shop.cleaned)
 

@@ -13,7 +13,7 @@ from tillwise.functions.logic import all_of, any_of
 from tillwise.functions.sales import is_approved, money_total
 from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.reports.brands import top_brands
-from tillwise.schemas import CUSTOMER, ORDERS
+from tillwise.schemas import CUSTOMER, ITEM_ORDER, ORDERS
 from tillwise.shop import Shop
 
 REPORTING_YEAR = 2017
@@ -72,7 +72,7 @@ def above_average_buyers(
         F.col("valuation") * F.col("state_size") > F.col("state_total")
     )
 
-    bought = shop.ordered_products(shop.unique(ORDERS, "customer_id", where=order_filter), products)
+    bought = shop.ordered_products(_order_buyers(shop, order_filter), products)
     buyers = bought.groupBy("customer_id").agg(F.count_distinct("order_id").alias("n_orders"))
     result = wealthy.join(buyers, "customer_id").select("customer_id", "state", "valuation", "n_orders")
     return result if top is None else result.orderBy(F.desc("n_orders"), "customer_id").limit(top)
@@ -119,7 +119,7 @@ def top_product_buyers(
         ranked = shop.products(rank_by, where=in_line)
     leading = F.broadcast(ranked.orderBy(F.desc_nulls_last(rank_by), "product_id").limit(k).select("product_id"))
 
-    bought = shop.ordered_products(shop.unique(ORDERS, "customer_id", where=order_filter), leading)
+    bought = shop.ordered_products(_order_buyers(shop, order_filter), leading)
     buyers = bought.groupBy("customer_id").agg(F.count_distinct("product_id").alias("n_products"))
     enough = F.col("n_products") == n if exact else F.col("n_products") >= n
     return shop.customers("full_name", where=F.col("industry") == industry).join(buyers.where(enough), "customer_id")
@@ -151,6 +151,10 @@ def high_value_customers(
     )
 
 
+def _order_buyers(shop: Shop, order_filter: Column | None) -> DataFrame:
+    return shop.unique(ORDERS, "customer_id", where=order_filter, joined_by=ITEM_ORDER)
+
+
 def _latest_order_date(shop: Shop) -> Column:
     per_customer = shop.stored(ORDERS).groupBy("customer_id").agg(F.max("order_date").alias("last_order"))
     return per_customer.join(shop.customers(), "customer_id", "left_semi").agg(F.max("last_order")).scalar()

@@ -1,71 +1,68 @@
-"""The standard reports with their usual parameters, over the tables in a folder."""
+"""The standard reports over the tables in a folder. `parameters` overrides a report's usual ones."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.reports import brands, customers, orders
+from tillwise.reports.standard import Parameters, run_report
 from tillwise.shop import Shop
 
 
-def high_cost_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cost_brands(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Brands whose high-cost products sell in volume."""
-    return brands.high_cost_brands(Shop.open(spark, data_dir))
+    return run_report("high_cost_brands", Shop.open(spark, data_dir), parameters)
 
 
-def high_cost_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cost_products(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Single high-cost products that sell in volume."""
-    return brands.high_cost_products(Shop.open(spark, data_dir))
+    return run_report("high_cost_products", Shop.open(spark, data_dir), parameters)
 
 
-def daily_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_online_orders(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Approved online orders and their customers per day."""
-    return orders.daily_online_orders(Shop.open(spark, data_dir))
+    return run_report("daily_online_orders", Shop.open(spark, data_dir), parameters)
 
 
-def role_ages_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_ages_today(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Senior IT staff and financial services leads, with their age today."""
-    return customers.customers_by_role(Shop.open(spark, data_dir))
+    return run_report("role_ages_today", Shop.open(spark, data_dir), parameters)
 
 
-def role_ages_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_ages_at_date(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Senior IT staff and financial services leads, with their age when the reporting year began."""
-    new_year = date(customers.REPORTING_YEAR, 1, 1)
-    return customers.customers_by_role(Shop.open(spark, data_dir), as_of=new_year).drop("as_of")
+    return run_report("role_ages_at_date", Shop.open(spark, data_dir), parameters)
 
 
-def exclusive_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusive_brands(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Brands bought in financial services but by nobody in IT."""
-    return brands.exclusive_brands(Shop.open(spark, data_dir))
+    return run_report("exclusive_brands", Shop.open(spark, data_dir), parameters)
 
 
-def above_average_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_average_buyers(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Buyers of the three leading brands whose valuation exceeds their state's mean."""
-    return customers.above_average_buyers(Shop.open(spark, data_dir))
+    return run_report("above_average_buyers", Shop.open(spark, data_dir), parameters)
 
 
-def offline_car_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_car_owners(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Car owners outside the mass segment without an online order in the reporting year."""
-    return customers.offline_car_owners(Shop.open(spark, data_dir))
+    return run_report("offline_car_owners", Shop.open(spark, data_dir), parameters)
 
 
-def offline_car_owners_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_car_owners_rolling(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """Car owners outside the mass segment without an online order in the year up to the latest order."""
-    return customers.offline_car_owners(Shop.open(spark, data_dir), year=None)
+    return run_report("offline_car_owners_rolling", Shop.open(spark, data_dir), parameters)
 
 
-def top_road_buyers_exactly_two(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_road_buyers_exactly_two(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """IT customers who bought exactly two of the five dearest Road products."""
-    return customers.top_product_buyers(Shop.open(spark, data_dir))
+    return run_report("top_road_buyers_exactly_two", Shop.open(spark, data_dir), parameters)
 
 
-def top_road_buyers_at_least_two(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_road_buyers_at_least_two(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """IT customers who bought two or more of the five dearest Road products."""
-    return customers.top_product_buyers(Shop.open(spark, data_dir), exact=False)
+    return run_report("top_road_buyers_at_least_two", Shop.open(spark, data_dir), parameters)
 
 
-def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_customers(spark: SparkSession, data_dir: str, parameters: Parameters | None = None) -> DataFrame:
     """IT and health customers with many approved orders and high revenue."""
-    return customers.high_value_customers(Shop.open(spark, data_dir))
+    return run_report("high_value_customers", Shop.open(spark, data_dir), parameters)

@@ -40,15 +40,19 @@ from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table
 
 
-def surviving_products(rows: DataFrame, *, dearest: bool = True, then_by: Sequence[str] = ()) -> DataFrame:
-    """One whole row per product id: the dearest, or else the cheapest.
+def product_preference(dearest: bool = True) -> list[Column]:
+    """The order in which the rows of one product id are preferred: the dearest first, or else the cheapest.
 
-    Price ties go by the other product columns, ascending from left to right with nulls last, and
-    finally by `then_by`. The choice therefore never depends on the order of the rows.
+    Price ties go by the other product columns, ascending from left to right with nulls last. The
+    choice therefore never depends on the order of the rows.
     """
     by_price = F.desc_nulls_last("list_price") if dearest else F.asc_nulls_last("list_price")
-    tie_breaks = [F.asc_nulls_last(name) for name in PRODUCTS.attributes if name != "list_price"]
-    return deduplicate(rows, PRODUCTS.key, [by_price, *tie_breaks, *then_by])
+    return [by_price, *(F.asc_nulls_last(name) for name in PRODUCTS.attributes if name != "list_price")]
+
+
+def surviving_products(rows: DataFrame, *, dearest: bool = True) -> DataFrame:
+    """One whole row per product id: the first by `product_preference`."""
+    return deduplicate(rows, PRODUCTS.key, product_preference(dearest))
 
 
 class Shop:
@@ -68,11 +72,30 @@ class Shop:
             return cls(spark, lambda table: store.read(table.name), cleaned=True)
         return cls(spark, lambda table: read_table(spark, folder, table.raw_name, table.schema))
 
+    @classmethod
+    def open_raw(cls, spark: SparkSession, folder: str) -> Shop:
+        """Read the rows as they came, for an audit: imported from CSV into `folder`, or else lying there as Parquet.
+
+        A clean layer is never passed off as raw.
+        """
+        store = TableStore(spark, folder)
+
+        def read(table: Table) -> DataFrame:
+            if table.raw_name in store:
+                return store.read(table.raw_name).drop("line_id")
+            return read_table(spark, folder, table.raw_name, table.schema)
+
+        return cls(spark, read)
+
     @classmethod
     def of(cls, tables: Mapping[Table, DataFrame], *, cleaned: bool = False) -> Shop:
         """Use DataFrames from any source."""
         return cls(next(iter(tables.values())).sparkSession, tables.__getitem__, cleaned=cleaned)
 
+    def without(self, *columns: str) -> Shop:
+        """The same tables without some columns, so that `cleaned_once` neither shuffles nor writes those."""
+        return Shop(self.spark, lambda table: self.stored(table).drop(*columns), cleaned=self.cleaned)
+
     def cleaned_once(self) -> Shop:
         """Clean all four tables into scratch space, for a job that reads them many times."""
         if self.cleaned:
@@ -112,6 +135,8 @@ class Shop:
         rows = (rows if where is None else rows.where(where)).select(*dict.fromkeys([*table.key, *columns]))
         if self.cleaned or table is PRODUCTS:
             return rows
+        if joined_by is not None and joined_by.parent is table:
+            return rows.dropDuplicates(list(table.key))
         if joined_by is not None and self._can_share_shuffle(joined_by):
             return distinct_for_lookup(rows, joined_by.column, self.hot_keys(joined_by))
         return rows.distinct()
@@ -149,7 +174,8 @@ class Shop:
 
         Given `orders` or `products`, only items of those are kept, and they gain their columns.
         """
-        if is_small(self.stored(PRODUCTS)):
+        # Where the orders only filter, Catalyst would move that join to the front in any case.
+        if is_small(self.stored(PRODUCTS)) or orders is None or orders.columns == ["order_id"]:
             return self.attach(self.items_of(orders, *columns, where=where), ITEM_PRODUCT, products)
         # Orders last, which leaves each order's items together for whatever is totalled next.
         items = self.unique(ORDER_ITEMS, "product_id", *columns, where=where, joined_by=ITEM_PRODUCT)

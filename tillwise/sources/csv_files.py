@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillwise.schemas import INSTANT, TEXT
+from tillwise.session import concurrently
+from tillwise.sources.files import Location
 
 LINE_END = "\r\n"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
@@ -40,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one UTF-8 file per partition into a new folder, each with a quoted header and CRLF line ends.
+    """Write one UTF-8 `.csv` file per partition into a new folder, each with a quoted header and CRLF line ends.
 
     The lines are put together here because Spark's CSV writer cannot quote a header without also
     quoting nulls, and rewrites the line breaks inside texts.
@@ -54,7 +56,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
         # The explode makes sure that rows are numbered in the writing tasks, even those of an in-memory table.
         records = rows.select(F.explode(F.array(record)).alias("record"))
         lines = records.select(F.concat_ws(LINE_END, F.when(opens_file, header), "record"))
-    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
+    _name_as_csv(rows.sparkSession, path)
+
+
+def _name_as_csv(spark: SparkSession, folder: str) -> None:
+    def rename(name: str) -> None:
+        Location(spark, f"{folder}/{name}").move_to(Location(spark, f"{folder}/{name.removesuffix('.txt')}.csv"))
+
+    concurrently(spark, rename, Location(spark, folder).file_names())
 
 
 def _as_field(field: StructField) -> Column:

@@ -11,6 +11,8 @@ field is null and `""` is empty text. Nothing is trimmed, and `\` is an ordinary
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,11 @@ from tillwise.sources.files import Location
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 LINES_TABLE = "csv_lines"
-CSV_FILES = "*.csv*"
+KINDS = tuple(table.csv_kind for table in TABLES)
+UNRECOGNISED = "unrecognised"
 
 # Possessive throughout, so that a long or broken line is matched without backtracking or recursion.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -40,18 +45,48 @@ SPELLINGS = {
 }
 
 # A file is named after its kind, with or without a number or date: orders.csv, orders_00012.csv.gz.
-FILE_KIND = rf"\A({'|'.join(table.csv_kind for table in TABLES)})(?:[_-][0-9].*)?\.csv"
+FILE_KIND = rf"^({'|'.join(KINDS)})(?:[_-][0-9].*)?\.csv(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?$"
 
 
 def open_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries in a folder: its landing table `csv_lines.parquet`, or else its CSV files."""
+    """The deliveries in a folder: its landing table `csv_lines.parquet`, or else its CSV files.
+
+    A file that is not named like a delivery is not opened. It stands in the result as one empty
+    line of the kind "unrecognised", so that it shows up in receipts and reports.
+    """
     if Location(spark, table_path(folder, LINES_TABLE)).exists():
         return read_table(spark, folder, LINES_TABLE, CSV_LINES)
-    files = f"{folder}/{CSV_FILES}"
-    if Location(spark, files).last_match() is None:
+    deliveries, others = sort_files(spark, folder)
+    if not deliveries:
         # Otherwise a wrong folder name would replace the published tables with empty ones.
-        raise FileNotFoundError(f"there are no CSV files in {folder}")
-    return read_lines(spark, [files])
+        raise FileNotFoundError(f"there are no CSV files in {folder} that are named after their kind")
+    return read_lines(spark, file_paths(folder, deliveries)).union(placeholder_lines(spark, others))
+
+
+def sort_files(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """The names of a folder's deliveries and of all its other files, which are also logged."""
+    names = Location(spark, folder).file_names()
+    others = [name for name in names if not re.match(FILE_KIND, name)]
+    for name in others:
+        logger.warning("%s/%s is not named like a CSV delivery and is left out", folder, name)
+    return sorted(set(names) - set(others)), others
+
+
+def file_paths(folder: str, names: Sequence[str]) -> list[str]:
+    """Paths that mean just these files to Spark, which would take brackets and stars for patterns."""
+    return [folder + "/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
+
+
+def placeholder_lines(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """One empty line for each file that was not recognised."""
+    name = F.explode(F.lit(list(names)).cast("array<string>"))
+    lines = spark.range(1, numPartitions=1).select("id", name, F.lit(UNRECOGNISED), F.lit(1), F.lit(""))
+    return lines.toDF(*CSV_LINES.names)
+
+
+def ignored_files(lines: DataFrame) -> DataFrame:
+    """The `file_name` and `kind` of every file that holds none of the four tables."""
+    return lines.where(~F.col("kind").isin(*KINDS)).select("file_name", "kind").distinct()
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], first_line_id: int = 1) -> DataFrame:

@@ -33,10 +33,11 @@ class Location:
         """The paths that this location matches as a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path) or []]
 
-    def last_match(self) -> str | None:
-        """The last of `matches()`, without fetching the others."""
-        statuses = self._system.globStatus(self._path)
-        return statuses[len(statuses) - 1].getPath().toString() if statuses else None
+    def file_names(self) -> list[str]:
+        """The names of the files directly in this folder, in order, without hidden ones and Hadoop's markers."""
+        statuses = self._system.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses if status.isFile())
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -24,11 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.operators.constraints import ConstraintViolation
 from tillwise.operators.joins import join_null_safe
-from tillwise.schemas import FLAG, ID, schema_of
-from tillwise.session import concurrently
+from tillwise.schemas import FLAG, ID, TABLES, schema_of
+from tillwise.session import concurrently, is_small
 from tillwise.sources.files import Location
+from tillwise.sources.id_ranges import SMALL_PAGES, near_ids
 from tillwise.sources.scratch import temporary_folder
+from tillwise.sources.tables import SchemaMismatch
 
 # Upserted rows also say which commit wrote them and whether they delete their key.
 CHANGE_COLUMNS = schema_of(_version=ID, _deleted=FLAG)
@@ -58,9 +62,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        newest = Location(spark, f"{self.folder}/_commits/*.json").last_match()
-        commit = json.loads(Location(spark, newest).read_text()) if newest else {}
-        self.version: int = commit.get("version", 0)
+        self.version = self._newest_version()
+        commit = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict[str, Any] = commit.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = commit.get("tables", {})
 
@@ -80,10 +83,13 @@ class TableStore:
         """The Parquet folders that make up a table, oldest first."""
         return [f"{self.folder}/{folder}" for folder in self._entry(table)["folders"]]
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
+
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's current rows, optionally only those whose id occurs in the one key column of `matching`."""
-        entry, folders = self._entry(table), self.folders(table)
-        schema, narrow = StructType.fromJson(entry["schema"]), _narrowing(matching)
+        entry, folders, schema = self._entry(table), self.folders(table), self.schema(table)
+        narrow = (lambda rows: rows) if matching is None else _narrowing(self._scan(folders, schema), matching)
         if not entry["key"]:
             base_path = f"{self.folder}/{table}" if entry["partition_by"] else None
             return narrow(self._scan(folders, schema, base_path)).select(*schema.names)
@@ -110,13 +116,17 @@ class TableStore:
     ) -> list[Staged]:
         """Write each row to the table that `target` names, in one pass. `tables` gives their columns."""
         wanted = dict.fromkeys(name for columns in tables.values() for name in columns)
-        folder = self._write(next(iter(tables)), rows.select(*wanted, target.alias("target")), "target")
+        draft = Location(self.spark, self.folder).create_temporary_child("_split")
+        rows.select(*wanted, target.alias("target")).write.parquet(f"{draft}/rows", partitionBy="target")
         staged = []
         for table, columns in tables.items():
-            part = f"{folder}/target={table}"
-            Location(self.spark, f"{self.folder}/{part}").create_folder()
-            written = self._scan([f"{self.folder}/{part}"], rows.select(*columns).schema)
-            staged.append(Staged(table, part, written, None if append else 0))
+            folder, part = self._new_folder(table), Location(self.spark, f"{draft}/rows/target={table}")
+            part.create_folder()
+            Location(self.spark, f"{self.folder}/{table}").create_folder()
+            part.move_to(Location(self.spark, f"{self.folder}/{folder}"))
+            written = self._scan([f"{self.folder}/{folder}"], rows.select(*columns).schema)
+            staged.append(Staged(table, folder, written, None if append else 0))
+        draft.remove()
         return staged
 
     def stage_upsert(self, table: str, rows: DataFrame, key: Sequence[str], *, deleted: str | None = None) -> Staged:
@@ -135,21 +145,33 @@ class TableStore:
         Location(self.spark, f"{self.folder}/{folder}").create_folder()
         return replace(staged, folder=folder, rows=staged.rows.where(F.col(staged.partition_by) == value))
 
-    def commit(self, *changes: Staged, **notes: Any) -> None:
-        """Make staged rows visible, together with `notes` on how far the job has come."""
-        tables = dict(self._tables)
+    def with_staged(self, *changes: Staged) -> TableStore:
+        """A view for reading the tables as they would be after a commit. Added rows must have their table's columns."""
+        view = copy(self)
+        view._tables = dict(self._tables)
         for change in changes:
-            present = tables[change.table]["folders"] if change.table in tables else []
-            tables[change.table] = {
-                "schema": change.rows.schema.jsonValue(),
+            kept = view._tables[change.table]["folders"][: change.keeps] if change.table in view else []
+            stored = {field.name: field.dataType.simpleString() for field in view.schema(change.table)} if kept else {}
+            if kept and stored != dict(change.rows.dtypes):
+                raise SchemaMismatch(f"{change.table} has the columns {stored}, not {dict(change.rows.dtypes)}")
+            view._tables[change.table] = {
+                "schema": (view.schema(change.table) if kept else change.rows.schema).jsonValue(),
                 "key": list(change.key),
                 "partition_by": change.partition_by,
-                "folders": [*present[: change.keeps], change.folder],
+                "folders": [*kept, change.folder],
             }
-        version, notes = self.version + 1, {**self.notes, **notes}
-        text = json.dumps({"version": version, "notes": notes, "tables": tables})
-        Location(self.spark, f"{self.folder}/_commits/{version:010d}.json").create_text(text)
-        self.version, self.notes, self._tables = version, notes, tables
+        return view
+
+    def commit(self, *changes: Staged, **notes: Any) -> None:
+        """Make staged rows visible, together with `notes` on how far the job has come.
+
+        Readers trust the keys of a clean layer. Only a job that has checked them, and says so by
+        noting `is_clean_layer` again, may change its tables.
+        """
+        guarded = {table.name for table in TABLES} & {change.table for change in changes}
+        if guarded and self.notes.get("is_clean_layer") and "is_clean_layer" not in notes:
+            raise ConstraintViolation(f"{self.folder} is a clean layer; {min(guarded)} cannot change unchecked")
+        self._record(*changes, **notes)
 
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
         """Replace several tables at once."""
@@ -161,20 +183,25 @@ class TableStore:
         return self.read(table)
 
     def compact(self, max_folders: int = MAX_CHANGE_FOLDERS) -> None:
-        """Fold the change folders of upserted tables that have gathered too many.
+        """Fold the newest folders of appended and upserted tables that have gathered too many.
 
-        A whole table is rewritten only once its changes have outgrown it, which keeps the cost
-        of frequent small upserts independent of the table's size.
+        A folder is rewritten only once the later ones have outgrown it, which keeps the cost of
+        frequent small changes all but independent of the table's size.
         """
         for table, entry in self._tables.items():
-            first, *later = self.folders(table)
-            if not entry["key"] or len(later) <= max_folders:
+            folders, key = self.folders(table), entry["key"]
+            if entry["partition_by"] or len(folders) <= max_folders + 1:
+                continue
+            sizes = [Location(self.spark, folder).size() for folder in folders]
+            n_kept = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+            if not key:
+                rows = self._scan(folders[n_kept:], self.schema(table))
+                self._record(replace(self.stage(table, rows), keeps=n_kept))
                 continue
-            if sum(Location(self.spark, folder).size() for folder in later) >= Location(self.spark, first).size():
-                self.commit(self.stage(table, self.read(table)))
-            else:
-                changes = _newest_changes(self._scan_changes(table, later), entry["key"])
-                self.commit(self._stage_changes(table, changes, entry["key"], keeps=1))
+            changes = _newest_changes(self._scan_changes(table, folders[n_kept:]).repartitionByRange(*key), key)
+            changes = changes.fillna({"_deleted": False, "_version": 0})
+            # A delete need only be remembered while an older folder may hold its key.
+            self._record(self._stage_changes(table, changes if n_kept else changes.where("NOT _deleted"), key, n_kept))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of loads that were never committed, or are still running."""
@@ -187,13 +214,33 @@ class TableStore:
             raise KeyError(f"no table {table} is published in {self.folder}")
         return self._tables[table]
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{table}/load=v{self.version + 1}-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{folder}", partitionBy=partition_by)
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.folder}/_commits/{version:010d}.json")
+
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without listing them all."""
+        found, step = 0, 1
+        while self._commit_file(found + step).exists():
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step * self._commit_file(found + step).exists()
+        return found
+
+    def _record(self, *changes: Staged, **notes: Any) -> None:
+        version, notes, tables = self.version + 1, {**self.notes, **notes}, self.with_staged(*changes)._tables
+        self._commit_file(version).create_text(json.dumps({"version": version, "notes": notes, "tables": tables}))
+        self.version, self.notes, self._tables = version, notes, tables
+
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/load=v{self.version + 1}-{uuid4().hex}"
+
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None, **options: str) -> str:
+        folder = self._new_folder(table)
+        rows.write.options(**options).parquet(f"{self.folder}/{folder}", partitionBy=partition_by)
         return folder
 
     def _stage_changes(self, table: str, changes: DataFrame, key: Sequence[str], keeps: int | None) -> Staged:
-        folder = self._write(table, changes)
+        folder = self._write(table, changes.sortWithinPartitions(*key), **SMALL_PAGES)
         written = self._scan([f"{self.folder}/{folder}"], changes.schema)
         return Staged(table, folder, written.where(~F.col("_deleted")).drop(*CHANGE_COLUMNS.names), keeps, tuple(key))
 
@@ -205,15 +252,11 @@ class TableStore:
         return self._scan(folders, StructType([*StructType.fromJson(self._entry(table)["schema"]), *CHANGE_COLUMNS]))
 
 
-def _narrowing(ids: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-    if ids is None:
-        return lambda rows: rows
-    (column,) = ids.columns
-    # The range reaches the Parquet scan, which skips the row groups outside it.
-    in_range = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
-    return lambda rows: rows.where(in_range).join(ids.distinct(), column, "left_semi")
+def _narrowing(table: DataFrame, ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    nearby = F.lit(True) if is_small(table) else near_ids(ids)
+    return lambda rows: rows.where(nearby).join(ids.distinct(), ids.columns, "left_semi")
 
 
 def _newest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    others = [name for name in changes.columns if name not in key]
-    return changes.groupBy(*key).agg(F.max_by(F.struct(*others), "_version").alias("row")).select(*key, "row.*")
+    row = F.max_by(F.struct(*(name for name in changes.columns if name not in key)), F.coalesce("_version", F.lit(0)))
+    return changes.groupBy(*key).agg(row.alias("row")).select(*key, "row.*")

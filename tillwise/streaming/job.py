@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -94,6 +95,10 @@ class StreamJob:
         store.compact()
 
 
-def upserting(totals: DataFrame, table: str, key: Sequence[str]) -> StreamJob:
-    """A job that upserts the changed groups of a streaming aggregate after each batch."""
-    return StreamJob(totals, lambda store, batch: [store.stage_upsert(table, batch, key)], "update")
+def running_totals(store: TableStore, table: str, increments: DataFrame, key: str) -> DataFrame:
+    """Add up a batch's `increments` and the stored totals of `table`, for the groups that the batch touches."""
+    rows = increments.withColumn("_is_touched", F.lit(True))
+    if table in store:
+        rows = rows.unionByName(store.read(table).select(*increments.columns), allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in increments.columns if name != key]
+    return rows.groupBy(key).agg(*sums, F.bool_or("_is_touched").alias("_keep")).where("_keep").drop("_keep")

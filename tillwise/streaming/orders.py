@@ -1,7 +1,7 @@
 """Jobs on the stream of orders.
 
-`shop` supplies the customers as they are when the job is built, and its stored orders tell
-which of them order so often that their rows must be spread in the join.
+`shop` supplies the customers as they are when the job is built. Each batch reads only the part of
+them that it refers to, and is itself measured for customers whose rows must be spread in the join.
 """
 
 from __future__ import annotations
@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import utc_date
 from tillwise.functions.logic import any_null
 from tillwise.functions.sales import is_approved, is_approved_online, is_dated
-from tillwise.operators.joins import flag_matches
+from tillwise.operators.joins import find_hot_keys, flag_matches, lookup
 from tillwise.operators.ranking import top_per_group
 from tillwise.reports.customers import HIGH_ACTIVITY, HIGH_VALUE_INDUSTRIES
-from tillwise.schemas import ORDER_CUSTOMER
 from tillwise.shop import Shop
-from tillwise.sources.scratch import materialize
+from tillwise.sources.id_ranges import Directory
 from tillwise.sources.store import Staged, TableStore
-from tillwise.streaming.job import StreamJob, upserting
+from tillwise.streaming.job import StreamJob, running_totals
 
 ACCEPTED = "accepted_orders"
 QUARANTINED = "quarantined_orders"
 DAILY_REPORT = "daily_online_orders"
+DAILY_CUSTOMERS = "daily_online_customers"
 QUALITY_WINDOWS = "order_quality_windows"
 EARLIEST_ORDERS = "earliest_orders"
 ALERTS = "activity_alerts"
@@ -36,27 +36,39 @@ def order_intake(shop: Shop, orders: DataFrame) -> StreamJob:
         .when(F.isnull("customer_id"), "null_customer")
         .otherwise("unknown_customer")
     )
-    judged = _flag_known_customers(shop, orders.dropDuplicates(["order_id"])).withColumn("verdict", verdict)
+    customers = Directory(shop.customers(), "customer_id")
     target = F.when(F.col("is_known"), ACCEPTED).otherwise(QUARANTINED)
     tables = dict.fromkeys([ACCEPTED, QUARANTINED], [*orders.columns, "verdict"])
-    return StreamJob(judged, lambda store, batch: store.stage_split(batch, target, tables, append=True))
+
+    def stage(store: TableStore, batch: DataFrame) -> list[Staged]:
+        judged = _flag_known(batch, customers).withColumn("verdict", verdict)
+        return store.stage_split(judged, target, tables, append=True)
+
+    return StreamJob(orders.dropDuplicates(["order_id"]), stage, rereads_batch=True)
 
 
 def daily_online_orders(shop: Shop, orders: DataFrame) -> StreamJob:
     """Keep the approved online orders and their distinct customers per day current.
 
-    A stream cannot count distinct values. Each order is therefore turned into a sighting of the
-    order and one of its customer on that day, and only first sightings are counted. That is
-    exact, and keeps one small state entry per sighting instead of a growing set per day.
+    A stream cannot count distinct values. Each batch is therefore summed per customer and day, so
+    that a fleet account becomes one row, and a customer counts on a day when that pair is first stored.
     """
-    customers = materialize(shop.customers())
-    counted = shop.attach(orders.where(is_approved_online() & is_dated()), ORDER_CUSTOMER, customers)
-    sightings = counted.unpivot("order_date", ["order_id", "customer_id"], "seen", "id").dropDuplicates()
-    days = sightings.groupBy("order_date").agg(
-        F.count_if(F.col("seen") == "order_id").alias("n_orders"),
-        F.count_if(F.col("seen") == "customer_id").alias("n_customers"),
-    )
-    return upserting(days, DAILY_REPORT, ["order_date"])
+    customers, visit = Directory(shop.customers(), "customer_id"), ["customer_id", "order_date"]
+
+    def stage(store: TableStore, batch: DataFrame) -> list[Staged]:
+        visits = batch.groupBy(*visit).count().join(customers.near(batch), "customer_id")
+        first_visits = visits.select(*visit)
+        if DAILY_CUSTOMERS in store:
+            seen = store.read(DAILY_CUSTOMERS, matching=batch.select("customer_id"))
+            first_visits = first_visits.join(seen, visit, "left_anti")
+        newly_seen = store.stage_upsert(DAILY_CUSTOMERS, first_visits, visit)
+        counts = visits.select("order_date", "count", F.lit(0))
+        counts = counts.union(newly_seen.rows.select("order_date", F.lit(0), F.lit(1)))
+        days = running_totals(store, DAILY_REPORT, counts.toDF("order_date", "n_orders", "n_customers"), "order_date")
+        return [newly_seen, store.stage_upsert(DAILY_REPORT, days, ["order_date"])]
+
+    counted = orders.where(is_approved_online() & is_dated()).select("order_id", *visit)
+    return StreamJob(counted.dropDuplicates(["order_id"]).drop("order_id"), stage, rereads_batch=True)
 
 
 def quality_monitor(shop: Shop, orders: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> StreamJob:
@@ -67,14 +79,20 @@ def quality_monitor(shop: Shop, orders: DataFrame, length: str = "24 hours", sli
         "n_dangling": F.count_if(F.isnotnull("customer_id") & ~F.col("is_known")),
         "n_late": F.count_if(utc_date("recorded_at") > F.col("order_date")),
     }
-    # Copies stay in, so the input split that they came from is what spreads them over the join's lanes.
-    windows = (
-        _flag_known_customers(shop, orders.withColumn("split", F.spark_partition_id()))
-        .groupBy(F.window("recorded_at", length, slide))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(F.col("window.start").alias("window_start"), *counts)
-    )
-    return upserting(windows, QUALITY_WINDOWS, ["window_start"])
+    customers = Directory(shop.customers(), "customer_id")
+
+    def stage(store: TableStore, batch: DataFrame) -> list[Staged]:
+        # Copies stay in, so the input split that they came from is what spreads them over the join's lanes.
+        increments = (
+            _flag_known(batch.withColumn("split", F.spark_partition_id()), customers)
+            .groupBy(F.window("recorded_at", length, slide))
+            .agg(*(count.alias(name) for name, count in counts.items()))
+            .select(F.col("window.start").alias("window_start"), *counts)
+        )
+        windows = running_totals(store, QUALITY_WINDOWS, increments, "window_start")
+        return [store.stage_upsert(QUALITY_WINDOWS, windows, ["window_start"])]
+
+    return StreamJob(orders.drop("order_id"), stage, rereads_batch=True)
 
 
 def activity_alerts(
@@ -85,14 +103,16 @@ def activity_alerts(
     Only a customer's `n_orders` earliest orders are remembered. A late order that belongs among
     them corrects the alert, and a repeat changes nothing.
     """
-    watched = materialize(shop.customers("industry", where=F.col("industry").isin(list(industries))))
+    watched = Directory(shop.customers("industry", where=F.col("industry").isin(list(industries))), "customer_id")
     columns = ["customer_id", "industry", "order_id", "recorded_at"]
-    approved = shop.attach(orders.where(is_approved()), ORDER_CUSTOMER, watched).select(*columns)
+    approved = orders.where(is_approved()).select("customer_id", "order_id", "recorded_at")
 
     def stage(store: TableStore, batch: DataFrame) -> list[Staged]:
+        hot = find_hot_keys(batch, "customer_id")
+        known = lookup(batch.distinct(), watched.near(batch), "customer_id", hot).select(*columns)
         if EARLIEST_ORDERS in store:
-            batch = batch.union(store.read(EARLIEST_ORDERS, matching=batch.select("customer_id")).select(*columns))
-        ranked = top_per_group(batch.distinct(), ["customer_id"], ["recorded_at", "order_id"], n_orders)
+            known = known.union(store.read(EARLIEST_ORDERS, matching=batch.select("customer_id")).select(*columns))
+        ranked = top_per_group(known.distinct(), ["customer_id"], ["recorded_at", "order_id"], n_orders)
         earliest = store.stage_upsert(EARLIEST_ORDERS, ranked, ["customer_id", "place"])
         alerts = earliest.rows.where(F.col("place") == n_orders).select(*columns)
         return [earliest, store.stage_upsert(ALERTS, alerts, ["customer_id"])]
@@ -100,5 +120,5 @@ def activity_alerts(
     return StreamJob(approved, stage, rereads_batch=True)
 
 
-def _flag_known_customers(shop: Shop, orders: DataFrame) -> DataFrame:
-    return flag_matches(orders, materialize(shop.customers()), "customer_id", shop.hot_keys(ORDER_CUSTOMER), "is_known")
+def _flag_known(batch: DataFrame, customers: Directory) -> DataFrame:
+    return flag_matches(batch, customers.near(batch), "customer_id", find_hot_keys(batch, "customer_id"), "is_known")
