@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.support import assert_same_rows, large_table_session, plan_of, rows_of, run_sql
 from tillwise.catalog import all_queries
@@ -14,6 +15,7 @@ from tillwise.definitions import sql_definitions
 
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # The queries that describe tables or columns, and so have rows even when the tables have none.
@@ -21,6 +23,8 @@ ROWS_WHEN_EMPTY = {
     "load_and_clean_csv": 4,
     "clean_and_publish": 4,
     "run_all_reports": 9,
+    "audit_csv_import": 72,
+    "publish_to_catalog": 35,
     "key_uniqueness_audit": 4,
     "null_audit": 28,
     "relationship_audit": 3,
@@ -31,13 +35,37 @@ ROWS_WHEN_EMPTY = {
 }
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes() -> Iterator[None]:
+    """Where tables are treated as large, the plan of every intermediate and published table is checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected tests' queries, run a few at a time since each is too small to occupy Spark."""
 
-    def run(name: str, session: SparkSession, folder: str) -> tuple[list[str], list[tuple], str]:
+    def run(name: str, session: SparkSession, folder: str) -> tuple[list[str], list[tuple]]:
         result = QUERIES[name](session, folder)
-        return result.columns, rows_of(result), plan_of(result)
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        rows = rows_of(result)
+        if rows:
+            assert_scalable(result)
+        return result.columns, rows
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool, futures = ThreadPoolExecutor(4), {}
@@ -56,16 +84,15 @@ def test_every_statement_belongs_to_a_query():
 @pytest.mark.parametrize("name", DEFINITIONS)
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_query_matches_its_statement(request, results, name, tables):
-    columns, rows, plan = results[name, tables].result()
+    columns, rows = results[name, tables].result()
     expected_columns, expected_rows = run_sql(request.getfixturevalue(tables), DEFINITIONS[name])
     assert expected_rows, "the tables should give the query something to find"
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_query_copes_with_empty_tables(results, name, tables):
-    _, rows, _ = results[name, tables].result()
+    _, rows = results[name, tables].result()
     assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)

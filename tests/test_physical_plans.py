@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tillwise import Shop
+from tillwise.analytics.sales import revenue_rollup
+from tillwise.plans.monthly_load import in_months
 from tillwise.plans.queries import clean_and_publish
 from tillwise.reports import brands, customers, orders
 from tillwise.schemas import ITEM_PRODUCT, ORDER_CUSTOMER, ORDERS
@@ -45,6 +47,23 @@ def test_copies_of_items_and_orders_are_removed_without_a_shuffle_of_their_own(s
         assert not [keys for keys in shuffles(plan_of(report(shop))) if keys[0] == "order_id" and len(keys) > 1]
 
 
+def test_the_rollup_joins_products_once_and_expands_only_totals(shop):
+    plan = plan_of(revenue_rollup(shop))
+    assert shuffles(plan).count(["product_id", "_lane"]) == 2
+    assert not [keys for keys in shuffles(plan) if "order_id" in keys and keys != ["order_id"]]
+    assert "order_id" not in plan.split("Expand")[0]
+
+
+def test_orders_are_deduplicated_in_the_shuffle_that_joins_them_to_their_items(shop):
+    for report in (customers.above_average_buyers(shop, ["Arvo"]), customers.top_product_buyers(shop)):
+        assert ["order_id", "customer_id"] not in shuffles(plan_of(report))
+
+
+def test_the_months_of_a_load_reach_the_scan(shop):
+    plan = plan_of(shop.stored(ORDERS).where(in_months(["undated", "2017-02-01"])))
+    assert re.search(r"PushedFilters: \[Or\(IsNull\(order_date\),And\(GreaterThanOrEqual\(order_date,2017-02-01", plan)
+
+
 def test_a_mass_of_copies_is_combined_before_any_shuffle(spark_at_scale, odd_dir):
     plan = plan_of(orders.daily_online_orders(Shop.open(spark_at_scale, odd_dir)))
     assert ["order_id", "customer_id", "order_date"] in shuffles(plan)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.sales import is_approved, is_dated, money_total, revenue
+from tillwise.operators.joins import join_null_safe
 from tillwise.shop import Shop
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import TableStore
 
 BUYER_SKETCHES = "brand_buyer_sketches"
@@ -41,15 +43,18 @@ def brand_buyers(sketches: DataFrame, period: Column) -> DataFrame:
 def order_value_quantiles(shop: Shop, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of the value of approved orders per industry. Each is the value of a real order."""
     orders = shop.orders(where=is_approved(), customers=shop.customers("industry"))
-    values = (
+    values = materialize(
         shop.items("quantity", orders=orders, products=shop.products("list_price"))
         .groupBy("order_id", "industry")
         .agg(money_total(revenue()).alias("order_value"))
     )
-    quantiles = F.percentile_approx("order_value", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY)
-    return (
+    # The summary holds doubles, which round off the cents of huge values. So each is traced back to its order.
+    values = values.withColumn("rounded", F.col("order_value").cast("double"))
+    quantiles = F.percentile_approx("rounded", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY)
+    estimates = (
         values.groupBy("industry")
         .agg(F.count("*").alias("n_orders"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("quantiles"))
-        .select("industry", "n_orders", F.explode("quantiles").alias("pct", "order_value"))
-        .select("industry", "pct", "n_orders", "order_value")
+        .select("industry", "n_orders", F.explode("quantiles").alias("pct", "rounded"))
     )
+    traced = join_null_safe(values, materialize(estimates), ["industry", "rounded"])
+    return traced.groupBy("industry", "pct", "n_orders").agg(F.min("order_value").alias("order_value"))

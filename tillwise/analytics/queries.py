@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.analytics import baskets, customers, estimates, products, sales
+from tillwise.analytics import baskets, customers, estimates, movements, products, sales
 from tillwise.shop import Shop
 from tillwise.sources.store import TableStore
 
@@ -30,6 +30,16 @@ def daily_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_order_trend(Shop.open(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returning, growing, shrinking and lapsed customers."""
+    return movements.revenue_bridge(Shop.open(spark, data_dir))
+
+
+def unusual_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a state has far more or fewer orders than usual for that weekday."""
+    return movements.unusual_order_days(Shop.open(spark, data_dir))
+
+
 def top_products_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each product line in each state."""
     return products.top_products_per_state(Shop.open(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
@@ -59,20 +59,34 @@ def revenue_rollup(shop: Shop) -> DataFrame:
     `grain` tells a subtotal from a group whose brand or line is null.
     """
     products = shop.products("brand", "product_line", "list_price", "standard_cost")
-    grain = F.when(F.grouping("brand") == 1, "total").when(F.grouping("product_line") == 1, "brand").otherwise("line")
-    measures = {
-        "n_orders": F.count_distinct("order_id"),
-        "units": total("quantity"),
-        "revenue": money_total(revenue()),
-        "margin": money_total(margin()),
-    }
-    return (
-        shop.items("quantity", orders=shop.order_ids(is_approved()), products=products)
-        .rollup("brand", "product_line")
-        .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))
-        .select("grain", "brand", "product_line", *measures)
+    items = shop.items("quantity", orders=shop.orders(where=is_approved()), products=products)
+    # The items arrive by order, so an order's rows can be summed and marked without moving them again.
+    per_order = items.groupBy("order_id", "brand", "product_line").agg(
+        total("quantity").alias("units"), money_total(revenue()).alias("revenue"), money_total(margin()).alias("margin")
+    )
+    # With one row marked per order and one per order and brand, distinct orders can be added up like the rest.
+    in_order = Window.partitionBy("order_id").orderBy("brand")
+    place, brand_place = F.row_number().over(in_order), F.rank().over(in_order)
+    amounts = [F.sum(name).alias(name) for name in ("units", "revenue", "margin")]
+    lines = (
+        per_order.withColumns({"opens_order": place == 1, "opens_brand": place == brand_place})
+        .groupBy("brand", "product_line")
+        .agg(
+            F.count_if("opens_order").alias("n_total"),
+            F.count_if("opens_brand").alias("n_brand"),
+            F.count("*").alias("n_line"),
+            *amounts,
+        )
     )
 
+    def by_grain(in_total: Column | str, per_brand: Column | str, per_line: Column | str) -> Column:
+        over_brands, over_lines = F.grouping("brand") == 1, F.grouping("product_line") == 1
+        return F.when(over_brands, in_total).when(over_lines, per_brand).otherwise(per_line)
+
+    grain, n_orders = by_grain("total", "brand", "line"), by_grain(F.sum("n_total"), F.sum("n_brand"), F.sum("n_line"))
+    levels = lines.rollup("brand", "product_line").agg(grain.alias("grain"), n_orders.alias("n_orders"), *amounts)
+    return levels.select("grain", "brand", "product_line", "n_orders", "units", "revenue", "margin")
+
 
 def monthly_brand_growth(shop: Shop) -> DataFrame:
     """Each brand's approved revenue per month, against the calendar month before and through the year."""
