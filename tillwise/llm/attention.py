@@ -45,7 +45,7 @@ class GatedAttention:
             "attention": (ATTENTION_SIZE,),
         }
         weights = {name: self._random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
-        weights |= {"encoder_bias": np.zeros(ENCODING_SIZE), "output": np.zeros(ENCODING_SIZE), "output_bias": np.zeros(1)}
+        weights |= {name: np.zeros(ENCODING_SIZE) for name in ("encoder_bias", "output")} | {"output_bias": np.zeros(1)}
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     def predict(self, members: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +60,8 @@ class GatedAttention:
         momentum, energy = dict.fromkeys(self.weights, 0), dict.fromkeys(self.weights, 0)
         for step in range(1, steps + 1):
             bags = self._random.choice(len(labels), min(BAGS_PER_STEP, len(labels)), replace=False)
-            gradients = self.gradients(members[ranges(offsets[bags], sizes[bags])], offsets_of(sizes[bags]), labels[bags])
+            drawn = members[ranges(offsets[bags], sizes[bags])]
+            gradients = self.gradients(drawn, offsets_of(sizes[bags]), labels[bags])
             rate = LEARNING_RATE * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for name, values in self.weights.items():
                 gradient = gradients[name] + (0 if name.endswith("bias") else WEIGHT_DECAY * values)

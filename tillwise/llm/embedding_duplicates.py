@@ -168,7 +168,8 @@ def _sorted_blocks(vectors: DataFrame, grid: _Grid, block_rows: int) -> DataFram
     located = map_batches(columns, grid.locate, f"node long, copies long, embedding {vector_type}, cell array<int>")
     ordered = scan_in_order(located, [], ["cell", "node"], position=sum_before(F.lit(1))).drop("cell")
     numbered = gather(ordered.withColumn("block", F.expr(f"position div {block_rows}")), ["block"], "position")
-    return materialize(map_batches(numbered, grid.pack, "block long, low array<double>, high array<double>, content binary"))
+    schema = "block long, low array<double>, high array<double>, content binary"
+    return materialize(map_batches(numbered, grid.pack, schema))
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -157,7 +157,9 @@ def learn_language_model(
     return LanguageModel(counts.select("word", "n"), *totals, lexicon, masses, Predictor.of(parameters))
 
 
-def _train(texts: DataFrame, start: Parameters, lexicon: Lexicon, frequencies: np.ndarray, seed: list[int]) -> Parameters:
+def _train(
+    texts: DataFrame, start: Parameters, lexicon: Lexicon, frequencies: np.ndarray, seed: list[int]
+) -> Parameters:
     def train_copy(batches: Batches) -> np.ndarray | None:
         trainer = Trainer(start, frequencies, [*seed, TaskContext.get().partitionId()])
         for batch in text_slices(batches):

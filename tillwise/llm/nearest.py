@@ -113,8 +113,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, group_size:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
     sphere = Sphere(width, max(stored.metrics["radius"], 1))
-    sample = stored.rows.orderBy(F.xxhash64("vec_id")).limit(min(math.isqrt(n_rows), MAX_PIVOTS)).select("vector")
-    pivots = np.unique(sphere.data_points(sample.toArrow()["vector"].combine_chunks()), axis=0)
+    pivots = np.unique(sphere.data_points(_draw_pivots(stored.rows, n_rows)), axis=0)
     located = materialize(_locate(stored.rows, sphere, pivots))
     stored.drop()
 
@@ -152,6 +151,13 @@ def plan_routes(located: DataFrame, pivots: np.ndarray, n_rows: int, k: int, gro
     return Routes(region_of_cell, n_groups, np.array(min_radii, np.float32), int(n_shards))
 
 
+def _draw_pivots(rows: DataFrame, n_rows: int) -> pa.ListArray:
+    n_pivots, draw = min(math.isqrt(n_rows), MAX_PIVOTS), F.xxhash64("serial")
+    # Thinned out first, or every partition would send its own `n_pivots` rows to one task.
+    shortlist = rows.where(F.pmod(draw, F.lit(max(n_rows // (4 * n_pivots), 1))) == 0)
+    return shortlist.orderBy(draw).limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks()
+
+
 def _locate(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFrame:
     """Each row's cell and distance from the pivot, as data and as a query. Other rows have `query_cell` -1."""
 
@@ -164,7 +170,8 @@ def _locate(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFrame:
             as_data = nearest_pivots(sphere.data_points(batch["vector"]), pivots)
             yield batch["serial"], batch["vec_id"], batch["vector"], *as_data, query_cells, query_radii
 
-    schema = "serial long, vec_id long, vector array<long>, cell int, radius double, query_cell int, query_radius double"
+    places = "cell int, radius double, query_cell int, query_radius double"
+    schema = f"serial long, vec_id long, vector array<long>, {places}"
     return map_batches(rows.drop("squared"), locate, schema)
 
 

@@ -82,7 +82,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select(
-        "sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+        "sequence_id",
+        joined.alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.offset").alias("offsets"),
     )
 
 

@@ -38,7 +38,8 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = text_offsets[text_of] + ranges(0, n_passages) * text_bytes[text_of] // n_passages[text_of]
     bounds = np.append(starts, len(content))
 
-    shares = [_character_shares(content, bounds), _word_shares(content, bounds, text_of), np.diff(bounds) / PASSAGE_BYTES]
+    fullness = np.diff(bounds) / PASSAGE_BYTES
+    shares = [_character_shares(content, bounds), _word_shares(content, bounds, text_of), fullness]
     return np.sqrt(np.column_stack(shares), dtype=np.float32), offsets_of(n_passages)
 
 

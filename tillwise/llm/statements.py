@@ -25,7 +25,8 @@ COSINE_COMPONENTS = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding) AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS (
     SELECT one.vec_id, other.vec_id AS neighbour
     FROM usable AS one JOIN usable AS other ON one.vec_id <> other.vec_id
@@ -65,7 +66,8 @@ WITH usable AS (
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
-    SELECT query.vec_id AS query_id, candidate.vec_id, list_inner_product(query.vector, candidate.vector)::BIGINT AS score
+    SELECT query.vec_id AS query_id, candidate.vec_id,
+           list_inner_product(query.vector, candidate.vector)::BIGINT AS score
     FROM usable AS query JOIN usable AS candidate ON query.vec_id <> candidate.vec_id
     WHERE query.vec_id % 50 = 0
 )

@@ -28,7 +28,9 @@ from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import materialize
 
-INDEX_SCHEMA = "page_id long, url string, record_type string, payload_digest string, file string, offset long, length long"
+INDEX_SCHEMA = (
+    "page_id long, url string, record_type string, payload_digest string, file string, offset long, length long"
+)
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long,"
     " payload_bytes long, payload_digest string, payload binary"
@@ -134,7 +136,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     keyed = pages.select("page_id", F.make_valid_utf8("url").alias("url"), text_or_empty("html"))
     keyed = keyed.withColumn("content", F.sha2("text", 256))
     sharable = materialize(keyed.where(F.octet_length("text") >= min_revisit_bytes).drop("text"))
-    groups = sharable.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    last = F.max(F.struct("page_id", "url"))
+    groups = sharable.groupBy("content").agg(last.alias("original"), F.count("*").alias("n"))
     originals = materialize(groups.where(F.col("n") > 1).drop("n"))
     found = lookup(keyed, originals, "content", find_hot_keys(sharable, "content"), "left")
     return found.select("page_id", "url", F.col("text").cast("binary"), "original")
