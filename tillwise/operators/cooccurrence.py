@@ -64,7 +64,7 @@ def frequent_sets(groups: Groups, min_count: int) -> DataFrame:
         # A set one larger than these would have more subsets among them than there are.
         if level.metrics["n"] <= len(found):
             return union_all(found)
-        occurrences = occurrences.join(level.rows, "members", "left_semi")
+        occurrences = materialize(occurrences.where(F.size("rest") > 0).join(level.rows, "members", "left_semi"))
 
 
 def small_group_edges(groups: Groups) -> DataFrame:
