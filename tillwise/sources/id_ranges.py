@@ -17,8 +17,10 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 MAX_RANGES = 256
 
 
-def near_ids(ids: DataFrame) -> Column:
-    """A condition that a scan can use, true at least for all values of the one integer column of stored `ids`."""
+def near_ids(table: DataFrame, ids: DataFrame) -> Column:
+    """A condition for the scan of `table`, true at least for all values of the one integer column of stored `ids`."""
+    if is_small(table):
+        return F.lit(True)
     (column,) = ids.columns
     low, high = ids.agg(F.min(column), F.max(column)).first()
     if low is None:
@@ -40,4 +42,4 @@ class Directory:
 
     def near(self, batch: DataFrame) -> DataFrame:
         """All rows that the stored `batch` refers to, and as few others as the scan can manage."""
-        return self._rows if is_small(self._rows) else self._rows.where(near_ids(batch.select(self._key)))
+        return self._rows.where(near_ids(self._rows, batch.select(self._key)))

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tillwise.operators.constraints import ConstraintViolation
 from tillwise.operators.joins import join_null_safe
 from tillwise.schemas import FLAG, ID, TABLES, schema_of
-from tillwise.session import concurrently, is_small
+from tillwise.session import concurrently
 from tillwise.sources.files import Location
 from tillwise.sources.id_ranges import SMALL_PAGES, near_ids
 from tillwise.sources.scratch import temporary_folder
@@ -100,6 +100,11 @@ class TableStore:
             rows = join_null_safe(rows, changes, entry["key"], "left_anti").unionByName(changes)
         return rows.where(~F.col("_deleted").eqNullSafe(True)).select(*schema.names)
 
+    def ever_written(self, table: str, near: DataFrame) -> DataFrame:
+        """For a table whose keys are only ever added: at least the rows with an id in `near`, without merging."""
+        rows = self._scan(self.folders(table), self.schema(table))
+        return rows.where(near_ids(rows, near))
+
     def create_views(self, prefix: str = "") -> None:
         """Let SQL in this session query every table as `<prefix><table>`."""
         for table in self.tables:
@@ -253,7 +258,7 @@ class TableStore:
 
 
 def _narrowing(table: DataFrame, ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    nearby = F.lit(True) if is_small(table) else near_ids(ids)
+    nearby = near_ids(table, ids)
     return lambda rows: rows.where(nearby).join(ids.distinct(), ids.columns, "left_semi")
 
 

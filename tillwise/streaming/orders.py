@@ -59,7 +59,7 @@ def daily_online_orders(shop: Shop, orders: DataFrame) -> StreamJob:
         visits = batch.groupBy(*visit).count().join(customers.near(batch), "customer_id")
         first_visits = visits.select(*visit)
         if DAILY_CUSTOMERS in store:
-            seen = store.read(DAILY_CUSTOMERS, matching=batch.select("customer_id"))
+            seen = store.ever_written(DAILY_CUSTOMERS, near=batch.select("customer_id"))
             first_visits = first_visits.join(seen, visit, "left_anti")
         newly_seen = store.stage_upsert(DAILY_CUSTOMERS, first_visits, visit)
         counts = visits.select("order_date", "count", F.lit(0))
