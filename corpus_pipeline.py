@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns of `docs`. `sf_dir` is the folder of the tables `documents` and `labels`.
+
+Awkward rows need no preparation. Texts of any length are read whole, further columns are carried
+along up to the packing, and a stage that gets no rows returns none. Each stage says the rest.
 """
 
 from __future__ import annotations
@@ -17,27 +20,44 @@ from tillwise.sources.scratch import ScratchTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, does not find good."""
+    """Drop the documents that a classifier, trained on the labelled ones, does not find good.
+
+    A null text is judged as an empty one, and repeated rows share their fate. Without any label
+    nothing is found good.
+    """
     return keep_good(docs, learn_quality(docs, read_corpus_table(spark, sf_dir, "labels")), MIN_QUALITY)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in none of the corpus's languages."""
+    """Drop the documents whose text is in none of the corpus's languages.
+
+    That includes null and empty texts and those without a letter. A row with a null `lang` teaches
+    nothing but is judged like any other, and repeated rows share their fate.
+    """
     return keep_languages(docs, learn_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Of repeated rows one stays, as does one of all null and empty texts. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources: a document stands once for each time that it is drawn, or not at all."""
+    """Even out the sources: a document stands once for each time that it is drawn, or not at all.
+
+    Null is a source like any other, a null or empty text weighs one token, and repeated rows are drawn together.
+    """
     return mix_sources(docs).rows
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every drawn document its place in a training sequence."""
+    """Give every piece of every drawn document its place in a training sequence.
+
+    Each row is packed, also if it repeats another or has no id. A null or empty text is the end id alone.
+    """
     return place_documents(docs)
 
 
