@@ -82,3 +82,7 @@ def test_orders_and_items_leave_and_return_with_their_parents(spark, store, tmp_
     assert hours == {10: 0, 20: 0, 30: 0, 40: 4}
     assert [store.read(table.name).schema for table in TABLES] == [table.schema for table in TABLES]
     assert rows_of(store.read("orphan_order_items").select("product_id")) == [(99,)]
+
+    clean_and_publish(spark, folder, store.folder)
+    store = TableStore(spark, store.folder)
+    assert deliver([(1, 1, "delete", at(2))], []) == [(20, 1)]

@@ -52,6 +52,7 @@ def stage_import(store: TableStore, lines: DataFrame, table: Table, *, append: b
 def import_delivery(store: TableStore, lines: DataFrame, table: Table) -> DataFrame:
     """Append the files among `lines` that were not loaded before, and return the whole raw table."""
     store.commit(*_stage_new_files(store, lines, table))
+    store.compact()
     return store.read(table.raw_name)
 
 
@@ -88,6 +89,7 @@ def import_folder(store: TableStore, folder: str) -> int:
         lines = read_lines(spark, file_paths(folder, new), first_line_id=last_line_id + 1)
         staged = concurrently(spark, lambda table: _stage_new_files(store, lines, table), TABLES)
         store.commit(*(change for changes in staged for change in changes), last_line_id=last_line_id + lines.count())
+        store.compact()
     return len(new)
 
 

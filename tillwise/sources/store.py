@@ -86,6 +86,10 @@ class TableStore:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._entry(table)["schema"])
 
+    def is_upserted(self, table: str) -> bool:
+        """Whether the table has taken changes by key since it was last replaced."""
+        return bool(self._entry(table)["key"])
+
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's current rows, optionally only those whose id occurs in the one key column of `matching`."""
         entry, folders, schema = self._entry(table), self.folders(table), self.schema(table)
@@ -187,6 +191,10 @@ class TableStore:
         self.commit(self.stage(table, rows))
         return self.read(table)
 
+    def unpublish(self, *tables: str) -> None:
+        """Take these tables, if there are such, out of the next commit. Their files stay."""
+        self._tables = {table: entry for table, entry in self._tables.items() if table not in tables}
+
     def compact(self, max_folders: int = MAX_CHANGE_FOLDERS) -> None:
         """Fold the newest folders of appended and upserted tables that have gathered too many.
 
