@@ -22,16 +22,16 @@ from operator import itemgetter
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_hexdigest
 
-from tillwise.llm.arrays import binary_array
+from tillwise.functions.numbers import total
 from tillwise.llm.probminhash import Shingles, probability_jaccard, shingle, sketch
 from tillwise.llm.selection import IdList
 from tillwise.llm.tasks import gather, text_or_empty, text_slices
 from tillwise.operators.batches import Batches, map_batches
 from tillwise.operators.components import connected_components
-from tillwise.operators.joins import HotKeys, find_hot_keys, lookup
-from tillwise.sources.scratch import ScratchTable, materialize
+from tillwise.operators.joins import HotKeys, hot_keys_among, lookup
+from tillwise.sources.scratch import ScratchTable, in_few_files, materialize
 
 # Documents on each side of a tile, give or take the unevenness of a hash.
 CHUNK = 128
@@ -70,14 +70,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     texts = documents.where(F.isnotnull("doc_id")).select("doc_id", "text")
     signing = partial(_sign, similarity=similarity)
     signed = materialize(
-        map_batches(texts.select("doc_id", text_or_empty()), signing, "doc_id long, digest binary, sketch binary")
+        map_batches(texts.select("doc_id", text_or_empty()), signing, "doc_id long, digest string, sketch binary")
     )
-    distinct = materialize(signed.groupBy("digest", "sketch").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+    counted = signed.groupBy("digest", "sketch").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    distinct = ScratchTable(in_few_files(counted), n=F.count("*"), n_rows=total("n"), largest=F.max("n"))
 
-    originals = distinct.where(F.col("n") > 1).select("digest", F.col("doc_id").alias("neighbour"))
-    copies = signed.select(F.hex("digest").alias("digest"), F.col("doc_id").alias("node"))
-    copy_links = lookup(copies, originals.withColumn("digest", F.hex("digest")), "digest", find_hot_keys(copies, "digest"))
-    roots = connected_components(copy_links.select("node", "neighbour").union(_near_links(distinct, texts, similarity)))
+    originals = distinct.rows.where(F.col("n") > 1).select("digest", "n", F.col("doc_id").alias("neighbour"))
+    hot = hot_keys_among(originals.drop("neighbour"), distinct.metrics["n_rows"], distinct.metrics["largest"])
+    copy_links = lookup(signed.select("digest", F.col("doc_id").alias("node")), originals, "digest", hot)
+    near_links = _near_links(distinct.rows, distinct.metrics["n"], texts, similarity)
+    roots = connected_components(copy_links.select("node", "neighbour").union(near_links))
 
     ids = signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
     classes = _with_class(ids, roots)
@@ -98,24 +100,25 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return untouched.union(rows.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")).select("row.*"))
 
 
-def _near_links(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _near_links(distinct: DataFrame, n_distinct: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links (`node`, `neighbour`) that span the classes of the distinct texts."""
     width = 2 * similarity.band_registers
     banded = distinct.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1))))
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, width))
     entries = banded.select("doc_id", "band", bucket.alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
-    shared = ScratchTable(sizes.where(F.col("size") > 1), n_crowded=F.count_if(F.col("size") > CHUNK))
-    hot = find_hot_keys(entries, "bucket") if shared.metrics["n_crowded"] else HotKeys()
-    members = materialize(lookup(entries, shared.rows, "bucket", hot))
+    shared = ScratchTable(in_few_files(sizes.where(F.col("size") > 1)), largest=F.max("size"))
+    largest = shared.metrics["largest"] or 0
+    hot = hot_keys_among(shared.rows.select("bucket", "size"), n_distinct * similarity.n_bands, largest)
+    members = materialize(in_few_files(lookup(entries, shared.rows, "bucket", hot)))
 
     suspects = materialize(IdList(members.select("doc_id").distinct()).pick(texts).select("doc_id", text_or_empty()))
-    if shared.metrics["n_crowded"]:
+    if largest > CHUNK:
         roots = connected_components(_verify(_leader_trials(members), suspects, similarity))
-    else:
-        roots = texts.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
-    trials = _remaining_trials(_with_class(members.drop("size", "leader"), roots), distinct, hot, similarity)
-    return _verify(trials, suspects, similarity).union(roots)
+        classed = materialize(in_few_files(_with_class(members.drop("size", "leader"), roots)))
+        return _verify(_remaining_trials(classed, distinct, hot, similarity), suspects, similarity).union(roots)
+    apart = members.withColumn("class_id", F.col("doc_id"))
+    return _verify(_remaining_trials(apart, distinct, hot, similarity), suspects, similarity)
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def _leader_trials(members: DataFrame) -> DataFrame:
     chosen = crowded.groupBy("doc_id").agg(F.mode("leader", True).alias("leader"), F.max("size").alias("size"))
     # A leader's followers are dealt into jobs of about one chunk, and the leader is copied to each.
     lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / CHUNK))
-    jobs = materialize(chosen.withColumn("job", F.xxhash64("leader", lane)))
+    jobs = materialize(in_few_files(chosen.withColumn("job", F.xxhash64("leader", lane))))
     leaders = jobs.select("job", "leader").distinct().select("job", "leader", F.array().cast("array<long>"))
     return jobs.select("job", "doc_id", F.array("leader").alias("partners")).union(leaders)
 
@@ -143,7 +146,7 @@ def _remaining_trials(members: DataFrame, sketches: DataFrame, hot: HotKeys, sim
         F.ceil((F.sum("n") - F.max("n")) / CHUNK).alias("other_chunks"),
         (F.sum("n") <= CHUNK).alias("is_whole"),
     )
-    undecided = lookup(members, materialize(buckets.where(F.col("other_chunks") > 0)), "bucket", hot)
+    undecided = lookup(members, materialize(in_few_files(buckets.where(F.col("other_chunks") > 0))), "bucket", hot)
 
     # The chunks of the largest class are numbered last, and meet only the other chunks.
     draw, n_other = F.xxhash64("doc_id"), F.col("other_chunks")
@@ -174,13 +177,14 @@ def _verify(trials: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 def _sign(batches: Batches, similarity: Similarity) -> Iterator[Sequence]:
     for batch in text_slices(batches, 1 << 19):
         texts = shingle(batch["text"], similarity.shingle_words)
-        digests = [xxh3_128_digest(b"".join(texts.of_text(number))) for number in range(batch.num_rows)]
+        digests = [xxh3_128_hexdigest(b"".join(texts.of_text(number))) for number in range(batch.num_rows)]
         registers = sketch(texts, similarity.n_registers)
-        yield batch["doc_id"], digests, binary_array(registers.ravel(), np.arange(batch.num_rows + 1) * registers.shape[1])
+        yield batch["doc_id"], digests, [of_one_text.tobytes() for of_one_text in registers]
 
 
 def _compare_sketches(batches: Batches, similarity: Similarity) -> Iterator[Sequence]:
-    rows = (row for batch in batches for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)))
+    columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+    rows = (row for of_one_batch in columns for row in zip(*of_one_batch))
     tiles = groupby(rows, itemgetter(0, 1))
     return _in_batches((job, *trial) for (job, band), tile in tiles for trial in _close_pairs(tile, band, similarity))
 

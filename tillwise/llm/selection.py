@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import ScratchTable
+from tillwise.sources.scratch import ScratchTable, in_few_files
 
 # At eight bytes each, so many ids are far cheaper to send around than texts are to shuffle.
 MAX_BROADCAST_IDS = 4_000_000
@@ -15,7 +15,7 @@ class IdList:
     """A stored and counted column of distinct `doc_id`s. It is broadcast only if the count allows it."""
 
     def __init__(self, ids: DataFrame):
-        stored = ScratchTable(ids.select("doc_id"), n=F.count("*"))
+        stored = ScratchTable(in_few_files(ids.select("doc_id")), n=F.count("*"))
         self.count = stored.metrics["n"]
         self._ids = F.broadcast(stored.rows) if self.count <= MAX_BROADCAST_IDS else stored.rows
 
