@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -129,16 +130,15 @@ def learn_language_model(
     its own copy of the network, and the copies are averaged by the tokens that they saw. So the
     weights, though not the counts, depend a little on how the input is partitioned.
 
-    The counts of `common_words` words are sent to the tasks, and all others are joined; that
-    number has no effect on the scores. Null texts count as empty and repeated rows count each
-    time. With no rows, all words are unseen and all units equally likely.
+    The counts of at most `common_words` words are sent to the tasks, and all others are joined.
+    The first `word_units` of the common words are units of their own. Null texts count as empty
+    and repeated rows count each time. With no rows, all words are unseen and all units equally likely.
     """
     texts = documents.select(text_or_empty())
     partial = map_batches(texts, _count_words, "word string, spelling int, n long")
     counts = materialize(partial.groupBy("word", "spelling").agg(F.sum("n").alias("n")))
 
-    short = counts.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("n"), "word").limit(max(common_words, word_units)).toArrow()
+    common = _commonest(counts, common_words)
     lexicon = Lexicon(common["word"].combine_chunks(), common["n"].to_numpy(), min(word_units, common.num_rows))
 
     n_tokens, n_words = np.zeros((2, SPELLING_UNITS), np.int64)
@@ -157,6 +157,18 @@ def learn_language_model(
     return LanguageModel(counts.select("word", "n"), *totals, lexicon, masses, Predictor.of(parameters))
 
 
+def _commonest(counts: DataFrame, max_words: int) -> pa.Table:
+    """Up to `max_words` words by falling count: all of those above the lowest count that allows it.
+
+    That count is read off a histogram, since a top-k would send k words from every partition to one task.
+    """
+    short, level = counts.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES), F.floor(16 * F.log2("n"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    n_from_top = accumulate(n_words for _, n_words in histogram)
+    too_low = next((row[0] for row, n_words in zip(histogram, n_from_top) if n_words > max_words), -1)
+    return short.where(level > too_low).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _train(
     texts: DataFrame, start: Parameters, lexicon: Lexicon, frequencies: np.ndarray, seed: list[int]
 ) -> Parameters:
