@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from string import ascii_letters, digits
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillwise.llm.arrays import binary_array, byte_view, offsets_of, ranges
+from tillwise.llm.arrays import binary_array, byte_view, offsets_of
 
-# A worker forgets all segments once they and their ids take this much memory.
+# Once segments and ids take this much memory, a worker keeps only the older half, which has the common ones.
 MAX_REMEMBERED_BYTES = 48 << 20
-SEGMENTS_PER_CALL = 512
+SEGMENTS_PER_CALL = 64
 
 # Bytes that are an ASCII letter or digit, and first bytes of characters that are never white space.
 IS_ALPHANUMERIC = np.isin(np.arange(256), list((ascii_letters + digits).encode()))
 STARTS_WORD = IS_ALPHANUMERIC | np.isin(np.arange(256), [*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Marks that end a word. The apostrophe may belong to it, and the bar occurs within special tokens.
+WORD_ENDS = "\n" + punctuation.replace("'", "").replace("|", "")
+ENDS_WORD = np.isin(np.arange(256), list(WORD_ENDS.encode()))
 
 # Holds every kind of cut. A tokenizer that encodes it differently in segments gets whole texts instead.
 PROBE = "It's one of the 1,000.5 tests,  of New York.\nÉté à  Köln... e.g.\n\n  x.com, 'tis 東京 ok \n"
@@ -58,49 +61,46 @@ class SegmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._segments, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([PROBE, "a".join(WORD_ENDS), *specials])
         self.cuts_texts = True
-        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
-        self.cuts_texts = self.encode(pa.array([PROBE]))[0].tolist() == whole
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self.cuts_texts = self.encode(pa.array([probe]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = byte_view(texts)
         is_cut = _safe_cuts(content) if self.cuts_texts else np.zeros(len(content) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        segments = binary_array(content, cuts).dictionary_encode()
-        entries, codes = self._entries(segments.dictionary), segments.indices.to_numpy()
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[codes]
-        return self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _forget(self) -> None:
-        self._segments = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def _entries(self, distinct: pa.Array) -> np.ndarray:
-        """Where each segment stands in the memory, after adding those that were missing."""
-        if self._segments.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        segments = binary_array(content, cuts).cast(pa.binary()).dictionary_encode()
+        ids = self._ids_of(segments.dictionary).take(segments.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each segment, from memory after adding those that were missing."""
+        if self._segments.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._segments, self._ids = (array[: len(array) // 2] for array in (self._segments, self._ids))
         places = pc.index_in(self._segments, value_set=distinct)
         entries = np.full(len(distinct), -1)
         entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(self._segments) + np.arange(len(missing))
-        self._remember(distinct.take(missing))
-        return entries
 
-    def _remember(self, segments: pa.Array) -> None:
-        ids, offsets = [self._ids], [self._offsets]
-        strings = segments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        new = distinct.take(missing)
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._segments = pa.concat_arrays([self._segments, new])
+        return self._ids.take(entries)
+
+    def _tokenize(self, segments: pa.Array) -> pa.ListArray:
+        strings = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = [], np.zeros(len(strings), np.int64)
         for start in range(0, len(strings), SEGMENTS_PER_CALL):
-            some = strings[start : start + SEGMENTS_PER_CALL].tolist()
+            some = strings[start : start + SEGMENTS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            offsets.append(offsets[-1][-1] + np.cumsum(lengths))
-        self._segments = pa.concat_arrays([self._segments, segments])
-        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+            ids += encoding.ids
+            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+        return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), np.array(ids, np.uint32))
 
 
 @lru_cache(maxsize=1)
@@ -109,11 +109,12 @@ def _encoder(definition: str) -> SegmentEncoder:
 
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
-    """Marks the space before a word, and a line end, point or comma right after one."""
+    """Flags the space before a word, and a line end or punctuation mark right after one."""
+    is_alphanumeric, starts_word, ends_word = (
+        np.frombuffer(content.tobytes().translate(table.tobytes()), bool)
+        for table in (IS_ALPHANUMERIC, STARTS_WORD, ENDS_WORD)
+    )
     is_cut = np.zeros(len(content) + 1, bool)
-    this, following = content[:-1], content[1:]
-    spaces = np.flatnonzero(this == ord(" "))
-    is_cut[spaces] = STARTS_WORD[following[spaces]]
-    marks = np.flatnonzero((following == ord("\n")) | (following == ord(".")) | (following == ord(",")))
-    is_cut[marks + 1] = IS_ALPHANUMERIC[this[marks]]
+    is_cut[:-2] = (content[:-1] == ord(" ")) & starts_word[1:]
+    is_cut[1:-1] |= is_alphanumeric[:-1] & ends_word[1:]
     return is_cut
