@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import ranges, scramble
 from tillwise.llm.tasks import gather, runs
 from tillwise.llm.vectors import is_finite
-from tillwise.llm.voronoi import LocalSearch, Sphere, nearest_pivots, needed_radii, tour
+from tillwise.llm.voronoi import LocalSearch, Sphere, nearest_pivots, needed_radii, spread_pivots, tour
 from tillwise.operators.batches import Batches, map_batches
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import ScratchTable, materialize
 
 # Bounds the sample of pivots, the summaries, and the table of radii that is sent to the tasks.
 MAX_PIVOTS = 2048
+SAMPLE_PER_PIVOT = 4
 # Bounds the memory for a group's queries. Larger groups mean fewer copies of the data.
 MAX_GROUP_NUMBERS = 1 << 22
 # The squared length up to which an inner product surely fits in 64 bits.
@@ -86,7 +87,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, group_size:
 
     Vectors hold integers; see `quantise`. The result has `query_id`, `rank` from 1, `vec_id` and
     `score`. Ties go to the smaller id, and a query with fewer than k candidates gets them all.
-    Pivots are a sample of up to `MAX_PIVOTS` rows; they and `group_size` affect only the speed.
+    Up to `MAX_PIVOTS` pivots come from a sample; they and `group_size` affect only the speed.
 
     A row takes no part if its id or vector is null, a component is null, or the vector is so long
     that scores could exceed 64 bits. Shorter vectors are filled up with zeros. Repeated rows are
@@ -113,7 +114,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, group_size:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
     sphere = Sphere(width, max(stored.metrics["radius"], 1))
-    pivots = np.unique(sphere.data_points(_draw_pivots(stored.rows, n_rows)), axis=0)
+    pivots = _draw_pivots(stored.rows, n_rows, sphere)
     located = materialize(_locate(stored.rows, sphere, pivots))
     stored.drop()
 
@@ -151,11 +152,13 @@ def plan_routes(located: DataFrame, pivots: np.ndarray, n_rows: int, k: int, gro
     return Routes(region_of_cell, n_groups, np.array(min_radii, np.float32), int(n_shards))
 
 
-def _draw_pivots(rows: DataFrame, n_rows: int) -> pa.ListArray:
+def _draw_pivots(rows: DataFrame, n_rows: int, sphere: Sphere) -> np.ndarray:
     n_pivots, draw = min(math.isqrt(n_rows), MAX_PIVOTS), F.xxhash64("serial")
-    # Thinned out first, or every partition would send its own `n_pivots` rows to one task.
-    shortlist = rows.where(F.pmod(draw, F.lit(max(n_rows // (4 * n_pivots), 1))) == 0)
-    return shortlist.orderBy(draw).limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks()
+    n_sampled = SAMPLE_PER_PIVOT * n_pivots
+    # Thinned out first, or every partition would send a whole sample of its own to one task.
+    shortlist = rows.where(F.pmod(draw, F.lit(max(n_rows // (2 * n_sampled), 1))) == 0)
+    sample = shortlist.orderBy(draw).limit(n_sampled).select("vector").toArrow()
+    return spread_pivots(sphere.data_points(sample["vector"].combine_chunks()), n_pivots)
 
 
 def _locate(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFrame:

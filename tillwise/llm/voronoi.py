@@ -40,6 +40,17 @@ class Sphere:
         return np.column_stack([matrix / lengths, np.zeros(len(matrix))])
 
 
+def spread_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
+    """Draw distinct pivots, each with odds by its squared distance from those so far, so that no cluster is missed."""
+    random, chosen, squares = np.random.default_rng(0), [0], np.inf
+    while len(chosen) < n_pivots:
+        squares = np.minimum(squares, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+        if not squares.any():
+            break
+        chosen.append(random.choice(len(sample), p=squares / squares.sum()))
+    return sample[chosen]
+
+
 def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's cell, and its distance from that cell's pivot."""
     parts = np.array_split(points, len(points) * len(pivots) // PAIRS_AT_ONCE + 1)
