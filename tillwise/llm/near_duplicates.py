@@ -73,7 +73,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
         map_batches(texts.select("doc_id", text_or_empty()), signing, "doc_id long, digest string, sketch binary")
     )
     counted = signed.groupBy("digest", "sketch").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    distinct = ScratchTable(in_few_files(counted), n=F.count("*"), n_rows=total("n"), largest=F.max("n"))
+    distinct = ScratchTable(counted, n=F.count("*"), n_rows=total("n"), largest=F.max("n"))
 
     originals = distinct.rows.where(F.col("n") > 1).select("digest", "n", F.col("doc_id").alias("neighbour"))
     hot = hot_keys_among(originals.drop("neighbour"), distinct.metrics["n_rows"], distinct.metrics["largest"])
@@ -107,10 +107,10 @@ def _near_links(distinct: DataFrame, n_distinct: int, texts: DataFrame, similari
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, width))
     entries = banded.select("doc_id", "band", bucket.alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
-    shared = ScratchTable(in_few_files(sizes.where(F.col("size") > 1)), largest=F.max("size"))
+    shared = ScratchTable(sizes.where(F.col("size") > 1), largest=F.max("size"))
     largest = shared.metrics["largest"] or 0
     hot = hot_keys_among(shared.rows.select("bucket", "size"), n_distinct * similarity.n_bands, largest)
-    members = materialize(in_few_files(lookup(entries, shared.rows, "bucket", hot)))
+    members = materialize(lookup(entries, shared.rows, "bucket", hot))
 
     suspects = materialize(IdList(members.select("doc_id").distinct()).pick(texts).select("doc_id", text_or_empty()))
     if largest > CHUNK:
