@@ -87,6 +87,21 @@ def test_crowded_buckets_and_chains_lose_no_link(spark_at_scale, monkeypatch):
     assert 60 < len(set(expected.values())) < 100
 
 
+def test_a_row_that_is_repeated_en_masse_is_verified_once(spark, monkeypatch):
+    random, verify, n_texts = Random(17), near_duplicates._verify, []
+    original = prose(random, 200)
+    rows = [*[(7, original)] * 500, (3, edited(random, original, 1)), (9, prose(random, 200))]
+
+    def counting_verify(trials, texts, similarity):
+        n_texts.append(texts.count())
+        return verify(trials, texts, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting_verify)
+    found = near_duplicate_classes(spark.createDataFrame(table("documents", rows)))
+    assert_same_rows(found, [(3, 3, True, 1), (7, 3, False, 500), (9, 9, True, 1)])
+    assert n_texts == [2]
+
+
 def test_one_unchanged_row_of_each_class_stays(documents, document_rows):
     kept = {None, *classes_by_hand([row for row in document_rows if row[0] is not None]).values()}
     assert 2 in kept and 2**62 not in kept

@@ -78,10 +78,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     originals = distinct.rows.where(F.col("n") > 1).select("digest", "n", F.col("doc_id").alias("neighbour"))
     hot = hot_keys_among(originals.drop("neighbour"), distinct.metrics["n_rows"], distinct.metrics["largest"])
     copy_links = lookup(signed.select("digest", F.col("doc_id").alias("node")), originals, "digest", hot)
-    near_links = _near_links(distinct.rows, distinct.metrics["n"], texts, similarity)
+    ids = signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    ids_repeat = ids.where(F.col("n_rows") > 1).count() > 0
+    near_links = _near_links(distinct.rows, distinct.metrics["n"], texts, ids_repeat, similarity)
     roots = connected_components(copy_links.select("node", "neighbour").union(near_links))
 
-    ids = signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
     classes = _with_class(ids, roots)
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"), "n_rows")
 
@@ -100,7 +101,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return untouched.union(rows.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")).select("row.*"))
 
 
-def _near_links(distinct: DataFrame, n_distinct: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _near_links(
+    distinct: DataFrame, n_distinct: int, texts: DataFrame, ids_repeat: bool, similarity: Similarity
+) -> DataFrame:
     """Verified links (`node`, `neighbour`) that span the classes of the distinct texts."""
     width = 2 * similarity.band_registers
     banded = distinct.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1))))
@@ -112,7 +115,9 @@ def _near_links(distinct: DataFrame, n_distinct: int, texts: DataFrame, similari
     hot = hot_keys_among(shared.rows.select("bucket", "size"), n_distinct * similarity.n_bands, largest)
     members = materialize(lookup(entries, shared.rows, "bucket", hot))
 
-    suspects = materialize(IdList(members.select("doc_id").distinct()).pick(texts).select("doc_id", text_or_empty()))
+    picked = IdList(members.select("doc_id").distinct()).pick(texts).select("doc_id", text_or_empty())
+    # All texts of an id meet in one job, so a mass of repeated rows must become one first.
+    suspects = materialize(picked.distinct() if ids_repeat else picked)
     if largest > CHUNK:
         roots = connected_components(_verify(_leader_trials(members), suspects, similarity))
         classed = materialize(in_few_files(_with_class(members.drop("size", "leader"), roots)))
