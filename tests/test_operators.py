@@ -202,6 +202,14 @@ def test_key_checks_tell_null_keys_from_repeated_ones(spark):
         constraints.require_primary_key(rows, ["a", "b"], "lines")
 
 
+def test_line_blocks_show_every_null_repeated_or_dangling_key_and_no_other(spark):
+    sound = [(1, number) for number in (*range(-70, 200), 2**31 - 1, -(2**31))] + [(2, 500)]
+    faulty = [(3, 63), (3, 63), (4, -1), (4, -1), (4, 63), (5, None), (None, 1), (8, 1), (9, 500)]
+    lines = frame(spark, sound + faulty, "id long, line int")
+    found = constraints.faulty_line_blocks(lines, spark.range(7), "id", "line")
+    assert set(rows_of(found)) == {(3, 0), (4, -1), (5, None), (None, 0), (8, 0), (9, 0)}
+
+
 def test_a_null_reference_is_not_dangling(spark):
     children, parents = frame(spark, [(1,), (None,), (9,)], "id long"), spark.range(2)
     assert rows_of(constraints.orphans(children, parents, "id")) == [(9,)]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import plan_of
 from tillwise import Shop
 from tillwise.analytics.sales import revenue_rollup
+from tillwise.operators.constraints import faulty_line_blocks
 from tillwise.plans.monthly_load import in_months
 from tillwise.plans.queries import clean_and_publish
 from tillwise.reports import brands, customers, orders
-from tillwise.schemas import ITEM_PRODUCT, ORDER_CUSTOMER, ORDERS
+from tillwise.schemas import ITEM_PRODUCT, ORDER_CUSTOMER, ORDER_ITEMS, ORDERS
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,11 @@ def test_orders_are_deduplicated_in_the_shuffle_that_joins_them_to_their_items(s
         assert ["order_id", "customer_id"] not in shuffles(plan_of(report))
 
 
+def test_the_key_of_the_items_and_their_orders_are_checked_in_one_shuffle(shop):
+    faults = faulty_line_blocks(shop.stored(ORDER_ITEMS), shop.stored(ORDERS), *ORDER_ITEMS.key)
+    assert shuffles(plan_of(faults)) == [["order_id", "block"]]
+
+
 def test_the_months_of_a_load_reach_the_scan(shop):
     plan = plan_of(shop.stored(ORDERS).where(in_months(["undated", "2017-02-01"])))
     assert re.search(r"PushedFilters: \[Or\(IsNull\(order_date\),And\(GreaterThanOrEqual\(order_date,2017-02-01", plan)

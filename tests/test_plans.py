@@ -106,6 +106,14 @@ def test_an_input_of_the_wrong_shape_is_refused(spark, tmp_path):
         queries.clean_and_publish(spark, folder)
 
 
+@pytest.mark.parametrize(("item", "fault"), [((10, 1, 5), "table order_items"), ((11, 1, 5), "item_order")])
+def test_a_repeated_or_orphaned_item_is_refused_with_its_reason(spark, tmp_path, item, fault):
+    parents = {"raw_customer": [(1,)], "raw_product": [(5,)], "raw_orders": [(10, 1)]}
+    shop = Shop.open(spark, write_tables(tmp_path, **parents, raw_order_items=[(10, 1, 5), item]))
+    with pytest.raises(ConstraintViolation, match=fault):
+        gates.require_keys({table: shop.stored(table) for table in TABLES})
+
+
 def test_gates_publish_only_what_passes(spark, odd_dir, clean_dir, tmp_path):
     raw, clean = Shop.open(spark, odd_dir), Shop.open(spark, clean_dir)
     tables = {table: (raw if table is ORDER_ITEMS else clean).stored(table) for table in TABLES}

@@ -97,6 +97,25 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: str) -> DataFrame
     )
 
 
+def faulty_line_blocks(lines: DataFrame, parent: DataFrame, on: str, number: str) -> DataFrame:
+    """Rows only if the key (`on`, integer `number`) of some line is null or repeated, or its parent is missing.
+
+    Both are decided in one shuffle. The lines of a parent are summed up as one bit mask for each
+    `block` of 64 numbers, so a parent with very many lines is spread over many tasks.
+    """
+    block, own_block = F.col("block"), F.shiftright(number, 6)
+    # Every line also visits block 0, where its parent is.
+    visits = lines.select(on, number, F.explode(F.array_distinct(F.array(own_block, F.lit(0)))).alias("block"))
+    bit = F.when(block == own_block, F.call_function("shiftleft", F.lit(1).cast("long"), F.col(number).bitwiseAND(63)))
+    marks = visits.select(on, "block", bit.alias("bit"), F.lit(False).alias("is_parent"))
+    marks = marks.union(parent.select(on, F.lit(0), F.lit(None), F.lit(True)).where(F.isnotnull(on)))
+    blocks = marks.groupBy(on, "block").agg(
+        (F.count("bit") > F.bit_count(F.bit_or("bit"))).alias("repeats"), F.bool_or("is_parent").alias("has_parent")
+    )
+    is_dangling = (block == 0) & ~F.col("has_parent")
+    return blocks.where(any_null([on, "block"]) | F.col("repeats") | is_dangling).select(on, "block")
+
+
 def primary_key_failure(verdict: Row, name: str, key: Sequence[str]) -> str:
     """Put a failed `check_primary_key` into words."""
     return (
