@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.odd_corpus import is_held_out, prose, run_statement, spoil
 from tests.support import assert_same_rows, frame, rows_of
-from tillwise.llm import queries, statements
+from tillwise.llm import language_id, queries, statements
 from tillwise.llm.attention import GatedAttention
 from tillwise.llm.language_id import LanguageFilters, keep_languages, learn_languages
 from tillwise.llm.language_model import learn_language_model
@@ -88,6 +88,22 @@ def test_odd_texts_get_a_defined_language_and_foreign_ones_are_dropped(documents
     assert_same_rows(keep_languages(documents, filters, ["vé"]), documents.where("lang = 'vé'"))
 
 
+def test_every_gram_is_counted_however_the_texts_are_sliced(monkeypatch):
+    monkeypatch.setattr(language_id, "SMALL_BATCH_BYTES", 600)
+    monkeypatch.setattr(language_id, "SLICES_PER_TALLY", 3)
+    random = Random(18)
+    rows = [*((lang, prose(random, 40, lang)) for lang in ["ka", "vé"] * 20), ("ka", ""), ("none", "12 34")]
+    expected, found = Counter(), Counter()
+    for lang, text in rows:
+        letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+        expected.update((lang, int.from_bytes(letters[at : at + 4], "little")) for at in range(len(letters) - 3))
+
+    batch = pa.record_batch([list(column) for column in zip(*rows)], names=["lang", "text"])
+    for langs, grams, counts in language_id._count_grams([batch]):
+        found.update(dict(zip(zip(langs.to_pylist(), grams.tolist()), counts.tolist())))
+    assert found == expected
+
+
 def test_more_languages_than_one_byte_holds_are_told_apart(spark):
     random, alphabets = Random(6), [[chr(0x430 + 3 * number + step) for step in range(3)] for number in range(11)]
     rows = [(f"l{number}", "".join(random.choices([*own, " "], k=400))) for number, own in enumerate(alphabets)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from string import ascii_lowercase
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import GOLDEN, MIXERS, byte_view, offsets_of, ranges
-from tillwise.llm.tasks import BATCH_BYTES, map_texts, text_or_empty, text_slices
+from tillwise.llm.tasks import SMALL_BATCH_BYTES, map_texts, text_or_empty, text_slices
 from tillwise.operators.batches import Batches, map_batches
 from tillwise.sources.scratch import ScratchTable, in_few_files
 
@@ -28,6 +29,8 @@ GRAM_BYTES = 4
 HASH_FACTORS = (GOLDEN, *MIXERS)
 SLOTS_PER_GRAM = 10
 MAX_LANGUAGES = 1024
+# The n-gram counts of so many slices of text are added up before they leave the worker.
+SLICES_PER_TALLY = 16
 
 # Every ASCII byte that is no lower-case letter reads as a space.
 AS_LETTERS = bytes(byte if byte > 127 or chr(byte) in ascii_lowercase else ord(" ") for byte in range(256))
@@ -123,9 +126,12 @@ def keep_languages(
 def _count_grams(batches: Batches) -> Iterator[Sequence]:
     for batch in batches:
         for language in batch["lang"].unique():
-            for part in text_slices([batch.filter(pc.equal(batch["lang"], language))], 4 * BATCH_BYTES):
-                grams, counts = np.unique(_grams(part["text"])[0], return_counts=True)
-                yield pa.repeat(language, len(grams)), grams, counts
+            parts = text_slices([batch.filter(pc.equal(batch["lang"], language))], SMALL_BATCH_BYTES)
+            tallies = (np.unique(_grams(part["text"])[0], return_counts=True) for part in parts)
+            while some := list(islice(tallies, SLICES_PER_TALLY)):
+                listed, counts = map(np.concatenate, zip(*some))
+                grams, places = np.unique(listed, return_inverse=True)
+                yield pa.repeat(language, len(grams)), grams, np.bincount(places, counts).astype(np.int64)
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_hexdigest
 from tillwise.functions.numbers import total
 from tillwise.llm.probminhash import Shingles, probability_jaccard, shingle, sketch
 from tillwise.llm.selection import IdList
-from tillwise.llm.tasks import gather, text_or_empty, text_slices
+from tillwise.llm.tasks import SMALL_BATCH_BYTES, gather, text_or_empty, text_slices
 from tillwise.operators.batches import Batches, map_batches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import HotKeys, hot_keys_among, lookup
@@ -180,7 +180,7 @@ def _verify(trials: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
 
 def _sign(batches: Batches, similarity: Similarity) -> Iterator[Sequence]:
-    for batch in text_slices(batches, 1 << 19):
+    for batch in text_slices(batches, SMALL_BATCH_BYTES):
         texts = shingle(batch["text"], similarity.shingle_words)
         digests = [xxh3_128_hexdigest(b"".join(texts.of_text(number))) for number in range(batch.num_rows)]
         registers = sketch(texts, similarity.n_registers)
@@ -211,7 +211,7 @@ def _close_pairs(tile: Iterable[tuple], band: int, similarity: Similarity) -> It
 
 def _compare_texts(batches: Batches, similarity: Similarity) -> Iterator[Sequence]:
     def shingled() -> Iterator[tuple]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_BATCH_BYTES):
             texts = shingle(batch["text"], similarity.shingle_words)
             columns = (batch[name].to_pylist() for name in ("job", "doc_id", "partners"))
             yield from zip(*columns, map(texts.of_text, range(batch.num_rows)))

@@ -16,6 +16,8 @@ from tillwise.session import shuffle_partitions
 
 # Text handled at once. The working arrays of a task are a few dozen times as large.
 BATCH_BYTES = 1 << 21
+# The same for work that looks nothing up per batch, and so gains nothing from a larger one.
+SMALL_BATCH_BYTES = 1 << 19
 
 
 def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -23,7 +25,8 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_t
     ship_library(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[start:stop]) for start, stop in _spans(texts, BATCH_BYTES)])
+        _release_freed_memory()
+        return pa.concat_arrays([work(texts[start:stop]) for start, stop in _spans(texts, SMALL_BATCH_BYTES)])
 
     # Marked so that the optimizer does not copy the call into a filter and run it twice.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(text_or_empty(text))
@@ -37,6 +40,7 @@ def text_or_empty(text: Column | str = "text") -> Column:
 def text_slices(batches: Batches, max_bytes: int = BATCH_BYTES) -> Batches:
     """Cut batches so that each holds about `max_bytes` of column `text`. No text is cut."""
     for batch in batches:
+        _release_freed_memory()
         for start, stop in _spans(batch["text"], max_bytes):
             yield batch[start:stop]
 
@@ -59,6 +63,11 @@ def runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]
             yield tuple(column[start] for column in columns), batch.slice(start, stop - start)
 
 
+def _release_freed_memory() -> None:
+    """Arrow keeps what it has freed, where NumPy cannot use it, so a reused worker would hold the peaks of both."""
+    pa.default_memory_pool().release_unused()
+
+
 def _spans(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     # Every row is charged a few hundred bytes more, for what is kept per row however short it is.
     filled = np.cumsum(pc.binary_length(texts).to_numpy() + 256, dtype=np.int64) // max_bytes

@@ -7,6 +7,7 @@ has not met yet go through the tokenizer; the ids of the others are copied from
 from __future__ import annotations
 
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from string import ascii_letters, digits, punctuation
@@ -80,7 +81,7 @@ class SegmentEncoder:
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each segment, from memory after adding those that were missing."""
         if self._segments.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._segments, self._ids = (array[: len(array) // 2] for array in (self._segments, self._ids))
+            self._segments, self._ids = (column[: len(column) // 2] for column in (self._segments, self._ids))
         places = pc.index_in(self._segments, value_set=distinct)
         entries = np.full(len(distinct), -1)
         entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
@@ -93,12 +94,12 @@ class SegmentEncoder:
         return self._ids.take(entries)
 
     def _tokenize(self, segments: pa.Array) -> pa.ListArray:
-        strings = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [], np.zeros(len(strings), np.int64)
+        strings = segments.cast(pa.string())
+        ids, lengths = array("I"), np.zeros(len(strings), np.int64)
         for start in range(0, len(strings), SEGMENTS_PER_CALL):
-            some = strings[start : start + SEGMENTS_PER_CALL]
+            some = strings[start : start + SEGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
+            ids.fromlist(encoding.ids)
             lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), np.array(ids, np.uint32))
 
