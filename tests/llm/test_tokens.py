@@ -46,6 +46,7 @@ def encode_in_segments(encoder: SegmentEncoder, texts: list[str]) -> list[list[i
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_segments_give_the_ids_of_whole_texts_even_when_the_memory_overflows(monkeypatch, name):
     monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_BYTES", 100_000)
+    monkeypatch.setattr(tokenizer, "BLOCK_BYTES", 20_000)
     pieces = [*"  \n\t.,'sSa1éΣ東🚲\u00a0\u2003\u3000\u0085\u0301\x1c<"]
     pieces += [*"!_=|\u0338", "'re", "<|endoftext|>", " the"]
     random, plain = Random(2), load(name)

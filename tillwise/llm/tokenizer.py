@@ -23,6 +23,9 @@ from tillwise.llm.arrays import binary_array, byte_view, offsets_of
 
 # Once segments and ids take this much memory, a worker keeps only the older half, which has the common ones.
 MAX_REMEMBERED_BYTES = 48 << 20
+# They are kept in blocks of at least this size, so that adding some never copies them all.
+BLOCK_BYTES = 1 << 20
+REMEMBERED = pa.schema({"segment": pa.binary(), "ids": pa.list_(pa.uint32())})
 SEGMENTS_PER_CALL = 64
 
 # Bytes that are an ASCII letter or digit, and first bytes of characters that are never white space.
@@ -62,7 +65,7 @@ class SegmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._segments, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._blocks: list[pa.RecordBatch] = []
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([PROBE, "a".join(WORD_ENDS), *specials])
         self.cuts_texts = True
@@ -80,18 +83,24 @@ class SegmentEncoder:
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each segment, from memory after adding those that were missing."""
-        if self._segments.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._segments, self._ids = (column[: len(column) // 2] for column in (self._segments, self._ids))
-        places = pc.index_in(self._segments, value_set=distinct)
-        entries = np.full(len(distinct), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._segments) + np.arange(len(missing))
+        known = pa.Table.from_batches(self._blocks, REMEMBERED)
+        places = pc.index_in(known["segment"], value_set=distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        entries = np.empty(len(distinct), np.int64)
+        entries[np.concatenate([found, missing])] = np.arange(len(distinct))
 
         new = distinct.take(missing)
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
-        self._segments = pa.concat_arrays([self._segments, new])
-        return self._ids.take(entries)
+        new_ids = self._tokenize(new)
+        self._remember(pa.record_batch([new, new_ids], schema=REMEMBERED))
+        return pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids]).take(entries)
+
+    def _remember(self, block: pa.RecordBatch) -> None:
+        if self._blocks and self._blocks[-1].nbytes < BLOCK_BYTES:
+            block = pa.concat_batches([self._blocks.pop(), block])
+        self._blocks.append(block)
+        if sum(kept.nbytes for kept in self._blocks) > MAX_REMEMBERED_BYTES:
+            del self._blocks[len(self._blocks) // 2 :]
 
     def _tokenize(self, segments: pa.Array) -> pa.ListArray:
         strings = segments.cast(pa.string())
