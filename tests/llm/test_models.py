@@ -52,7 +52,8 @@ def test_odd_documents_get_exact_counts_when_most_words_must_be_joined(documents
         )
         for doc_id, own in ((row[0], tokens(row[1])) for row in document_rows)
     ]
-    model = learn_language_model(documents.where("source = 'large'"), word_units=20, common_words=50)
+    model = learn_language_model(documents.where("source = 'large'"), min_count=100)
+    assert len(model.lexicon.words) == sum(n >= 100 for n in counts.values()) < len(counts) / 10
     scores = rows_of(model.score(documents))
     assert (model.n_tokens, model.n_words) == (counts.total(), len(counts))
     assert_same_rows([row[:4] for row in scores], expected)
@@ -61,6 +62,19 @@ def test_odd_documents_get_exact_counts_when_most_words_must_be_joined(documents
     assert model.unit_masses.sum() == counts.total() + len(counts) + 256
 
 
+def test_words_of_like_spelling_and_count_are_told_apart_in_a_large_vocabulary(spark):
+    # Made-up words. Those of the pairs share their first bytes and their count, and 2,000 others are commoner.
+    random, filler = Random(20), [f"{number}x" for number in range(2000)]
+    phrases = filler + [f"first{number} second{number}" for number in range(8)]
+    shuffled = [filler, *(random.sample(phrases, len(phrases)) for _ in range(170))]
+    texts = frame(spark, [(" ".join(text),) for text in shuffled], "text string").coalesce(1)
+    asked = [(8 * one + other, f"first{one} second{other}") for one in range(8) for other in range(8)]
+    scored = learn_language_model(texts).score(frame(spark, asked, "doc_id long, text string"))
+    scores = scored.toPandas().sort_values("doc_id").score.to_numpy().reshape(8, 8)
+    assert scores.argmax(axis=1).tolist() == list(range(8))
+    assert scores.diagonal().mean() - scores.mean() > 0.3
+
+
 def test_the_language_model_beats_the_unigram_baseline_on_held_out_documents(spark, medium_dir):
     scores = queries.log_bilinear_scores(spark, medium_dir).toPandas()
     held_out = pa.table({"doc_id": [doc_id for doc_id in scores.doc_id if is_held_out(doc_id, 7)]})

@@ -1,10 +1,10 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text. The network predicts units. Each of the most frequent words is a unit, and every other word
-belongs to the unit of its first bytes. Within a unit, words share the probability by their counts
-plus one, and one more count is kept for unseen words. So the model covers every word, while only
-the table of counts, which stays distributed, grows with the corpus.
+text. The network predicts units. Every word that reaches a minimum count is a unit with its own
+context and output vector, so the network grows with the vocabulary, and each task holds a copy.
+A rarer or unseen word belongs to the unit of its first bytes. Within such a unit, words share the
+probability by their counts plus one, and one more count is kept for unseen words.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +21,66 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import Words, byte_view, owners, scramble, split_words
+from tillwise.llm.arrays import Words, byte_view, offsets_of, owners, scramble, split_words
 from tillwise.llm.log_bilinear import Parameters, Predictor, Trainer, trigrams
-from tillwise.llm.tasks import text_or_empty, text_slices
-from tillwise.operators.batches import Batches, map_batches, sum_vectors
-from tillwise.sources.scratch import materialize
+from tillwise.llm.tasks import gather, runs, text_or_empty, text_slices
+from tillwise.llm.vectors import pack_arrays, unpack_arrays
+from tillwise.operators.batches import Batches, map_batches
+from tillwise.sources.scratch import ScratchTable, in_few_files, materialize
 
 # No word can be a space, so that can stand for the end of a text.
 END = " "
 SPELLING_UNITS = 256
 SPELLING_BYTES = 3
-# Longer words are never sent to the tasks, which bounds the size of the lexicon.
-MAX_COMMON_WORD_BYTES = 32
+# So many of the commonest words are each a class, which spares their tokens the second softmax.
+SINGLE_WORD_CLASSES = 128
+# The other words are put into classes within bands of rank, each ending this many times later than the last.
+BAND_GROWTH = 8
+# Rows of weights that travel together when the tasks' copies are averaged.
+BLOCK_ROWS = 4096
 # A task passes its word counts on to the shuffle once they take this much memory.
 MAX_PENDING_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words and their counts, by falling count. The first `n_own` are units of their own."""
+    """The words that are units of their own and their counts, class by class. The spelling units are the last class."""
 
     words: pa.Array
     counts: np.ndarray
-    n_own: int
+    class_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pa.Table) -> Lexicon:
+        """Put all rows of (`word`, `n`) into classes of like count and spelling.
+
+        The number and the size of the classes both grow with the square root of the vocabulary.
+        """
+        ranked = counts.sort_by([("n", "descending"), ("word", "ascending")])
+        start = min(SINGLE_WORD_CLASSES, len(ranked))
+        bands, sizes = [ranked[:start]], [1] * start
+        while start < len(ranked):
+            band = ranked[start : start * BAND_GROWTH].sort_by("word")
+            # Every token pays for the number of classes, but only a band's own tokens for their size.
+            size = 4 * math.isqrt(len(band))
+            sizes += [min(size, len(band) - first) for first in range(0, len(band), size)]
+            bands.append(band)
+            start += len(band)
+        ordered = pa.concat_tables(bands)
+        return cls(ordered["word"].combine_chunks(), ordered["n"].to_numpy(), offsets_of([*sizes, SPELLING_UNITS]))
 
     @property
     def n_units(self) -> int:
-        return self.n_own + SPELLING_UNITS
+        return len(self.words) + SPELLING_UNITS
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each distinct word, and its count, which is 0 if the word is not listed."""
         places = pc.index_in(self.words, value_set=vocabulary)
-        listed, ranks = places.drop_null().to_numpy(), pc.indices_nonzero(places.is_valid()).to_numpy()
-        units, counts = self.n_own + _spelling_units(vocabulary), np.zeros(len(vocabulary), np.int64)
-        units[listed[ranks < self.n_own]] = ranks[ranks < self.n_own]
-        counts[listed] = self.counts[ranks]
+        listed, own = places.drop_null().to_numpy(), pc.indices_nonzero(places.is_valid()).to_numpy()
+        units, counts = len(self.words) + _spelling_units(vocabulary), np.zeros(len(vocabulary), np.int64)
+        units[listed], counts[listed] = own, self.counts[own]
         return units, counts
 
-    def units_only(self) -> Lexicon:
-        return Lexicon(self.words.take(np.arange(self.n_own)), self.counts[: self.n_own], self.n_own)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -117,71 +137,76 @@ class LanguageModel:
 
 
 def learn_language_model(
-    documents: DataFrame,
-    word_units: int = 1792,
-    vector_size: int = 16,
-    common_words: int = 1 << 18,
-    n_averagings: int = 2,
-    seed: int = 0,
+    documents: DataFrame, min_count: int = 3, vector_size: int = 16, n_averagings: int = 2, seed: int = 0
 ) -> LanguageModel:
     """Count all tokens of column `text`, and train the network on each of them once.
 
     The documents are dealt into `n_averagings` parts. For each part in turn, every task trains
-    its own copy of the network, and the copies are averaged by the tokens that they saw. So the
+    its own copy of the network, and each vector is averaged over the copies that trained it. So the
     weights, though not the counts, depend a little on how the input is partitioned.
 
-    The counts of at most `common_words` words are sent to the tasks, and all others are joined.
-    The first `word_units` of the common words are units of their own. Null texts count as empty
+    Every word seen at least `min_count` times is a unit of its own, however many there are. The
+    rarer ones teach the spelling units, which also stand for unseen words. Null texts count as empty
     and repeated rows count each time. With no rows, all words are unseen and all units equally likely.
     """
     texts = documents.select(text_or_empty())
     partial = map_batches(texts, _count_words, "word string, spelling int, n long")
     counts = materialize(partial.groupBy("word", "spelling").agg(F.sum("n").alias("n")))
-
-    common = _commonest(counts, common_words)
-    lexicon = Lexicon(common["word"].combine_chunks(), common["n"].to_numpy(), min(word_units, common.num_rows))
+    lexicon = Lexicon.of(counts.where(F.col("n") >= min_count).select("word", "n").toArrow())
 
     n_tokens, n_words = np.zeros((2, SPELLING_UNITS), np.int64)
-    for spelling, tokens, words in counts.groupBy("spelling").agg(F.sum("n"), F.count("*")).collect():
+    rare = counts.where(F.col("n") < min_count)
+    for spelling, tokens, words in rare.groupBy("spelling").agg(F.sum("n"), F.count("*")).collect():
         n_tokens[spelling], n_words[spelling] = tokens, words
-    own = lexicon.counts[: lexicon.n_own] + 1
-    taken = np.bincount(common["spelling"].to_numpy()[: lexicon.n_own], own, SPELLING_UNITS)
-    masses = np.concatenate([own, n_tokens + n_words - taken + 1])
+    masses = np.concatenate([lexicon.counts + 1, n_tokens + n_words + 1])
 
     frequencies = masses / masses.sum()
-    parameters = Parameters.initial(frequencies, vector_size, seed)
+    parameters = Parameters.initial(frequencies, vector_size, seed, lexicon.class_offsets)
     for part in range(n_averagings):
         dealt = documents.where(F.pmod(F.xxhash64("text"), F.lit(n_averagings)) == part).select(text_or_empty())
-        parameters = _train(dealt, parameters, lexicon.units_only(), frequencies, [seed, part])
-    totals = int(n_tokens.sum()), int(n_words.sum())
+        _train(dealt, parameters, lexicon, frequencies, [seed, part])
+    totals = int(lexicon.counts.sum() + n_tokens.sum()), len(lexicon.words) + int(n_words.sum())
     return LanguageModel(counts.select("word", "n"), *totals, lexicon, masses, Predictor.of(parameters))
 
 
-def _commonest(counts: DataFrame, max_words: int) -> pa.Table:
-    """Up to `max_words` words by falling count: all of those above the lowest count that allows it.
+def _train(
+    texts: DataFrame, parameters: Parameters, lexicon: Lexicon, frequencies: np.ndarray, seed: list[int]
+) -> None:
+    """Move `parameters` by the average of the tasks' moves.
 
-    That count is read off a histogram, since a top-k would send k words from every partition to one task.
+    Each row is weighted by its squared gradients, so tasks that never saw a word do not dilute it.
     """
-    short, level = counts.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES), F.floor(16 * F.log2("n"))
-    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
-    n_from_top = accumulate(n_words for _, n_words in histogram)
-    too_low = next((row[0] for row, n_words in zip(histogram, n_from_top) if n_words > max_words), -1)
-    return short.where(level > too_low).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-
+    shared = texts.sparkSession.sparkContext.broadcast((parameters, lexicon, frequencies))
 
-def _train(
-    texts: DataFrame, start: Parameters, lexicon: Lexicon, frequencies: np.ndarray, seed: list[int]
-) -> Parameters:
-    def train_copy(batches: Batches) -> np.ndarray | None:
-        trainer = Trainer(start, frequencies, [*seed, TaskContext.get().partitionId()])
+    def train_copy(batches: Batches) -> Iterator[Sequence]:
+        start, words, noise = shared.value
+        trainer = Trainer(start, noise, [*seed, TaskContext.get().partitionId()])
         for batch in text_slices(batches):
             tokens = _tokens(batch["text"])
-            units = lexicon.look_up(tokens.vocabulary)[0][tokens.codes]
-            trainer.learn(trigrams(units, tokens.offsets, lexicon.n_units))
-        return trainer.n_examples * np.append(trainer.parameters.flat, 1.0) if trainer.n_examples else None
-
-    sums = sum_vectors(texts, train_copy, len(start.flat) + 1)
-    return start.replaced(sums[:-1] / sums[-1]) if sums[-1] else start
+            units = words.look_up(tokens.vocabulary)[0][tokens.codes]
+            trainer.learn(trigrams(units, tokens.offsets, words.n_units))
+        for name, first, weights, moves in trainer.changes(BLOCK_ROWS):
+            yield [name], [first], [pack_arrays(weights, moves[weights > 0].astype(np.float16))]
+
+    schema = "name string, first long, moves binary"
+    blocks = gather(map_batches(texts, train_copy, schema), ["name", "first"])
+    averaged = ScratchTable(in_few_files(map_batches(blocks, _average_moves, schema)))
+    for name, first, packed in averaged.rows.toLocalIterator():
+        (moves,) = unpack_arrays(packed)
+        parameters.tables[name][first : first + len(moves)] += moves
+    averaged.drop()
+    shared.destroy()
+
+
+def _average_moves(batches: Batches) -> Iterator[Sequence]:
+    for (name, first), copies in groupby(runs(batches, "name", "first"), lambda run: run[0]):
+        sums, total = 0, 0
+        for packed in (packed for _, rows in copies for packed in rows["moves"]):
+            weights, moves = unpack_arrays(packed.as_py())
+            weighted = np.zeros((len(weights), moves.shape[1]))
+            weighted[weights > 0] = moves
+            sums, total = sums + weights[:, None] * weighted, total + weights
+        yield [name], [first], [pack_arrays((sums / np.where(total > 0, total, 1)[:, None]).astype(np.float16))]
 
 
 def _tokens(texts: pa.Array) -> Words:

@@ -1,27 +1,33 @@
 """A log-bilinear model of the next unit given the two before it.
 
-The model is that of Mnih and Hinton (2007): the context predicts a vector, and a unit scores its
-inner product with that vector plus a bias. It is trained by noise-contrastive estimation (Mnih
-and Teh, 2012), which needs no sum over the vocabulary, and is normalised exactly afterwards.
+The model is that of Mnih and Hinton (2007): the context predicts a vector, and a candidate scores
+its inner product with that vector plus a bias. First a class is chosen in this way, then a unit
+within it (Baltescu and Blunsom, 2015). Both choices are trained by noise-contrastive estimation
+(Mnih and Teh, 2012) and normalised exactly afterwards, so nothing sums over the whole vocabulary.
 
-Units are numbered from 0. One further number stands for "before the text" in a context.
+Units are numbered from 0, class by class. One further number stands for "before the text" in a context.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from math import prod
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from math import isqrt
 
 import numpy as np
 
-from tillwise.llm.arrays import offsets_of, sigmoid
+from tillwise.llm.arrays import offsets_of, owners, ranges, sigmoid
 
 NOISE_SAMPLES = 16
-# Examples that share their noise samples, which turns the noise scores into matrix products.
+# Examples that share their noise classes, which turns the noise scores into matrix products.
 EXAMPLES_PER_DRAW = 64
+# Examples of one class that likewise share their noise units from that class.
+EXAMPLES_PER_GROUP = 16
 MAX_DRAWS_PER_STEP = 64
 LEARNING_RATE = 0.1
 INITIAL_ENERGY = 1.0
+# Scores that are normalised at once, few enough to stay in the processor's cache.
+SCORES_AT_ONCE = 1 << 17
 
 
 def trigrams(units: np.ndarray, offsets: np.ndarray, n_units: int) -> np.ndarray:
@@ -33,113 +39,192 @@ def trigrams(units: np.ndarray, offsets: np.ndarray, n_units: int) -> np.ndarray
     return np.column_stack([second_last, last, units])
 
 
+@dataclass(frozen=True)
 class Parameters:
-    """The weights as views of one flat vector, so that the models of many tasks are easy to average."""
+    """Tables of weights by name. Class c holds the units `class_offsets[c]:class_offsets[c + 1]`.
+
+    Every unit has an input and an output vector. The last column of an output vector is its bias.
+    """
 
-    def __init__(self, flat: np.ndarray, n_units: int, size: int):
-        self.flat, self.n_units, self.size = flat.astype(np.float32), n_units, size
-        shapes = [(n_units + 1, size), (2 * size, size), (n_units, size), (n_units,)]
-        parts = np.split(self.flat, offsets_of([prod(shape) for shape in shapes])[1:-1])
-        self.inputs, self.positions, self.outputs, self.biases = map(np.reshape, parts, shapes)
+    tables: dict[str, np.ndarray]
+    class_offsets: np.ndarray
+    classes: np.ndarray
 
     @classmethod
-    def initial(cls, frequencies: np.ndarray, size: int, seed: int) -> Parameters:
-        """The unigram model, with random context weights that have no effect yet."""
+    def initial(
+        cls, frequencies: np.ndarray, size: int, seed: int, class_offsets: np.ndarray | None = None
+    ) -> Parameters:
+        """The unigram model, with random context weights that have no effect yet. By default classes are even."""
         random, n_units = np.random.default_rng(seed), len(frequencies)
-        inputs, positions = random.normal(0, 0.1, (n_units + 1) * size), np.tile(np.eye(size), (2, 1)).ravel()
-        return cls(np.concatenate([inputs, positions, np.zeros(n_units * size), np.log(frequencies)]), n_units, size)
-
-    def replaced(self, flat: np.ndarray) -> Parameters:
-        return Parameters(flat, self.n_units, self.size)
+        if class_offsets is None:
+            class_offsets = np.append(np.arange(0, n_units, isqrt(n_units)), n_units)
+        classes = owners(class_offsets).astype(np.int32)
+        class_frequencies = np.add.reduceat(frequencies, class_offsets[:-1])
+
+        def unigram_outputs(shares: np.ndarray) -> np.ndarray:
+            return np.pad(np.log(shares).astype(np.float32)[:, None], ((0, 0), (size, 0)))
+
+        tables = {
+            "inputs": 0.1 * random.standard_normal((n_units + 1, size), np.float32),
+            "positions": np.tile(np.eye(size, dtype=np.float32), (2, 1)),
+            "outputs": unigram_outputs(frequencies / class_frequencies[classes]),
+            "class_outputs": unigram_outputs(class_frequencies),
+        }
+        return cls(tables, class_offsets, classes)
 
-    def __reduce__(self) -> tuple:
-        return Parameters, (self.flat, self.n_units, self.size)
+    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For rows of two units: their vectors side by side, and the predicted vector with a 1 for the bias."""
+        embedded = self.tables["inputs"].take(contexts, axis=0).reshape(len(contexts), -1)
+        ones = np.ones((len(contexts), 1), np.float32)
+        return embedded, np.hstack([embedded @ self.tables["positions"], ones])
 
 
 class Trainer:
-    """Teaches a copy of the parameters to tell real next units from unigram noise, with AdaGrad."""
+    """Teaches a copy of the parameters to tell real next units from unigram noise, with AdaGrad by rows.
+
+    A step touches only the rows of its examples, so its cost does not depend on the vocabulary.
+    """
 
     def __init__(self, start: Parameters, frequencies: np.ndarray, seed: list[int]):
-        self.parameters = start.replaced(start.flat)
+        self.parameters = replace(start, tables={name: table.copy() for name, table in start.tables.items()})
         self.n_examples = 0
-        self._energy = start.replaced(np.full(len(start.flat), INITIAL_ENERGY))
+        self._start = start
+        self._energy = {name: np.zeros(len(table), np.float32) for name, table in start.tables.items()}
         self._random = np.random.default_rng(seed)
-        self._cumulative = np.cumsum(frequencies)[:-1]
-        self._log_expected = np.log(NOISE_SAMPLES * frequencies).astype(np.float32)
+        self._unit_bounds = np.append(0, np.cumsum(frequencies))
+        self._class_bounds = self._unit_bounds[start.class_offsets]
+        class_frequencies = np.diff(self._class_bounds)
+        shares = {"class_outputs": class_frequencies, "outputs": frequencies / class_frequencies[start.classes]}
+        self._log_expected = {name: np.log(NOISE_SAMPLES * own).astype(np.float32) for name, own in shares.items()}
 
     def learn(self, examples: np.ndarray) -> None:
         """One pass over rows of `trigrams`. Steps start small, to learn fast, and grow, to settle."""
-        examples = examples.take(self._random.permutation(len(examples)), axis=0)
-        while len(examples):
-            n_draws = min(2 + self.n_examples // 16384, MAX_DRAWS_PER_STEP, max(len(examples) // EXAMPLES_PER_DRAW, 1))
-            step, examples = np.split(examples, [n_draws * EXAMPLES_PER_DRAW])
-            self._step(step, n_draws)
-            self.n_examples += len(step)
-
-    def _step(self, examples: np.ndarray, n_draws: int) -> None:
-        model, size = self.parameters, self.parameters.size
-        context, target = examples[:, :2].ravel(), examples[:, 2]
-        noise = np.searchsorted(self._cumulative, self._random.random((n_draws, NOISE_SAMPLES)))
-        log_odds = model.biases - self._log_expected
-
-        embedded = model.inputs.take(context, axis=0).reshape(-1, 2 * size)
-        predicted = embedded @ model.positions
-        by_draw = predicted.reshape(n_draws, -1, size)
-        real, fake = model.outputs.take(target, axis=0), model.outputs.take(noise, axis=0)
-        d_real = sigmoid(np.einsum("ij,ij->i", predicted, real) + log_odds[target]) - 1
-        d_fake = sigmoid(fake @ by_draw.transpose(0, 2, 1) + log_odds[noise][:, :, None])
-        d_predicted = d_real[:, None] * real + (d_fake.transpose(0, 2, 1) @ fake).reshape(-1, size)
-
-        scored = np.concatenate([target, noise.ravel()])
-        d_outputs = np.concatenate([d_real[:, None] * predicted, (d_fake @ by_draw).reshape(-1, size)])
-        gradients = {
-            "inputs": _sum_rows(context, (d_predicted @ model.positions.T).reshape(-1, size), model.n_units + 1),
-            "positions": embedded.T @ d_predicted,
-            "outputs": _sum_rows(scored, d_outputs, model.n_units),
-            "biases": np.bincount(scored, np.concatenate([d_real, d_fake.sum(axis=2).ravel()]), model.n_units),
-        }
-        for name, gradient in gradients.items():
-            values, energy = getattr(model, name), getattr(self._energy, name)
-            energy += gradient * gradient
-            values -= LEARNING_RATE * gradient / np.sqrt(energy)
+        seats = self._seat(self.parameters.classes[examples[:, 2]])
+        while len(seats):
+            n_draws = min(2 + self.n_examples // 16384, MAX_DRAWS_PER_STEP, max(len(seats) // EXAMPLES_PER_DRAW, 1))
+            step, seats = np.split(seats, [n_draws * EXAMPLES_PER_DRAW])
+            self._step(examples.take(step, axis=0), (step >= 0).astype(np.float32), n_draws)
+            self.n_examples += int(np.count_nonzero(step >= 0))
+
+    def changes(self, n_rows: int) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+        """For each trained block of `n_rows`: its table, its first row, and each row's squared gradients and move."""
+        for name, energy in self._energy.items():
+            for first in range(0, len(energy), n_rows):
+                rows = slice(first, first + n_rows)
+                if energy[rows].any():
+                    yield name, first, energy[rows], self.parameters.tables[name][rows] - self._start.tables[name][rows]
+
+    def _seat(self, classes: np.ndarray) -> np.ndarray:
+        """The numbers of all examples, in shuffled groups of one class each. -1 fills the last group of a class."""
+        shuffled, counts = self._random.permutation(len(classes)), np.bincount(classes)
+        offsets = offsets_of(-(-counts // EXAMPLES_PER_GROUP) * EXAMPLES_PER_GROUP)
+        seats = np.full(offsets[-1], -1)
+        seats[ranges(offsets[:-1], counts)] = shuffled[_by_class(classes[shuffled])]
+        return self._random.permutation(seats.reshape(-1, EXAMPLES_PER_GROUP)).ravel()
+
+    def _step(self, examples: np.ndarray, is_taken: np.ndarray, n_draws: int) -> None:
+        model, contexts, targets = self.parameters, examples[:, :2], examples[:, 2]
+        positions = model.tables["positions"]
+        classes = np.repeat(model.classes[targets[::EXAMPLES_PER_GROUP]], EXAMPLES_PER_GROUP)
+        embedded, predicted = model.predict(contexts)
+        noise = np.searchsorted(self._class_bounds[1:-1], self._quantiles(n_draws))
+        d_predicted = self._contrast("class_outputs", predicted, classes, noise, is_taken)
+
+        # A unit that is alone in its class needs no second choice.
+        rows = np.flatnonzero(model.class_offsets[classes + 1] - model.class_offsets[classes] > 1)
+        if len(rows):
+            noise = self._noise_units(classes[rows[::EXAMPLES_PER_GROUP], None])
+            d_predicted[rows] += self._contrast("outputs", predicted[rows], targets[rows], noise, is_taken[rows])
+
+        d_inputs = (d_predicted @ positions.T).reshape(contexts.size, -1)
+        self._descend("inputs", *_sum_rows(contexts.ravel(), d_inputs))
+        self._descend("positions", np.arange(len(positions)), embedded.T @ d_predicted)
+
+    def _quantiles(self, n_draws: int) -> np.ndarray:
+        """For each draw, a random number from each equal stretch of 0 to 1. Such even noise steadies the gradients."""
+        return (np.arange(NOISE_SAMPLES) + self._random.random((n_draws, NOISE_SAMPLES))) / NOISE_SAMPLES
+
+    def _noise_units(self, classes: np.ndarray) -> np.ndarray:
+        """A draw from each of a column of classes, by the units' frequencies in the whole corpus."""
+        low, high, offsets = self._class_bounds[classes], self._class_bounds[classes + 1], self.parameters.class_offsets
+        units = np.searchsorted(self._unit_bounds, low + (high - low) * self._quantiles(len(classes))) - 1
+        return np.clip(units, offsets[classes], offsets[classes + 1] - 1)
+
+    def _contrast(
+        self, name: str, predicted: np.ndarray, targets: np.ndarray, noise: np.ndarray, is_taken: np.ndarray
+    ) -> np.ndarray:
+        """Train a table of outputs to tell `targets` from `noise`, and return the gradient of the predicted vectors."""
+        outputs, log_expected, width = self.parameters.tables[name], self._log_expected[name], predicted.shape[1]
+        by_draw = predicted.reshape(len(noise), -1, width)
+        real, fake = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
+        d_real = (sigmoid(np.einsum("ij,ij->i", predicted, real) - log_expected[targets]) - 1) * is_taken
+        d_fake = sigmoid(fake @ by_draw.transpose(0, 2, 1) - log_expected[noise][:, :, None])
+        d_fake *= is_taken.reshape(len(noise), 1, -1)
+
+        d_outputs = np.concatenate([d_real[:, None] * predicted, (d_fake @ by_draw).reshape(-1, width)])
+        self._descend(name, *_sum_rows(np.concatenate([targets, noise.ravel()]), d_outputs))
+        return (d_real[:, None] * real + (d_fake.transpose(0, 2, 1) @ fake).reshape(-1, width))[:, :-1]
+
+    def _descend(self, name: str, rows: np.ndarray, gradients: np.ndarray) -> None:
+        table, energy = self.parameters.tables[name], self._energy[name]
+        energy[rows] += np.einsum("ij,ij->i", gradients, gradients) / table.shape[1]
+        rates = LEARNING_RATE / np.sqrt(INITIAL_ENERGY + energy[rows])
+        table[rows] = table.take(rows, axis=0) - rates[:, None] * gradients
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """Trained parameters with the exact normaliser of every context."""
+    """Exact probabilities under trained parameters: a softmax over the classes times one over the unit's class."""
 
-    from_second_last: np.ndarray
-    from_last: np.ndarray
-    outputs: np.ndarray
-    biases: np.ndarray
-    log_normalisers: np.ndarray
+    model: Parameters
 
     @classmethod
     def of(cls, model: Parameters) -> Predictor:
-        """A score is a sum over the two context units, so its exponential is a product of two factors.
-
-        The sums over all next units, for all pairs of context units, are then one matrix product.
-        """
-        second_last, last = (model.inputs @ matrix for matrix in np.split(model.positions, 2))
-        factors = np.exp(last @ model.outputs.T + model.biases, dtype=np.float64)
-        blocks = [
-            np.log(np.exp(block @ model.outputs.T, dtype=np.float64) @ factors.T).astype(np.float32)
-            for block in np.array_split(second_last, 8)
-        ]
-        return cls(second_last, last, model.outputs, model.biases, np.concatenate(blocks))
+        return cls(model)
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each row of `trigrams`."""
-        second_last, last, target = examples.T
-        predicted = self.from_second_last.take(second_last, axis=0)
-        predicted += self.from_last.take(last, axis=0)
-        scores = np.einsum("ij,ij->i", predicted, self.outputs.take(target, axis=0)) + self.biases[target]
-        return np.minimum(scores - self.log_normalisers[second_last, last], 0)
-
-
-def _sum_rows(index: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
-    """Add up the rows that have the same index."""
+        model, result = self.model, np.zeros(len(examples))
+        classes = model.classes[examples[:, 2]]
+        order, offsets = _by_class(classes), offsets_of(np.bincount(classes))
+        for number in np.flatnonzero(np.diff(offsets)):
+            rows = order[offsets[number] : offsets[number + 1]]
+            own = examples.take(rows, axis=0)
+            predicted = model.predict(own[:, :2])[1]
+            logs = _log_softmax(predicted, model.tables["class_outputs"], np.full(len(rows), number))
+            first, end = model.class_offsets[number : number + 2]
+            if end - first > 1:
+                logs += _log_softmax(predicted, model.tables["outputs"][first:end], own[:, 2] - first)
+            result[rows] = logs
+        return result
+
+
+def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the log probability of the `chosen` one among all `outputs`."""
+    # A further column subtracts the chosen score within the product, so the sum is at least 1 and cannot vanish.
+    own = np.einsum("ij,ij->i", predicted, outputs.take(chosen, axis=0))
+    ones = np.ones(len(outputs), np.float32)
+    left, right = np.column_stack([predicted, -own]), np.ascontiguousarray(np.vstack([outputs.T, ones]))
+    sums, step = np.empty(len(left), np.float32), max(SCORES_AT_ONCE // len(outputs), 1)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for start in range(0, len(left), step):
+            scores = left[start : start + step] @ right
+            sums[start : start + step] = np.exp(scores, out=scores) @ ones
+    logs = np.log(np.maximum(sums, 1))
+    for row in np.flatnonzero(~np.isfinite(sums)):
+        logs[row] = np.logaddexp.reduce(left[row] @ right)
+    return -logs
+
+
+def _by_class(classes: np.ndarray) -> np.ndarray:
+    """The stable order of class numbers. NumPy sorts narrow integers in linear time."""
+    return np.argsort(classes.astype(np.min_scalar_type(classes.max(initial=0))), kind="stable")
+
+
+def _sum_rows(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indexes, and the sum of the rows that have each."""
+    distinct, places = np.unique(index, return_inverse=True)
     size = rows.shape[1]
-    sums = np.zeros(n_rows * size, np.float32)
-    np.add.at(sums, (index[:, None] * size + np.arange(size)).ravel(), rows.ravel())
-    return sums.reshape(n_rows, size)
+    sums = np.zeros(len(distinct) * size, np.float32)
+    np.add.at(sums, (places[:, None] * size + np.arange(size)).ravel(), rows.ravel())
+    return distinct, sums.reshape(len(distinct), size)
