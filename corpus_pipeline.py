@@ -56,6 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every drawn document its place in a training sequence.
 
+    The pieces keep their token `ids`, so `assemble_sequences` needs nothing but this result.
     Each row is packed, also if it repeats another or has no id. A null or empty text is the end id alone.
     """
     return place_documents(docs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +10,8 @@ import corpus_pipeline
 from tests.llm.odd_corpus import write_corpus
 from tests.support import rows_of
 from tillwise.llm import queries
+from tillwise.llm.packing import assemble_sequences, cut_pieces
+from tillwise.llm.tokenizer import Vocabulary
 
 QUERIES = [
     corpus_pipeline.run,
@@ -48,6 +51,18 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, corpus_dir, docu
     assert Counter(doc_id for (doc_id,) in rows_of(packed.where("piece = 0").select("doc_id"))) == mixed
 
 
+def test_the_last_stage_keeps_every_token_for_the_sequences(spark, corpus_dir, documents):
+    packed = corpus_pipeline.pack(spark, documents, corpus_dir)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    found = Counter()
+    for row in packed.collect():
+        ids = bytes(sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)])
+        assert row.ids_crc32 == zlib.crc32(ids)
+        found[row.doc_id, row.piece, ids] += 1
+    pieces = cut_pieces(documents, Vocabulary.load(spark, "word_bpe_49k.json", 1, None), queries.SEQUENCE_TOKENS)
+    assert found == Counter((row.doc_id, row.piece, bytes(row.ids)) for row in pieces.collect())
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = write_corpus(tmp_path)
     with ThreadPoolExecutor(4) as pool:

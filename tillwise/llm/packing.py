@@ -60,8 +60,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_depth: int = MAX_PATTERN_D
     layouts = plan_layouts(_histogram(stored.rows, capacity), max_depth)
 
     # One length may be very common, so its pieces are numbered in slices rather than in one window.
-    ranked = scan_in_order(stored.rows, ["length"], ["doc_id", "piece", "serial"], rank=sum_before(F.lit(1)))
-    stored.drop()
+    # Only the keys are numbered, so that the wide rows are stored once and shuffled once at most.
+    keys = stored.rows.drop("row")
+    ranked = scan_in_order(keys, ["length"], ["doc_id", "piece", "serial"], rank=sum_before(F.lit(1)))
 
     # Every layout all but uses up a length or a pattern, so the slots are bounded by the capacity.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(layouts)))
@@ -73,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_depth: int = MAX_PATTERN_D
         "from_pattern": F.col("fitted") == 1,
     }
     carried = [F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in place]
-    return placed.select(*carried, *(column.alias(name) for name, column in place.items()))
+    places = placed.select("serial", *(column.alias(name) for name, column in place.items()))
+    return stored.rows.select("serial", "row").join(places, "serial").select(*carried, *place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

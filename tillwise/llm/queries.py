@@ -38,15 +38,16 @@ def is_held_out(n_folds: int) -> Column:
 
 
 def place_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes in sequences of 4096 tokens, with a checksum in place of its ids."""
+    """Each piece of the documents with its `ids`, their checksum, and its place in sequences of 4096 tokens."""
     vocabulary = Vocabulary.load(documents.sparkSession, "word_bpe_49k.json", 1, tokenizer_dir)
     pieces = cut_pieces(documents, vocabulary, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ("sequence_id", "offset", "from_pattern")
+    return pack_pieces(pieces, SEQUENCE_TOKENS).select("doc_id", "piece", "start", "length", checksum, *place, "ids")
 
 
 def pattern_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The sequence and offset of every piece of every document."""
-    return place_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """The sequence and offset of every piece of every document, with the checksum of its packed ids."""
+    return place_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def log_bilinear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
