@@ -102,6 +102,19 @@ def test_odd_texts_get_a_defined_language_and_foreign_ones_are_dropped(documents
     assert_same_rows(keep_languages(documents, filters, ["vé"]), documents.where("lang = 'vé'"))
 
 
+def test_an_unlabelled_language_in_the_same_alphabet_is_dropped(spark):
+    # Two made-up languages that have some of their syllables in common.
+    def speak(syllables: str) -> str:
+        return " ".join("".join(random.choices(syllables.split(), k=3)) for _ in range(2000))
+
+    random = Random(19)
+    rows = [("ka", speak("ka ki ro mu ta no")), (None, speak("ka ki ro mu le su pe"))]
+    texts = frame(spark, rows, "lang string, text string")
+    filters = learn_languages(texts)
+    assert filters.shares(pa.array([rows[1][1]])).item() > 0.25
+    assert rows_of(keep_languages(texts, filters)) == rows[:1]
+
+
 def test_every_gram_is_counted_however_the_texts_are_sliced(monkeypatch):
     monkeypatch.setattr(language_id, "SMALL_BATCH_BYTES", 600)
     monkeypatch.setattr(language_id, "SLICES_PER_TALLY", 3)

@@ -115,9 +115,13 @@ def learn_languages(examples: DataFrame, min_share: float = 1e-5, min_ratio: flo
 
 
 def keep_languages(
-    documents: DataFrame, filters: LanguageFilters, languages: Sequence[str] | None = None, min_score: float = 0.25
+    documents: DataFrame, filters: LanguageFilters, languages: Sequence[str] | None = None, min_score: float = 0.4
 ) -> DataFrame:
-    """The rows, unchanged, whose `text` scores at least `min_score` in one of `languages` (default: any)."""
+    """The rows, unchanged, whose `text` scores at least `min_score` in one of `languages` (default: any).
+
+    A language that was not learned can share a third of its n-grams with one in the same alphabet,
+    so `min_score` must lie above that.
+    """
     wanted = list(filters.languages if languages is None else languages)
     judged = documents.select(F.struct("*").alias("row"), filters.identify("text").alias("found"))
     return judged.where(F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
