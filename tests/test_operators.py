@@ -195,6 +195,23 @@ def test_communities_recover_planted_families_despite_a_best_seller(spark, n_fam
     assert sorted(map(sorted, families.values())) == [[family] for family in (*range(n_families), 99)]
 
 
+def test_communities_settle_so_that_no_product_gains_by_moving(spark):
+    # One large block that settles at once makes every gain among the scattered purchases small.
+    random = np.random.default_rng(7)
+    bought = [set(range(100, 130))] * 300 + [set(random.choice(16, 3).tolist()) for _ in range(20)]
+    found = find_communities(frame(spark, memberships(bought), "left long, right long"))
+    left, right = dict(rows_of(found.left)), dict(rows_of(found.right))
+
+    edges = np.array([[product in bought[buyer] for product in right] for buyer in left])
+    weights = edges * np.round(16 * edges.sum(axis=0) ** 0.25)
+    shares = weights / weights.sum()
+    excess = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
+    labels = np.array(list(left.values()))
+    reached = excess[labels[:, None] == np.array(list(right.values()))].sum()
+    assert found.modularity == pytest.approx(reached)
+    assert ((np.unique(labels)[:, None] == labels) @ excess).max(axis=0).sum() - reached < 1e-6
+
+
 def test_key_checks_tell_null_keys_from_repeated_ones(spark):
     rows = frame(spark, [(1, 1), (1, 1), (1, 2), (None, 1), (None, 1), (2, None)], "a long, b long")
     assert rows_of(constraints.check_primary_key(rows, ["a", "b"])) == [(6, 3, 1, False)]

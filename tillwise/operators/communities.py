@@ -26,7 +26,7 @@ OTHER_SIDE = {"left": "right", "right": "left"}
 # of their number, so that the chance ties of a long tail do not drown out the clear ones.
 EVIDENCE_POWER = 0.25
 # The modularity has settled when a turn of both sides raises it by less than this.
-MIN_GAIN = 0.005
+MIN_GAIN = 1e-6
 
 
 class Communities(NamedTuple):
@@ -38,14 +38,15 @@ class Communities(NamedTuple):
 
 
 def find_communities(edges: DataFrame) -> Communities:
-    """Label every node of the distinct, stored edges (`left`, `right`)."""
+    """Label every node of the distinct, stored edges (`left`, `right`). The best labelling seen is returned."""
     graph = _Bipartite(edges)
-    right, modularity = graph.right_nodes.withColumn("community", F.col("right")), -1.0
+    right, best = graph.right_nodes.withColumn("community", F.col("right")), None
     while True:
-        left, reached = graph.adopt("left", right)
-        if reached - modularity < MIN_GAIN:
-            return Communities(left.select("left", "community"), right.select("right", "community"), reached)
-        right, modularity = graph.merge(left, graph.adopt("right", left)[0]), reached
+        left, modularity = graph.adopt("left", right)
+        found = Communities(left.select("left", "community"), right.select("right", "community"), modularity)
+        if best and modularity - best.modularity < MIN_GAIN:
+            return found if modularity >= best.modularity else best
+        right, best = graph.merge(left, graph.adopt("right", left)[0]), found
 
 
 class _Bipartite:
