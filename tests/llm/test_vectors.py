@@ -88,7 +88,26 @@ def test_clustered_data_go_only_to_the_groups_that_need_them(spark_at_scale, mon
 
 
 def test_huge_short_and_repeated_vectors_get_exact_scores(spark):
-    rows = [(0, [2.0**30 + 1, 1]), (0, [2.0**30 + 1, 1]), (1, [2.0**30 + 1]), (2, []), (3, [1e300]), (None, [1.0])]
+    rows = [(0, [2.0**30 + 1, 1]), (0, [2.0**30 + 1, 1]), (1, [2.0**30 + 1]), (2, []), (None, [1.0])]
+    rows += [(3, [0.0, 0.0, 1e300])]
     vectors = frame(spark, rows, "vec_id long, embedding array<double>").withColumn("vector", quantise("embedding", 1))
     found = rows_of(top_inner_products(vectors, F.col("vec_id") == 0, k=5))
-    assert_same_rows(found, [(0, 1, 0, (2**30 + 1) ** 2 + 1), (0, 2, 1, (2**30 + 1) ** 2), (0, 3, 2, 0)] * 2)
+    expected = [(0, 1, 0, (2**30 + 1) ** 2 + 1), (0, 2, 1, (2**30 + 1) ** 2), (0, 3, 2, 0), (0, 4, 3, 0)]
+    assert_same_rows(found, expected * 2)
+
+
+def test_very_long_vectors_are_queries_and_candidates(spark_at_scale):
+    big = 2**55 + 1
+    rows = [(0, [3, 1]), (1, [-300, 2]), (2, [big, 1]), (3, [1, -big]), (4, [1, 1])]
+    vectors = frame(spark_at_scale, rows, "vec_id long, vector array<long>")
+    # The score of 1 and 2 is too low for 64 bits, which does not matter since it is not among the best.
+    expected = [(0, 1, 2, 3 * big + 1), (0, 2, 4, 4), (1, 1, 4, -298), (1, 2, 0, -898)]
+    expected += [(2, 1, 0, 3 * big + 1), (2, 2, 4, big + 1)]
+    assert sorted(rows_of(top_inner_products(vectors, F.col("vec_id") < 3, k=2))) == expected
+
+
+@pytest.mark.parametrize("components", [(1e10, 1e10), (1e300, 1.0), (-1e300, -1.0)])
+def test_a_best_score_beyond_64_bits_is_refused(spark, components):
+    rows = frame(spark, enumerate([x] for x in components), "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="query 0 and vector 1 exceeds 64 bits"):
+        top_inner_products(rows.withColumn("vector", quantise("embedding", 1)), F.col("vec_id") == 0, k=5).collect()

@@ -6,13 +6,15 @@ need it. Every group's data are dealt into shards, each task solves a shard exac
 of the shards are merged. A crowded cell is thus spread on both sides.
 
 The bounds save work as far as the data form clusters. At worst all data go to every group.
+Vectors too long for 64-bit arithmetic stay out of the cells, and all their pairs are scored one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -35,15 +37,22 @@ SAMPLE_PER_PIVOT = 4
 MAX_GROUP_NUMBERS = 1 << 22
 # The squared length up to which an inner product surely fits in 64 bits.
 MAX_SQUARED_LENGTH = 9e18
+MIN_LONG, MAX_LONG = -(1 << 63), (1 << 63) - 1
+# `quantise` stops at the ends of the range, so a component there is of unknown size.
+UNBOUNDED = {MIN_LONG: -math.inf, MAX_LONG: math.inf}
 QUERY_CELL = -1
+CANDIDATE_SCHEMA = "query long, query_id long, vec_id long, score long"
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
 
 def quantise(embedding: Column | str, scale: int) -> Column:
-    """Each component x as floor(scale * x). Null if the vector is null or has a null or non-finite component."""
+    """Each component x as floor(scale * x). Null if the vector is null or has a null or non-finite component.
+
+    A component that does not fit in 64 bits becomes the lowest or highest number that does.
+    """
 
     def floor(value: Column) -> Column:
-        return F.floor(F.greatest(F.least(value.cast("double") * scale, F.lit(2.0**62)), F.lit(-(2.0**62))))
+        return F.floor(value.cast("double") * scale)
 
     return F.when(is_finite(embedding), F.transform(embedding, floor))
 
@@ -89,9 +98,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, group_size:
     `score`. Ties go to the smaller id, and a query with fewer than k candidates gets them all.
     Up to `MAX_PIVOTS` pivots come from a sample; they and `group_size` affect only the speed.
 
-    A row takes no part if its id or vector is null, a component is null, or the vector is so long
-    that scores could exceed 64 bits. Shorter vectors are filled up with zeros. Repeated rows are
-    each a query and a candidate. Other columns are ignored. No queries give no rows.
+    A row takes no part if its id, its vector or a component is null. Shorter vectors are filled up
+    with zeros. Repeated rows are each a query and a candidate. Other columns are ignored. No queries
+    give no rows. Reading the result fails if one of its scores does not fit in 64 bits, or depends
+    on a component that does not.
     """
     spark = vectors.sparkSession
     squared = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
@@ -102,30 +112,67 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, group_size:
         squared.alias("squared"),
         F.monotonically_increasing_id().alias("serial"),
     )
+    is_long = F.col("squared") > MAX_SQUARED_LENGTH
     stored = ScratchTable(
-        measured.where(F.isnotnull("vec_id") & (F.col("squared") <= MAX_SQUARED_LENGTH)),
-        n_rows=F.count("*"),
-        n_queries=F.count_if("is_query"),
-        width=F.max(F.size("vector")),
-        radius=F.sqrt(F.max("squared")),
+        measured.where(F.isnotnull("vec_id") & F.isnotnull("squared")),
+        n_long=F.count_if(is_long),
+        n_rows=F.count_if(~is_long),
+        n_queries=F.count_if(F.col("is_query") & ~is_long),
+        width=F.max(F.when(~is_long, F.size("vector"))),
+        radius=F.sqrt(F.max(F.when(~is_long, F.col("squared")))),
     )
-    n_rows, width = stored.metrics["n_rows"], stored.metrics["width"] or 1
-    if not stored.metrics["n_queries"]:
+    ordinary, candidates = stored.rows.where(~is_long), []
+    if stored.metrics["n_queries"]:
+        candidates.append(_join_by_cells(ordinary, stored.metrics, k, group_size).withColumn("overflow", F.lit(0)))
+    if stored.metrics["n_long"]:
+        candidates.append(materialize(_best(_score_long_pairs(stored.rows.where(is_long), ordinary), k).drop("rank")))
+    stored.drop()
+    if not candidates:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
-    sphere = Sphere(width, max(stored.metrics["radius"], 1))
-    pivots = _draw_pivots(stored.rows, n_rows, sphere)
-    located = materialize(_locate(stored.rows, sphere, pivots))
-    stored.drop()
+    refusal = F.format_string("the score of query %d and vector %d exceeds 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(refusal))
+    best = _best(reduce(DataFrame.unionByName, candidates), k)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _score_long_pairs(long: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """Score every pair with a long vector in unbounded integers. `overflow` is 1 above 64 bits and -1 below."""
+
+    def pair(queries: DataFrame, data: DataFrame) -> DataFrame:
+        asking = queries.where("is_query").select("serial", "vec_id", "vector").toDF("query", "query_id", "asked")
+        return asking.crossJoin(data.select("serial", "vec_id", "vector")).where(F.col("query") != F.col("serial"))
+
+    def multiply(one: pa.ListScalar, other: pa.ListScalar) -> tuple[int, int]:
+        total = sum(UNBOUNDED.get(x, x) * UNBOUNDED.get(y, y) for x, y in zip(one.as_py(), other.as_py()) if x and y)
+        return (total, 0) if MIN_LONG <= total <= MAX_LONG else (0, -1 if total < 0 else 1)
+
+    def score(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            scores, overflows = zip(*map(multiply, batch["asked"], batch["vector"]))
+            yield batch["query"], batch["query_id"], batch["vec_id"], scores, overflows
+
+    pairs = pair(long, ordinary.union(long)).union(pair(ordinary, long))
+    return map_batches(pairs, score, f"{CANDIDATE_SCHEMA}, overflow int")
+
+
+def _join_by_cells(rows: DataFrame, metrics: Mapping, k: int, group_size: int | None) -> DataFrame:
+    """Candidates that include the best k of every query. They no longer depend on `rows`."""
+    spark, n_rows, width = rows.sparkSession, metrics["n_rows"], metrics["width"] or 1
+    sphere = Sphere(width, max(metrics["radius"], 1))
+    pivots = _draw_pivots(rows, n_rows, sphere)
+    located = materialize(_locate(rows, sphere, pivots))
 
     group_size = group_size or max(min(4 * math.isqrt(n_rows), MAX_GROUP_NUMBERS // width), 1)
     routes = spark.sparkContext.broadcast(plan_routes(located, pivots, n_rows, k, group_size))
     schema = "job long, cell int, serial long, vec_id long, radius double, vector array<long>"
     sent = map_batches(located, lambda batches: routes.value.send(batches), schema)
-    candidates = _search(gather(sent, ["job"], "cell"), sphere, pivots, k)
-
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return _search(gather(sent, ["job"], "cell"), sphere, pivots, k)
 
 
 def plan_routes(located: DataFrame, pivots: np.ndarray, n_rows: int, k: int, group_size: int) -> Routes:
@@ -193,4 +240,4 @@ def _search(jobs: DataFrame, sphere: Sphere, pivots: np.ndarray, k: int) -> Data
             if local:
                 yield local.results()
 
-    return map_batches(jobs, search, "query long, query_id long, vec_id long, score long")
+    return map_batches(jobs, search, CANDIDATE_SCHEMA)
