@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -18,10 +19,11 @@ from tests.support import assert_same_rows, frame, rows_of
 from tillwise.llm import language_id, queries, statements
 from tillwise.llm.attention import GatedAttention
 from tillwise.llm.language_id import LanguageFilters, keep_languages, learn_languages
-from tillwise.llm.language_model import learn_language_model
+from tillwise.llm.language_model import StoredNetwork, learn_language_model
 from tillwise.llm.log_bilinear import Parameters, Predictor, Trainer, trigrams
 from tillwise.llm.passages import describe_passages
 from tillwise.llm.quality import keep_good, learn_quality
+from tillwise.sources.scratch import temporary_folder
 
 
 def test_the_network_learns_word_order_and_its_probabilities_sum_to_one():
@@ -38,6 +40,29 @@ def test_the_network_learns_word_order_and_its_probabilities_sum_to_one():
     assert np.allclose(probabilities.sum(axis=1), 1, atol=1e-4)
 
 
+def test_a_training_task_holds_far_less_than_one_copy_of_a_large_network(spark):
+    n_units = 400_000
+    frequencies = np.full(n_units, 1 / n_units)
+    start = Parameters.initial(frequencies, 16, seed=0)
+    stored = StoredNetwork.write(temporary_folder(spark, "network"), start)
+    examples = trigrams(np.arange(4000) * 7 % 500, np.array([0, 4000]), n_units)
+    tracemalloc.start()
+    try:
+        trainer = Trainer(stored.open(), frequencies, [0])
+        trainer.learn(examples)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < sum(table.nbytes for table in start.tables.values()) / 2
+
+    dense = Trainer(start, frequencies, [0])
+    dense.parameters.tables.update({name: table.copy() for name, table in start.tables.items()})
+    dense.learn(examples)
+    for name, table in dense.parameters.tables.items():
+        assert np.array_equal(trainer.parameters.tables[name][:], table)
+        assert not np.array_equal(start.tables[name], table)
+
+
 def test_odd_documents_get_exact_counts_when_most_words_must_be_joined(documents, document_rows):
     def tokens(text: str | None) -> list[bytes]:
         return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), b""]

@@ -2,7 +2,9 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
 text. The network predicts units. Every word that reaches a minimum count is a unit with its own
-context and output vector, so the network grows with the vocabulary, and each task holds a copy.
+context and output vector, so the network grows with the vocabulary. The tasks of a machine read
+it from one shared file, and each holds only the vectors that it trains.
+
 A rarer or unseen word belongs to the unit of its first bytes. Within such a unit, words share the
 probability by their counts plus one, and one more count is kept for unseen words.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Words, byte_view, offsets_of, owners, scramble, split_words
 from tillwise.llm.log_bilinear import Parameters, Predictor, Trainer, trigrams
+from tillwise.llm.shared_arrays import SharedArrays
 from tillwise.llm.tasks import gather, runs, text_or_empty, text_slices
 from tillwise.llm.vectors import pack_arrays, unpack_arrays
 from tillwise.operators.batches import Batches, map_batches
-from tillwise.sources.scratch import ScratchTable, in_few_files, materialize
+from tillwise.sources.files import Location
+from tillwise.sources.scratch import ScratchTable, in_few_files, materialize, temporary_folder
 
 # No word can be a space, so that can stand for the end of a text.
 END = " "
@@ -82,6 +86,21 @@ class Lexicon:
         return units, counts
 
 
+@dataclass(frozen=True)
+class StoredNetwork:
+    """Parameters that can be sent to the tasks without their tables, which lie in a shared folder."""
+
+    outline: Parameters
+    tables: SharedArrays
+
+    @classmethod
+    def write(cls, folder: Location, parameters: Parameters) -> StoredNetwork:
+        return cls(replace(parameters, tables={}), SharedArrays.write(folder, parameters.tables))
+
+    def open(self) -> Parameters:
+        return replace(self.outline, tables=self.tables.open())
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """`counts` has a row of (`word`, `n`) for each of the `n_words` distinct among `n_tokens` training tokens."""
@@ -91,7 +110,7 @@ class LanguageModel:
     n_words: int
     lexicon: Lexicon
     unit_masses: np.ndarray
-    predictor: Predictor
+    network: StoredNetwork
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row of (`doc_id`, `text`): `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -117,11 +136,12 @@ class LanguageModel:
 
     def _score_in_tasks(self, documents: DataFrame) -> DataFrame:
         """All of a text's score but the counts of its rare words, which are listed for a join."""
-        shared = documents.sparkSession.sparkContext.broadcast((self.lexicon, np.log(self.unit_masses), self.predictor))
+        shared = documents.sparkSession.sparkContext.broadcast((self.lexicon, np.log(self.unit_masses), self.network))
 
         def score(batches: Batches) -> Iterator[Sequence]:
+            lexicon, log_masses, network = shared.value
+            predictor = Predictor.of(network.open())
             for batch in text_slices(batches):
-                lexicon, log_masses, predictor = shared.value
                 tokens = _tokens(batch["text"])
                 units, counts = (values[tokens.codes] for values in lexicon.look_up(tokens.vocabulary))
                 log_units = predictor.log_probabilities(trigrams(units, tokens.offsets, lexicon.n_units))
@@ -166,7 +186,8 @@ def learn_language_model(
         dealt = documents.where(F.pmod(F.xxhash64("text"), F.lit(n_averagings)) == part).select(text_or_empty())
         _train(dealt, parameters, lexicon, frequencies, [seed, part])
     totals = int(lexicon.counts.sum() + n_tokens.sum()), len(lexicon.words) + int(n_words.sum())
-    return LanguageModel(counts.select("word", "n"), *totals, lexicon, masses, Predictor.of(parameters))
+    network = StoredNetwork.write(temporary_folder(documents.sparkSession, "network"), parameters)
+    return LanguageModel(counts.select("word", "n"), *totals, lexicon, masses, network)
 
 
 def _train(
@@ -176,11 +197,12 @@ def _train(
 
     Each row is weighted by its squared gradients, so tasks that never saw a word do not dilute it.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((parameters, lexicon, frequencies))
+    folder = temporary_folder(texts.sparkSession, "network")
+    shared = texts.sparkSession.sparkContext.broadcast((StoredNetwork.write(folder, parameters), lexicon, frequencies))
 
     def train_copy(batches: Batches) -> Iterator[Sequence]:
         start, words, noise = shared.value
-        trainer = Trainer(start, noise, [*seed, TaskContext.get().partitionId()])
+        trainer = Trainer(start.open(), noise, [*seed, TaskContext.get().partitionId()])
         for batch in text_slices(batches):
             tokens = _tokens(batch["text"])
             units = words.look_up(tokens.vocabulary)[0][tokens.codes]
@@ -196,6 +218,7 @@ def _train(
         parameters.tables[name][first : first + len(moves)] += moves
     averaged.drop()
     shared.destroy()
+    folder.remove()
 
 
 def _average_moves(batches: Batches) -> Iterator[Sequence]:

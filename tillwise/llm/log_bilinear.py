@@ -28,6 +28,8 @@ LEARNING_RATE = 0.1
 INITIAL_ENERGY = 1.0
 # Scores that are normalised at once, few enough to stay in the processor's cache.
 SCORES_AT_ONCE = 1 << 17
+# The tables with a row for every unit, which grow with the vocabulary.
+UNIT_TABLES = ("inputs", "outputs")
 
 
 def trigrams(units: np.ndarray, offsets: np.ndarray, n_units: int) -> np.ndarray:
@@ -46,7 +48,7 @@ class Parameters:
     Every unit has an input and an output vector. The last column of an output vector is its bias.
     """
 
-    tables: dict[str, np.ndarray]
+    tables: dict[str, np.ndarray | SparseCopy]
     class_offsets: np.ndarray
     classes: np.ndarray
 
@@ -79,14 +81,44 @@ class Parameters:
         return embedded, np.hstack([embedded @ self.tables["positions"], ones])
 
 
+class SparseCopy:
+    """A writable copy of a table that stores only the rows written to it, and reads the others from the original."""
+
+    def __init__(self, original: np.ndarray):
+        self.shape = original.shape
+        self._original = original
+        # Slot 0 stands for a row that was never written.
+        self._slots = np.zeros(len(original), np.int32)
+        self._written, self._n_slots = np.zeros((1, self.shape[1]), original.dtype), 1
+
+    def take(self, rows: np.ndarray, axis: int = 0) -> np.ndarray:
+        slots = self._slots.take(rows)
+        values, is_original = self._written.take(slots, axis=axis), slots == 0
+        values[is_original] = self._original.take(rows[is_original], axis=axis)
+        return values
+
+    def __getitem__(self, rows: slice) -> np.ndarray:
+        return self.take(np.arange(*rows.indices(self.shape[0])))
+
+    def __setitem__(self, distinct_rows: np.ndarray, values: np.ndarray) -> None:
+        new = distinct_rows[self._slots.take(distinct_rows) == 0]
+        self._slots[new] = np.arange(self._n_slots, self._n_slots + len(new))
+        self._n_slots += len(new)
+        if self._n_slots > len(self._written):
+            self._written.resize((self._n_slots * 9 // 8, self.shape[1]), refcheck=False)
+        self._written[self._slots.take(distinct_rows)] = values
+
+
 class Trainer:
     """Teaches a copy of the parameters to tell real next units from unigram noise, with AdaGrad by rows.
 
     A step touches only the rows of its examples, so its cost does not depend on the vocabulary.
+    Only the vectors of the units that it has met are copied.
     """
 
     def __init__(self, start: Parameters, frequencies: np.ndarray, seed: list[int]):
-        self.parameters = replace(start, tables={name: table.copy() for name, table in start.tables.items()})
+        tables = {name: SparseCopy(own) if name in UNIT_TABLES else own.copy() for name, own in start.tables.items()}
+        self.parameters = replace(start, tables=tables)
         self.n_examples = 0
         self._start = start
         self._energy = {name: np.zeros(len(table), np.float32) for name, table in start.tables.items()}
