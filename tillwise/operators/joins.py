@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.logic import all_of
+from tillwise.operators.partitions import by_key, partitions_for
 from tillwise.session import is_small, shuffle_partitions
 
 # Keys are judged as if there were at least this many shuffle partitions.
@@ -65,7 +66,7 @@ def find_all_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str,
     """`find_hot_keys` for several named keys of one type, from a single sample."""
     lanes = {name: {} for name in keys}
     if not is_small(rows):
-        partitions = max(shuffle_partitions(rows.sparkSession), MIN_PARTITIONS)
+        partitions = max(shuffle_partitions(rows.sparkSession), partitions_for(rows), MIN_PARTITIONS)
         fair_share = max(rows.count() / partitions, 1)
         fraction = min(SAMPLE_ROWS_PER_SHARE / fair_share, 1.0)
         sample = rows.select(*(key.alias(name) for name, key in keys.items())).sample(fraction, seed=0)
@@ -94,11 +95,16 @@ def lookup(
     size the join is salted. Rows of a hot key are dealt into lanes, and only that key's parents
     are copied to each. A row's lane is a hash of its values, so a retried task deals the same
     way, but equal rows share a lane and copies should be removed or counted first.
+
+    The parents are shuffled into as many partitions as the larger side needs, and the rows follow them.
     """
-    if not hot or is_small(parents):
-        return rows.drop(LANE).join(parents, [key, *also], how)
+    on = [key, *also]
+    if (not hot and partitions_for(rows, parents) == 1) or is_small(parents):
+        return rows.drop(LANE).join(parents, on, how)
+    if not hot:
+        return rows.drop(LANE).join(by_key(parents, *on, sized_for=rows), on, how)
     copied = parents.withColumn(LANE, F.explode(F.sequence(F.lit(0), hot.lane_count(key) - 1)))
-    return _deal(rows, key, hot).join(copied, [key, *also, LANE], how).drop(LANE)
+    return _deal(rows, key, hot).join(by_key(copied, *on, LANE, sized_for=rows), [*on, LANE], how).drop(LANE)
 
 
 def distinct_for_lookup(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
@@ -107,7 +113,26 @@ def distinct_for_lookup(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     The result must go straight into that lookup, which uses up its lane column. Nothing is
     combined before the shuffle, so no single row may have a large share of copies.
     """
-    return (_deal(rows, key, hot).repartition(key, LANE) if hot else rows.repartition(key)).distinct()
+    rows, on = (_deal(rows, key, hot), [key, LANE]) if hot else (rows, [key])
+    return (by_key(rows, *on) if partitions_for(rows) > 1 else rows.repartition(*on)).distinct()
+
+
+def reduce_by_key(
+    rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
+    """Apply `combine`, which aggregates the rows of each `key`, to stored rows whose keys are mostly distinct.
+
+    Combining those before the shuffle would hold a whole input split in memory and save nothing,
+    so only hot keys are. `hot` names them by their `xxhash64`, and is measured if not given.
+    """
+    if partitions_for(rows) == 1:
+        return combine(rows)
+    if hot is None:
+        hot = find_all_hot_keys(rows, {"key": F.xxhash64(*key)})["key"]
+    if not hot:
+        return combine(by_key(rows, *key))
+    is_hot = F.xxhash64(*key).isin(list(hot.lanes))
+    return combine(by_key(rows.where(~is_hot), *key)).union(combine(rows.where(is_hot)))
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys, flag: str) -> DataFrame:
@@ -128,6 +153,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, condition, how).drop(*(f"_right_{key}" for key in keys))
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of one row per key, those whose key is not in `unwanted`. Null equals null."""
+    if partitions_for(rows) == 1 or is_small(unwanted.select(*keys)):
+        return join_null_safe(rows, unwanted, keys, "left_anti")
+    key = F.struct(*keys).alias("_key")
+    return lookup(rows.select("*", key), unwanted.select(key), "_key", HotKeys(), "left_anti").drop("_key")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the DataFrames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

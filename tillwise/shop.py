@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.logic import all_of
 from tillwise.functions.numbers import total
-from tillwise.operators.joins import HotKeys, distinct_for_lookup, find_all_hot_keys, lookup
+from tillwise.operators.joins import HotKeys, distinct_for_lookup, find_all_hot_keys, lookup, reduce_by_key
+from tillwise.operators.partitions import partitions_for
 from tillwise.operators.ranking import deduplicate
 from tillwise.schemas import (
     CUSTOMER,
@@ -135,11 +136,12 @@ class Shop:
         rows = (rows if where is None else rows.where(where)).select(*dict.fromkeys([*table.key, *columns]))
         if self.cleaned or table is PRODUCTS:
             return rows
+        copied = self._hot_values(table)["own_key"] if partitions_for(rows) > 1 else None
         if joined_by is not None and joined_by.parent is table:
-            return rows.dropDuplicates(list(table.key))
+            return reduce_by_key(rows, table.key, lambda own: own.dropDuplicates(list(table.key)), copied)
         if joined_by is not None and self._can_share_shuffle(joined_by):
             return distinct_for_lookup(rows, joined_by.column, self.hot_keys(joined_by))
-        return rows.distinct()
+        return reduce_by_key(rows, table.key, lambda own: own.distinct(), copied)
 
     def customers(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Clean customers: `customer_id` and `columns`."""
@@ -188,7 +190,11 @@ class Shop:
 
     def ordered_products(self, orders: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
         """Like `items`, with one row per order and product however many lines repeat the product."""
-        return self.attach(self.attach(self._item_links(), ITEM_PRODUCT, products), ITEM_ORDER, orders).distinct()
+        links = self.attach(self._item_links(), ITEM_PRODUCT, products)
+        if partitions_for(links) == 1:
+            return self.attach(links, ITEM_ORDER, orders).distinct()
+        links = distinct_for_lookup(links, "order_id", self.hot_keys(ITEM_ORDER))
+        return self.attach(links, ITEM_ORDER, orders)
 
     def purchases(self, by: Sequence[str], orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
         """Who bought what: one row per product and value of the order columns `by`, whatever the quantity."""
@@ -226,7 +232,7 @@ class Shop:
     def _item_links(self) -> DataFrame:
         # Repeats do not change a set, so removing them is worth a shuffle only if they could crowd a lane.
         links = self.stored(ORDER_ITEMS).select("order_id", "product_id")
-        return links.distinct() if self.hot_keys(ITEM_ORDER) else links
+        return reduce_by_key(links, links.columns, lambda own: own.distinct()) if self.hot_keys(ITEM_ORDER) else links
 
     def _can_share_shuffle(self, link: Relationship) -> bool:
         """Whether the join will shuffle at all, and no row has so many copies that they must be combined first."""
