@@ -18,6 +18,7 @@ from tillwise.operators import partitions
 N_ITEMS = 12_000
 QUERIES = [
     "stratified_customer_sample",
+    "unsold_products",
 ]
 
 
