@@ -19,6 +19,7 @@ N_ITEMS = 12_000
 QUERIES = [
     "stratified_customer_sample",
     "unsold_products",
+    "approx_brand_buyers",
 ]
 
 
