@@ -21,6 +21,7 @@ QUERIES = [
     "unsold_products",
     "approx_brand_buyers",
     "clean_and_publish",
+    "update_clean_layer",
 ]
 
 
