@@ -22,6 +22,7 @@ QUERIES = [
     "approx_brand_buyers",
     "clean_and_publish",
     "update_clean_layer",
+    "publish_to_catalog",
 ]
 
 
