@@ -24,6 +24,7 @@ QUERIES = [
     "update_clean_layer",
     "publish_to_catalog",
     "high_cost_products",
+    "product_abc_classes",
 ]
 
 
