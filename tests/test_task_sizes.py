@@ -25,6 +25,7 @@ QUERIES = [
     "publish_to_catalog",
     "high_cost_products",
     "product_abc_classes",
+    "high_cost_brands",
 ]
 
 
