@@ -26,6 +26,7 @@ QUERIES = [
     "high_cost_products",
     "product_abc_classes",
     "high_cost_brands",
+    "bestseller_reach",
 ]
 
 
