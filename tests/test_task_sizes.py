@@ -27,6 +27,7 @@ QUERIES = [
     "product_abc_classes",
     "high_cost_brands",
     "bestseller_reach",
+    "duplicate_product_impact",
 ]
 
 
