@@ -28,6 +28,7 @@ QUERIES = [
     "high_cost_brands",
     "bestseller_reach",
     "duplicate_product_impact",
+    "erase_closed_customers",
 ]
 
 
