@@ -29,6 +29,7 @@ QUERIES = [
     "bestseller_reach",
     "duplicate_product_impact",
     "erase_closed_customers",
+    "bought_together",
 ]
 
 

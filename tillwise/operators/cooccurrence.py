@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.groups import Groups, both_ways
 from tillwise.operators.joins import find_hot_keys, lookup, union_all
+from tillwise.operators.partitions import by_key, partitions_for
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import ScratchTable, materialize
 
@@ -19,12 +20,12 @@ def frequent_pairs(groups: Groups, min_count: int) -> DataFrame:
     then only probed for the pairs that did meet.
     """
     if groups.large is None:
-        return _count_pairs(groups.small_pairs()).where(F.col("n_groups") >= min_count)
+        return small_pair_counts(groups).where(F.col("n_groups") >= min_count)
 
     largest = top_per_group(groups.large, ["member"], [F.desc("size"), "group"], min_count - 1)
     aside = materialize(largest.select("group", "member"))
     rest = Groups(groups.rows.join(aside, ["group", "member"], "left_anti"), groups.max_small)
-    met = materialize(_count_pairs(rest.pairs()))
+    met = materialize(_count_many_pairs(rest.pairs(), groups))
 
     def probe(owner: str, partner: str) -> DataFrame:
         asked = lookup(met, aside.withColumnRenamed("member", owner), owner, hot[owner])
@@ -47,7 +48,7 @@ def frequent_sets(groups: Groups, min_count: int) -> DataFrame:
     counts = groups.rows.groupBy("member").agg(F.count("*").alias("n_groups"))
     singles = materialize(counts.where(F.col("n_groups") >= min_count))
     contents = materialize(
-        lookup(groups.rows, singles, "member", groups.hot_members, "left_semi")
+        by_key(lookup(groups.rows, singles, "member", groups.hot_members, "left_semi"), "group")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("member")).alias("rest"))
         .where(F.size("rest") > 1)
@@ -67,9 +68,14 @@ def frequent_sets(groups: Groups, min_count: int) -> DataFrame:
         occurrences = materialize(occurrences.where(F.size("rest") > 0).join(level.rows, "members", "left_semi"))
 
 
+def small_pair_counts(groups: Groups) -> DataFrame:
+    """The pairs `a` < `b` that share a small group, with the number of those as `n_groups`."""
+    return _count_many_pairs(groups.small_pairs(), groups)
+
+
 def small_group_edges(groups: Groups) -> DataFrame:
     """Rows of (`member`, `neighbour`, `weight`) in both directions, weighted by the small groups they share."""
-    return both_ways(_count_pairs(groups.small_pairs()), "member", "neighbour").withColumnRenamed("n_groups", "weight")
+    return both_ways(small_pair_counts(groups), "member", "neighbour").withColumnRenamed("n_groups", "weight")
 
 
 def neighbour_counts(groups: Groups, edges: DataFrame) -> DataFrame:
@@ -107,6 +113,19 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("n_groups"))
 
 
+def _count_many_pairs(pairs: DataFrame, groups: Groups) -> DataFrame:
+    """Count in tasks of bounded size. Only two hot members can make a hot pair, which is counted in lanes first."""
+    if partitions_for(pairs) == 1:
+        return _count_pairs(pairs)
+    hot = groups.hot_members
+    n_lanes = F.least(hot.lane_count("a"), hot.lane_count("b"))
+    lane = F.when(n_lanes > 1, F.pmod(F.hash("group"), n_lanes)).alias("lane")
+    dealt = by_key(pairs.select("a", "b", lane), "a", "b", "lane")
+    counts = materialize(dealt.groupBy("a", "b", "lane").agg(F.count("*").alias("n_groups")))
+    summed = counts.where(F.isnotnull("lane")).groupBy("a", "b").agg(F.sum("n_groups").alias("n_groups"))
+    return counts.where(F.isnull("lane")).drop("lane").union(summed)
+
+
 def _grow(occurrences: DataFrame) -> DataFrame:
     """Extend each occurrence of a set by each of the later members of its group."""
     choices = occurrences.select("*", F.posexplode("rest").alias("index", "added"))

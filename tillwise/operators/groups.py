@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import HotKeys, find_hot_keys, lookup
+from tillwise.operators.joins import HotKeys, find_hot_keys, lookup, reduce_by_key
+from tillwise.operators.partitions import partitions_for
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import ScratchTable, materialize
 
@@ -31,10 +32,14 @@ class Groups:
     def hot_members(self) -> HotKeys:
         return find_hot_keys(self.rows, "member")
 
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Every `group` with its `size`."""
+        return reduce_by_key(self.rows, ["group"], lambda own: own.groupBy("group").agg(F.count("*").alias("size")))
+
     @cached_property
     def large_sizes(self) -> DataFrame | None:
-        sizes = self.rows.groupBy("group").agg(F.count("*").alias("size"))
-        large = ScratchTable(sizes.where(F.col("size") > self.max_small), n=F.count("*"))
+        large = ScratchTable(self.sizes.where(F.col("size") > self.max_small), n=F.count("*"))
         return large.rows if large.metrics["n"] else None
 
     @property
@@ -81,7 +86,7 @@ class Groups:
 
     def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
         # A fixed number of partitions, since adaptive execution would size them by the few rows that go in.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        return rows.repartition(max(shuffle_partitions(rows.sparkSession), partitions_for(rows)), *keys)
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
