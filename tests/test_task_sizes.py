@@ -30,6 +30,7 @@ QUERIES = [
     "duplicate_product_impact",
     "erase_closed_customers",
     "bought_together",
+    "frequent_product_sets",
 ]
 
 

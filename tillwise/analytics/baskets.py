@@ -37,7 +37,7 @@ def bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
     for side in ("a", "b"):
         pairs = lookup(pairs, popularity.toDF(side, f"n_with_{side}"), side, groups.hot_members)
     confidence = F.col("n_groups") / F.col("n_with_a")
-    n_baskets = groups.rows.agg(F.count_distinct("group")).scalar()
+    n_baskets = groups.sizes.agg(F.count("*")).scalar()
     return pairs.select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
@@ -50,7 +50,7 @@ def bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
 def frequent_product_sets(shop: Shop, one_in: int = 1000, min_orders: int = 5) -> DataFrame:
     """All sets of products, of any size, found in at least one of `one_in` baskets and in at least `min_orders`."""
     groups = baskets(shop)
-    n_baskets = groups.rows.select("group").distinct().count()
+    n_baskets = groups.sizes.count()
     return frequent_sets(groups, max(math.ceil(n_baskets / one_in), min_orders)).select(
         F.col("members").alias("product_ids"),
         F.size("members").alias("set_size"),
