@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import in_year
 from tillwise.operators.constraints import check_not_null, check_relationship, check_unique, duplicate_keys, orphans
-from tillwise.operators.joins import HotKeys, flag_matches, union_all, union_labelled
+from tillwise.operators.joins import HotKeys, flag_matches, lookup, reduce_by_key, union_all, union_labelled
 from tillwise.reports.customers import REPORTING_YEAR
 from tillwise.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, RELATIONSHIPS, TABLES, Relationship
 from tillwise.shop import Shop
@@ -53,14 +53,15 @@ def dangling_references(shop: Shop) -> DataFrame:
     """The ids that are referred to but do not exist, with the rows and orders that they affect."""
 
     def missing_ids(link: Relationship) -> DataFrame:
-        missing_id = F.col(link.column).alias("missing_id")
-        references = (
-            shop.stored(link.child)
-            .where(F.col(link.column).isNotNull())
-            .groupBy(missing_id)
-            .agg(F.count("*").alias("n_rows"), F.count_distinct("order_id").alias("n_orders"))
+        key = list(dict.fromkeys([link.column, "order_id"]))
+        referring = shop.stored(link.child).where(F.col(link.column).isNotNull())
+        per_order = reduce_by_key(referring, key, lambda own: own.groupBy(*key).count())
+        known = reduce_by_key(shop.stored(link.parent), [link.column], lambda own: own.select(link.column).distinct())
+        return (
+            lookup(per_order, known, link.column, shop.hot_keys(link), "left_anti")
+            .groupBy(F.col(link.column).alias("missing_id"))
+            .agg(F.sum("count").alias("n_rows"), F.count("order_id").alias("n_orders"))
         )
-        return references.join(shop.stored(link.parent).select(missing_id).distinct(), "missing_id", "left_anti")
 
     return union_labelled("relationship", {link.name: missing_ids(link) for link in RELATIONSHIPS})
 
