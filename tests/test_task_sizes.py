@@ -32,6 +32,7 @@ QUERIES = [
     "bought_together",
     "frequent_product_sets",
     "dangling_references",
+    "repeated_keys",
 ]
 
 
