@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.adjacency import Adjacency, Part
 from tillwise.operators.cooccurrence import neighbour_counts, small_group_edges
 from tillwise.operators.groups import Groups
 from tillwise.operators.joins import find_hot_keys, lookup, with_group_size
@@ -25,28 +28,33 @@ class SharedGroupNetwork:
 
     def __init__(self, groups: Groups):
         self.groups = groups
-        stored = ScratchTable(small_group_edges(groups), n=F.count("*"))
-        self._neighbour_counts = neighbour_counts(groups, stored.rows)
-        if stored.metrics["n"] > MAX_EDGES_PER_MEMBERSHIP * groups.rows.count():
+        edges, pooled = small_group_edges(groups), groups.large
+        n_edges = edges.count()
+        pools_all = n_edges > MAX_EDGES_PER_MEMBERSHIP * groups.rows.count()
+        if pools_all:
             pooled = with_group_size(groups.rows, "group", "size").where(F.col("size") > 1)
-            self._edges = stored.rows.limit(0)
-        else:
-            pooled, self._edges = groups.large, stored.rows
         self._pooled = None if pooled is None else materialize(pooled)
-        self._hubs = find_hot_keys(self._edges, "member")
+        self._neighbour_counts = None if pooled is None else neighbour_counts(groups, edges)
+        edges = (edges.limit(0) if pools_all else edges).toDF("source", "target", "weight")
+        self._edges = Adjacency(edges, 0 if pools_all else n_edges, find_hot_keys(edges, "target"))
 
     def members(self) -> DataFrame:
         """Every `member` with a tie, with its `n_neighbours` and its `strength`, the sum of its weights."""
-        weights = self._edges.select("member", "weight")
-        if self._pooled is not None:
-            weights = weights.union(self._pooled.select("member", F.col("size") - 1))
-        strengths = weights.groupBy("member").agg(F.sum("weight").alias("strength"))
+        totals = self._edges.totals().toDF("member", "n_neighbours", "strength")
+        if self._pooled is None:
+            return totals
+        weights = totals.select("member", "strength").union(self._pooled.select("member", F.col("size") - 1))
+        strengths = weights.groupBy("member").agg(F.sum("strength").alias("strength"))
         return strengths.join(self._neighbour_counts, "member")
 
+    def release(self) -> None:
+        """Free the cached edges."""
+        self._edges.release()
+
     def spread(self, amounts: DataFrame) -> DataFrame:
         """Given each member's `amount`, rows whose `inflow` adds up per member to its neighbours' weighted amounts."""
-        sent = lookup(self._edges, amounts, "member", self._hubs)
-        flows = sent.select(F.col("neighbour").alias("member"), (F.col("weight") * F.col("amount")).alias("inflow"))
+        schema = f"member {dict(amounts.dtypes)['member']}, inflow double"
+        flows = self._edges.visit(amounts.withColumnRenamed("member", "source"), _inflows, schema)
         if self._pooled is None:
             return flows
         paid_in = lookup(self._pooled, amounts, "member", self.groups.hot_members)
@@ -55,6 +63,11 @@ class SharedGroupNetwork:
         return flows.union(pooled.select("member", F.col("pool") - F.col("amount")))
 
 
+def _inflows(part: Part) -> pa.Table:
+    sent = part.values["amount"].to_numpy()[part.source_rows] * part.weights
+    return pa.table({"member": part.targets, "inflow": np.bincount(part.target_rows, sent)})
+
+
 def page_rank(groups: Groups, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """Each tied `member` with its `n_neighbours` and a `score` within the relative `tolerance` of its PageRank.
 
@@ -63,6 +76,13 @@ def page_rank(groups: Groups, damping: float = 0.85, tolerance: float = 9e-4) ->
     Each pass stores one table, and the sums that steer the next are measured as it is written.
     """
     network = SharedGroupNetwork(groups)
+    try:
+        return _solve(network, damping, tolerance)
+    finally:
+        network.release()
+
+
+def _solve(network: SharedGroupNetwork, damping: float, tolerance: float) -> DataFrame:
     members = ScratchTable(network.members(), n=F.count("*"), mean_strength=F.avg("strength"))
     n_members, fixed = members.metrics["n"], members.rows.columns
     if not n_members:
