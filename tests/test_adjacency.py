@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.brute_force import page_ranks
-from tests.support import frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of
 from tests.usage import usage_of
 from tillwise.operators import adjacency
 from tillwise.operators.centrality import SharedGroupNetwork, page_rank
+from tillwise.operators.communities import find_communities
 from tillwise.operators.groups import Groups
 
 
@@ -35,3 +36,16 @@ def test_a_page_rank_step_shuffles_no_edges(spark_at_scale, monkeypatch):
 
     expected = page_ranks(baskets)
     assert {member: (n, pytest.approx(score, rel=1e-3)) for member, n, score in page_rank(groups).collect()} == expected
+
+
+def test_communities_settle_without_shuffling_the_edges_again(spark, spark_at_scale, monkeypatch):
+    random = Random(23)
+    bought = [{-1, *(buyer % 3 * 100 + own for own in random.sample(range(60), 50))} for buyer in range(150)]
+    bought += [{-1}] * 200
+    n_edges = sum(map(len, bought))
+    in_one_part = find_communities(memberships(spark, bought).toDF("left", "right")).right
+    monkeypatch.setattr(adjacency, "MIN_EDGES_PER_PART", n_edges // 3)
+    edges = memberships(spark_at_scale, bought).toDF("left", "right")
+    used = usage_of(spark_at_scale, lambda: find_communities(edges).right)
+    assert_same_rows(used.rows, in_one_part)
+    assert used.shuffled_rows < 3 * n_edges

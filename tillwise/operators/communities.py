@@ -5,20 +5,27 @@ community that raises the bipartite modularity most (Barber, "Modularity and com
 in bipartite networks", 2007), and communities merge where that raises it too. This goes on until
 the modularity has settled.
 
-Each turn is one pass over all edges, so no two nodes of one side are ever paired. A node counts
-only the ties beyond what chance gives, so a best seller does not pull everything together.
+Each turn is one pass over all edges, which stay where they are while the labels travel. No two
+nodes of one side are ever paired. A node counts only the ties beyond what chance gives, so a best
+seller does not pull everything together.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import total
+from tillwise.operators.adjacency import Adjacency, Part
 from tillwise.operators.groups import both_ways
-from tillwise.operators.joins import find_hot_keys, lookup
+from tillwise.operators.joins import find_all_hot_keys, find_hot_keys, lookup, reduce_by_key
+from tillwise.session import concurrently
 from tillwise.sources.scratch import ScratchTable, materialize
 
 OTHER_SIDE = {"left": "right", "right": "left"}
@@ -41,67 +48,144 @@ def find_communities(edges: DataFrame) -> Communities:
     """Label every node of the distinct, stored edges (`left`, `right`). The best labelling seen is returned."""
     graph = _Bipartite(edges)
     right, best = graph.right_nodes.withColumn("community", F.col("right")), None
-    while True:
-        left, modularity = graph.adopt("left", right)
-        found = Communities(left.select("left", "community"), right.select("right", "community"), modularity)
-        if best and modularity - best.modularity < MIN_GAIN:
-            return found if modularity >= best.modularity else best
-        right, best = graph.merge(left, graph.adopt("right", left)[0]), found
+    try:
+        while True:
+            left, modularity, _ = graph.adopt("left", right)
+            found = Communities(left.select("left", "community"), right.select("right", "community"), modularity)
+            if best and modularity - best.modularity < MIN_GAIN:
+                return found if modularity >= best.modularity else best
+            right, _, crossing = graph.adopt("right", left)
+            right, best = graph.merge(left, right, crossing), found
+    finally:
+        graph.release()
 
 
 class _Bipartite:
     """Weighted edges. The labels of a side are rows of (node, `strength`, `community`)."""
 
     def __init__(self, edges: DataFrame):
-        self._hot = {side: find_hot_keys(edges, side) for side in OTHER_SIDE}
+        self._hot, self._types = {side: find_hot_keys(edges, side) for side in OTHER_SIDE}, dict(edges.dtypes)
         # Whole numbers, so that sums and therefore ties do not depend on the order of the rows.
         weight = F.round(16 * F.pow(F.count("*"), EVIDENCE_POWER)).cast("long")
         nodes = edges.groupBy("right").agg(weight.alias("weight"), (weight * F.count("*")).alias("strength"))
         stored = ScratchTable(nodes, weight=total("strength"))
         self.right_nodes, self._total = stored.rows.drop("weight"), max(stored.metrics["weight"], 1)
-        weighed = lookup(edges, stored.rows.toDF("right", "weight", "right_strength"), "right", self._hot["right"])
-        left_nodes = weighed.groupBy("left").agg(F.sum("weight").alias("left_strength"))
-        self._edges = materialize(lookup(weighed, left_nodes, "left", self._hot["left"]))
+        weighed = lookup(edges.where(F.isnotnull("left")), stored.rows.drop("strength"), "right", self._hot["right"])
+        weighed = ScratchTable(weighed, n=F.count("*"))
 
-    def adopt(self, side: str, neighbours: DataFrame) -> tuple[DataFrame, float]:
-        """Put each node of `side` where it has most ties beyond chance. Returns the labels and the modularity."""
+        def leading_to(side: str) -> Adjacency:
+            directed = weighed.rows.select(OTHER_SIDE[side], side, "weight").toDF("source", "target", "weight")
+            return Adjacency(directed, weighed.metrics["n"], self._hot[side])
+
+        self._edges = dict(zip(OTHER_SIDE, concurrently(edges.sparkSession, leading_to, OTHER_SIDE)))
+
+    def release(self) -> None:
+        for edges in self._edges.values():
+            edges.release()
+
+    def adopt(self, side: str, neighbours: DataFrame) -> tuple[DataFrame, float, DataFrame | None]:
+        """Put each node of `side` where it has most ties beyond chance. Returns the labels and the modularity.
+
+        For the right side it also returns rows that add up to the `weight` between communities `a` and `b`.
+        """
         shares = neighbours.groupBy("community").agg((F.sum("strength") / self._total).alias("share"))
         labelled = lookup(neighbours, shares, "community", find_hot_keys(neighbours, "community"))
-        other = OTHER_SIDE[side]
-        ties = (
-            lookup(self._edges, labelled.select(other, "community", "share"), other, self._hot[other])
-            .groupBy(side, F.col(f"{side}_strength").alias("strength"), "community", "share")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        choice = F.struct((F.col("strength") * F.col("share") - F.col("weight")).alias("shortfall"), "community")
-        best = ties.groupBy(side, "strength").agg(F.min(choice).alias("best")).select(side, "strength", "best.*")
-        stored = ScratchTable(best, shortfall=total("shortfall"))
-        return stored.rows.drop("shortfall"), -stored.metrics["shortfall"] / self._total
-
-    def merge(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        values = labelled.select(F.col(OTHER_SIDE[side]).alias("source"), "community", "share")
+        choose = partial(_choose, spread=list(self._hot[side].lanes), with_crossing=side == "right")
+        node, label = self._types[side], self._types["right"]
+        schema = f"node {node}, community {label}, share double, weight long, strength long, chosen {label}"
+        shortfall = (F.col("strength") * F.col("share") - F.col("weight")).alias("shortfall")
+        stored = ScratchTable(self._edges[side].visit(values, choose, schema), shortfall=total(shortfall))
+        labels = stored.rows.where(F.isnotnull("strength")).select("node", "strength", "community")
+        crossing = stored.rows.where(F.isnotnull("chosen")).select("community", "chosen", "weight")
+        missed = stored.metrics["shortfall"]
+
+        if self._hot[side]:
+            ties = stored.rows.where(F.isnotnull("node") & F.isnull("strength"))
+            # There are no more hot nodes than partitions, so a row for each can be broadcast.
+            strengths = F.broadcast(ties.groupBy("node").agg(F.sum("weight").alias("strength")))
+            ties = ties.groupBy("node", "community", "share").agg(F.sum("weight").alias("weight"))
+            choice = F.min(F.struct(shortfall, F.col("community").alias("chosen"))).alias("best")
+            best = ties.join(strengths, "node").groupBy("node", "strength").agg(choice)
+            hubs = ScratchTable(best.select("node", "strength", "best.*"), shortfall=total("shortfall"))
+            labels = labels.union(hubs.rows.select("node", "strength", "chosen"))
+            crossing = crossing.union(ties.join(F.broadcast(hubs.rows), "node").select(*crossing.columns))
+            missed += hubs.metrics["shortfall"]
+        crossing = crossing.toDF("a", "b", "weight") if side == "right" else None
+        return labels.withColumnRenamed("node", side), -missed / self._total, crossing
+
+    def merge(self, left: DataFrame, right: DataFrame, crossing: DataFrame) -> DataFrame:
         """The `right` labels after each community has joined its best partner, if that is larger and stays put."""
-        wishes = materialize(self._best_partners(left, right).where("is_larger").select("community", "partner"))
-        movers = wishes.select(F.col("community").alias("partner"))
-        moves = lookup(wishes, movers, "partner", find_hot_keys(wishes, "partner"), "left_anti")
+        wishes = self._best_partners(left, right, crossing).where("is_larger").select("community", "partner")
+        wishes = ScratchTable(wishes, n=F.count("*"))
+        if not wishes.metrics["n"]:
+            return right
+        movers = wishes.rows.select(F.col("community").alias("partner"))
+        moves = lookup(wishes.rows, movers, "partner", find_hot_keys(wishes.rows, "partner"), "left_anti")
         moved = lookup(right, moves, "community", find_hot_keys(right, "community"), "left")
         return materialize(moved.select("right", "strength", F.coalesce("partner", "community").alias("community")))
 
-    def _best_partners(self, left: DataFrame, right: DataFrame) -> DataFrame:
+    def _best_partners(self, left: DataFrame, right: DataFrame, crossing: DataFrame) -> DataFrame:
         """For each community that gains by merging, the `partner` with which it gains most."""
-        ends = lookup(self._edges, left.select("left", F.col("community").alias("a")), "left", self._hot["left"])
-        ends = lookup(ends, right.select("right", F.col("community").alias("b")), "right", self._hot["right"])
-        crossing = both_ways(ends.where(F.col("a") != F.col("b")).select("a", "b", "weight"), "community", "partner")
-        pairs = materialize(crossing.groupBy("community", "partner").agg(F.sum("weight").alias("weight")))
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        crossing, weight = crossing.where(F.col("a") != F.col("b")).select(*ends, "weight"), F.sum("weight")
+        pairs = reduce_by_key(crossing, ["a", "b"], lambda own: own.groupBy("a", "b").agg(weight.alias("weight")))
+        pairs = materialize(pairs)
 
         sides = left.select("community", "strength", F.lit(0)).union(right.select("community", F.lit(0), "strength"))
-        on_left, on_right = (F.sum(side).cast("double") for side in OTHER_SIDE)
-        volume = F.struct(on_left + on_right, "community", on_left.alias("left"), on_right.alias("right"))
-        volumes = sides.toDF("community", "left", "right").groupBy("community").agg(volume)
-        hot = find_hot_keys(pairs, "community")
-        for role in ("partner", "community"):
-            pairs = lookup(pairs, volumes.toDF(role, f"{role}_volume"), role, hot)
-
-        own, partner = F.col("community_volume"), F.col("partner_volume")
-        gain = F.col("weight") - (own["left"] * partner["right"] + partner["left"] * own["right"]) / self._total
-        best = F.max(F.struct(gain.alias("gain"), "partner", (own < partner).alias("is_larger")))
-        return pairs.where(gain > 0).groupBy("community").agg(best.alias("best")).select("community", "best.*")
+        volumes = sides.toDF("community", "left", "right").groupBy("community").sum("left", "right")
+        for end, hot in find_all_hot_keys(pairs, {end: F.col(end) for end in "ab"}).items():
+            pairs = lookup(pairs, volumes.toDF(end, f"{end}_left", f"{end}_right"), end, hot)
+
+        a_left, a_right, b_left, b_right = (F.col(f"{end}_{on}").cast("double") for end in "ab" for on in OTHER_SIDE)
+        gain = F.col("weight") - (a_left * b_right + b_left * a_right) / self._total
+        larger = F.when(a_left + a_right > b_left + b_right, F.col("a")).otherwise(F.col("b"))
+        gains = pairs.where(gain > 0).select("a", "b", gain.alias("gain"), larger.alias("larger"))
+        best = F.max(F.struct("gain", "partner", (F.col("partner") == F.col("larger")).alias("is_larger")))
+        choices = both_ways(gains, "community", "partner").groupBy("community").agg(best.alias("best"))
+        return choices.select("community", "best.*")
+
+
+def _choose(part: Part, spread: list, with_crossing: bool) -> pa.Table:
+    """Sum a part's edges to ties between a node and a community, and return three kinds of rows.
+
+    A node whose edges are all here gets its best tie, with its `strength`. A node that is `spread` over
+    several parts gets all its ties. The ties that lost are summed by the `chosen` community, without a node.
+    """
+    names = pc.unique(part.values["community"]).sort()
+    codes = pc.index_in(part.values["community"], names).to_numpy()
+    shares = np.empty(len(names))
+    shares[codes] = part.values["share"].to_numpy()
+    nodes, communities, weights = _sum_pairs(part.target_rows, codes[part.source_rows], part.weights)
+
+    starts = np.flatnonzero(np.diff(nodes, prepend=-1))
+    strengths = np.add.reduceat(weights, starts)
+    shortfalls = strengths[nodes] * shares[communities] - weights
+    least = np.flatnonzero(shortfalls == np.minimum.reduceat(shortfalls, starts)[nodes])
+    best = least[np.diff(nodes[least], prepend=-1) > 0]
+    is_spread = pc.is_in(part.targets, pa.array(spread, part.targets.type)).to_numpy(zero_copy_only=False)
+
+    kept = np.concatenate([best[~is_spread], np.flatnonzero(is_spread[nodes])])
+    ties = pa.table(
+        {
+            "node": part.targets.take(nodes[kept]),
+            "community": names.take(communities[kept]),
+            "share": shares[communities[kept]],
+            "weight": weights[kept],
+            "strength": pa.array(strengths[nodes[kept]], mask=is_spread[nodes[kept]]),
+            "chosen": pa.nulls(len(kept), names.type),
+        }
+    )
+    if not with_crossing:
+        return ties
+    chosen = communities[best][nodes]
+    lost = (communities != chosen) & ~is_spread[nodes]
+    losers, winners, sums = _sum_pairs(communities[lost], chosen[lost], weights[lost])
+    crossing = pa.table({"community": names.take(losers), "weight": sums, "chosen": names.take(winners)})
+    return pa.concat_tables([ties, crossing], promote_options="default")
+
+
+def _sum_pairs(first: np.ndarray, second: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of 32-bit row numbers in ascending order, and the total weight of each."""
+    keys, places = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True)
+    return keys >> 32, keys & 0xFFFFFFFF, np.bincount(places, weights).astype(np.int64)
