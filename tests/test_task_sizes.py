@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from random import Random
@@ -9,10 +10,12 @@ from random import Random
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import assert_same_rows, large_table_session, run_sql, write_tables
+from tests.support import assert_same_rows, large_table_session, plan_of, run_sql, write_tables
 from tests.usage import usage_of
+from tillwise import Shop
 from tillwise.catalog import all_queries
 from tillwise.definitions import sql_definitions
+from tillwise.models.tastes import recommend_products
 from tillwise.operators import partitions
 
 N_ITEMS = 12_000
@@ -69,5 +72,11 @@ def test_no_task_takes_half_of_the_items(one_partition, folder, name):
         assert_same_rows(used.rows, [tuple(map(hashable, row)) for row in run_sql(folder, sql_definitions()[name])[1]])
 
 
+def test_recommendations_are_chosen_in_a_shuffle_sized_for_the_purchases(one_partition, folder):
+    chosen = recommend_products(Shop.open(one_partition, folder))
+    assert re.search(r"hashpartitioning\(left#\w+, right#\w+, \d+\), REPARTITION_BY_NUM", plan_of(chosen))
+    assert chosen.count() == 200 * 10
+
+
 def hashable(value: object) -> object:
     return tuple(value) if isinstance(value, list) else value

@@ -12,6 +12,7 @@ from tillwise.models.propensity import CUT_OFF
 from tillwise.operators.communities import find_communities
 from tillwise.operators.joins import find_hot_keys, lookup
 from tillwise.operators.ordered import scan_in_order, sum_before
+from tillwise.operators.partitions import by_key
 from tillwise.operators.ranking import top_per_group
 from tillwise.schemas import TEXT
 from tillwise.session import shuffle_partitions
@@ -76,12 +77,16 @@ def recommend_products(shop: Shop, cut_off: date = CUT_OFF, n: int = 10) -> Data
         .repartition(shuffle_partitions(shop.spark), "left", "page_key")
     )
     # In an outer join the requests cannot be broadcast, which would leave one task to serve all first pages.
-    candidates = (
+    offers = (
         lookup(requests, pages, "page_key", find_hot_keys(requests, "page_key"), "left")
         .select("left", "n_needed", "audience", F.inline_outer("entries"))
         .where(F.col("rank") < F.col("n_needed"))
+        .select("left", "right", "rank", (F.col("audience") != EVERYONE).alias("is_own"))
+    )
+    candidates = (
+        by_key(offers, "left", "right", sized_for=purchases)
         .groupBy("left", "right")
-        .agg(F.min(F.when(F.col("audience") != EVERYONE, F.col("rank"))).alias("own_rank"), F.min("rank").alias("rank"))
+        .agg(F.min(F.when(F.col("is_own"), F.col("rank"))).alias("own_rank"), F.min("rank").alias("rank"))
         .join(purchases, ["left", "right"], "left_anti")
     )
     best = top_per_group(candidates, ["left"], [F.asc_nulls_last("own_rank"), "rank"], n)
