@@ -28,6 +28,7 @@ from tillwise.llm.log_bilinear import Parameters, Predictor, Trainer, trigrams
 from tillwise.llm.shared_arrays import SharedArrays
 from tillwise.llm.tasks import gather, runs, text_or_empty, text_slices
 from tillwise.llm.vectors import pack_arrays, unpack_arrays
+from tillwise.llm.word_index import WordIndex
 from tillwise.operators.batches import Batches, map_batches
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import ScratchTable, in_few_files, materialize, temporary_folder
@@ -53,6 +54,7 @@ class Lexicon:
     words: pa.Array
     counts: np.ndarray
     class_offsets: np.ndarray
+    index: WordIndex
 
     @classmethod
     def of(cls, counts: pa.Table) -> Lexicon:
@@ -71,7 +73,8 @@ class Lexicon:
             bands.append(band)
             start += len(band)
         ordered = pa.concat_tables(bands)
-        return cls(ordered["word"].combine_chunks(), ordered["n"].to_numpy(), offsets_of([*sizes, SPELLING_UNITS]))
+        words = ordered["word"].combine_chunks()
+        return cls(words, ordered["n"].to_numpy(), offsets_of([*sizes, SPELLING_UNITS]), WordIndex.of(words))
 
     @property
     def n_units(self) -> int:
@@ -79,8 +82,7 @@ class Lexicon:
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each distinct word, and its count, which is 0 if the word is not listed."""
-        places = pc.index_in(self.words, value_set=vocabulary)
-        listed, own = places.drop_null().to_numpy(), pc.indices_nonzero(places.is_valid()).to_numpy()
+        listed, own = self.index.find(vocabulary)
         units, counts = len(self.words) + _spelling_units(vocabulary), np.zeros(len(vocabulary), np.int64)
         units[listed], counts[listed] = own, self.counts[own]
         return units, counts
@@ -208,7 +210,7 @@ def _train(
             units = words.look_up(tokens.vocabulary)[0][tokens.codes]
             trainer.learn(trigrams(units, tokens.offsets, words.n_units))
         for name, first, weights, moves in trainer.changes(BLOCK_ROWS):
-            yield [name], [first], [pack_arrays(weights, moves[weights > 0].astype(np.float16))]
+            yield [name], [first], [pack_arrays(weights, moves.astype(np.float16))]
 
     schema = "name string, first long, moves binary"
     blocks = gather(map_batches(texts, train_copy, schema), ["name", "first"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,7 +28,12 @@ MAX_DRAWS_PER_STEP = 64
 LEARNING_RATE = 0.1
 INITIAL_ENERGY = 1.0
 # Scores that are normalised at once, few enough to stay in the processor's cache.
-SCORES_AT_ONCE = 1 << 17
+SCORES_AT_ONCE = 3 << 14
+VECTORS_AT_ONCE = 256
+# Contexts whose predicted vectors are held at once.
+CONTEXTS_AT_ONCE = 1 << 12
+# A sum whose logarithm is further from 0 may have left the range of floats, and is added up again in logarithms.
+MAX_PLAIN_LOG = 60
 # The tables with a row for every unit, which grow with the vocabulary.
 UNIT_TABLES = ("inputs", "outputs")
 
@@ -77,8 +83,7 @@ class Parameters:
     def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For rows of two units: their vectors side by side, and the predicted vector with a 1 for the bias."""
         embedded = self.tables["inputs"].take(contexts, axis=0).reshape(len(contexts), -1)
-        ones = np.ones((len(contexts), 1), np.float32)
-        return embedded, np.hstack([embedded @ self.tables["positions"], ones])
+        return embedded, _project(embedded, self.tables["positions"])
 
 
 class SparseCopy:
@@ -93,20 +98,50 @@ class SparseCopy:
 
     def take(self, rows: np.ndarray, axis: int = 0) -> np.ndarray:
         slots = self._slots.take(rows)
-        values, is_original = self._written.take(slots, axis=axis), slots == 0
-        values[is_original] = self._original.take(rows[is_original], axis=axis)
+        values, unwritten = self._written.take(slots, axis=axis), np.flatnonzero(slots == 0)
+        _put_rows(values, unwritten, self._original.take(rows.take(unwritten), axis=axis))
         return values
 
     def __getitem__(self, rows: slice) -> np.ndarray:
         return self.take(np.arange(*rows.indices(self.shape[0])))
 
     def __setitem__(self, distinct_rows: np.ndarray, values: np.ndarray) -> None:
-        new = distinct_rows[self._slots.take(distinct_rows) == 0]
-        self._slots[new] = np.arange(self._n_slots, self._n_slots + len(new))
+        slots = self._slots.take(distinct_rows)
+        new = np.flatnonzero(slots == 0)
+        slots[new] = self._slots[distinct_rows[new]] = np.arange(self._n_slots, self._n_slots + len(new))
         self._n_slots += len(new)
         if self._n_slots > len(self._written):
             self._written.resize((self._n_slots * 9 // 8, self.shape[1]), refcheck=False)
-        self._written[self._slots.take(distinct_rows)] = values
+        _put_rows(self._written, slots, values)
+
+
+class ActiveRows:
+    """The rows of a table that one pass trains and their squared gradients, packed together for quick access.
+
+    `places` says where each of the `used` rows lies.
+    """
+
+    def __init__(self, table: np.ndarray | SparseCopy, energy: np.ndarray, used: np.ndarray | slice):
+        is_used = np.zeros(len(energy), bool)
+        is_used[used] = True
+        self.rows, self.places = np.flatnonzero(is_used), np.empty(len(energy), np.int32)
+        self.places[self.rows] = np.arange(len(self.rows))
+        self.values, self.energy = table.take(self.rows, axis=0), energy[self.rows]
+
+    def descend(self, places: np.ndarray, gradients: np.ndarray) -> None:
+        """Move the rows at distinct `places` against their gradients."""
+        energy = self.energy.take(places) + np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
+        self.energy[places] = energy
+        values = self.values.take(places, axis=0)
+        values -= np.einsum("i,ij->ij", LEARNING_RATE / np.sqrt(INITIAL_ENERGY + energy), gradients)
+        _put_rows(self.values, places, values)
+
+
+class Choices(NamedTuple):
+    """For each draw of noise, the `places` of its real targets and then of the noise, and how often noise has each."""
+
+    places: np.ndarray
+    log_expected: np.ndarray
 
 
 class Trainer:
@@ -131,77 +166,120 @@ class Trainer:
 
     def learn(self, examples: np.ndarray) -> None:
         """One pass over rows of `trigrams`. Steps start small, to learn fast, and grow, to settle."""
-        seats = self._seat(self.parameters.classes[examples[:, 2]])
-        while len(seats):
-            n_draws = min(2 + self.n_examples // 16384, MAX_DRAWS_PER_STEP, max(len(seats) // EXAMPLES_PER_DRAW, 1))
-            step, seats = np.split(seats, [n_draws * EXAMPLES_PER_DRAW])
-            self._step(examples.take(step, axis=0), (step >= 0).astype(np.float32), n_draws)
-            self.n_examples += int(np.count_nonzero(step >= 0))
+        model = self.parameters
+        seats = self._seat(model.classes[examples[:, 2]])
+        seated = examples.take(seats, axis=0)
+        contexts, targets = seated[:, :, :2].reshape(len(seats), 2 * EXAMPLES_PER_GROUP), seated[:, :, 2]
+        classes = model.classes[targets[:, 0]]
+        # A unit that is alone in its class needs no second choice.
+        has_choice = np.diff(model.class_offsets)[classes] > 1
+        steps, quantiles = self._plan(seats, has_choice)
+        units = np.hstack([targets, self._noise_units(classes, quantiles)])
+
+        used = {"inputs": contexts, "outputs": units, "positions": slice(None), "class_outputs": slice(None)}
+        active = {name: ActiveRows(model.tables[name], self._energy[name], rows) for name, rows in used.items()}
+        contexts, places = active["inputs"].places.take(contexts), active["outputs"].places.take(units)
+        log_expected = self._log_expected["outputs"].take(units)
+        for groups, noise in steps:
+            choosing = np.flatnonzero(has_choice[groups])
+            candidates = np.hstack([classes[groups].reshape(len(noise), -1), noise])
+            first = Choices(candidates, self._log_expected["class_outputs"].take(candidates))
+            second = Choices(places[groups][choosing], log_expected[groups][choosing])
+            _step(active, contexts[groups].ravel(), np.flatnonzero(seats[groups] < 0), first, choosing, second)
+        for name, own in active.items():
+            model.tables[name][own.rows], self._energy[name][own.rows] = own.values, own.energy
 
     def changes(self, n_rows: int) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
-        """For each trained block of `n_rows`: its table, its first row, and each row's squared gradients and move."""
+        """For each trained block of `n_rows`: its table, its first row, each row's squared gradients, and the moves.
+
+        Only rows whose squared gradients are above 0 have a move.
+        """
         for name, energy in self._energy.items():
+            table, start = self.parameters.tables[name], self._start.tables[name]
             for first in range(0, len(energy), n_rows):
-                rows = slice(first, first + n_rows)
-                if energy[rows].any():
-                    yield name, first, energy[rows], self.parameters.tables[name][rows] - self._start.tables[name][rows]
+                weights = energy[first : first + n_rows]
+                rows = first + np.flatnonzero(weights > 0)
+                if len(rows):
+                    yield name, first, weights, table.take(rows, axis=0) - start.take(rows, axis=0)
 
     def _seat(self, classes: np.ndarray) -> np.ndarray:
-        """The numbers of all examples, in shuffled groups of one class each. -1 fills the last group of a class."""
+        """The numbers of all examples, a row for each shuffled group of one class. -1 fills a class's last group."""
         shuffled, counts = self._random.permutation(len(classes)), np.bincount(classes)
         offsets = offsets_of(-(-counts // EXAMPLES_PER_GROUP) * EXAMPLES_PER_GROUP)
         seats = np.full(offsets[-1], -1)
         seats[ranges(offsets[:-1], counts)] = shuffled[_by_class(classes[shuffled])]
-        return self._random.permutation(seats.reshape(-1, EXAMPLES_PER_GROUP)).ravel()
-
-    def _step(self, examples: np.ndarray, is_taken: np.ndarray, n_draws: int) -> None:
-        model, contexts, targets = self.parameters, examples[:, :2], examples[:, 2]
-        positions = model.tables["positions"]
-        classes = np.repeat(model.classes[targets[::EXAMPLES_PER_GROUP]], EXAMPLES_PER_GROUP)
-        embedded, predicted = model.predict(contexts)
-        noise = np.searchsorted(self._class_bounds[1:-1], self._quantiles(n_draws))
-        d_predicted = self._contrast("class_outputs", predicted, classes, noise, is_taken)
-
-        # A unit that is alone in its class needs no second choice.
-        rows = np.flatnonzero(model.class_offsets[classes + 1] - model.class_offsets[classes] > 1)
-        if len(rows):
-            noise = self._noise_units(classes[rows[::EXAMPLES_PER_GROUP], None])
-            d_predicted[rows] += self._contrast("outputs", predicted[rows], targets[rows], noise, is_taken[rows])
-
-        d_inputs = (d_predicted @ positions.T).reshape(contexts.size, -1)
-        self._descend("inputs", *_sum_rows(contexts.ravel(), d_inputs))
-        self._descend("positions", np.arange(len(positions)), embedded.T @ d_predicted)
+        return self._random.permutation(seats.reshape(-1, EXAMPLES_PER_GROUP))
+
+    def _plan(self, seats: np.ndarray, has_choice: np.ndarray) -> tuple[list[tuple[slice, np.ndarray]], np.ndarray]:
+        """Each step's groups and noise classes, and the quantiles of each group's noise units."""
+        steps, quantiles = [], np.zeros((len(seats), NOISE_SAMPLES))
+        start, per_draw = 0, EXAMPLES_PER_DRAW // EXAMPLES_PER_GROUP
+        while start < len(seats):
+            n_draws = min(2 + self.n_examples // 16384, MAX_DRAWS_PER_STEP, max((len(seats) - start) // per_draw, 1))
+            groups = slice(start, start + n_draws * per_draw)
+            steps.append((groups, np.searchsorted(self._class_bounds[1:-1], self._quantiles(n_draws))))
+            choosing = start + np.flatnonzero(has_choice[groups])
+            quantiles[choosing] = self._quantiles(len(choosing))
+            self.n_examples += int(np.count_nonzero(seats[groups] >= 0))
+            start = groups.stop
+        return steps, quantiles
 
     def _quantiles(self, n_draws: int) -> np.ndarray:
         """For each draw, a random number from each equal stretch of 0 to 1. Such even noise steadies the gradients."""
         return (np.arange(NOISE_SAMPLES) + self._random.random((n_draws, NOISE_SAMPLES))) / NOISE_SAMPLES
 
-    def _noise_units(self, classes: np.ndarray) -> np.ndarray:
-        """A draw from each of a column of classes, by the units' frequencies in the whole corpus."""
-        low, high, offsets = self._class_bounds[classes], self._class_bounds[classes + 1], self.parameters.class_offsets
-        units = np.searchsorted(self._unit_bounds, low + (high - low) * self._quantiles(len(classes))) - 1
+    def _noise_units(self, classes: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
+        """For each class, its units at a row of `quantiles` of their frequencies in the whole corpus."""
+        # Class by class, the searches stay within one stretch of the bounds.
+        order, units = _by_class(classes), np.empty(quantiles.shape, np.int64)
+        classes, offsets = classes[:, None], self.parameters.class_offsets
+        low, high = self._class_bounds[classes], self._class_bounds[classes + 1]
+        units[order] = np.searchsorted(self._unit_bounds, (low + (high - low) * quantiles)[order]) - 1
         return np.clip(units, offsets[classes], offsets[classes + 1] - 1)
 
-    def _contrast(
-        self, name: str, predicted: np.ndarray, targets: np.ndarray, noise: np.ndarray, is_taken: np.ndarray
-    ) -> np.ndarray:
-        """Train a table of outputs to tell `targets` from `noise`, and return the gradient of the predicted vectors."""
-        outputs, log_expected, width = self.parameters.tables[name], self._log_expected[name], predicted.shape[1]
-        by_draw = predicted.reshape(len(noise), -1, width)
-        real, fake = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
-        d_real = (sigmoid(np.einsum("ij,ij->i", predicted, real) - log_expected[targets]) - 1) * is_taken
-        d_fake = sigmoid(fake @ by_draw.transpose(0, 2, 1) - log_expected[noise][:, :, None])
-        d_fake *= is_taken.reshape(len(noise), 1, -1)
 
-        d_outputs = np.concatenate([d_real[:, None] * predicted, (d_fake @ by_draw).reshape(-1, width)])
-        self._descend(name, *_sum_rows(np.concatenate([targets, noise.ravel()]), d_outputs))
-        return (d_real[:, None] * real + (d_fake.transpose(0, 2, 1) @ fake).reshape(-1, width))[:, :-1]
+def _step(
+    active: dict[str, ActiveRows],
+    contexts: np.ndarray,
+    fillers: np.ndarray,
+    classes: Choices,
+    choosing: np.ndarray,
+    units: Choices,
+) -> None:
+    """Train on groups of examples, except the `fillers`. The `choosing` groups have `units` as well as `classes`."""
+    inputs, positions = active["inputs"], active["positions"]
+    embedded = inputs.values.take(contexts, axis=0).reshape(-1, len(positions.values))
+    predicted = _project(embedded, positions.values)
+    predicted[fillers] = 0
+    by_group = predicted.reshape(-1, EXAMPLES_PER_GROUP, predicted.shape[1])
+    d_predicted = _contrast(active["class_outputs"], by_group, classes)
+    if len(choosing):
+        d_predicted[choosing] += _contrast(active["outputs"], by_group[choosing], units)
+
+    d_predicted = d_predicted.reshape(predicted.shape)[:, :-1]
+    d_predicted[fillers] = 0
+    inputs.descend(*_sum_rows(contexts, (d_predicted @ positions.values.T).reshape(len(contexts), -1)))
+    positions.descend(positions.rows, embedded.T @ d_predicted)
+
+
+def _contrast(outputs: ActiveRows, predicted: np.ndarray, choices: Choices) -> np.ndarray:
+    """Train outputs to tell real targets from noise, and return the gradient of the predicted vectors.
+
+    The vectors are divided evenly among the draws, and those of a draw among its targets.
+    """
+    (n_draws, n_candidates), width = choices.places.shape, predicted.shape[-1]
+    by_draw, n_targets = predicted.reshape(n_draws, -1, width), n_candidates - NOISE_SAMPLES
+    is_real = np.eye(n_candidates, n_targets, dtype=np.float32).repeat(by_draw.shape[1] // n_targets, axis=1)
+    is_compared = is_real.copy()
+    is_compared[n_targets:] = 1
 
-    def _descend(self, name: str, rows: np.ndarray, gradients: np.ndarray) -> None:
-        table, energy = self.parameters.tables[name], self._energy[name]
-        energy[rows] += np.einsum("ij,ij->i", gradients, gradients) / table.shape[1]
-        rates = LEARNING_RATE / np.sqrt(INITIAL_ENERGY + energy[rows])
-        table[rows] = table.take(rows, axis=0) - rates[:, None] * gradients
+    candidates = outputs.values.take(choices.places, axis=0)
+    candidates[:, :, -1] -= choices.log_expected
+    errors = sigmoid(candidates @ np.ascontiguousarray(by_draw.transpose(0, 2, 1)))
+    errors *= is_compared
+    errors -= is_real
+    outputs.descend(*_sum_rows(choices.places.ravel(), (errors @ by_draw).reshape(-1, width)))
+    return (errors.transpose(0, 2, 1) @ candidates).reshape(predicted.shape)
 
 
 @dataclass(frozen=True)
@@ -217,35 +295,61 @@ class Predictor:
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each row of `trigrams`."""
         model, result = self.model, np.zeros(len(examples))
-        classes = model.classes[examples[:, 2]]
+        # The denominators depend on the context alone, so examples that share one share them.
+        keys = examples[:, 0].astype(np.int64) << 32 | examples[:, 1]
+        by_context = np.argsort(keys)
+        is_new = _run_starts(keys[by_context])
+        predicted, log_class_sums = self._predict(examples.take(by_context[is_new], axis=0)[:, :2])
+        contexts, targets = np.cumsum(is_new) - 1, examples[by_context, 2]
+
+        classes = model.classes.take(targets)
         order, offsets = _by_class(classes), offsets_of(np.bincount(classes))
         for number in np.flatnonzero(np.diff(offsets)):
             rows = order[offsets[number] : offsets[number + 1]]
-            own = examples.take(rows, axis=0)
-            predicted = model.predict(own[:, :2])[1]
-            logs = _log_softmax(predicted, model.tables["class_outputs"], np.full(len(rows), number))
+            own = contexts[rows]
+            vectors = predicted.take(own, axis=0)
+            logs = vectors @ model.tables["class_outputs"][number] - log_class_sums[own]
             first, end = model.class_offsets[number : number + 2]
             if end - first > 1:
-                logs += _log_softmax(predicted, model.tables["outputs"][first:end], own[:, 2] - first)
-            result[rows] = logs
-        return result
-
-
-def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """For each predicted vector, the log probability of the `chosen` one among all `outputs`."""
-    # A further column subtracts the chosen score within the product, so the sum is at least 1 and cannot vanish.
-    own = np.einsum("ij,ij->i", predicted, outputs.take(chosen, axis=0))
-    ones = np.ones(len(outputs), np.float32)
-    left, right = np.column_stack([predicted, -own]), np.ascontiguousarray(np.vstack([outputs.T, ones]))
-    sums, step = np.empty(len(left), np.float32), max(SCORES_AT_ONCE // len(outputs), 1)
-    with np.errstate(over="ignore", invalid="ignore"):
-        for start in range(0, len(left), step):
-            scores = left[start : start + step] @ right
-            sums[start : start + step] = np.exp(scores, out=scores) @ ones
-    logs = np.log(np.maximum(sums, 1))
-    for row in np.flatnonzero(~np.isfinite(sums)):
-        logs[row] = np.logaddexp.reduce(left[row] @ right)
-    return -logs
+                outputs, is_first = model.tables["outputs"][first:end], _run_starts(own)
+                logs -= _log_sums(vectors.compress(is_first, axis=0), outputs)[np.cumsum(is_first) - 1]
+                logs += np.einsum("ij,ij->i", vectors, outputs.take(targets[rows] - first, axis=0))
+            result[by_context[rows]] = logs
+        # Rounding must not lift a near certainty above 1.
+        return np.minimum(result, 0)
+
+    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The predicted vector of each context, and its `_log_sums` over the classes."""
+        outputs = self.model.tables["class_outputs"]
+        predicted, logs = np.empty((len(contexts), outputs.shape[1]), np.float32), np.empty(len(contexts))
+        for start in range(0, len(contexts), CONTEXTS_AT_ONCE):
+            rows = slice(start, start + CONTEXTS_AT_ONCE)
+            predicted[rows] = self.model.predict(contexts[rows])[1]
+            logs[rows] = _log_sums(predicted[rows], outputs)
+        return predicted, logs
+
+
+def _project(embedded: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The vectors that embedded contexts predict, each followed by a 1 for the bias."""
+    predicted = np.ones((len(embedded), positions.shape[1] + 1), np.float32)
+    np.matmul(embedded, positions, out=predicted[:, :-1])
+    return predicted
+
+
+def _log_sums(predicted: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the denominator of its softmax over all `outputs`."""
+    sums, ones = np.zeros(len(predicted), np.float32), np.ones(len(outputs), np.float32)
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        for start in range(0, len(predicted), VECTORS_AT_ONCE):
+            columns = np.ascontiguousarray(predicted[start : start + VECTORS_AT_ONCE].T)
+            own, step = sums[start : start + VECTORS_AT_ONCE], SCORES_AT_ONCE // columns.shape[1]
+            for first in range(0, len(outputs), step):
+                scores = outputs[first : first + step] @ columns
+                own += ones[: len(scores)] @ np.exp(scores, out=scores)
+        logs = np.log(sums)
+    for row in np.flatnonzero(~(np.abs(logs) < MAX_PLAIN_LOG)):
+        logs[row] = np.logaddexp.reduce(outputs @ predicted[row])
+    return logs
 
 
 def _by_class(classes: np.ndarray) -> np.ndarray:
@@ -253,10 +357,27 @@ def _by_class(classes: np.ndarray) -> np.ndarray:
     return np.argsort(classes.astype(np.min_scalar_type(classes.max(initial=0))), kind="stable")
 
 
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    is_start = np.ones(len(ordered), bool)
+    is_start[1:] = ordered[1:] != ordered[:-1]
+    return is_start
+
+
 def _sum_rows(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct indexes, and the sum of the rows that have each."""
-    distinct, places = np.unique(index, return_inverse=True)
-    size = rows.shape[1]
-    sums = np.zeros(len(distinct) * size, np.float32)
-    np.add.at(sums, (places[:, None] * size + np.arange(size)).ravel(), rows.ravel())
-    return distinct, sums.reshape(len(distinct), size)
+    keys = np.sort(index.astype(np.int64) << 32 | np.arange(len(index)))
+    ordered, order = keys >> 32, keys & 0xFFFFFFFF
+    is_first = _run_starts(ordered)
+    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    # The first row of each index is copied whole. Only the others need to be added number by number.
+    sums, size = rows.take(order.take(firsts), axis=0), rows.shape[1]
+    cells = np.arange(sums.size).reshape(-1, size).take(repeats - np.arange(1, len(repeats) + 1), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), rows.take(order.take(repeats), axis=0).ravel())
+    return ordered.take(firsts), sums
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Replace rows of a contiguous table. Seen as one record each, they are copied several times as fast."""
+    record = np.dtype((np.void, table.shape[-1] * table.itemsize))
+    table.view(record).put(rows, np.ascontiguousarray(values, table.dtype).view(record))
