@@ -19,6 +19,7 @@ from tillwise.models.tastes import recommend_products
 from tillwise.operators import partitions
 
 N_ITEMS = 12_000
+N_KEYS = 12_000
 QUERIES = [
     "stratified_customer_sample",
     "unsold_products",
@@ -38,6 +39,9 @@ QUERIES = [
     "repeated_keys",
     "remove_orphan_orders",
 ]
+WIDE_QUERIES = [
+    "unsold_products",
+]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +60,24 @@ def folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def wide_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    # A made-up shop in which every customer orders a product of their own and a best seller. Most then close.
+    moment, numbers = datetime(2017, 3, 1), range(N_KEYS)
+    products = [(n, f"brand {n % 7}", "Road", "", "", Decimal(2000 + n), Decimal(1600)) for n in numbers]
+    relisted = [(n, "Arvo", "Road", "", "", Decimal(2010), Decimal(1600)) for n in range(20)]
+    orders = [(n, n, date(2016 + n % 2, 3, 1), "Approved", True, moment) for n in range(N_KEYS + 3)]
+    items = [(n, line, product, 2, moment) for n in range(N_KEYS + 5) for line, product in enumerate([n, n % 3])]
+    return write_tables(
+        tmp_path_factory.mktemp("wide"),
+        raw_customer=[(n, "IT") for n in numbers],
+        raw_product=products + relisted + products[:1] * 1000,
+        raw_orders=orders,
+        raw_order_items=items + items[:20],
+        customer_updates=[(n, n, "delete", moment) for n in numbers if n % 3],
+    )
+
+
 @pytest.fixture
 def one_partition(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
     monkeypatch.setattr(partitions, "BYTES_PER_TASK", 8 << 10)
@@ -72,6 +94,14 @@ def test_no_task_takes_half_of_the_items(one_partition, folder, name):
         assert_same_rows(used.rows, [tuple(map(hashable, row)) for row in run_sql(folder, sql_definitions()[name])[1]])
 
 
+@pytest.mark.parametrize("name", WIDE_QUERIES)
+def test_no_task_takes_half_of_the_products_or_customers(one_partition, wide_folder, name):
+    used = usage_of(one_partition, lambda: all_queries()[name](one_partition, wide_folder))
+    assert 0 < used.largest_task < N_KEYS / 2
+    if name in sql_definitions():
+        assert_same_rows(used.rows, run_sql(wide_folder, sql_definitions()[name])[1])
+
+
 def test_recommendations_are_chosen_in_a_shuffle_sized_for_the_purchases(one_partition, folder):
     chosen = recommend_products(Shop.open(one_partition, folder))
     assert re.search(r"hashpartitioning\(left#\w+, right#\w+, \d+\), REPARTITION_BY_NUM", plan_of(chosen))

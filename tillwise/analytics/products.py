@@ -92,10 +92,11 @@ def product_abc_classes(shop: Shop) -> DataFrame:
 def unsold_products(shop: Shop, year: int = REPORTING_YEAR) -> DataFrame:
     """Products without an approved sale of a positive quantity in `year`, with their last sale in any other."""
     orders = shop.orders("order_date", where=is_approved() & is_dated())
-    sales = (
-        shop.items_of(orders, where=F.col("quantity") > 0)
-        .groupBy("product_id")
-        .agg(F.max("order_date").alias("last_sold"), F.bool_or(in_year("order_date", year)).alias("sold_in_year"))
+    items = shop.items_of(orders, where=F.col("quantity") > 0)
+    sales = shop.product_totals(
+        items.withColumns({"last_sold": F.col("order_date"), "sold_in_year": in_year("order_date", year)}),
+        F.max("last_sold").alias("last_sold"),
+        F.bool_or("sold_in_year").alias("sold_in_year"),
     )
     catalogue = shop.products("brand", "list_price").join(sales, "product_id", "left")
     return catalogue.where(~is_true(F.col("sold_in_year"))).drop("sold_in_year")

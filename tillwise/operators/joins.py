@@ -70,7 +70,11 @@ def find_all_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str,
         fair_share = max(rows.count() / partitions, 1)
         fraction = min(SAMPLE_ROWS_PER_SHARE / fair_share, 1.0)
         sample = rows.select(*(key.alias(name) for name, key in keys.items())).sample(fraction, seed=0)
-        counts = sample.unpivot([], list(keys), "_name", "_value").groupBy("_name", "_value").count()
+        values = sample.unpivot([], list(keys), "_name", "_value")
+        # The sample grows with the table, so it too can outgrow the session's partitions.
+        if partitions_for(rows) > shuffle_partitions(rows.sparkSession):
+            values = by_key(values, "_name", "_value")
+        counts = values.groupBy("_name", "_value").count()
         hottest = counts.where(F.col("count") > fraction * fair_share).orderBy(F.desc("count"))
         for name, value, n_sampled in hottest.limit(partitions * len(keys)).collect():
             lanes[name][value] = math.ceil(n_sampled / (fraction * fair_share) * LANES_PER_SHARE)
@@ -135,6 +139,17 @@ def reduce_by_key(
     return combine(by_key(rows.where(~is_hot), *key)).union(combine(rows.where(is_hot)))
 
 
+def total_by_key(rows: DataFrame, key: str, hot: HotKeys, *totals: Column, also: Sequence[str] = ()) -> DataFrame:
+    """Aggregate computed rows by `key` in tasks of bounded size, and within it by the few values of columns `also`.
+
+    A hot key is totalled in lanes first. So each of `totals` must be named like the column that it
+    aggregates, and be fit to aggregate its own results, as a sum or a maximum is.
+    """
+    if hot and partitions_for(rows) > 1:
+        rows = by_key(_deal(rows, key, hot), key, LANE).groupBy(key, LANE, *also).agg(*totals)
+    return by_key(rows, key).groupBy(key, *also).agg(*totals)
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys, flag: str) -> DataFrame:
     """Add a boolean column `flag` that says whether a row's key is among the distinct `keys`."""
     marked = lookup(rows, keys.select(key, F.lit(True).alias(flag)), key, hot, "left")

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.logic import all_of
 from tillwise.functions.numbers import total
-from tillwise.operators.joins import HotKeys, distinct_for_lookup, find_all_hot_keys, lookup, reduce_by_key
+from tillwise.operators.joins import (
+    HotKeys,
+    distinct_for_lookup,
+    find_all_hot_keys,
+    lookup,
+    reduce_by_key,
+    total_by_key,
+)
 from tillwise.operators.partitions import partitions_for
 from tillwise.operators.ranking import deduplicate
 from tillwise.schemas import (
@@ -53,7 +60,7 @@ def product_preference(dearest: bool = True) -> list[Column]:
 
 def surviving_products(rows: DataFrame, *, dearest: bool = True) -> DataFrame:
     """One whole row per product id: the first by `product_preference`."""
-    return deduplicate(rows, PRODUCTS.key, product_preference(dearest))
+    return reduce_by_key(rows, PRODUCTS.key, lambda own: deduplicate(own, PRODUCTS.key, product_preference(dearest)))
 
 
 class Shop:
@@ -212,6 +219,12 @@ class Shop:
         items = self.items_of(orders, "quantity")
         return items.groupBy("product_id", *by).agg(total("quantity").alias("units")).join(products, "product_id")
 
+    def product_totals(self, items: DataFrame, *totals: Column, by: Sequence[str] = ()) -> DataFrame:
+        """Aggregate items per product and value of the columns `by`, with `totals` as for `total_by_key`."""
+        if partitions_for(self.stored(PRODUCTS)) == 1:
+            return items.groupBy("product_id", *by).agg(*totals)
+        return total_by_key(items, "product_id", self.hot_keys(ITEM_PRODUCT), *totals, also=by)
+
     def attach(self, rows: DataFrame, link: Relationship, parents: DataFrame | None = None) -> DataFrame:
         """Keep the rows that refer to one of `parents`, by default any clean one, and add its columns."""
         if parents is None:
