@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.logic import any_null
 from tillwise.functions.numbers import total
 from tillwise.functions.text import is_blank
-from tillwise.operators.joins import find_hot_keys, lookup, reduce_by_key
+from tillwise.operators.joins import HotKeys, find_hot_keys, lookup, reduce_by_key
 
 
 class ConstraintViolation(ValueError):
@@ -76,7 +76,7 @@ def check_relationship(child: DataFrame, parent: DataFrame, on: str) -> DataFram
         "n_one_parent": F.col("n_parents") == 1,
         "n_many_parents": F.col("n_parents") > 1,
     }
-    references = _rows_per_key(child, [on]).join(parents, on, "left")
+    references = lookup(_rows_per_key(child, [on]), parents, on, HotKeys(), "left")
     return references.agg(*(total(F.when(case, F.col("n_rows"))).alias(name) for name, case in cases.items()))
 
 
