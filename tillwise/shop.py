@@ -217,7 +217,9 @@ class Shop:
         instead of one per item and leaves no best seller to skew the join.
         """
         items = self.items_of(orders, "quantity")
-        return items.groupBy("product_id", *by).agg(total("quantity").alias("units")).join(products, "product_id")
+        sales = items.select(*ORDER_ITEMS.key, "product_id", F.col("quantity").alias("units"), *by)
+        units = self.product_totals(sales, total("units").alias("units"), by=items.select(*by).columns)
+        return units.join(products, "product_id")
 
     def product_totals(self, items: DataFrame, *totals: Column, by: Sequence[str] = ()) -> DataFrame:
         """Aggregate items per product and value of the columns `by`, with `totals` as for `total_by_key`."""
