@@ -10,9 +10,10 @@ from tillwise.functions.logic import is_true
 from tillwise.functions.sales import is_approved, is_dated, revenue
 from tillwise.operators.groups import Groups, both_ways
 from tillwise.operators.ordered import scan_in_order, sum_before, sum_overall
+from tillwise.operators.partitions import partitions_for
 from tillwise.operators.ranking import top_per_group
 from tillwise.reports.customers import REPORTING_YEAR
-from tillwise.schemas import INT, MONEY_TOTAL, ORDERS
+from tillwise.schemas import INT, MONEY_TOTAL, ORDERS, PRODUCTS
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 
@@ -75,6 +76,7 @@ def product_abc_classes(shop: Shop) -> DataFrame:
         earners,
         [],
         [-F.col("revenue"), "product_id"],
+        min_slices=partitions_for(shop.stored(PRODUCTS)),
         n_ahead=sum_before(F.lit(1)),
         earned_ahead=sum_before("revenue"),
         earned=sum_overall("revenue"),

@@ -73,14 +73,18 @@ def first_after(value: Column | str) -> Measure:
 
 
 def scan_in_order(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], min_slices: int = 1, **measures: Measure
 ) -> DataFrame:
     """Add each measure as a column, taking every group's rows by ascending `order`, nulls first.
 
-    `order` must tell the rows of a group apart. With an empty `group` all rows form one.
+    `order` must tell the rows of a group apart. With an empty `group` all rows form one. There
+    are as many slices as the session has shuffle partitions, or `min_slices` if that is more.
     """
+    n_slices = max(shuffle_partitions(rows.sparkSession), min_slices)
+    keys = [*group, *order]
+    ranged = rows.repartitionByRange(n_slices, *keys) if min_slices > 1 else rows.repartitionByRange(*keys)
     # Stored, so that the summaries and the rows agree on where the sampled range bounds fell.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
     position = F.struct(*order)
     summaries = sliced.groupBy("_slice", *group).agg(
@@ -97,7 +101,7 @@ def scan_in_order(
     # Only the first and last group of a slice reach into another: two rows per slice at most.
     carried = F.broadcast(carried.where(F.col("_n_slices") > 1).drop("_n_slices"))
 
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    one_per_task = sliced.repartitionById(n_slices, "_slice")
     scanned = _scan_whole_groups(one_per_task, ["_slice", *group], order, measures)
     return join_null_safe(scanned, carried, ["_slice", *group], "left").select(
         *rows.columns,
