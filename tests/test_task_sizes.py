@@ -45,6 +45,7 @@ WIDE_QUERIES = [
     "publish_to_catalog",
     "high_cost_products",
     "product_abc_classes",
+    "high_cost_brands",
 ]
 
 
