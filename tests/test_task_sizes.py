@@ -46,6 +46,7 @@ WIDE_QUERIES = [
     "high_cost_products",
     "product_abc_classes",
     "high_cost_brands",
+    "bestseller_reach",
 ]
 
 

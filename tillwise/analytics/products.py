@@ -9,11 +9,12 @@ from tillwise.functions.dates import in_year
 from tillwise.functions.logic import is_true
 from tillwise.functions.sales import is_approved, is_dated, revenue
 from tillwise.operators.groups import Groups, both_ways
+from tillwise.operators.joins import total_by_key
 from tillwise.operators.ordered import scan_in_order, sum_before, sum_overall
 from tillwise.operators.partitions import partitions_for
 from tillwise.operators.ranking import top_per_group
 from tillwise.reports.customers import REPORTING_YEAR
-from tillwise.schemas import INT, MONEY_TOTAL, ORDERS, PRODUCTS
+from tillwise.schemas import INT, MONEY_TOTAL, ORDER_CUSTOMER, ORDERS, PRODUCTS
 from tillwise.shop import Shop
 from tillwise.sources.scratch import materialize
 
@@ -35,10 +36,12 @@ def bestseller_reach(shop: Shop, k: int = 5) -> DataFrame:
     best = top_per_group(sales, ["product_line"], [F.desc("units"), "product_id"], k)
     # Stored, so that Spark knows the list's size and can filter the items with it before any shuffle.
     best = materialize(best.select("product_id", "product_line"))
+    bought = shop.ordered_products(shop.unique(ORDERS, "customer_id"), best)
+    line = F.max("product_line").alias("product_line")
     return (
-        shop.ordered_products(shop.unique(ORDERS, "customer_id"), best)
+        total_by_key(bought, "customer_id", shop.hot_keys(ORDER_CUSTOMER), line, also=["product_id"])
         .groupBy("customer_id", "product_line")
-        .agg(F.count_distinct("product_id").cast(INT).alias("n_products"))
+        .agg(F.count("*").cast(INT).alias("n_products"))
         .join(shop.customers("industry"), "customer_id")
         .groupBy("product_line", "industry", "n_products")
         .agg(F.count("*").alias("n_customers"))
