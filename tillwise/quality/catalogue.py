@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.sales import money_total, revenue
-from tillwise.operators.joins import find_hot_keys, lookup, union_labelled
+from tillwise.operators.joins import find_hot_keys, lookup, reduce_by_key, union_labelled
 from tillwise.schemas import PRODUCTS
 from tillwise.shop import Shop, surviving_products
 
@@ -37,7 +37,7 @@ def duplicate_product_impact(shop: Shop) -> DataFrame:
     rules = {
         "revenue_dearest": surviving_products(catalogue),
         "revenue_cheapest": surviving_products(catalogue, dearest=False),
-        "revenue_all_rows": catalogue.distinct(),
+        "revenue_all_rows": reduce_by_key(catalogue, catalogue.columns, lambda own: own.distinct()),
     }
     units = shop.units_sold(shop.products())
     priced = lookup(union_labelled("rule", rules), units, "product_id", find_hot_keys(catalogue, "product_id"), "left")

@@ -157,7 +157,7 @@ class Shop:
     def products(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Clean products: `product_id` and `columns`. The filter sees only the surviving rows."""
         if not columns and where is None and not self.cleaned:
-            return self.stored(PRODUCTS).select("product_id").distinct()
+            return reduce_by_key(self.stored(PRODUCTS).select("product_id"), PRODUCTS.key, lambda own: own.distinct())
         return self.unique(PRODUCTS, *columns, where=where)
 
     def orders(self, *columns: str, where: Column | None = None, customers: DataFrame | None = None) -> DataFrame:
