@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.changes.feed import is_delete, latest_changes
 from tillwise.functions.numbers import total
 from tillwise.operators.constraints import require_none
-from tillwise.operators.joins import HotKeys, flag_matches, lookup
+from tillwise.operators.joins import HotKeys, flag_matches, lookup, reduce_by_key, total_by_key
 from tillwise.schemas import (
     CUSTOMER,
     CUSTOMER_UPDATES,
@@ -67,7 +67,8 @@ def erase_closed_customers(store: TableStore, shop: Shop, updates: DataFrame) ->
     Nothing about a closed account is written to the store. The result has one row for each,
     with what went for it.
     """
-    closed = materialize(latest_changes(updates, CUSTOMER_UPDATES, []).where(is_delete()).select("customer_id"))
+    latest = reduce_by_key(updates, ["customer_id"], lambda own: latest_changes(own, CUSTOMER_UPDATES, []))
+    closed = materialize(latest.where(is_delete()).select("customer_id"))
     their_orders = materialize(shop.orders(customers=closed))
 
     def without(link: Relationship, erased: DataFrame) -> DataFrame:
@@ -81,11 +82,18 @@ def erase_closed_customers(store: TableStore, shop: Shop, updates: DataFrame) ->
         ORDER_ITEMS.name: without(ITEM_ORDER, their_orders),
     }
     customers, orders, items = concurrently(store.spark, lambda name: store.stage(name, remaining[name]), remaining)
-    named = customers.rows.select("customer_id").union(orders.rows.select("customer_id")).distinct()
-    require_none(named.join(closed, "customer_id"), "closed accounts remain after their erasure")
+    named = _distinct_customers(customers.rows.select("customer_id").union(orders.rows.select("customer_id")))
+    require_none(lookup(named, closed, "customer_id", HotKeys()), "closed accounts remain after their erasure")
     store.commit(customers, orders, items)
 
-    n_orders = their_orders.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
-    n_items = shop.items_of(their_orders).groupBy("customer_id").agg(F.count("*").alias("n_items"))
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        ones = rows.withColumn(name, F.lit(1))
+        return total_by_key(ones, "customer_id", shop.hot_keys(ORDER_CUSTOMER), F.sum(name).alias(name))
+
+    n_orders, n_items = count(their_orders, "n_orders"), count(shop.items_of(their_orders), "n_items")
     accounts = flag_matches(closed, shop.customers(), "customer_id", HotKeys(), "was_stored")
     return accounts.join(n_orders, "customer_id", "left").join(n_items, "customer_id", "left").fillna(0)
+
+
+def _distinct_customers(rows: DataFrame) -> DataFrame:
+    return reduce_by_key(rows.select("customer_id"), ["customer_id"], lambda own: own.distinct())
