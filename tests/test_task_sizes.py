@@ -49,6 +49,7 @@ WIDE_QUERIES = [
     "bestseller_reach",
     "duplicate_product_impact",
     "erase_closed_customers",
+    "repeated_keys",
 ]
 
 
