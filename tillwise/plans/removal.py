@@ -50,15 +50,14 @@ def remove_orphan_orders(store: TableStore, shop: Shop) -> DataFrame:
     items = flag_matches(items, removed_orders.rows, "order_id", shop.hot_keys(ITEM_ORDER), "is_orphan")
     kept_items, removed_items = split(items, ORDER_ITEMS, F.col("is_orphan"), REMOVED_ITEMS)
 
-    buyers = kept_orders.rows.select("customer_id").distinct()
-    require_none(buyers.join(shop.customers(), "customer_id", "left_anti"), "orphan orders remain after their removal")
+    unknown = lookup(_distinct_customers(kept_orders.rows), shop.customers(), "customer_id", HotKeys(), "left_anti")
+    require_none(unknown, "orphan orders remain after their removal")
     store.commit(kept_orders, removed_orders, kept_items, removed_items)
 
-    contents = removed_items.rows.groupBy("order_id").agg(
-        F.count("*").alias("n_items"), total("quantity").alias("units")
-    )
+    totals = F.count("*").alias("n_items"), total("quantity").alias("units")
+    contents = reduce_by_key(removed_items.rows, ["order_id"], lambda own: own.groupBy("order_id").agg(*totals))
     removed = removed_orders.rows.select("order_id", "customer_id", "order_date")
-    return removed.join(contents, "order_id", "left").fillna(0, ["n_items", "units"])
+    return lookup(removed, contents, "order_id", HotKeys(), "left").fillna(0, ["n_items", "units"])
 
 
 def erase_closed_customers(store: TableStore, shop: Shop, updates: DataFrame) -> DataFrame:
