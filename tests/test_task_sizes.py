@@ -112,6 +112,24 @@ def test_no_task_takes_half_of_the_products_or_customers(one_partition, wide_fol
         assert_same_rows(used.rows, run_sql(wide_folder, sql_definitions()[name])[1])
 
 
+def test_best_sellers_that_each_nearly_fill_a_task_do_not_pile_up(one_partition, tmp_path, monkeypatch):
+    # A made-up shop with 40 products, each of which has four fifths of the items that one task should take.
+    n_tasks, share, moment = 32, 2000, datetime(2017, 3, 1)
+    n_items = n_tasks * share
+    folder = write_tables(
+        tmp_path,
+        raw_customer=[(n, "IT") for n in range(200)],
+        raw_product=[(n, "Arvo") for n in range(40)],
+        raw_orders=[(n, n % 200, moment.date(), "Approved", True, moment) for n in range(n_items // 8)],
+        raw_order_items=[(n // 8, n % 8, n % 40, 1, moment) for n in range(n_items)],
+    )
+    stored_bytes = (tmp_path / "raw_order_items.parquet").stat().st_size
+    monkeypatch.setattr(partitions, "BYTES_PER_TASK", stored_bytes // n_tasks + 1)
+    used = usage_of(one_partition, lambda: all_queries()["approx_brand_buyers"](one_partition, folder))
+    assert 0 < used.largest_task < 2 * share
+    assert_same_rows(used.rows, [("Arvo", period, n_items, 200) for period in ("2017-03", "all")])
+
+
 def test_recommendations_are_chosen_in_a_shuffle_sized_for_the_purchases(one_partition, folder):
     chosen = recommend_products(Shop.open(one_partition, folder))
     assert re.search(r"hashpartitioning\(left#\w+, right#\w+, \d+\), REPARTITION_BY_NUM", plan_of(chosen))

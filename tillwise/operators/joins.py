@@ -62,12 +62,16 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return find_all_hot_keys(rows, {key: F.col(key)})[key]
 
 
-def find_all_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str, HotKeys]:
-    """`find_hot_keys` for several named keys of one type, from a single sample."""
+def find_all_hot_keys(rows: DataFrame, keys: Mapping[str, Column], shares_per_task: int = 1) -> dict[str, HotKeys]:
+    """`find_hot_keys` for several named keys of one type, from a single sample.
+
+    Keys that nearly fill a task overload any in which they meet. With several `shares_per_task`,
+    the fair share of a large table is only that part of a task, so such keys are spread as well.
+    """
     lanes = {name: {} for name in keys}
     if not is_small(rows):
-        partitions = max(shuffle_partitions(rows.sparkSession), partitions_for(rows), MIN_PARTITIONS)
-        fair_share = max(rows.count() / partitions, 1)
+        shares = max(shuffle_partitions(rows.sparkSession), partitions_for(rows) * shares_per_task, MIN_PARTITIONS)
+        fair_share = max(rows.count() / shares, 1)
         fraction = min(SAMPLE_ROWS_PER_SHARE / fair_share, 1.0)
         sample = rows.select(*(key.alias(name) for name, key in keys.items())).sample(fraction, seed=0)
         values = sample.unpivot([], list(keys), "_name", "_value")
@@ -76,7 +80,7 @@ def find_all_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str,
             values = by_key(values, "_name", "_value")
         counts = values.groupBy("_name", "_value").count()
         hottest = counts.where(F.col("count") > fraction * fair_share).orderBy(F.desc("count"))
-        for name, value, n_sampled in hottest.limit(partitions * len(keys)).collect():
+        for name, value, n_sampled in hottest.limit(shares * len(keys)).collect():
             lanes[name][value] = math.ceil(n_sampled / (fraction * fair_share) * LANES_PER_SHARE)
     return {name: HotKeys(found) for name, found in lanes.items()}
 

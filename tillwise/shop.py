@@ -47,6 +47,10 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table
 
+# Copies are removed in the tasks of a join, whose memory a few best sellers or fleet accounts would multiply.
+# So a parent is spread as soon as its rows fill one of this many parts of a task.
+SHARES_PER_TASK = 4
+
 
 def product_preference(dearest: bool = True) -> list[Column]:
     """The order in which the rows of one product id are preferred: the dearest first, or else the cheapest.
@@ -255,4 +259,4 @@ class Shop:
 
     def _measure_hot_values(self, table: Table) -> dict[str, HotKeys]:
         references = {link.name: F.col(link.column) for link in RELATIONSHIPS if link.child is table}
-        return find_all_hot_keys(self.stored(table), {"own_key": F.xxhash64(*table.key), **references})
+        return find_all_hot_keys(self.stored(table), {"own_key": F.xxhash64(*table.key), **references}, SHARES_PER_TASK)
