@@ -130,6 +130,22 @@ def test_best_sellers_that_each_nearly_fill_a_task_do_not_pile_up(one_partition,
     assert_same_rows(used.rows, [("Arvo", period, n_items, 200) for period in ("2017-03", "all")])
 
 
+def test_a_wide_catalogue_is_spread_however_few_items_it_is_joined_with(one_partition, tmp_path):
+    # A made-up shop that has sold only three of its products, and lists a catch-all id very often.
+    moment = datetime(2017, 3, 1)
+    products = [(n, f"brand {n % 7}", "Road", "", "", Decimal(2000 + n), Decimal(1600)) for n in range(N_KEYS)]
+    folder = write_tables(
+        tmp_path,
+        raw_customer=[(1, "IT")],
+        raw_product=products + products[:1] * 1000,
+        raw_orders=[(1, 1, moment.date(), "Approved", True, moment)],
+        raw_order_items=[(1, line, product, 60, moment) for line, product in enumerate([1, 2, 8])],
+    )
+    used = usage_of(one_partition, lambda: all_queries()["high_cost_brands"](one_partition, folder))
+    assert 0 < used.largest_task < N_KEYS / 2
+    assert used.rows == [("brand 1", 120)]
+
+
 def test_recommendations_are_chosen_in_a_shuffle_sized_for_the_purchases(one_partition, folder):
     chosen = recommend_products(Shop.open(one_partition, folder))
     assert re.search(r"hashpartitioning\(left#\w+, right#\w+, \d+\), REPARTITION_BY_NUM", plan_of(chosen))

@@ -223,7 +223,7 @@ class Shop:
         items = self.items_of(orders, "quantity")
         sales = items.select(*ORDER_ITEMS.key, "product_id", F.col("quantity").alias("units"), *by)
         units = self.product_totals(sales, total("units").alias("units"), by=items.select(*by).columns)
-        return units.join(products, "product_id")
+        return lookup(units, products, "product_id", HotKeys())
 
     def product_totals(self, items: DataFrame, *totals: Column, by: Sequence[str] = ()) -> DataFrame:
         """Aggregate items per product and value of the columns `by`, with `totals` as for `total_by_key`."""
